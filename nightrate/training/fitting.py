@@ -1,0 +1,94 @@
+"""Fitting one learner to one training set, and turning the result into a model that can be saved and explained."""
+
+from dataclasses import dataclass
+
+from pyspark.ml import Model
+from pyspark.ml.regression import (
+    GBTRegressor,
+    LinearRegression,
+    LinearRegressionModel,
+    RandomForestRegressionModel,
+)
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from nightrate.models.base import PriceModel
+from nightrate.models.linear import LinearModel
+from nightrate.models.trees import TreeEnsemble
+from nightrate.plans.limits import rows_per_task
+from nightrate.plans.staging import checkpoint, scratch_folder
+from nightrate.training.examples import TrainingSet
+from nightrate.training.learners import Learner
+
+# Boosting runs thousands of short jobs, so a task needs this many rows to be worth scheduling.
+MIN_ROWS_PER_BOOSTING_TASK = 10_000
+
+
+@dataclass(frozen=True)
+class Fit:
+    """A Spark ML model with the training set that it came from."""
+
+    training: TrainingSet
+    model: Model
+
+    def predict(self, rows: DataFrame, name: str = "predicted") -> DataFrame:
+        """Add the prediction to rows that have `inputs`."""
+        scored = self.model.transform(rows.withColumn("features", self.training.features()))
+        return scored.withColumnRenamed("prediction", name).drop("features")
+
+    def held_out_predictions(self) -> DataFrame:
+        """`id`, `fold`, `actual` and `predicted` of the rows that the model has not seen."""
+        return self.predict(self.training.held_out).drop("inputs")
+
+    def export(self) -> PriceModel:
+        """The same model in the library's own form."""
+        return self._linear_model() if isinstance(self.model, LinearRegressionModel) else self._tree_ensemble()
+
+    def _linear_model(self) -> LinearModel:
+        inputs = self.training.inputs
+        fitted = dict(zip(self.training.varying, self.model.coefficients.toArray().tolist(), strict=False))
+        coefficients = [fitted.get(no, 0.0) for no in range(len(inputs.names))]
+        return LinearModel(inputs, self.model.intercept, coefficients, self.training.means)
+
+    def _tree_ensemble(self) -> TreeEnsemble:
+        """Read the nodes from Spark ML's saved form, the only place where Python can see them."""
+        spark = self.training.rows.sparkSession
+        folder = scratch_folder(spark, "fitted-trees")
+        self.model.save(folder)
+        names = F.lit([self.training.inputs.names[no] for no in self.training.varying]).cast("array<string>")
+        weights = F.lit(self.model.treeWeights)
+        is_split = F.col("leftChild") >= 0
+        node = F.struct(
+            F.when(is_split, F.get(names, "split.featureIndex")).alias("feature"),
+            F.when(is_split, F.get("split.leftCategoriesOrThreshold", 0)).alias("threshold"),
+            F.when(is_split, F.col("leftChild")).alias("left_child"),
+            F.when(is_split, F.col("rightChild")).alias("right_child"),
+            F.when(is_split, F.col("gain") * F.col("rawCount")).alias("gain"),
+            F.col("rawCount").alias("cover"),
+            F.when(~is_split, F.col("prediction") * F.get(weights, "treeID")).alias("leaf_value"),
+        )
+        trees = (
+            spark.read.parquet(f"{folder}/data")
+            .select("treeID", "nodeData.*")
+            .groupBy(F.col("treeID").cast("bigint").alias("tree_id"))
+            .agg(F.sort_array(F.collect_list(F.struct("id", node.alias("node")))).getField("node").alias("nodes"))
+        )
+        scale = 1 / self.model.getNumTrees if isinstance(self.model, RandomForestRegressionModel) else 1.0
+        return TreeEnsemble(self.training.inputs, trees, offset=0.0, scale=scale)
+
+
+def fit(learner: Learner, training: TrainingSet) -> Fit:
+    """Train on the cluster. Boosting checkpoints its lineage in the shared folder as it goes."""
+    rows = training.rows.select("id", F.col("actual").alias("label"), training.features().alias("features"))
+    if learner.estimator is not LinearRegression:
+        # Row samples are drawn by position in a partition. A fixed layout makes them the same on every run and retry.
+        rows = checkpoint(rows.repartition(_n_partitions(learner, training), "id").sortWithinPartitions("id").drop("id"))
+    return Fit(training, learner.estimator(**learner.params).fit(rows))
+
+
+def _n_partitions(learner: Learner, training: TrainingSet) -> int:
+    spark = training.rows.sparkSession
+    useful = spark.sparkContext.defaultParallelism
+    if learner.estimator is GBTRegressor:
+        useful = min(useful, training.n_rows // MIN_ROWS_PER_BOOSTING_TASK)
+    return max(useful, training.n_rows // rows_per_task(spark), 2)
