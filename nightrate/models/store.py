@@ -33,4 +33,5 @@ def load_model(spark: SparkSession, path: str) -> PriceModel:
         return LinearModel(inputs, **settings)
     if not files.exists(spark, f"{folder}/{TREES_TABLE}"):
         raise ModelNotFoundError(f"the model in {folder} has inputs but no trees; run the train job again")
-    return TreeEnsemble(inputs, read_declared(spark, f"{folder}/{TREES_TABLE}", schemas.MODEL_TREES), **settings)
+    trees = read_declared(spark, f"{folder}/{TREES_TABLE}", schemas.MODEL_TREES)
+    return TreeEnsemble.from_table(inputs, trees, **settings)

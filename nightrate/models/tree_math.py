@@ -1,7 +1,7 @@
 """Predictions and Shapley values of regression trees for one batch of rows. This runs inside tasks.
 
-A tree is a dict of arrays by node, with the root at 0: `input_no` (-1 at a leaf), `threshold`, `left_child`,
-`right_child`, `cover` and `leaf_value`. A batch is a matrix with a row per input and a column per listing.
+A tree is an array of `NODE` records with the root at 0; `input_no` is -1 at a leaf.
+A batch is a matrix with a row per input and a column per listing.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -9,8 +9,22 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 
-Tree = dict[str, np.ndarray]
-
+Tree = np.ndarray
+
+NODE = np.dtype(
+    [
+        ("input_no", "i4"),
+        ("threshold", "f8"),
+        ("left_child", "i4"),
+        ("right_child", "i4"),
+        ("gain", "f8"),
+        ("cover", "i8"),
+        ("leaf_value", "f8"),
+    ]
+)
+
+# The nodes of a tree this small can be numbered in one byte.
+MAX_NODES_TESTED_IN_FULL = 255
 # Leaves whose path has at most this many distinct inputs get a table of all the ways to follow that path.
 MAX_TABULATED_INPUTS = 10
 # Gauss-Legendre points on [0, 1], by the number of inputs on a path for which they make the integral exact.
@@ -30,22 +44,37 @@ def sum_of_leaves(trees: Sequence[Tree], batch: np.ndarray) -> np.ndarray:
     """For each listing, the sum of the leaf values that it reaches."""
     total = np.zeros(batch.shape[1])
     for tree in trees:
-        total += tree["leaf_value"].take(_leaves_reached(tree, batch))
+        total += tree["leaf_value"].take(leaves_reached(tree, batch))
     return total
 
 
-def _leaves_reached(tree: Tree, batch: np.ndarray) -> np.ndarray:
-    """Choose between the two subtrees' answers by bit arithmetic, which vectorises where branching does not."""
+def leaves_reached(tree: Tree, batch: np.ndarray) -> np.ndarray:
+    """The node at which each listing ends."""
+    return _by_node(tree, batch) if 1 < len(tree) <= MAX_NODES_TESTED_IN_FULL else _by_level(tree, batch)
+
+
+def _by_node(tree: Tree, batch: np.ndarray) -> np.ndarray:
+    """Test every split on every listing and choose by bit arithmetic, which vectorises where branching does not."""
     input_no, threshold, left, right = _splits(tree)
-    node_type = np.min_scalar_type(len(input_no)).type
 
     def below(node: int) -> np.ndarray:
         if input_no[node] < 0:
-            return node_type(node)
+            return np.uint8(node)
         if_left, if_right = below(left[node]), below(right[node])
         return (batch[input_no[node]] > threshold[node]).view(np.uint8) * (if_left ^ if_right) ^ if_left
 
-    return below(0)
+    return below(0).astype(np.intp)
+
+
+def _by_level(tree: Tree, batch: np.ndarray) -> np.ndarray:
+    """Move all listings one level down at a time. A leaf leads to itself."""
+    n_rows, is_leaf = batch.shape[1], tree["input_no"] < 0
+    children = np.where(is_leaf, np.arange(len(tree)), [tree["left_child"], tree["right_child"]]).T.ravel()
+    input_start, threshold = np.where(is_leaf, 0, tree["input_no"]) * np.intp(n_rows), tree["threshold"].copy()
+    row_no, node = np.arange(n_rows), np.zeros(n_rows, np.intp)
+    while not is_leaf.take(node).all():
+        node = children.take(2 * node + (batch.take(input_start.take(node) + row_no) > threshold.take(node)))
+    return node
 
 
 def shapley_values(

@@ -7,25 +7,25 @@ a narrow step without a shuffle. The model's size is set by its training setting
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast, cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate.errors import InputError, TooLargeError
 from nightrate.models import tree_math
 from nightrate.models.base import SETTINGS_FILE, PriceModel
 from nightrate.models.inputs import ModelInputs
-from nightrate.sources import files
+from nightrate.models.tree_math import NODE, Tree, path_table, shapley_values, sum_of_leaves, to_arrays, to_matrix
+from nightrate.sources import files, schemas
 
 TREES_TABLE = "model_trees.parquet"
-# At 36 bytes a node, the largest broadcast is about 70 MB.
+# At 44 bytes a node, the largest broadcast is under 90 MB.
 MAX_NODES = 2_000_000
 CACHED_PATH_TABLES = 4096
-TOP_FEATURES = 15
 
 # The mean and the spread of prices, by which a model without settings of its own has scaled its output.
 PRICE_OFFSET = 120.0
@@ -35,94 +35,82 @@ PRICE_SCALE = 85.0
 cloudpickle.register_pickle_by_value(tree_math)
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class TreeEnsemble(PriceModel):
     """The price is `offset + scale * output`, where the output is the sum of the leaves reached in all trees.
 
-    `trees` has the columns of `schemas.MODEL_TREES`. An input at or below a node's threshold goes left.
+    An input at or below a node's threshold goes left.
     """
 
     inputs: ModelInputs
-    trees: DataFrame
+    trees: Sequence[Tree]
     offset: float = PRICE_OFFSET
     scale: float = PRICE_SCALE
 
+    def __post_init__(self) -> None:
+        if sum(map(len, self.trees)) > MAX_NODES:
+            raise TooLargeError(f"the model has more than {MAX_NODES:,} nodes")
+
+    @classmethod
+    def from_table(cls, inputs: ModelInputs, table: DataFrame, **scaling: float) -> "TreeEnsemble":
+        """From a table with the columns of `schemas.MODEL_TREES`."""
+        rows = table.selectExpr("tree_id", "posexplode(nodes) AS (node_no, node)").limit(MAX_NODES + 1).toArrow()
+        rows = rows.sort_by([("tree_id", "ascending"), ("node_no", "ascending")]).flatten()
+        input_no = pc.index_in(rows["node.feature"], pa.array(inputs.names, pa.string()))
+        if input_no.null_count > rows["node.feature"].null_count:
+            raise InputError("the model's trees split on features that are not among its inputs")
+        nodes = np.empty(len(rows), NODE)
+        nodes["input_no"] = input_no.fill_null(-1)
+        for name in NODE.names[1:]:
+            nodes[name] = rows[f"node.{name}"].fill_null(0)
+        return cls(inputs, np.split(nodes, np.flatnonzero(rows["node_no"].to_numpy() == 0))[1:], **scaling)
+
+    def table(self, spark: SparkSession) -> DataFrame:
+        """The trees with the columns of `schemas.MODEL_TREES`."""
+        nodes = np.concatenate([np.empty(0, NODE), *self.trees])
+        is_leaf = nodes["input_no"] < 0
+        unset = dict.fromkeys(NODE.names, is_leaf) | {"cover": None, "leaf_value": ~is_leaf}
+        input_no, *others = (pa.array(nodes[name].copy(), mask=unset[name]) for name in NODE.names)
+        feature = pa.array(self.inputs.names, pa.string()).take(input_no)
+        records = pa.StructArray.from_arrays([feature, *others], ["feature", *NODE.names[1:]])
+        by_tree = pa.ListArray.from_arrays(np.cumsum([0, *map(len, self.trees)]), records)
+        trees = pa.table({"tree_id": np.arange(len(by_tree)), "nodes": by_tree})
+        return spark.createDataFrame(trees, schemas.ddl(schemas.MODEL_TREES))
+
     def price(self, filled: Column) -> Column:
-        trees, n_inputs = self._broadcast, len(self.inputs.names)
+        trees, n_inputs = self.broadcast, len(self.inputs.names)
 
         @F.arrow_udf("double")
-        def sum_of_leaves(inputs: pa.Array) -> pa.Array:
-            return pa.array(tree_math.sum_of_leaves(trees.value, tree_math.to_matrix(inputs, n_inputs)))
+        def output(inputs: pa.Array) -> pa.Array:
+            return pa.array(sum_of_leaves(trees.value, to_matrix(inputs, n_inputs)))
 
-        return self.offset + self.scale * sum_of_leaves(filled)
+        return self.offset + self.scale * output(filled)
 
     def contributions(self, filled: Column, features: Sequence[str]) -> Column:
-        trees, n_inputs, scale = self._broadcast, len(self.inputs.names), self.scale
+        trees, n_inputs, scale = self.broadcast, len(self.inputs.names), self.scale
         wanted = [self.inputs.names.index(name) for name in features]
 
         @F.arrow_udf("array<double>")
-        def shapley_values(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tabulate = lru_cache(CACHED_PATH_TABLES)(tree_math.path_table)
+        def contributions(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            tabulate = lru_cache(CACHED_PATH_TABLES)(path_table)
             for inputs in batches:
-                batch = tree_math.to_matrix(inputs, n_inputs)
-                yield tree_math.to_arrays(scale * tree_math.shapley_values(trees.value, batch, wanted, tabulate))
+                yield to_arrays(scale * shapley_values(trees.value, to_matrix(inputs, n_inputs), wanted, tabulate))
 
-        return shapley_values(filled)
+        return contributions(filled)
 
     @property
     def base_price(self) -> float:
-        expected = sum(np.nansum(tree["leaf_value"] * tree["cover"]) / tree["cover"][0] for tree in self._arrays)
-        return self.offset + self.scale * float(expected)
-
-    def importance(self, n: int = TOP_FEATURES, ties: str = "input_no") -> DataFrame:
-        """The `n` features whose splits saved the most squared error, with their share of all gain, their number of
-        splits and their rank by each. Ties go to the smaller `input_no` or, if asked, the smaller `feature`."""
-        splits = self.trees.select(F.inline("nodes")).where(F.col("feature").isNotNull()).select("feature", "gain")
-        features = (
-            splits.unionByName(self.inputs.table(self.trees.sparkSession), allowMissingColumns=True)
-            .groupBy("feature")
-            .agg(
-                F.max("input_no").alias("input_no"),
-                F.coalesce(F.sum("gain"), F.lit(0.0)).alias("total_gain"),
-                F.count("gain").alias("n_splits"),
-            )
-        )
-        return features.select(
-            F.row_number().over(Window.orderBy(F.desc("total_gain"), ties)).alias("rank_no"),
-            "feature",
-            "total_gain",
-            F.try_divide("total_gain", F.sum("total_gain").over(Window.partitionBy())).alias("gain_share"),
-            "n_splits",
-            F.row_number().over(Window.orderBy(F.desc("n_splits"), ties)).alias("split_rank_no"),
-        ).where(F.col("rank_no") <= n)
+        leaves = (tree[tree["input_no"] < 0] for tree in self.trees)
+        means = (np.average(leaf["leaf_value"], weights=np.maximum(leaf["cover"], 1)) for leaf in leaves)
+        return self.offset + self.scale * float(sum(means))
 
     def write(self, spark: SparkSession, model_dir: str) -> None:
         self.inputs.save(spark, model_dir)
-        self.trees.write.parquet(f"{model_dir}/{TREES_TABLE}")
+        self.table(spark).write.parquet(f"{model_dir}/{TREES_TABLE}")
         settings = {"kind": "trees", "offset": self.offset, "scale": self.scale}
         files.write_json(spark, f"{model_dir}/{SETTINGS_FILE}", settings)
 
     @cached_property
-    def _broadcast(self) -> Broadcast:
-        return self.trees.sparkSession.sparkContext.broadcast(self._arrays)
-
-    @cached_property
-    def _arrays(self) -> list[tree_math.Tree]:
-        position = F.array_position(F.lit(list(self.inputs.names)), F.col("node.feature"))
-        fields = ["input_no", "threshold", "left_child", "right_child", "cover", "leaf_value"]
-        nodes = (
-            self.trees.select("tree_id", F.posexplode("nodes").alias("node_no", "node"))
-            .select("tree_id", "node_no", "node.*", (position - 1).cast("int").alias("input_no"))
-            .select("tree_id", "node_no", (F.col("input_no") < 0).alias("unknown_feature"), *fields)
-            .fillna({"input_no": -1, "left_child": -1, "right_child": -1, "unknown_feature": False})
-            .limit(MAX_NODES + 1)
-            .toArrow()
-            .sort_by([("tree_id", "ascending"), ("node_no", "ascending")])
-        )
-        if len(nodes) > MAX_NODES:
-            raise TooLargeError(f"the model has more than {MAX_NODES:,} nodes")
-        if nodes["unknown_feature"].to_numpy().any():
-            raise InputError("the model's trees split on features that are not among its inputs")
-        columns = {field: nodes[field].to_numpy() for field in fields}
-        edges = [*np.flatnonzero(nodes["node_no"].to_numpy() == 0), len(nodes)]
-        return [{field: values[a:b] for field, values in columns.items()} for a, b in pairwise(edges)]
+    def broadcast(self) -> Broadcast:
+        """The trees, for use inside tasks."""
+        return SparkSession.active().sparkContext.broadcast(self.trees)

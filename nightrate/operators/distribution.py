@@ -45,6 +45,11 @@ class Distribution:
         """The distribution by some of the keys only, without another pass over the rows."""
         return Distribution(self.counts, tuple(keys))
 
+    def within(self, key: str, value: object) -> "Distribution":
+        """The distribution, by the other keys, of the rows with one value of a key."""
+        chosen = self.counts.frame.where(F.col(key) == value).drop(key)
+        return Distribution(self.counts._replace(frame=chosen), tuple(name for name in self.keys if name != key))
+
     def map_values(self, change: Callable[[Column], Column]) -> "Distribution":
         """The distribution of changed values, without another pass over the rows."""
         changed = self.counts.frame.withColumn("value", change(F.col("value")))
@@ -56,17 +61,9 @@ class Distribution:
         Quantile p lies at position p * (n_values - 1) of the sorted non-null values. Between two values it is
         interpolated linearly or, without `interpolate`, taken from the lower one.
         """
-        runs = self.counts.frame.select(
-            *self.keys,
-            "value",
-            "weight",
-            F.col("value").alias("top"),
-            (F.col("value") * F.col("weight")).alias("total"),
-        )
-        runs = runs.coalesce(1) if self.counts.fits_one_task else _thin(runs, self.keys, quantiles.values())
         n_values = F.coalesce(F.max("n_values"), F.lit(0))
         return (
-            _with_ranks(runs, self.keys)
+            self._ranked_runs(quantiles.values())
             .groupBy(*self.keys)
             .agg(
                 F.coalesce(F.sum("weight"), F.lit(0)).alias("n_rows"),
@@ -78,6 +75,38 @@ class Distribution:
             )
         )
 
+    def cut_points(self, bins: int) -> DataFrame:
+        """One row per group with two or more distinct values: the rising `cuts` that divide it into at most `bins`.
+
+        A group with few distinct values is cut between all of them, any other after each quantile k / bins.
+        """
+        group = Window.partitionBy(*self.keys)
+
+        def next_quantile(rank: Column) -> Column:
+            return F.greatest(F.ceil(F.try_divide(rank * bins, F.col("n_values") - 1)), F.lit(1))
+
+        holds_quantile = next_quantile(F.col("end_rank") - F.col("weight")) < next_quantile(F.col("end_rank"))
+        halfway = (F.col("top") + F.lead("value").over(group.orderBy("value"))) / 2
+        return (
+            self._ranked_runs([k / bins for k in range(1, bins)])
+            .withColumn("cut", F.when(holds_quantile | (F.count("value").over(group) <= bins), halfway))
+            .where(F.col("cut").isNotNull())
+            .groupBy(*self.keys)
+            .agg(F.sort_array(F.collect_list("cut")).alias("cuts"))
+        )
+
+    def _ranked_runs(self, probabilities: Collection[float]) -> DataFrame:
+        """Runs of values from `value` to `top`, with their `total`. A run that holds a quantile has one value."""
+        runs = self.counts.frame.select(
+            *self.keys,
+            "value",
+            "weight",
+            F.col("value").alias("top"),
+            (F.col("value") * F.col("weight")).alias("total"),
+        )
+        runs = runs.coalesce(1) if self.counts.fits_one_task else _thin(runs, self.keys, probabilities)
+        return _with_ranks(runs, self.keys)
+
 
 def long_form(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Numeric columns as rows of `column_name` and `value`."""

@@ -14,8 +14,8 @@ BROADCAST_BYTES_SETTING = "spark.nightrate.broadcastBytes"
 
 
 def rows_per_task(spark: SparkSession) -> int:
-    """The most rows of one group that a single task may be asked to sort."""
-    return int(spark.conf.get(ROWS_PER_TASK_SETTING, "250000"))
+    """The most rows that a single task may be asked to sort or to hold."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, "1000000"))
 
 
 def broadcast_bytes(spark: SparkSession) -> int:

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate.models.base import PriceModel
+from nightrate.models.importance import TOP_FEATURES, feature_importance
 from nightrate.models.inputs import with_inputs
 from nightrate.models.store import load_model
-from nightrate.models.trees import TOP_FEATURES, TreeEnsemble
+from nightrate.models.trees import TreeEnsemble
 from nightrate.operators.metrics import parity_table
 from nightrate.operators.sampling import sample_rows
 from nightrate.plans.parallel import spread
@@ -68,5 +69,5 @@ def answer_requests(spark: SparkSession, model_path: str, requests_path: str, ou
 def _importance(explained: DataFrame, model: PriceModel) -> DataFrame:
     """The top features by gain or, for a model without splits, by mean absolute contribution."""
     if isinstance(model, TreeEnsemble):
-        return model.importance()
+        return feature_importance(model.table(explained.sparkSession), model.inputs.table(explained.sparkSession))
     return feature_effects(explained, model).where(F.col("rank_no") <= TOP_FEATURES)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nightrate.models.importance import feature_importance
 from nightrate.models.store import load_model
 from nightrate.operators.metrics import parity_table
 from nightrate.plans.staging import checkpoint, scratch_folder
@@ -67,7 +68,8 @@ def errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_model_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's top 15 features by gain, beside how often each is split on."""
-    return load_model(spark, data_dir).importance()
+    data = DataFolder(spark, data_dir)
+    return feature_importance(data.model_trees(), data.model_inputs())
 
 
 def tree_contributions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,3 +46,9 @@ class DataFolder:
 
     def filters(self) -> DataFrame:
         return read_declared(self.spark, self.filters_path, schemas.SAVED_FILTERS)
+
+    def model_inputs(self) -> DataFrame:
+        return read_declared(self.spark, f"{self.path}/model_inputs.parquet", schemas.MODEL_INPUTS)
+
+    def model_trees(self) -> DataFrame:
+        return read_declared(self.spark, f"{self.path}/model_trees.parquet", schemas.MODEL_TREES)

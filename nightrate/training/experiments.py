@@ -3,20 +3,25 @@
 Where there is nothing to train on, there are no rows.
 """
 
+from collections.abc import Iterator
 from functools import partial, reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightrate.models.importance import feature_importance
 from nightrate.models.linear import TERM_COLUMNS
+from nightrate.models.tree_math import sum_of_leaves, to_matrix
 from nightrate.operators.metrics import regression_metrics
 from nightrate.plans.joins import lookup
 from nightrate.plans.limits import small_table
 from nightrate.plans.parallel import run_concurrently
 from nightrate.plans.staging import checkpoint
 from nightrate.scoring.explanations import CONTRIBUTION_COLUMNS, contribution_rows, with_contributions
-from nightrate.training.examples import Examples
-from nightrate.training.fitting import fit
+from nightrate.training.ensembles import BoostedTrees, Forest
+from nightrate.training.examples import TEST_FOLD, Examples
 from nightrate.training.learners import LINEAR, Learner
 
 _PREDICTION_COLUMNS = "id bigint, fold int, actual double, predicted double"
@@ -27,15 +32,15 @@ _IMPORTANCE_COLUMNS = "rank_no int, feature string, gain_share double, n_splits
 def holdout_predictions(examples: Examples, learner: Learner) -> DataFrame:
     """The `actual` and `predicted` price of every test row."""
     training = examples.training_set()
-    predictions = fit(learner, training).held_out_predictions() if training else _nothing(examples, _PREDICTION_COLUMNS)
+    predictions = examples.predictions(learner.fit(training)) if training else _nothing(examples, _PREDICTION_COLUMNS)
     return predictions.drop("fold")
 
 
 def out_of_fold_predictions(examples: Examples, learner: Learner) -> DataFrame:
     """Every training row as predicted by a model that was fitted, medians included, on the other folds."""
-    trainings = examples.training_sets(examples.folds).values()
-    fits = run_concurrently(examples.rows.sparkSession, [partial(fit, learner, training) for training in trainings])
-    predictions = (fitted.held_out_predictions() for fitted in fits)
+    trainings = examples.training_sets(examples.folds)
+    models = run_concurrently(examples.rows.sparkSession, [partial(learner.fit, rows) for rows in trainings.values()])
+    predictions = map(examples.predictions, models, trainings)
     return reduce(DataFrame.unionByName, predictions, _nothing(examples, _PREDICTION_COLUMNS))
 
 
@@ -48,40 +53,57 @@ def with_fold_r2(predictions: DataFrame) -> DataFrame:
 
 def fold_scores(examples: Examples, learner: Learner) -> DataFrame:
     """Each fold's size and R-squared, beside the mean and the population standard deviation over the folds."""
-    sizes = small_table(examples.rows.sparkSession, examples.fold_sizes.items(), "fold int, n_rows bigint")
+    sizes = [(fold, examples.by_fold[fold].n_rows) for fold in examples.folds]
     scores = regression_metrics(out_of_fold_predictions(examples, learner), ["fold"]).select("fold", "r2")
     all_folds = Window.partitionBy()
     return (
-        sizes.where(F.col("fold").isin(examples.folds))
+        small_table(examples.rows.sparkSession, sizes, "fold int, n_rows bigint")
         .join(scores, "fold", "left")
         .withColumns({"cv_r2_mean": F.avg("r2").over(all_folds), "cv_r2_std": F.stddev_pop("r2").over(all_folds)})
     )
 
 
-def training_curve(examples: Examples, boosted: Learner) -> DataFrame:
-    """The training and test error of a boosted model after each of its trees."""
-    spark, training = examples.rows.sparkSession, examples.training_set()
+def training_curve(examples: Examples, boosted: BoostedTrees) -> DataFrame:
+    """The training and test error of a boosted model after each of its trees, all from one more pass."""
+    training = examples.training_set()
     if training is None:
         return _nothing(examples, _CURVE_COLUMNS)
-    model = fit(boosted, training).model
-
-    def errors(rows: DataFrame, n_rows: int) -> list[float | None]:
-        if not n_rows:
-            return [None] * model.getNumTrees
-        vectors = rows.select(F.col("actual").alias("label"), training.features().alias("features"))
-        return [mean_square**0.5 for mean_square in model.evaluateEachIteration(vectors, "squared")]
-
-    both = zip(errors(training.rows, examples.n_train), errors(training.held_out, examples.n_test), strict=True)
-    rows = [(no, examples.n_train, examples.n_test, *rmse) for no, rmse in enumerate(both, start=1)]
-    return small_table(spark, rows, _CURVE_COLUMNS)
+    model = boosted.fit(training)
+    trees, n_inputs = model.broadcast, len(model.inputs.names)
+
+    def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros((2, len(trees.value)))
+        for batch in batches:
+            inputs = to_matrix(batch["inputs"], n_inputs)
+            residual, is_test = batch["residual"].to_numpy(), batch["is_test"].to_numpy()
+            for tree_no, tree in enumerate(trees.value):
+                residual = residual - sum_of_leaves([tree], inputs)
+                totals[:, tree_no] += np.bincount(is_test, residual**2, 2)
+        yield pa.record_batch({"n_trees": np.arange(len(trees.value)) + 1, "train": totals[0], "test": totals[1]})
+
+    rows = examples.rows.select(
+        model.inputs.filled().alias("inputs"),
+        (F.col("actual") - model.offset).alias("residual"),
+        (F.col("fold") == TEST_FOLD).cast("bigint").alias("is_test"),
+    )
+    sizes = {"train": F.lit(examples.n_train).cast("bigint"), "test": F.lit(examples.n_test).cast("bigint")}
+    return (
+        rows.mapInArrow(squared_errors, "n_trees bigint, train double, test double")
+        .groupBy(F.col("n_trees").cast("int").alias("round_no"))
+        .agg(
+            *[size.alias(f"n_{split}") for split, size in sizes.items()],
+            *[F.sqrt(F.try_divide(F.sum(split), size)).alias(f"{split}_rmse") for split, size in sizes.items()],
+        )
+    )
 
 
-def learnt_importance(examples: Examples, trees: Learner) -> DataFrame:
+def learnt_importance(examples: Examples, trees: Forest | BoostedTrees) -> DataFrame:
     """The features that matter most to a freshly trained tree model."""
-    training = examples.training_set()
+    spark, training = examples.rows.sparkSession, examples.training_set()
     if training is None:
         return _nothing(examples, _IMPORTANCE_COLUMNS)
-    return fit(trees, training).export().importance(ties="feature").drop("total_gain", "split_rank_no")
+    ranking = feature_importance(trees.fit(training).table(spark), training.inputs.table(spark), ties="feature")
+    return ranking.drop("total_gain", "split_rank_no")
 
 
 def linear_terms(examples: Examples) -> DataFrame:
@@ -89,7 +111,7 @@ def linear_terms(examples: Examples) -> DataFrame:
     training = examples.training_set()
     if training is None:
         return _nothing(examples, TERM_COLUMNS)
-    return fit(LINEAR, training).export().terms(examples.rows.sparkSession)
+    return LINEAR.fit(training).terms(examples.rows.sparkSession)
 
 
 def linear_explanations(examples: Examples) -> DataFrame:
@@ -97,8 +119,8 @@ def linear_explanations(examples: Examples) -> DataFrame:
     training = examples.training_set()
     if training is None:
         return _nothing(examples, CONTRIBUTION_COLUMNS)
-    model = fit(LINEAR, training).export()
-    return contribution_rows(with_contributions(training.held_out, model), model)
+    model = LINEAR.fit(training)
+    return contribution_rows(with_contributions(examples.fold(TEST_FOLD), model), model)
 
 
 def _nothing(examples: Examples, columns: str) -> DataFrame:

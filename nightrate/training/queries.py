@@ -13,7 +13,6 @@ from nightrate.preparation.jobs import model_table
 from nightrate.sources.data_folder import DataFolder
 from nightrate.training import experiments, jobs
 from nightrate.training.examples import Examples
-from nightrate.training.fitting import fit
 from nightrate.training.learners import BOOSTED_DEPTH, BOOSTED_LEAVES, FOREST, LINEAR, SMALL_FOREST
 
 
@@ -58,7 +57,7 @@ def boosted_depthwise_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosted_leafwise_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The test listings as priced by 400 boosted trees of at most 32 leaves."""
+    """The test listings as priced by 400 boosted trees of at most 31 leaves."""
     return experiments.holdout_predictions(_with_all_features(spark, data_dir), BOOSTED_LEAVES)
 
 
@@ -83,8 +82,8 @@ def model_save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     training = _with_saved_features(spark, data_dir, test_share=0).training_set()
     if training is None:
         raise InputError("there are no priced listings to fit a model to")
-    fitted, model_dir = fit(SMALL_FOREST, training), scratch_folder(spark, "model")
-    save_model(spark, fitted.export(), model_dir)
+    model, model_dir = SMALL_FOREST.fit(training), scratch_folder(spark, "model")
+    save_model(spark, model, model_dir)
     scored = load_model(spark, model_dir).predict(DataFolder(spark, data_dir).feed().distinct())
-    both = fitted.predict(scored, "predicted_before")
-    return both.select("record_id", "id", "predicted_before", F.col("predicted").alias("predicted_after"))
+    before = model.price(model.inputs.filled()).alias("predicted_before")
+    return scored.select("record_id", "id", before, F.col("predicted").alias("predicted_after"))
