@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from nightrate.analytics import amenities, hosts, maps, prices, seasons
 from nightrate.functions.geo import CITY_BOX, is_projectable
 from nightrate.functions.parsing import parse_day
+from nightrate.operators.distribution import Distribution
 
 
 @dataclass(frozen=True)
@@ -20,9 +21,17 @@ class Figure:
     min_listings: int = 1
 
 
+def _price_bins(listings: DataFrame) -> DataFrame:
+    return prices.price_bins(Distribution.of(listings, "price"))
+
+
+def _price_boxes(listings: DataFrame) -> DataFrame:
+    return prices.pooled_room_type_boxes(Distribution.of(listings, "price", ["room_type"]))
+
+
 FIGURES = (
-    Figure(1, {"price_histogram": prices.price_bins, "price_density": prices.price_curve}),
-    Figure(2, {"price_box_by_room_type": prices.pooled_room_type_boxes}, ("room_type",)),
+    Figure(1, {"price_histogram": _price_bins, "price_density": prices.price_curve}),
+    Figure(2, {"price_box_by_room_type": _price_boxes}, ("room_type",)),
     Figure(
         3,
         {"availability_by_month": seasons.monthly_availability},

@@ -1,4 +1,4 @@
-"""Figure tables about prices. All take priced listings, usually with clipped prices."""
+"""Figure tables about prices. They take priced listings or the distribution of their prices, usually clipped."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,6 +7,7 @@ from nightrate.functions.columns import present
 from nightrate.operators.boxes import BOX_COLUMNS, box_statistics
 from nightrate.operators.correlation import correlations
 from nightrate.operators.density import density_curve
+from nightrate.operators.distribution import Distribution
 from nightrate.operators.histogram import histogram
 from nightrate.operators.ranking import with_row_number
 from nightrate.plans.joins import lookup
@@ -27,10 +28,10 @@ CORRELATED_COLUMNS = (
 )
 
 
-def price_bins(listings: DataFrame, bins: int = PRICE_BINS) -> DataFrame:
+def price_bins(prices: Distribution, bins: int = PRICE_BINS) -> DataFrame:
     """Listings per equal-width price bin, with each bin's place on a logarithmic axis."""
     middle = (F.col("lo") + F.col("hi")) / 2
-    return histogram(listings, "price", bins).select(
+    return histogram(prices, bins).select(
         "bin_no", "lo", "hi", F.col("n").alias("n_listings"), F.log10(middle).alias("log10_mid")
     )
 
@@ -40,26 +41,29 @@ def price_curve(listings: DataFrame) -> DataFrame:
     return density_curve(listings, "price")
 
 
-def pool_rare_room_types(listings: DataFrame, min_listings: int = MIN_ROOM_TYPE_LISTINGS) -> DataFrame:
-    """Relabel null, and room types with fewer than `min_listings` rows, as `Other`."""
-    sizes = listings.groupBy("room_type").agg(F.count("room_type").alias("n_of_type"))
+def pool_rare_room_types(
+    rows: DataFrame, min_listings: int = MIN_ROOM_TYPE_LISTINGS, weight: str | None = None
+) -> DataFrame:
+    """Relabel null, and room types with fewer than `min_listings`, as `Other`. A row counts `weight` times."""
+    sizes = rows.dropna(subset="room_type").groupBy("room_type").agg(F.sum(weight or F.lit(1)).alias("n_of_type"))
     return (
-        lookup(listings, sizes.where(F.col("n_of_type") >= max(min_listings, 1)), ["room_type"], "left")
+        lookup(rows, sizes.where(F.col("n_of_type") >= min_listings), ["room_type"], "left")
         .withColumn("room_type", F.when(F.col("n_of_type").isNotNull(), F.col("room_type")).otherwise(OTHER))
         .drop("n_of_type")
     )
 
 
-def room_type_boxes(listings: DataFrame, *within: str) -> DataFrame:
-    """Box plot statistics of price per room type, numbered by falling count within each group."""
-    boxes = box_statistics(listings, "price", [*within, "room_type"]).withColumnRenamed("n_rows", "n_listings")
+def room_type_boxes(prices: Distribution) -> DataFrame:
+    """Box plot statistics per `room_type`, numbered by falling count within each group of the other keys."""
+    within = [key for key in prices.keys if key != "room_type"]
+    boxes = box_statistics(prices).withColumnRenamed("n_rows", "n_listings")
     ordered = with_row_number(boxes, "order_no", [F.desc("n_listings"), "room_type"], within)
     return ordered.select(*within, "room_type", "order_no", "n_listings", *BOX_COLUMNS)
 
 
-def pooled_room_type_boxes(listings: DataFrame) -> DataFrame:
+def pooled_room_type_boxes(prices: Distribution) -> DataFrame:
     """`room_type_boxes` with the rare room types in one box."""
-    return room_type_boxes(pool_rare_room_types(listings.select("room_type", "price")))
+    return room_type_boxes(prices.map_counts(lambda counts: pool_rare_room_types(counts, weight="weight")))
 
 
 def capacity_price_grid(listings: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from nightrate.analytics import amenities, estimates, hosts, jobs, maps, market, prices, seasons
 from nightrate.plans.staging import scratch_folder
 from nightrate.preparation.cleaning import clean, with_numeric_price
-from nightrate.preparation.features import engineer, with_clipped_price
+from nightrate.preparation.features import clipped_prices, engineer, with_clipped_price
 from nightrate.sources.data_folder import DataFolder
 
 
@@ -30,7 +30,7 @@ def replicated_group_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings in 60 equal-width bins of the clipped price."""
-    return prices.price_bins(_clipped(spark, data_dir))
+    return prices.price_bins(clipped_prices(DataFolder(spark, data_dir).listings()))
 
 
 def price_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def price_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_box_by_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plot statistics of the clipped price per room type, with the rare types pooled."""
-    return prices.pooled_room_type_boxes(_clipped(spark, data_dir))
+    return prices.pooled_room_type_boxes(clipped_prices(DataFolder(spark, data_dir).listings(), "room_type"))
 
 
 def capacity_price_counts(spark: SparkSession, data_dir: str) -> DataFrame:

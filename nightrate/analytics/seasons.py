@@ -10,19 +10,19 @@ from nightrate.operators.distribution import Distribution
 MIN_REVIEW_DATES = 100
 
 
-def monthly_availability(listings: DataFrame, groups: DataFrame | None = None) -> DataFrame:
-    """The median of `availability_365` in each month of scraping.
+def monthly_availability(listings: DataFrame) -> DataFrame:
+    """The median of `availability_365` in each month of scraping."""
+    counted = listings.withColumns({"month_no": F.month(parse_day(F.col("last_scraped"))), "n_listings": F.lit(1)})
+    return availability_calendar(counted, listings.sparkSession.range(1, numPartitions=1).select())
 
-    With `groups`, a table of key columns that the listings have too, each group gets twelve rows of its own.
-    """
-    groups = listings.sparkSession.range(1, numPartitions=1).select() if groups is None else groups
+
+def availability_calendar(counted: DataFrame, groups: DataFrame) -> DataFrame:
+    """Twelve medians for each row of `groups`, from its columns, `month_no`, `availability_365` and `n_listings`."""
     keys = [*groups.columns, "month_no"]
-    observed = listings.select(
-        *groups.columns, F.month(parse_day(F.col("last_scraped"))).alias("month_no"), "availability_365"
-    )
     calendar = groups.select("*", every_month().alias("month_no"))
+    rows = counted.select(*keys, "availability_365", "n_listings").unionByName(calendar, allowMissingColumns=True)
     return (
-        Distribution.of(observed.unionByName(calendar, allowMissingColumns=True), "availability_365", keys)
+        Distribution.of(rows, "availability_365", keys, "n_listings")
         .summary(median_availability=0.5)
         .where(F.col("month_no").isNotNull())
         .select(*keys, month_name(F.col("month_no")).alias("month_name"), "n_values", "median_availability")

@@ -1,19 +1,25 @@
-"""Chart tables for all saved selections at once. Each takes a `dashboard_view` and the selections."""
+"""Chart tables for all saved selections of a `dashboard_view` at once."""
+
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.analytics.prices import room_type_boxes
-from nightrate.analytics.seasons import monthly_availability
-from nightrate.dashboard.selections import match_selections
+from nightrate.analytics.seasons import availability_calendar
+from nightrate.dashboard.selections import count_selected, match_selections
 from nightrate.functions.columns import absent, present, require
+from nightrate.functions.dates import month_number
 from nightrate.operators.density import density_curve
+from nightrate.operators.distribution import Distribution
 from nightrate.operators.histogram import histogram
 from nightrate.operators.sampling import sample_per_group
 from nightrate.plans.parallel import run_concurrently
 
 PRICE_BINS = 50
 SCATTER_POINTS = 2000
+SCATTER_COLUMNS = ("id", "accommodates", "price", "room_type")
 
 # The columns without which a chart cannot be drawn.
 CHART_COLUMNS = {
@@ -32,36 +38,43 @@ def price_boxes(view: DataFrame, selections: DataFrame) -> DataFrame:
     """Each selection's box plots of price by room type."""
     require(view, CHART_COLUMNS["box"], "the box plot")
     typed = view.where(F.col("room_type").isNotNull())
-    return room_type_boxes(match_selections(typed, selections, "room_type", "price"), "filter_id")
+    counted = count_selected(typed, selections, "room_type", "price")
+    return room_type_boxes(Distribution.of(counted, "price", ["filter_id", "room_type"], "n_listings"))
 
 
 def scatter_points(view: DataFrame, selections: DataFrame, n: int = SCATTER_POINTS) -> DataFrame:
     """A seeded sample of at most `n` listings of each selection, for the scatter of capacity against price."""
     require(view, CHART_COLUMNS["scatter"], "the scatter plot")
-    columns = present(view, ["id", "accommodates", "price", "room_type"])
+    columns = present(view, SCATTER_COLUMNS)
     sample = sample_per_group(match_selections(view, selections, *columns), ["filter_id"], "id", n)
     return sample.select("filter_id", *columns)
 
 
-def report_charts(view: DataFrame, selections: DataFrame) -> DataFrame:
-    """The charts of each selection's report, as rows of `chart`, `slot` and `amount`.
+def selection_reports(view: DataFrame, selections: DataFrame) -> DataFrame:
+    """The `report_charts` of each selection. Availability is left out if the file lacks its columns."""
+    counted = partial(count_selected, view, selections)
+    return report_charts(selections.select("filter_id"), counted, not absent(view, CHART_COLUMNS["availability"]))
+
+
+def report_charts(groups: DataFrame, counted: Callable[..., DataFrame], with_availability: bool = True) -> DataFrame:
+    """The charts of each group's report, as rows of `chart`, `slot` and `amount`.
 
-    Chart `price` counts listings per bin from `lo` to `hi`. Chart `availability` gives the median for each month,
-    and is left out if the file lacks its columns.
+    Chart `price` counts listings per bin from `lo` to `hi`, and chart `availability` gives the median for each month.
+    `counted` takes column names and gives them with the groups' keys and `n_listings`.
     """
+    keys = groups.columns
 
     def price_chart() -> DataFrame:
-        bins = histogram(match_selections(view, selections, "price"), "price", PRICE_BINS, ["filter_id"])
+        bins = histogram(Distribution.of(counted("price"), "price", keys, "n_listings"), PRICE_BINS)
         slot, amount = F.col("bin_no").alias("slot"), F.col("n").cast("double").alias("amount")
-        return bins.select("filter_id", F.lit("price").alias("chart"), slot, "lo", "hi", amount)
+        return bins.select(*keys, F.lit("price").alias("chart"), slot, "lo", "hi", amount)
 
     def availability_chart() -> DataFrame:
-        shown = match_selections(view, selections, *CHART_COLUMNS["availability"])
-        months = monthly_availability(shown, selections.select("filter_id"))
+        rows = counted("month_name", "availability_365").withColumn("month_no", month_number(F.col("month_name")))
         slot, amount = F.col("month_no").alias("slot"), F.col("median_availability").alias("amount")
-        return months.select("filter_id", F.lit("availability").alias("chart"), slot, amount)
+        return availability_calendar(rows, groups).select(*keys, F.lit("availability").alias("chart"), slot, amount)
 
-    if absent(view, CHART_COLUMNS["availability"]):
+    if not with_availability:
         return price_chart()
-    prices, availability = run_concurrently(view.sparkSession, [price_chart, availability_chart])
+    prices, availability = run_concurrently(groups.sparkSession, [price_chart, availability_chart])
     return prices.unionByName(availability, allowMissingColumns=True)

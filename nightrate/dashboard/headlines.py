@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.dashboard.selections import every_subset, in_subset, match_selections, offered_facets
+from nightrate.dashboard.selections import count_selected, every_subset, in_subset, offered_facets
 from nightrate.operators.distribution import Distribution
 from nightrate.plans.joins import join_null_safe
 from nightrate.plans.staging import measure
@@ -28,16 +28,18 @@ def headline_figures(view: DataFrame, keys: Sequence[str] = (), weight: str | No
     boroughs = counts.frame.groupBy(*keys).agg(F.count_distinct("_borough").alias("n_boroughs"))
     if not has_boroughs:
         figures = figures.withColumn("n_boroughs", F.lit(None).cast("bigint"))
+    elif keys:
+        figures = join_null_safe(figures, boroughs, keys)
     else:
-        figures = join_null_safe(figures, boroughs, keys) if keys else figures.withColumn("n_boroughs", boroughs.scalar())
+        figures = figures.withColumn("n_boroughs", boroughs.scalar())
     return figures.withColumnsRenamed({"n_rows": "n_listings", "mean": "mean_price"}).select(*keys, *HEADLINE_COLUMNS)
 
 
 def selection_headlines(view: DataFrame, selections: DataFrame) -> DataFrame:
     """The headline figures of every saved selection, also if it shows nothing, beside the total of all listings."""
-    shown = match_selections(view, selections, "price", "borough").withColumn("n", F.lit(1))
-    every_selection = selections.select("filter_id", F.lit(0).alias("n"))
-    figures = headline_figures(shown.unionByName(every_selection, allowMissingColumns=True), ["filter_id"], "n")
+    every_selection = selections.select("filter_id", F.lit(0).alias("n_listings"))
+    shown = count_selected(view, selections, "price", "borough").unionByName(every_selection, allowMissingColumns=True)
+    figures = headline_figures(shown, ["filter_id"], "n_listings")
     return figures.select("filter_id", view.agg(F.count("*")).scalar().alias("n_total"), *HEADLINE_COLUMNS)
 
 

@@ -1,17 +1,60 @@
-"""Jobs that publish the dashboard's reports and take in its uploads."""
+"""Jobs that publish the dashboard's tables and reports, and take in its uploads."""
 
+import logging
+from collections.abc import Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightrate.dashboard.charts import report_charts
-from nightrate.dashboard.selections import dashboard_view
+from nightrate.analytics.prices import price_bins, price_curve, room_type_boxes
+from nightrate.analytics.seasons import monthly_availability
+from nightrate.dashboard.charts import CHART_COLUMNS, PRICE_BINS, SCATTER_COLUMNS, SCATTER_POINTS, selection_reports
+from nightrate.dashboard.headlines import headline_figures
+from nightrate.dashboard.selections import dashboard_view, filter_choices, select_listings
 from nightrate.dashboard.uploads import malformed_records, parse_uploads, uploaded_listings
-from nightrate.plans.parallel import run_concurrently
+from nightrate.functions.columns import absent, present
+from nightrate.operators.distribution import Distribution
+from nightrate.operators.sampling import sample_rows
+from nightrate.plans.parallel import spread
 from nightrate.plans.staging import checkpoint
+from nightrate.preparation.jobs import load_listings
 from nightrate.sources import schemas
 from nightrate.sources.publishing import publish
-from nightrate.sources.tables import LISTINGS_TABLE, QUARANTINE_TABLE, read_declared, read_listings, write_table
+from nightrate.sources.tables import LISTINGS_TABLE, QUARANTINE_TABLE, read_declared, write_tables
+
+logger = logging.getLogger(__name__)
+
+
+def export_page(
+    spark: SparkSession,
+    listings_path: str,
+    output_dir: str,
+    boroughs: Sequence[str] = (),
+    months: Sequence[str] = (),
+    room_types: Sequence[str] = (),
+) -> DataFrame:
+    """Publish all that the dashboard shows for one selection of a raw or cleaned listing file.
+
+    That is the `headlines` (which are returned), the filter `choices` and a table per chart. A chart whose columns
+    the file lacks is left out.
+    """
+    view = dashboard_view(load_listings(spark, listings_path))
+    shown = select_listings(view, boroughs, months, room_types)
+    tables = {
+        "headlines": lambda: headline_figures(shown),
+        "choices": lambda: filter_choices(view),
+        "histogram": lambda: price_bins(Distribution.of(shown, "price"), PRICE_BINS),
+        "density": lambda: price_curve(shown),
+        "box": lambda: room_type_boxes(Distribution.of(shown.dropna(subset="room_type"), "price", ["room_type"])),
+        "availability": lambda: monthly_availability(shown),
+        "scatter": lambda: sample_rows(shown.select(present(shown, SCATTER_COLUMNS)), "id", SCATTER_POINTS),
+    }
+    for chart, needed in CHART_COLUMNS.items():
+        if missing := absent(view, needed):
+            logger.warning("the %s chart is left out: absent columns %s", chart, missing)
+            del tables[chart]
+    with publish(spark, output_dir) as folder:
+        return write_tables(spark, folder, tables)["headlines"]
 
 
 def export_reports(
@@ -21,8 +64,8 @@ def export_reports(
 
     Reports of earlier runs stay.
     """
-    view = dashboard_view(read_listings(spark, listings_path))
-    charts = report_charts(view, read_declared(spark, filters_path, schemas.SAVED_FILTERS))
+    view = dashboard_view(load_listings(spark, listings_path))
+    charts = selection_reports(view, read_declared(spark, filters_path, schemas.SAVED_FILTERS))
     charts = checkpoint(charts.repartition(spark.sparkContext.defaultParallelism, "filter_id"))
     charts.write.partitionBy("filter_id").parquet(f"{output_dir}/report_{run_time or datetime.now(UTC):%Y%m%d_%H%M%S}")
     return charts
@@ -30,13 +73,7 @@ def export_reports(
 
 def ingest(spark: SparkSession, uploads_path: str, output_dir: str) -> DataFrame:
     """Publish the records of all uploads as one `listings` table, and the malformed ones as `quarantine`."""
-    parsed = checkpoint(parse_uploads(read_declared(spark, uploads_path, schemas.CSV_UPLOADS)))
+    parsed = checkpoint(parse_uploads(spread(read_declared(spark, uploads_path, schemas.CSV_UPLOADS), "upload_id")))
+    tables = {LISTINGS_TABLE: lambda: uploaded_listings(parsed), QUARANTINE_TABLE: lambda: malformed_records(parsed)}
     with publish(spark, output_dir) as folder:
-        listings, _ = run_concurrently(
-            spark,
-            [
-                lambda: write_table(uploaded_listings(parsed), f"{folder}/{LISTINGS_TABLE}"),
-                lambda: write_table(malformed_records(parsed), f"{folder}/{QUARANTINE_TABLE}"),
-            ],
-        )
-    return listings
+        return write_tables(spark, folder, tables)[LISTINGS_TABLE]

@@ -70,6 +70,21 @@ def upload_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.upload_headlines(DataFolder(spark, data_dir).uploads())
 
 
+def upload_filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The boroughs, months and room types that the dashboard offers as filters for each uploaded file."""
+    return uploads.upload_choices(DataFolder(spark, data_dir).uploads())
+
+
+def upload_room_type_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box plots of price by room type for every uploaded file."""
+    return uploads.upload_boxes(DataFolder(spark, data_dir).uploads())
+
+
+def upload_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every uploaded file's price histogram and median availability by month."""
+    return uploads.upload_reports(DataFolder(spark, data_dir).uploads())
+
+
 def rebuild_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The room types of the cleaned uploads that hold only their indicators."""
     return uploads.recovered_room_types(DataFolder(spark, data_dir).uploads())

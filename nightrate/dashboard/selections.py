@@ -42,22 +42,22 @@ def offered_facets(view: DataFrame) -> list[Facet]:
     return [facet for facet in FACETS if facet.column in view.columns]
 
 
-def filter_choices(view: DataFrame) -> DataFrame:
+def filter_choices(view: DataFrame, *within: str) -> DataFrame:
     """Each facet's choices in code point order, with their number of listings and, for months, the calendar number."""
     offered = offered_facets(view)
     values = [(F.col(facet.column) if facet in offered else F.lit(None)).cast("string") for facet in FACETS]
     names = [facet.name for facet in FACETS]
     choices = (
-        view.select(values)
-        .toDF(*names)
-        .unpivot([], names, "facet", "choice")
+        view.select(*within, *values)
+        .toDF(*within, *names)
+        .unpivot(list(within), names, "facet", "choice")
         .where(F.col("choice").isNotNull())
-        .groupBy("facet", "choice")
+        .groupBy(*within, "facet", "choice")
         .agg(F.count("*").alias("n_listings"))
     )
     month_no = F.when(F.col("facet") == "month", month_number(F.col("choice"))).alias("month_no")
-    ordered = with_row_number(choices, "order_no", ["choice"], within=["facet"])
-    return ordered.select("facet", "choice", "order_no", month_no, "n_listings")
+    ordered = with_row_number(choices, "order_no", ["choice"], within=[*within, "facet"])
+    return ordered.select(*within, "facet", "choice", "order_no", month_no, "n_listings")
 
 
 def select_listings(
@@ -93,6 +93,13 @@ def match_selections(view: DataFrame, selections: DataFrame, *columns: str) -> D
     return lookup(listing_keys, selection_keys.select("filter_id", *keys), keys).drop(*keys)
 
 
+def count_selected(view: DataFrame, selections: DataFrame, *columns: str) -> DataFrame:
+    """Like `match_selections`, but listings that agree in the facets and `columns` are one row with `n_listings`."""
+    alike = dict.fromkeys([*(facet.column for facet in offered_facets(view)), *present(view, columns)])
+    counted = view.groupBy(*alike).agg(F.count("*").alias("n_listings"))
+    return match_selections(counted, selections, *columns, "n_listings")
+
+
 def every_subset(facets: Sequence[Facet]) -> Column:
     """A generator of all subsets of the facets, as bit masks, for a column named `_subset`."""
     return F.explode(F.sequence(F.lit(0), F.lit(2 ** len(facets) - 1)))

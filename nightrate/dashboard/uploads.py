@@ -1,12 +1,18 @@
 """Listing files that users upload, raw or cleaned and each with its own columns."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.dashboard.charts import CHART_COLUMNS
+from nightrate.analytics.prices import room_type_boxes
+from nightrate.dashboard.charts import CHART_COLUMNS, report_charts
 from nightrate.dashboard.headlines import headline_figures
+from nightrate.dashboard.selections import filter_choices
 from nightrate.functions.dates import month_name
 from nightrate.functions.parsing import PLAIN_DECIMAL, parse_day, parse_price, parse_whole_number
+from nightrate.operators.distribution import Distribution
+from nightrate.plans.staging import checkpoint
 from nightrate.preparation.cleaning import BOROUGH
 from nightrate.preparation.encoding import ENTIRE_HOME, ROOM_TYPE_PREFIX
 from nightrate.sources.uploads import field_at, has_columns, is_malformed, is_well_formed, position_of, upload_records
@@ -112,6 +118,24 @@ def upload_headlines(uploads: DataFrame) -> DataFrame:
     return figures.withColumn("n_boroughs", F.when(F.col("has_boroughs"), F.col("n_boroughs"))).drop("has_boroughs")
 
 
+def upload_choices(uploads: DataFrame) -> DataFrame:
+    """The filter choices that the dashboard offers for each file."""
+    return filter_choices(uploaded_listings(parse_uploads(uploads)), "upload_id")
+
+
+def upload_boxes(uploads: DataFrame) -> DataFrame:
+    """Each file's box plots of price by room type."""
+    typed = uploaded_listings(parse_uploads(uploads)).where(F.col("room_type").isNotNull())
+    return room_type_boxes(Distribution.of(typed, "price", ["upload_id", "room_type"]))
+
+
+def upload_reports(uploads: DataFrame) -> DataFrame:
+    """Each file's price histogram and median availability by month."""
+    records = uploaded_listings(parse_uploads(uploads)).withColumn("n_listings", F.lit(1))
+    records = checkpoint(records.select("upload_id", "n_listings", "price", "month_name", "availability_365"))
+    return report_charts(uploads.select("upload_id"), partial(records.select, "upload_id", "n_listings"))
+
+
 def recovered_room_types(uploads: DataFrame, dropped_level: str = ENTIRE_HOME) -> DataFrame:
     """The room type of each record in the files that hold only its indicators, and how many of them are set.
 

@@ -10,7 +10,12 @@ from nightrate.errors import MissingColumnsError
 
 def column(name: str) -> Column:
     """The column with exactly this name, even if it holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
+
+
+def quoted(name: str) -> str:
+    """A column name as it is written in SQL."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def present(frame: DataFrame, names: Iterable[str]) -> list[str]:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 # The accepted spellings of numbers and days. They end in \z because $ would allow a final line break.
 PLAIN_DECIMAL = r"^-?[0-9]+(?:\.[0-9]+)?\z"
+POSITIVE_DECIMAL = r"^(?=[0.]*+[1-9])[0-9]+(?:\.[0-9]+)?\z"
 WHOLE_NUMBER = r"^-?[0-9]+\z"
 ISO_DAY = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 FIRST_NUMBER = r"[0-9]+\.?[0-9]*"

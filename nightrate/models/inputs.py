@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate.errors import MissingColumnsError, ModelNotFoundError
-from nightrate.functions.columns import column
+from nightrate.functions.columns import quoted
 from nightrate.functions.dates import DEFAULT_AS_OF
-from nightrate.functions.numeric import as_number, indicator
+from nightrate.functions.numeric import indicator
 from nightrate.plans.limits import collect_at_most, small_table
 from nightrate.preparation.cleaning import with_bathrooms, with_review_recency
 from nightrate.preparation.encoding import CATEGORICAL_COLUMNS, TWIN_MARK
@@ -33,10 +33,11 @@ def with_inputs(
     rows = with_bathrooms(rows)
     rows = rows if "days_since_review" in rows.columns else with_review_recency(rows, as_of)
     available = set(rows.columns)
-    values = {name: _feature(name, available, defaults or {}) for name in names}
-    if missing := [name for name, value in values.items() if value is None]:
+    derived = {name: _derived(name, available, defaults or {}) for name in names if name not in available}
+    if missing := [name for name, value in derived.items() if value is None]:
         raise MissingColumnsError(f"the model needs inputs that the table lacks: {', '.join(missing)}")
-    return rows.withColumn("inputs", F.array(*values.values()).cast("array<double>"))
+    values = [derived[name] if name in derived else F.expr(f"nanvl(double({quoted(name)}), NULL)") for name in names]
+    return rows.withColumn("inputs", F.array(values).cast("array<double>"))
 
 
 @dataclass(frozen=True)
@@ -46,9 +47,11 @@ class ModelInputs:
     names: tuple[str, ...]
     fill_values: tuple[float, ...]
 
-    def filled(self, inputs: Column | str = "inputs") -> Column:
-        """An array of inputs with its nulls filled."""
-        return F.zip_with(inputs, number_array(self.fill_values), lambda value, fill: F.coalesce(value, fill))
+    def filled(self, inputs: str = "inputs", only: Sequence[int] | None = None) -> Column:
+        """The named array of inputs with its nulls filled, or `only` the inputs at some positions."""
+        positions = range(len(self.names)) if only is None else only
+        values = [f"coalesce({inputs}[{no}], {float(self.fill_values[no])!r}D)" for no in positions]
+        return F.expr(f"array({', '.join(values)})")
 
     def table(self, spark: SparkSession) -> DataFrame:
         rows = zip(self.names, range(len(self.names)), self.fill_values, strict=True)
@@ -67,13 +70,7 @@ class ModelInputs:
         return cls(tuple(row.feature for row in rows), tuple(row.fill_value for row in rows))
 
 
-def number_array(numbers: Sequence[float]) -> Column:
-    return F.lit([float(number) for number in numbers]).cast("array<double>")
-
-
-def _feature(name: str, available: set[str], defaults: Mapping[str, float]) -> Column | None:
-    if name in available:
-        return as_number(column(name))
+def _derived(name: str, available: set[str], defaults: Mapping[str, float]) -> Column | None:
     for variable in available.intersection(CATEGORICAL_COLUMNS):
         if match := re.fullmatch(rf"{variable}_(.*?)(?:{TWIN_MARK}\d+)?", name, re.DOTALL):
             return indicator(F.col(variable), match[1])

@@ -4,11 +4,12 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate.models.base import SETTINGS_FILE, PriceModel
-from nightrate.models.inputs import ModelInputs, number_array
+from nightrate.models.inputs import ModelInputs
 from nightrate.plans.limits import small_table
 from nightrate.sources import files
 
@@ -25,7 +26,8 @@ class LinearModel(PriceModel):
     means: Sequence[float]
 
     def price(self, filled: Column) -> Column:
-        terms = F.zip_with(filled, number_array(self.coefficients), lambda value, coefficient: value * coefficient)
+        coefficients = F.lit(np.array(self.coefficients, float))
+        terms = F.zip_with(filled, coefficients, lambda value, coefficient: value * coefficient)
         return F.aggregate(terms, F.lit(float(self.intercept)), lambda total, term: total + term)
 
     def contributions(self, filled: Column, features: Sequence[str]) -> Column:

@@ -1,7 +1,5 @@
 """Box plot statistics."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,18 +10,17 @@ WHISKER_REACH = 1.5
 BOX_COLUMNS = ("q1", "median", "q3", "whisker_lo", "whisker_hi")
 
 
-def box_statistics(rows: DataFrame, value: str, keys: Sequence[str]) -> DataFrame:
-    """Per group: `n_rows`, the exact quartiles and the whiskers, from one pass over the rows.
+def box_statistics(values: Distribution) -> DataFrame:
+    """Per group: `n_rows`, the exact quartiles and the whiskers.
 
     A whisker ends at the furthest value within 1.5 interquartile ranges of the box, and never inside the box.
     """
-    distribution = Distribution.of(rows, value, keys)
-    box = ["n_rows", "q1", "median", "q3"]
-    quartiles = distribution.summary(q1=0.25, median=0.5, q3=0.75).select(*keys, *box)
+    keys, box = values.keys, ["n_rows", "q1", "median", "q3"]
+    quartiles = values.summary(q1=0.25, median=0.5, q3=0.75).select(*keys, *box)
     q1, q3, observed = F.col("q1"), F.col("q3"), F.col("value")
     reach = WHISKER_REACH * (q3 - q1)
     return (
-        lookup(distribution.counts.frame, quartiles, keys)
+        lookup(values.counts.gathered, quartiles, keys)
         .groupBy(*keys, *box)
         .agg(
             F.least(F.min(F.when(observed >= q1 - reach, observed)), q1).alias("whisker_lo"),

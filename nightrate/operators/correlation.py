@@ -6,6 +6,8 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightrate.plans.limits import small_table
+
 
 def varies(name: str) -> Column:
     """An aggregate: whether a column takes more than one value. A variance could be off by floating-point noise."""
@@ -28,20 +30,15 @@ def correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
     Each pair uses all rows where both are non-null, whatever the other columns hold.
     """
-    pairs = list(combinations_with_replacement(names, 2))
-    values = [F.struct(F.col(a).alias("x"), F.col(b).alias("y")) for a, b in pairs]
-    observed = (
+    pairs = list(enumerate(combinations_with_replacement(names, 2)))
+    values = [F.struct(F.lit(no), a, b) for no, (a, b) in pairs]
+    figures = (
         rows.select([F.col(name).cast("double") for name in names])
-        .select(F.posexplode(F.array(values)).alias("pair_no", "values"))
-        .select("pair_no", "values.*")
-        .dropna()
-    )
-    every_pair = rows.sparkSession.range(len(pairs), numPartitions=1).select(F.col("id").cast("int").alias("pair_no"))
-    both_orders = F.array([F.lit(sorted(map(list, {(a, b), (b, a)}))) for a, b in pairs])
-    return (
-        observed.unionByName(every_pair, allowMissingColumns=True)
+        .select(F.inline(F.array([value.cast("struct<pair_no:int,x:double,y:double>") for value in values])))
+        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
         .groupBy("pair_no")
-        .agg(F.count("x").alias("n_pairs"), pearson("x", "y").alias("r"))
-        .withColumn("names", F.explode(F.get(both_orders, "pair_no")))
-        .select(F.col("names")[0].alias("variable_a"), F.col("names")[1].alias("variable_b"), "n_pairs", "r")
+        .agg(F.count("*").alias("n_pairs"), pearson("x", "y").alias("r"))
     )
+    both_orders = [(no, *order) for no, (a, b) in pairs for order in sorted({(a, b), (b, a)})]
+    matrix = small_table(rows.sparkSession, both_orders, "pair_no int, variable_a string, variable_b string")
+    return matrix.join(figures, "pair_no", "left").drop("pair_no").fillna(0, "n_pairs")

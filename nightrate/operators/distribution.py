@@ -47,13 +47,16 @@ class Distribution:
 
     def within(self, key: str, value: object) -> "Distribution":
         """The distribution, by the other keys, of the rows with one value of a key."""
-        chosen = self.counts.frame.where(F.col(key) == value).drop(key)
-        return Distribution(self.counts._replace(frame=chosen), tuple(name for name in self.keys if name != key))
+        others = [name for name in self.keys if name != key]
+        return self.map_counts(lambda counts: counts.where(F.col(key) == value)).regroup(others)
 
     def map_values(self, change: Callable[[Column], Column]) -> "Distribution":
         """The distribution of changed values, without another pass over the rows."""
-        changed = self.counts.frame.withColumn("value", change(F.col("value")))
-        return Distribution(self.counts._replace(frame=changed), self.keys)
+        return self.map_counts(lambda counts: counts.withColumn("value", change(F.col("value"))))
+
+    def map_counts(self, change: Callable[[DataFrame], DataFrame]) -> "Distribution":
+        """The distribution after a change to its table that adds no rows."""
+        return Distribution(self.counts._replace(frame=change(self.counts.frame)), self.keys)
 
     def summary(self, interpolate: bool = True, **quantiles: float) -> DataFrame:
         """One row per group: `n_rows`, `n_values`, `mean`, `min`, `max` and each named quantile.
@@ -97,15 +100,14 @@ class Distribution:
 
     def _ranked_runs(self, probabilities: Collection[float]) -> DataFrame:
         """Runs of values from `value` to `top`, with their `total`. A run that holds a quantile has one value."""
-        runs = self.counts.frame.select(
+        runs = self.counts.gathered.select(
             *self.keys,
             "value",
             "weight",
             F.col("value").alias("top"),
             (F.col("value") * F.col("weight")).alias("total"),
         )
-        runs = runs.coalesce(1) if self.counts.fits_one_task else _thin(runs, self.keys, probabilities)
-        return _with_ranks(runs, self.keys)
+        return _with_ranks(runs if self.counts.fits_one_task else _thin(runs, self.keys, probabilities), self.keys)
 
 
 def long_form(rows: DataFrame, names: Sequence[str]) -> DataFrame:

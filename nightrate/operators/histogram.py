@@ -1,22 +1,19 @@
 """Equal-width histograms."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from nightrate.operators.distribution import Distribution
 from nightrate.plans.joins import lookup
-from nightrate.plans.staging import checkpoint
 
 
-def histogram(rows: DataFrame, value: str, bins: int, keys: Sequence[str] = ()) -> DataFrame:
+def histogram(values: Distribution, bins: int) -> DataFrame:
     """Count each group's values in `bins` equal bins over the group's own range.
 
     Gives the keys, `bin_no` from 1, the edges `lo` and `hi`, and the count `n`, for empty bins too. Only the last bin
     includes its upper edge. A range of one value is widened by 0.5 each way. A group without values has no rows.
     """
-    values = rows.select(*keys, F.col(value).alias("value")).where(F.col("value").isNotNull())
-    counts = checkpoint(values.groupBy(*keys, "value").agg(F.count("*").alias("n")))
+    counts, keys = values.counts.gathered.where(F.col("value").isNotNull()), values.keys
     margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
     ranges = (
         counts.groupBy(*keys)
@@ -28,7 +25,7 @@ def histogram(rows: DataFrame, value: str, bins: int, keys: Sequence[str] = ())
     filled = (
         lookup(counts, ranges, keys)
         .groupBy(*keys, "start", "stop", bin_no.alias("bin_no"))
-        .agg(F.sum("n").alias("n"))
+        .agg(F.sum("weight").alias("n"))
         .groupBy(*keys, "start", "stop")
         .agg(F.map_from_entries(F.collect_list(F.struct("bin_no", "n"))).alias("n_by_bin"))
     )

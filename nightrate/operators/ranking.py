@@ -23,7 +23,7 @@ def with_rank(rows: DataFrame, name: str, score: Column) -> DataFrame:
     """Add 1 plus the number of rows with a higher score, so that equal scores share a rank."""
     scored = measure(rows.withColumn("_score", score))
     if scored.fits_one_task:
-        return scored.frame.coalesce(1).withColumn(name, F.rank().over(Window.orderBy(F.desc("_score")))).drop("_score")
+        return scored.gathered.withColumn(name, F.rank().over(Window.orderBy(F.desc("_score")))).drop("_score")
     ties = scored.frame.groupBy("_score").count()
     ranks = with_running_totals(ties, {"n_so_far": F.col("count")}, [F.desc("_score")]).select(
         "_score", (F.col("n_so_far") - F.col("count") + 1).cast("int").alias(name)
@@ -41,7 +41,7 @@ def with_running_totals(
     """
     measured = measure(rows)
     if measured.fits_one_task:
-        return _accumulate(measured.frame.coalesce(1), totals, order, within)
+        return _accumulate(measured.gathered, totals, order, within)
     n_blocks = 2 * measured.n_rows // rows_per_task(rows.sparkSession) + 1
     blocks = measured.frame.repartitionByRange(n_blocks, *within, *order).withColumn(_BLOCK, F.spark_partition_id())
     # Range bounds come from a sample. The checkpoint pins them, so that every later pass sees the same blocks.

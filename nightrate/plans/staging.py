@@ -5,7 +5,7 @@ import threading
 import uuid
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
@@ -15,6 +15,7 @@ from nightrate.plans.limits import rows_per_task
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _FIELD_BYTES = 8
+_SHORT_TABLE_ROWS = 50_000
 _folder_lock = threading.Lock()
 
 
@@ -62,14 +63,19 @@ class Measured(NamedTuple):
     def fits_one_task(self) -> bool:
         return self.n_rows <= rows_per_task(self.frame.sparkSession)
 
+    @property
+    def gathered(self) -> DataFrame:
+        """The frame, as a single partition if it is so short that shuffling it would take longer than sorting it."""
+        return self.frame.coalesce(1) if self.n_rows <= _SHORT_TABLE_ROWS else self.frame
+
 
 def measure(frame: DataFrame | Measured) -> Measured:
     """Checkpoint a frame and take its size, unless that is done, so that the next step can choose its method."""
     if isinstance(frame, Measured):
         return frame
-    stored = checkpoint(frame)
-    [(n_rows, n_bytes)] = stored.agg(F.count("*"), F.sum(_row_bytes(stored.schema))).collect()
-    return Measured(stored, n_rows, n_bytes or 0)
+    size = Observation()
+    stored = checkpoint(frame.observe(size, F.count("*").alias("rows"), F.sum(_row_bytes(frame.schema)).alias("bytes")))
+    return Measured(stored, size.get["rows"], size.get["bytes"] or 0)
 
 
 def _row_bytes(schema: StructType) -> Column:

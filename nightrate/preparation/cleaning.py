@@ -11,7 +11,7 @@ from nightrate.errors import UnreadablePriceError
 from nightrate.functions.columns import require
 from nightrate.functions.dates import DEFAULT_AS_OF, days_since
 from nightrate.functions.numeric import as_number
-from nightrate.functions.parsing import bare_price, first_number, parse_day, parse_price
+from nightrate.functions.parsing import POSITIVE_DECIMAL, bare_price, first_number, parse_day, parse_price
 
 BOROUGH = "neighbourhood_cleansed"
 
@@ -53,8 +53,10 @@ def with_numeric_price(listings: DataFrame) -> DataFrame:
 def priced(listings: DataFrame) -> DataFrame:
     """The rows whose price is a number above 0, with that number as their price."""
     amount = price_amount(listings)
-    # The test for null is the part of this filter that a Parquet scan can apply by itself.
-    return listings.where(F.col("price").isNotNull()).withColumn("price", amount).where(F.col("price") > 0)
+    if _has_numeric_price(listings):
+        return listings.where((F.col("price") > 0) & amount.isNotNull()).withColumn("price", amount)
+    bare = bare_price(F.col("price"))
+    return listings.where(bare.rlike(POSITIVE_DECIMAL)).withColumn("price", bare.try_cast("double"))
 
 
 def with_bathrooms(listings: DataFrame) -> DataFrame:
@@ -105,7 +107,7 @@ def fail_on_unreadable(rejected: DataFrame) -> None:
     [(n_unreadable, example)] = unreadable.agg(F.count("*"), F.min(F.struct("id", "price_text"))).collect()
     if n_unreadable:
         raise UnreadablePriceError(
-            f"{n_unreadable:,} listings have an unreadable price, such as {example.price_text!r} in listing {example.id}"
+            f"{n_unreadable:,} prices are unreadable, such as {example.price_text!r} in listing {example.id}"
         )
 
 

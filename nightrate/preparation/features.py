@@ -92,6 +92,15 @@ def with_clipped_price(listings: DataFrame) -> DataFrame:
     return rows.withColumn("price", FeatureStatistics.fit(rows.select("price")).clipped("price"))
 
 
+def clipped_prices(listings: DataFrame, *keys: str) -> Distribution:
+    """The distribution of the prices of `with_clipped_price`. It yields its own bounds, so one pass is enough."""
+    prices = Distribution.of(priced(listings), "price", keys)
+    if is_engineered(listings) or not prices.counts.n_rows:
+        return prices
+    bounds = prices.regroup([]).summary(**CLIP_QUANTILES).first()
+    return prices.map_values(lambda price: clip(price, bounds.lo, bounds.hi))
+
+
 def review_score_columns(rows: DataFrame) -> list[str]:
     numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
     return [name for name in numeric if "review_scores" in name]

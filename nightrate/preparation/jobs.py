@@ -1,20 +1,21 @@
 """Jobs that read a listing file and publish prepared tables. A rerun replaces a job's earlier output as a whole."""
 
 import logging
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate.errors import InputError
-from nightrate.functions.columns import column, require
+from nightrate.functions.columns import column, present, require
 from nightrate.functions.dates import DEFAULT_AS_OF
 from nightrate.functions.hashing import SEED, TEST_SHARE, is_test_row, split_name
 from nightrate.plans.parallel import run_concurrently
 from nightrate.plans.staging import stage_table
 from nightrate.preparation import cleaning
 from nightrate.preparation.encoding import Levels
-from nightrate.preparation.features import FeatureStatistics, engineer
+from nightrate.preparation.features import FeatureStatistics
 from nightrate.preparation.merging import merge_visits
 from nightrate.preparation.selection import feature_columns, profile_columns
 from nightrate.preparation.splitting import Scaler
@@ -48,8 +49,11 @@ def load_listings(spark: SparkSession, path: str, file_format: str | None = None
 
 def model_table(listings: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The table that `preprocess` writes, without writing it. An engineered table only loses its unpriced rows."""
-    engineered = engineer(listings, as_of=as_of)
-    return engineered if is_engineered(listings) else Levels.fit(engineered).with_indicators(engineered)
+    cleaned = cleaning.clean(listings)
+    if is_engineered(listings):
+        return cleaned
+    statistics, levels = _fit(cleaned)
+    return levels.with_indicators(statistics.transform(cleaned, as_of))
 
 
 def preprocess(
@@ -196,10 +200,23 @@ def merge_feed(spark: SparkSession, listings_path: str, feed_path: str, output_d
         return write_table(merged, f"{folder}/{LISTINGS_TABLE}")
 
 
+def _fit(cleaned: DataFrame) -> tuple[FeatureStatistics, Levels]:
+    """Fit the numbers and the categories side by side."""
+
+    def fit_categories() -> tuple[list[str], Levels]:
+        buckets = FeatureStatistics.fit(cleaned.select(present(cleaned, ["property_type"])))
+        return buckets.major_property_types, Levels.fit(buckets.with_property_major(cleaned))
+
+    numbers, (major_types, levels) = run_concurrently(
+        cleaned.sparkSession, [lambda: FeatureStatistics.fit(cleaned.drop("property_type")), fit_categories]
+    )
+    return replace(numbers, major_property_types=major_types), levels
+
+
 def _fit_and_save(cleaned: DataFrame, folder: str) -> tuple[FeatureStatistics, Levels]:
-    statistics = FeatureStatistics.fit(cleaned)
+    statistics, levels = _fit(cleaned)
     statistics.save(cleaned.sparkSession, f"{folder}/{STATISTICS_FILE}")
-    return statistics, Levels.fit(statistics.with_property_major(cleaned)).save(f"{folder}/{LEVELS_TABLE}")
+    return statistics, levels.save(f"{folder}/{LEVELS_TABLE}")
 
 
 def _quarantine(listings: DataFrame, folder: str) -> DataFrame:

@@ -48,7 +48,7 @@ def refresh(
         "raw_path": raw_path,
         "as_of": as_of.isoformat(),
         "folds": folds,
-        "learners": {learner.name: dict(learner.params) for learner in learners},
+        "learners": [repr(learner) for learner in learners],
     }
     progress = _load_progress(spark, work_dir) or {"settings": settings, "n_runs": 0, "stages": {}}
     if progress["settings"] != settings:

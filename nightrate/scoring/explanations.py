@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from nightrate.models.base import PriceModel
 from nightrate.models.inputs import with_inputs
+from nightrate.operators.correlation import pearson, slope
 from nightrate.operators.ranking import top_rows
 from nightrate.operators.sampling import sample_rows
 from nightrate.plans.parallel import spread
+from nightrate.plans.staging import checkpoint
 from nightrate.preparation.cleaning import BOROUGH
 
 SWARM_LISTINGS = 3000
@@ -30,7 +32,8 @@ def explain(listings: DataFrame, model: PriceModel) -> DataFrame:
 def explain_sample(listings: DataFrame, model: PriceModel, n: int = SWARM_LISTINGS) -> DataFrame:
     """`explain` for a seeded sample of at most `n` listings. Only the sample is explained."""
     sample = sample_rows(with_inputs(listings, model.inputs.names).select("id", "inputs"), "id", n)
-    return with_contributions(sample, model)
+    # Without the checkpoint, the optimizer would sort all listings and explain the first `n` of every partition.
+    return with_contributions(checkpoint(sample), model)
 
 
 def contribution_rows(explained: DataFrame, model: PriceModel) -> DataFrame:
@@ -59,6 +62,22 @@ def feature_effects(explained: DataFrame, model: PriceModel) -> DataFrame:
     )
 
 
+def feature_directions(explained: DataFrame, model: PriceModel) -> DataFrame:
+    """Which way each feature pushes the price: what the colours of the swarm plot show, as numbers over all listings.
+
+    `per_unit` is the slope of the contribution on the input, and `r` their correlation.
+    """
+    return (
+        contribution_rows(explained, model)
+        .groupBy("feature")
+        .agg(
+            F.count("*").alias("n_listings"),
+            slope("input_value", "contribution").alias("per_unit"),
+            pearson("input_value", "contribution").alias("r"),
+        )
+    )
+
+
 def location_effects(listings: DataFrame, model: PriceModel) -> DataFrame:
     """Per borough, the mean part of the prediction that latitude and longitude account for, and the mean prediction."""
     located = with_inputs(listings.dropna(subset=[BOROUGH, *LOCATION_FEATURES]), model.inputs.names)

@@ -57,11 +57,13 @@ def score_file(spark: SparkSession, model_path: str, data_path: str, output_dir:
         return write_table(scores, f"{folder}/scores")
 
 
-def answer_requests(spark: SparkSession, model_path: str, requests_path: str, output_dir: str) -> DataFrame:
+def answer_requests(
+    spark: SparkSession, model_path: str, requests_path: str, output_dir: str, typical: bool = False
+) -> DataFrame:
     """Publish one answer for each request of the predictor's form as `answers`. A bad request is just not accepted."""
     model = load_model(spark, model_path)
-    requests = read_declared(spark, requests_path, schemas.PRICE_REQUESTS).select("request_id", *FORM_FIELDS).distinct()
-    answers = with_answers(requests, model).select("request_id", "accepted", "predicted_price")
+    requests = read_declared(spark, requests_path, schemas.PRICE_REQUESTS).drop("requested_at").distinct()
+    answers = with_answers(requests, model, typical).select("request_id", "accepted", "predicted_price")
     with publish(spark, output_dir) as folder:
         return write_table(answers, f"{folder}/answers")
 

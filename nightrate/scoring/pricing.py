@@ -51,19 +51,20 @@ def price_listings(listings: DataFrame, model: PriceModel) -> DataFrame:
     )
 
 
-def with_answers(requests: DataFrame, model: PriceModel, fill: float | None = 0.0) -> DataFrame:
+def with_answers(requests: DataFrame, model: PriceModel, typical: bool = False) -> DataFrame:
     """Add `accepted`, whether the fields lie in the form's ranges, and for accepted requests `predicted_price`.
 
-    Null fields take the form's defaults. Inputs that the form knows nothing about, such as the position and the room
-    type, are set to `fill`. Pass None to use the model's own fill values, which give a typical listing.
+    Null fields take the form's defaults. All other inputs are 0, the position and the room type too. With `typical`,
+    the requested room type counts and the rest take the model's fill values, which gives a typical listing in the city.
     """
     fields = {name: F.coalesce(name, F.lit(field.default)) for name, field in FORM_FIELDS.items()}
     accepted = F.lit(True)
     for name, field in FORM_FIELDS.items():
         accepted &= F.col(name).between(field.lowest, field.highest)
-    others = _fill_values(model) if fill is None else dict.fromkeys(model.inputs.names, fill)
+    others = _fill_values(model) if typical else dict.fromkeys(model.inputs.names, 0.0)
+    requests = requests if typical else requests.drop("room_type")
     return (
-        model.predict(requests.drop("room_type").withColumns(fields), others | FORM_CONSTANTS)
+        model.predict(requests.withColumns(fields), others | FORM_CONSTANTS)
         .withColumns({"accepted": accepted, "predicted_price": F.when(accepted, F.col("predicted"))})
         .drop("inputs", "predicted")
     )

@@ -41,6 +41,12 @@ def predict_price_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.answer_requests(spark, data_dir, requests_path, scratch_folder(spark, "answers"))
 
 
+def typical_price_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The answer to every request for a typical listing in the city, with the requested room type."""
+    requests_path = DataFolder(spark, data_dir).requests_path
+    return jobs.answer_requests(spark, data_dir, requests_path, scratch_folder(spark, "answers"), typical=True)
+
+
 def what_if_price_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices of imagined listings in every borough, as a lookup table for the predictor."""
     return pricing.price_grid(DataFolder(spark, data_dir).listings(), load_model(spark, data_dir))
@@ -84,6 +90,12 @@ def mean_abs_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     return explanations.feature_effects(explanations.explain(_test_listings(spark, data_dir), model), model)
 
 
+def contribution_directions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether more of each feature raises or lowers the model's prices on the test listings, and by how much."""
+    model = load_model(spark, data_dir)
+    return explanations.feature_directions(explanations.explain(_test_listings(spark, data_dir), model), model)
+
+
 def contribution_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature contributions of at most 3,000 random test listings, for the swarm plot."""
     model = load_model(spark, data_dir)

@@ -51,13 +51,16 @@ ERRORS = """avg(price - predicted) AS bias, avg(abs(price - predicted)) AS mae,
 _R2 = "CASE WHEN count(DISTINCT price) > 1 THEN 1 - sum((price - predicted) ** 2) / regr_sxx(price, price) END AS r2"
 _TESTED = f"{CLIPPED}, test AS (FROM clipped WHERE {IS_TEST}), {scored('test', 'id')}"
 
-ANSWERS = f"""
+
+def _answers(more_features: dict[str, str], fill: str) -> str:
+    features = {name: name for name in _FORM_FIELDS} | _FORM_CONSTANTS | more_features
+    return f"""
 requests AS (
-    SELECT DISTINCT request_id, requested_at, coalesce(accommodates, 2) AS accommodates,
+    SELECT DISTINCT request_id, requested_at, room_type, coalesce(accommodates, 2) AS accommodates,
         coalesce(bedrooms, 1) AS bedrooms, coalesce(bathrooms, 1) AS bathrooms,
         coalesce(minimum_nights, 1) AS minimum_nights, coalesce(availability_365, 180) AS availability_365
     FROM price_requests),
-{scored("requests", "request_id", {name: name for name in _FORM_FIELDS} | _FORM_CONSTANTS, fill="0")},
+{scored("requests", "request_id", features, fill)},
 answers AS (
     SELECT request_id, requested_at,
         accommodates BETWEEN 1 AND 16 AND bedrooms BETWEEN 0 AND 10 AND bathrooms BETWEEN 0.5 AND 5
@@ -65,6 +68,9 @@ answers AS (
         CASE WHEN accepted THEN predicted END AS predicted_price
     FROM scored)"""
 
+
+ANSWERS = _answers({}, fill="0")
+
 EVALUATE_SAVED_MODEL_SQL = f"""
 WITH RECURSIVE {_TESTED}
 SELECT n_test, mae, rmse, r2, mae / 85 AS mae_scaled, rmse / 85 AS rmse_scaled
@@ -79,6 +85,11 @@ FROM scored
 
 PREDICT_PRICE_REQUESTS_SQL = f"WITH RECURSIVE {ANSWERS} SELECT request_id, accepted, predicted_price FROM answers"
 
+TYPICAL_PRICE_REQUESTS_SQL = f"""
+WITH RECURSIVE {_answers(_ROOM_TYPES, fill="fill_value")}
+SELECT request_id, accepted, predicted_price FROM answers
+"""
+
 _GRID_FEATURES = {
     **{name: name for name in ("latitude", "longitude", "accommodates", "bedrooms")},
     **{"bathrooms": "1", "minimum_nights": "1", "availability_365": "180"},

@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # The JVM does not compile longer methods, which makes projections with many indicators three times slower.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Lets Spark free a checkpoint once no DataFrame uses it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression slows the building of wide plans.

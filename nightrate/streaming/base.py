@@ -5,8 +5,9 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from typing import ClassVar
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from nightrate.errors import InputError
@@ -26,19 +27,20 @@ STATE_DEFAULTS = {
 }
 
 
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first brings it.
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Each row of a stream once, where rows with the same `key` are copies. The state holds only the keys.
 
-    `dropDuplicates` would shuffle all copies of a row to one task. An aggregate merges copies before the shuffle, and a
-    row is new exactly if the first and the last batch that brought it are the same.
+    `dropDuplicates` alone would shuffle all copies of a row to one task, so each task first drops its own repeats.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+
+    def drop_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = np.empty(0, np.int64)
+        for batch in batches:
+            keys, first_rows = np.unique(batch[key].to_numpy(), return_index=True)
+            yield batch.take(first_rows[~np.isin(keys, previous, assume_unique=True)])
+            previous = keys
+
+    return stream.mapInArrow(drop_repeats, stream.schema).dropDuplicates([key])
 
 
 class StreamJob(ABC):
@@ -78,8 +80,7 @@ class StreamJob(ABC):
         reader = self.spark.readStream.schema(schemas.ddl(self.source_columns)).option("maxFilesPerTrigger", max_files)
         writer = (
             self.prepare(reader.parquet(source))
-            .writeStream.outputMode("update")
-            .option("checkpointLocation", f"{self.work_dir}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.work_dir}/checkpoint")
             .foreachBatch(self._on_batch)
         )
         with _session_defaults(self.spark, STATE_DEFAULTS):

@@ -25,7 +25,7 @@ class PriceRequests(StreamJob):
         self.totals = self.table("totals", merge=self._add_up)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        requests = first_arrivals(arrivals.select("request_id", "requested_at", *FORM_FIELDS))
+        requests = first_arrivals(arrivals.select("request_id", "requested_at", *FORM_FIELDS), "request_id")
         return with_answers(requests, self.model).select("request_id", "requested_at", "accepted", "predicted_price")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:

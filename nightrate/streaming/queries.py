@@ -2,55 +2,54 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nightrate.models.store import load_model
 from nightrate.plans.staging import scratch_folder
-from nightrate.preparation.cleaning import priced
-from nightrate.preparation.features import FeatureStatistics
 from nightrate.sources.data_folder import DataFolder
-from nightrate.streaming.dashboard import PriceRequests, Uploads
-from nightrate.streaming.scrapes import CleanScrapes, LatestListings, ModelError, MonthlyFigures, TopHosts
+from nightrate.streaming.jobs import run_stream
+
+
+def _caught_up(name: str, data: DataFolder, source: str) -> DataFrame:
+    return run_stream(data.spark, name, source, scratch_folder(data.spark, name), data.path, data.listings_path)
+
+
+def _on_feed(name: str, spark: SparkSession, data_dir: str) -> DataFrame:
+    data = DataFolder(spark, data_dir)
+    return _caught_up(name, data, data.feed_path)
 
 
 def stream_clean_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every priced scrape record, cleaned, exactly once."""
-    job = CleanScrapes(spark, scratch_folder(spark, "clean-scrapes"))
-    records = job.catch_up(DataFolder(spark, data_dir).feed_path)
+    records = _on_feed("clean-scrapes", spark, data_dir)
     return records.select("record_id", "id", "scrape_day", "price", "bathrooms", "no_review_flag", "days_since_review")
 
 
 def stream_latest_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's newest scraped values."""
-    job = LatestListings(spark, scratch_folder(spark, "latest-listings"))
-    listings = job.catch_up(DataFolder(spark, data_dir).feed_path)
+    listings = _on_feed("latest-listings", spark, data_dir)
     return listings.select("id", "record_id", "scrape_day", "host_id", "room_type", "price", "availability_365")
 
 
 def stream_monthly_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price and availability figures per month of scraping and borough."""
-    job = MonthlyFigures(spark, scratch_folder(spark, "monthly-figures"))
-    return job.catch_up(DataFolder(spark, data_dir).feed_path)
+    return _on_feed("monthly-figures", spark, data_dir)
 
 
 def stream_top_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 largest hosts after listings have appeared and changed hands."""
-    data = DataFolder(spark, data_dir)
-    return TopHosts(spark, scratch_folder(spark, "top-hosts"), data.listings()).catch_up(data.feed_path)
+    return _on_feed("top-hosts", spark, data_dir)
 
 
 def stream_model_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved model's errors on the scrape records per month, with prices clipped as in the listing file."""
-    data = DataFolder(spark, data_dir)
-    statistics = FeatureStatistics.fit(priced(data.listings()).select("price"))
-    job = ModelError(spark, scratch_folder(spark, "model-error"), load_model(spark, data_dir), statistics)
-    return job.catch_up(data.feed_path)
+    return _on_feed("model-error", spark, data_dir)
 
 
 def stream_price_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of the answers to price requests."""
-    job = PriceRequests(spark, scratch_folder(spark, "price-requests"), load_model(spark, data_dir))
-    return job.catch_up(DataFolder(spark, data_dir).requests_path)
+    data = DataFolder(spark, data_dir)
+    return _caught_up("price-requests", data, data.requests_path)
 
 
 def stream_upload_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals of the uploaded files and their records."""
-    return Uploads(spark, scratch_folder(spark, "uploads")).catch_up(DataFolder(spark, data_dir).uploads_path)
+    data = DataFolder(spark, data_dir)
+    return _caught_up("uploads", data, data.uploads_path)

@@ -28,7 +28,7 @@ class CleanScrapes(StreamJob):
         self.quarantine = self.table(QUARANTINE_TABLE)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return first_arrivals(arrivals)
+        return first_arrivals(arrivals, "record_id")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         cleaned = cleaning.with_review_recency(cleaning.clean(batch))
@@ -73,7 +73,8 @@ class MonthlyFigures(StreamJob):
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         borough = F.col(cleaning.BOROUGH).alias("borough")
-        return first_arrivals(arrivals.select("record_id", _month_start(), borough, "availability_365", "price"))
+        records = arrivals.select("record_id", _month_start(), borough, "availability_365", "price")
+        return first_arrivals(records, "record_id")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         price = F.when(F.col("price") > 0, F.col("price"))
@@ -119,7 +120,7 @@ class ModelError(StreamJob):
         self.totals = self.table("totals", merge=sum_by("month_start"))
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return first_arrivals(cleaning.priced(arrivals))
+        return first_arrivals(cleaning.priced(arrivals), "record_id")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         residual = self.statistics.clipped("price") - F.col("predicted")
