@@ -7,6 +7,7 @@ import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from nightrate.analytics import jobs as analytics
@@ -122,7 +123,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("nightrate").setLevel(logging.INFO)
     try:
         job(spark or build_session(master), **options).show(SHOWN_ROWS)
-    except InputError as error:
+    except (InputError, AnalysisException) as error:
         print(f"nightrate: {error}", file=sys.stderr)
         return 2
     return 0

@@ -56,7 +56,9 @@ def priced(listings: DataFrame) -> DataFrame:
     if _has_numeric_price(listings):
         return listings.where((F.col("price") > 0) & amount.isNotNull()).withColumn("price", amount)
     bare = bare_price(F.col("price"))
-    return listings.where(bare.rlike(POSITIVE_DECIMAL)).withColumn("price", bare.try_cast("double"))
+    # The test for null is the part of this filter that a Parquet scan can apply by itself.
+    is_priced = F.col("price").isNotNull() & bare.rlike(POSITIVE_DECIMAL)
+    return listings.where(is_priced).withColumn("price", bare.try_cast("double"))
 
 
 def with_bathrooms(listings: DataFrame) -> DataFrame:

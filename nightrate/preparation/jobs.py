@@ -41,10 +41,7 @@ SCALER_FILE = "scaler.json"
 
 def load_listings(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
     """A listing file without its discarded columns, ready for several passes: CSV is parsed once, into Parquet."""
-    path, file_format = locate_listings(spark, path, file_format)
-    listings = read_listings(spark, path, file_format).drop(*cleaning.DISCARDED_COLUMNS)
-    require(listings, ["id", "price"], f"reading the listings in {path}")
-    return stage_table(listings, "parsed-csv") if file_format == "csv" else listings
+    return _load(spark, path, file_format)[0]
 
 
 def model_table(listings: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -72,7 +69,7 @@ def preprocess(
     `levels`, and the row and column counts of each stage as `stages.json`. With `strict`, an unreadable price fails
     the job before anything is published. With `fit_on_training_rows`, no test row has a say in any statistic.
     """
-    raw = load_listings(spark, input_path, input_format)
+    raw, n_stored_columns = _load(spark, input_path, input_format)
     if strict:
         cleaning.fail_on_unreadable(cleaning.rejected_prices(raw))
     cleaned = cleaning.clean(raw)
@@ -88,7 +85,7 @@ def preprocess(
             spark, [write_engineered, lambda: _quarantine(raw, folder).count(), raw.count]
         )
         stages = [
-            {"stage": "loaded", "n_rows": n_raw, "n_columns": len(raw.columns)},
+            {"stage": "loaded", "n_rows": n_raw, "n_columns": n_stored_columns},
             {"stage": "cleaned", "n_rows": n_raw - n_rejected, "n_columns": len(cleaned.columns)},
             {"stage": "engineered", "n_rows": written.count(), "n_columns": len(written.columns)},
         ]
@@ -200,6 +197,15 @@ def merge_feed(spark: SparkSession, listings_path: str, feed_path: str, output_d
         return write_table(merged, f"{folder}/{LISTINGS_TABLE}")
 
 
+def _load(spark: SparkSession, path: str, file_format: str | None) -> tuple[DataFrame, int]:
+    """`load_listings`, and how many columns the file has."""
+    path, file_format = locate_listings(spark, path, file_format)
+    stored = read_listings(spark, path, file_format)
+    require(stored, ["id", "price"], f"reading the listings in {path}")
+    kept = stored.drop(*cleaning.DISCARDED_COLUMNS)
+    return stage_table(kept, "parsed-csv") if file_format == "csv" else kept, len(stored.columns)
+
+
 def _fit(cleaned: DataFrame) -> tuple[FeatureStatistics, Levels]:
     """Fit the numbers and the categories side by side."""
 

@@ -19,9 +19,9 @@ _IN_QUOTES = r'(?:[^"]++|"")*+'
 _RECORD_FIELD = rf'(?:"{_IN_QUOTES}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"\G(?:\r?\n)*+(?!\z)({_RECORD_FIELD}(?:,{_RECORD_FIELD})*+)"
 _CLOSED_FIELD = rf'(?:"{_IN_QUOTES}"|(?!"))[^,]*+'
-_NEXT_FIELD = rf"\G({_CLOSED_FIELD}),"
+_NEXT_FIELD = rf'(?s)\G({_CLOSED_FIELD}|".*),'
 _CLOSED_RECORD = rf"^{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+\z"
-_QUOTED_FIELD = rf'(?s)^"({_IN_QUOTES})"(.*)'
+_QUOTED_FIELD = rf'(?s)^"({_IN_QUOTES})"?(.*)'
 
 
 def upload_records(uploads: DataFrame, per_file: Mapping[str, Column] | None = None) -> DataFrame:

@@ -190,10 +190,10 @@ def uniform_tables() -> dict[str, list[dict]]:
 UPLOADED_FILES = [
     None,
     "",
-    "﻿",
+    "\ufeff",
     "\n\r\n",
     "id,price",
-    '﻿"id",price,neighbourhood_cleansed\r\n1,"$1,200.50",Ash\r\n\r\n2,-3,ASH\r\n2,-3,ASH\r\n3,0,\r\n',
+    '\ufeff"id",price,neighbourhood_cleansed\r\n1,"$1,200.50",Ash\r\n\r\n2,-3,ASH\r\n2,-3,ASH\r\n3,0,\r\n',
     'description,id,price\n"two\r\nlines, ""quoted""",9223372036854775807,10\n6" step\\,9223372036854775808,20.5\n',
     'id,description,price\n1,"closed"tail",5\n2,"",6\n3,lone\rreturn,7\n4,short\n5,a,b,long\n \n6,"never closed,8\n7,x,9\n',
     "price,price,Weekly_PRICE,price_per_person,Price,host_id\n1,2,3,4,5,6\nnan,2,3,4,5,\n",
