@@ -21,17 +21,13 @@ class Figure:
     min_listings: int = 1
 
 
-def _price_bins(listings: DataFrame) -> DataFrame:
-    return prices.price_bins(Distribution.of(listings, "price"))
-
-
-def _price_boxes(listings: DataFrame) -> DataFrame:
-    return prices.pooled_room_type_boxes(Distribution.of(listings, "price", ["room_type"]))
+def _of_prices(table: Callable[[Distribution], DataFrame], *keys: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda listings: table(Distribution.of(listings, "price", keys))
 
 
 FIGURES = (
-    Figure(1, {"price_histogram": _price_bins, "price_density": prices.price_curve}),
-    Figure(2, {"price_box_by_room_type": _price_boxes}, ("room_type",)),
+    Figure(1, {"price_histogram": _of_prices(prices.price_bins), "price_density": _of_prices(prices.price_curve)}),
+    Figure(2, {"price_box_by_room_type": _of_prices(prices.pooled_room_type_boxes, "room_type")}, ("room_type",)),
     Figure(
         3,
         {"availability_by_month": seasons.monthly_availability},

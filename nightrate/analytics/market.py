@@ -61,7 +61,8 @@ def demand_and_recency_bands(listings: DataFrame, as_of: date = DEFAULT_AS_OF) -
     return (
         Distribution.of(bands.where(F.col("band").isNotNull()), "price", ["factor", "band"])
         .summary(median_price=0.5)
-        .select("factor", "band", F.col("n_rows").alias("n_listings"), F.col("mean").alias("mean_price"), "median_price")
+        .withColumnsRenamed({"n_rows": "n_listings", "mean": "mean_price"})
+        .select("factor", "band", "n_listings", "mean_price", "median_price")
     )
 
 

@@ -36,9 +36,9 @@ def price_bins(prices: Distribution, bins: int = PRICE_BINS) -> DataFrame:
     )
 
 
-def price_curve(listings: DataFrame) -> DataFrame:
+def price_curve(prices: Distribution) -> DataFrame:
     """The smooth density that is drawn over the price bins."""
-    return density_curve(listings, "price")
+    return density_curve(prices, "price")
 
 
 def pool_rare_room_types(

@@ -35,7 +35,7 @@ def price_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth density of the clipped price at 200 points."""
-    return prices.price_curve(_clipped(spark, data_dir))
+    return prices.price_curve(clipped_prices(DataFolder(spark, data_dir).listings()))
 
 
 def price_box_by_room_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ CHART_COLUMNS = {
 
 def price_curves(view: DataFrame, selections: DataFrame) -> DataFrame:
     """The smooth density of each selection's prices."""
-    return density_curve(match_selections(view, selections, "price"), "price", ["filter_id"]).drop("bandwidth")
+    prices = Distribution.of(count_selected(view, selections, "price"), "price", ["filter_id"], "n_listings")
+    return density_curve(prices, "price").drop("bandwidth")
 
 
 def price_boxes(view: DataFrame, selections: DataFrame) -> DataFrame:

@@ -40,11 +40,12 @@ def export_page(
     """
     view = dashboard_view(load_listings(spark, listings_path))
     shown = select_listings(view, boroughs, months, room_types)
+    prices = Distribution.of(shown, "price")
     tables = {
         "headlines": lambda: headline_figures(shown),
         "choices": lambda: filter_choices(view),
-        "histogram": lambda: price_bins(Distribution.of(shown, "price"), PRICE_BINS),
-        "density": lambda: price_curve(shown),
+        "histogram": lambda: price_bins(prices, PRICE_BINS),
+        "density": lambda: price_curve(prices),
         "box": lambda: room_type_boxes(Distribution.of(shown.dropna(subset="room_type"), "price", ["room_type"])),
         "availability": lambda: monthly_availability(shown),
         "scatter": lambda: sample_rows(shown.select(present(shown, SCATTER_COLUMNS)), "id", SCATTER_POINTS),

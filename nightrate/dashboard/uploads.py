@@ -143,11 +143,12 @@ def recovered_room_types(uploads: DataFrame, dropped_level: str = ENTIRE_HOME) -
     """
     indicators = F.filter(F.array_distinct("header"), lambda name: name.startswith(ROOM_TYPE_PREFIX))
     per_file = {"indicators": F.when(~has_columns("room_type"), indicators)}
+    set_indicators = F.filter("indicators", lambda name: field_at(position_of(name)).isin(*SET_INDICATOR))
     first_set = F.substr(F.get("set_indicators", 0), F.lit(len(ROOM_TYPE_PREFIX) + 1))
     return (
         upload_records(uploads, per_file)
         .where((F.array_size("indicators") > 0) & is_well_formed())
-        .withColumn("set_indicators", F.filter("indicators", lambda name: field_at(position_of(name)).isin(*SET_INDICATOR)))
+        .withColumn("set_indicators", set_indicators)
         .select(
             "upload_id",
             "record_no",

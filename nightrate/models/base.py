@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from nightrate.models.inputs import ModelInputs, with_inputs
+from nightrate.models.inputs import ModelInputs
 
 SETTINGS_FILE = "model.json"
 
@@ -34,4 +34,4 @@ class PriceModel(ABC):
 
     def predict(self, rows: DataFrame, defaults: Mapping[str, float] | None = None) -> DataFrame:
         """Add `inputs`, before filling, and `predicted`. `defaults` stand in for features that the rows lack."""
-        return with_inputs(rows, self.inputs.names, defaults).withColumn("predicted", self.price(self.inputs.filled()))
+        return self.inputs.add_to(rows, defaults).withColumn("predicted", self.price(self.inputs.filled()))

@@ -3,49 +3,70 @@
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate.errors import MissingColumnsError, ModelNotFoundError
 from nightrate.functions.columns import quoted
-from nightrate.functions.dates import DEFAULT_AS_OF
 from nightrate.functions.numeric import indicator
 from nightrate.plans.limits import collect_at_most, small_table
 from nightrate.preparation.cleaning import with_bathrooms, with_review_recency
 from nightrate.preparation.encoding import CATEGORICAL_COLUMNS, TWIN_MARK
+from nightrate.preparation.features import FeatureStatistics
 from nightrate.sources import files, schemas
-from nightrate.sources.tables import read_declared
+from nightrate.sources.tables import is_engineered, read_declared
 
 INPUTS_TABLE = "model_inputs.parquet"
 MAX_INPUTS = 10_000
 
 
 def with_inputs(
-    rows: DataFrame, names: Sequence[str], defaults: Mapping[str, float] | None = None, as_of: date = DEFAULT_AS_OF
+    rows: DataFrame,
+    names: Sequence[str],
+    defaults: Mapping[str, float] | None = None,
+    statistics: FeatureStatistics | None = None,
 ) -> DataFrame:
     """Add `inputs`: the named features as an array of doubles, nulls included.
 
-    A feature is the column of its name. Failing that it is derived, unclipped, from the raw columns (bathrooms, review
-    recency, indicators of a level), or taken from `defaults`. Any that is still missing is an error.
+    A feature is the column of its name. Failing that it is derived from the raw columns (bathrooms, review recency,
+    indicators of a level) or taken from `defaults`. Any that is still missing is an error. With `statistics`, the
+    features of raw rows are also filled, clipped and bucketed; the rows' own columns stay as they are.
     """
-    rows = with_bathrooms(rows)
-    rows = rows if "days_since_review" in rows.columns else with_review_recency(rows, as_of)
+    rows, values = with_bathrooms(rows), {}
+    own_columns = set(rows.columns)
+    if statistics and not is_engineered(rows):
+        rows = with_review_recency(statistics.with_property_major(rows), statistics.as_of)
+        values = statistics.numbers(rows)
+    elif "days_since_review" not in rows.columns:
+        rows = with_review_recency(rows)
     available = set(rows.columns)
-    derived = {name: _derived(name, available, defaults or {}) for name in names if name not in available}
-    if missing := [name for name, value in derived.items() if value is None]:
+    values |= {name: _feature(name, available, defaults or {}) for name in names if name not in values}
+    if missing := [name for name in names if values[name] is None]:
         raise MissingColumnsError(f"the model needs inputs that the table lacks: {', '.join(missing)}")
-    values = [derived[name] if name in derived else F.expr(f"nanvl(double({quoted(name)}), NULL)") for name in names]
-    return rows.withColumn("inputs", F.array(values).cast("array<double>"))
+    inputs = F.array([values[name] for name in names]).cast("array<double>")
+    return rows.withColumn("inputs", inputs).drop(*available - own_columns)
 
 
 @dataclass(frozen=True)
 class ModelInputs:
-    """A model's features in training order, and the value that stands in for a null in each."""
+    """A model's features in training order, and the value that stands in for a null in each.
+
+    A model of engineered listings keeps their `statistics`, so that it can be applied to raw ones too.
+    """
 
     names: tuple[str, ...]
     fill_values: tuple[float, ...]
+    statistics: FeatureStatistics | None = None
+
+    @property
+    def typical(self) -> dict[str, float]:
+        """The fill values by name."""
+        return dict(zip(self.names, self.fill_values, strict=True))
+
+    def add_to(self, rows: DataFrame, defaults: Mapping[str, float] | None = None) -> DataFrame:
+        """The rows with these `inputs`, before filling. `defaults` stand in for features that the rows lack."""
+        return with_inputs(rows, self.names, defaults, self.statistics)
 
     def filled(self, inputs: str = "inputs", only: Sequence[int] | None = None) -> Column:
         """The named array of inputs with its nulls filled, or `only` the inputs at some positions."""
@@ -59,6 +80,8 @@ class ModelInputs:
 
     def save(self, spark: SparkSession, model_dir: str) -> None:
         self.table(spark).coalesce(1).write.parquet(f"{model_dir}/{INPUTS_TABLE}")
+        if self.statistics:
+            self.statistics.save(spark, model_dir)
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> "ModelInputs":
@@ -67,10 +90,13 @@ class ModelInputs:
             raise ModelNotFoundError(f"there is no saved model in {model_dir}; run the train job first")
         rows = collect_at_most(read_declared(spark, path, schemas.MODEL_INPUTS), MAX_INPUTS, "model inputs")
         rows.sort(key=lambda row: row.input_no)
-        return cls(tuple(row.feature for row in rows), tuple(row.fill_value for row in rows))
+        names, fill_values = tuple(row.feature for row in rows), tuple(row.fill_value for row in rows)
+        return cls(names, fill_values, FeatureStatistics.load(spark, model_dir))
 
 
-def _derived(name: str, available: set[str], defaults: Mapping[str, float]) -> Column | None:
+def _feature(name: str, available: set[str], defaults: Mapping[str, float]) -> Column | None:
+    if name in available:
+        return F.expr(f"nanvl(double({quoted(name)}), NULL)")
     for variable in available.intersection(CATEGORICAL_COLUMNS):
         if match := re.fullmatch(rf"{variable}_(.*?)(?:{TWIN_MARK}\d+)?", name, re.DOTALL):
             return indicator(F.col(variable), match[1])

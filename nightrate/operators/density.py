@@ -6,12 +6,12 @@ of a percent of the exact sum, and everything after the first aggregation is bou
 """
 
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from nightrate.operators.distribution import Distribution
 from nightrate.plans.joins import lookup
 from nightrate.plans.limits import small_table
 from nightrate.plans.staging import measure
@@ -29,45 +29,44 @@ SURFACE_CELLS_PER_BANDWIDTH = 5
 SINGULAR_TOLERANCE = 1e-12
 
 
-def density_curve(
-    rows: DataFrame, value: str, keys: Sequence[str] = (), margin: float = 0, points: int = GRID_POINTS
-) -> DataFrame:
-    """The density of each group's values: the keys, `point_no`, the position under the name `value`,
-    `bandwidth` and `density`.
+def density_curve(values: Distribution, name: str, margin: float = 0, points: int = GRID_POINTS) -> DataFrame:
+    """The density of each group's values: the keys, `point_no`, the position as `name`, `bandwidth` and `density`.
 
     The grid spans the group's range plus `margin` bandwidths at each end. Groups with fewer than two distinct values
-    have no rows. The rows are read twice.
+    have no rows.
     """
-    values = rows.select(*keys, F.col(value).alias("x")).where(F.col("x").isNotNull())
-    n, bandwidth, start, step = map(F.col, ("n", "bandwidth", "start", "step"))
+    keys, counts = values.keys, values.counts.gathered.withColumnRenamed("value", "x").dropna(subset="x")
+    x, weight, n, bandwidth, start, step = map(F.col, ("x", "weight", "n", "bandwidth", "start", "step"))
+    mean = F.sum(weight * x) / F.sum(weight)
+    extents = (
+        counts.groupBy(*keys)
+        .agg(F.sum(weight).alias("n"), mean.alias("mean"), F.min(x).alias("lo"), F.max(x).alias("hi"))
+        .where(F.col("lo") < F.col("hi"))
+    )
+    deviation = F.sqrt(F.sum(weight * F.pow(x - F.col("mean"), 2)) / (F.sum(weight) - 1))
     lo, hi = F.col("lo") - margin * bandwidth, F.col("hi") + margin * bandwidth
     grids = measure(
-        values.groupBy(*keys)
-        .agg(
-            F.count("*").alias("n"),
-            (F.stddev_samp("x") * F.pow(F.count("*"), -1 / 5)).alias("bandwidth"),
-            F.min("x").alias("lo"),
-            F.max("x").alias("hi"),
-        )
-        .where(F.col("lo") < F.col("hi"))
+        lookup(counts, extents, keys)
+        .groupBy(*extents.columns)
+        .agg((deviation * F.pow(n, -1 / 5)).alias("bandwidth"))
         .select(*keys, "n", "bandwidth", lo.alias("start"), ((hi - lo) / (points - 1)).alias("step"))
     )
     grid = grids.frame.columns
-    cell = F.floor((F.col("x") - start) / bandwidth * CURVE_CELLS_PER_BANDWIDTH)
+    cell = F.floor((x - start) / bandwidth * CURVE_CELLS_PER_BANDWIDTH)
     position = start + F.col("point_no") * step
     kernels = (
-        lookup(values, grids, keys)
+        lookup(counts, grids, keys)
         .groupBy(*grid, cell)
-        .agg(F.count("*").alias("weight"), F.avg("x").alias("x"))
-        .withColumn("point_no", _points_near((F.col("x") - start) / step, CURVE_REACH * bandwidth / step, points))
-        .select(*grid, "point_no", (F.col("weight") * _bell((position - F.col("x")) / bandwidth)).alias("mass"))
+        .agg(F.sum(weight).alias("weight"), mean.alias("x"))
+        .withColumn("point_no", _points_near((x - start) / step, CURVE_REACH * bandwidth / step, points))
+        .select(*grid, "point_no", (weight * _bell((position - x) / bandwidth)).alias("mass"))
     )
     every_point = grids.frame.select(*grid, _every_point(points).alias("point_no"), F.lit(0.0).alias("mass"))
     return (
         kernels.union(every_point)
         .groupBy(*grid, "point_no")
         .agg((F.sum("mass") / (n * bandwidth * math.sqrt(math.tau))).alias("density"))
-        .select(*keys, "point_no", position.alias(value), "bandwidth", "density")
+        .select(*keys, "point_no", position.alias(name), "bandwidth", "density")
     )
 
 

@@ -36,6 +36,11 @@ class Distribution:
         counts = rows.groupBy(*keys, F.col(value).cast("double").alias("value")).agg(total.alias("weight"))
         return cls(measure(counts), tuple(keys))
 
+    @classmethod
+    def of_distinct(cls, rows: DataFrame, value: Column) -> "Distribution":
+        """For values that hardly ever repeat, so that counting them would only cost a shuffle."""
+        return cls(measure(rows.select(value.alias("value"), F.lit(1).cast("bigint").alias("weight"))), ())
+
     @classmethod
     def of_columns(cls, rows: DataFrame, names: Sequence[str]) -> "Distribution":
         """Count the values of several columns in a single pass, with `column_name` as the key."""

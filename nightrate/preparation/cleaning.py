@@ -39,6 +39,11 @@ def clean(listings: DataFrame) -> DataFrame:
     return with_bathrooms(priced(listings.drop(*DISCARDED_COLUMNS)))
 
 
+def with_id(listings: DataFrame) -> DataFrame:
+    """Give a file without `id` one that is a hash of the row, so that it can be split and sampled."""
+    return listings if "id" in listings.columns else listings.withColumn("id", F.xxhash64("*"))
+
+
 def price_amount(listings: DataFrame) -> Column:
     """The frame's price as a number, whether it is stored as text or as a number."""
     require(listings, ["price"], "reading prices")

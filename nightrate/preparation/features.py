@@ -28,27 +28,32 @@ CLIP_QUANTILES = {"lo": 0.01, "hi": 0.99}
 MAJOR_PROPERTY_TYPES = 10
 OTHER = "Other"
 
+STATISTICS_FILE = "statistics.json"
+
 
 @dataclass(frozen=True)
 class FeatureStatistics:
-    """What feature engineering learns from the data. A column without values has no entry and stays unchanged."""
+    """What feature engineering learns from the data, and the day up to which it counts the age of reviews.
+
+    A column without values has no entry and stays unchanged.
+    """
 
     medians: dict[str, float]
     bounds: dict[str, list[float]]
     major_property_types: list[str]
+    as_of: date
 
     @classmethod
-    def fit(cls, cleaned: DataFrame) -> "FeatureStatistics":
+    def fit(cls, cleaned: DataFrame, as_of: date = DEFAULT_AS_OF) -> "FeatureStatistics":
         """Learn exact statistics, in one pass over the numeric columns and one over the property types."""
         (medians, bounds), major_types = run_concurrently(
             cleaned.sparkSession, [lambda: _fit_numbers(cleaned), lambda: _fit_property_types(cleaned)]
         )
-        return cls(medians, bounds, major_types)
+        return cls(medians, bounds, major_types, as_of)
 
-    def transform(self, cleaned: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    def transform(self, cleaned: DataFrame) -> DataFrame:
         """Fill, clip and derive. The statistics enter as constants, so this is a projection and suits streams."""
-        rows = with_review_recency(fill_gaps(cleaned, self.medians), as_of)
-        rows = rows.withColumns({name: self.clipped(name) for name in present(rows, CLIPPED_COLUMNS)})
+        rows = with_review_recency(cleaned.withColumns(self.numbers(cleaned)), self.as_of)
         if {"price", "accommodates"} <= set(rows.columns):
             rows = rows.withColumn("price_per_person", per_person(F.col("price"), F.col("accommodates")))
         return self.with_property_major(rows)
@@ -61,27 +66,36 @@ class FeatureStatistics:
         is_major = property_type.isin(self.major_property_types)
         return rows.withColumn("property_major", F.when(is_major, property_type).otherwise(OTHER))
 
+    def numbers(self, rows: DataFrame) -> dict[str, Column]:
+        """The engineered value of each of the rows' columns that is filled or clipped."""
+        return {name: self.clipped(name) for name in present(rows, [*self.medians, *CLIPPED_COLUMNS])}
+
     def clipped(self, name: str) -> Column:
-        """The named column, held within its bounds."""
+        """The named column, filled if it has a median, and held within its bounds if it has any."""
         value = F.col(name).cast("double")
+        value = F.coalesce(value, F.lit(self.medians[name])) if name in self.medians else value
         return clip(value, *self.bounds[name]) if name in self.bounds else value
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        files.write_json(spark, path, asdict(self))
+    def save(self, spark: SparkSession, folder: str) -> None:
+        files.write_json(spark, f"{folder}/{STATISTICS_FILE}", asdict(self) | {"as_of": self.as_of.isoformat()})
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "FeatureStatistics":
-        return cls(**files.read_json(spark, path))
+    def load(cls, spark: SparkSession, folder: str) -> "FeatureStatistics | None":
+        """The statistics that were saved in a folder, if any."""
+        if not files.exists(spark, f"{folder}/{STATISTICS_FILE}"):
+            return None
+        saved = files.read_json(spark, f"{folder}/{STATISTICS_FILE}")
+        return cls(**saved | {"as_of": date.fromisoformat(saved["as_of"])})
 
 
-def engineer(listings: DataFrame, *columns: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def engineer(listings: DataFrame, *columns: str) -> DataFrame:
     """Clean raw listings and engineer their features with their own statistics.
 
     If `columns` are given, only those cleaned columns are kept and fitted. An engineered table is not fitted again.
     """
     cleaned = clean(listings)
     cleaned = cleaned.select(*columns) if columns else cleaned
-    return cleaned if is_engineered(listings) else FeatureStatistics.fit(cleaned).transform(cleaned, as_of)
+    return cleaned if is_engineered(listings) else FeatureStatistics.fit(cleaned).transform(cleaned)
 
 
 def with_clipped_price(listings: DataFrame) -> DataFrame:

@@ -34,7 +34,6 @@ from nightrate.sources.tables import (
 logger = logging.getLogger(__name__)
 
 LEVELS_TABLE = "levels"
-STATISTICS_FILE = "statistics.json"
 STAGES_FILE = "stages.json"
 SCALER_FILE = "scaler.json"
 
@@ -46,11 +45,16 @@ def load_listings(spark: SparkSession, path: str, file_format: str | None = None
 
 def model_table(listings: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """The table that `preprocess` writes, without writing it. An engineered table only loses its unpriced rows."""
+    return fit_model_table(listings, as_of)[0]
+
+
+def fit_model_table(listings: DataFrame, as_of: date = DEFAULT_AS_OF) -> tuple[DataFrame, FeatureStatistics | None]:
+    """`model_table` with the statistics that were fitted for it, if the listings were raw."""
     cleaned = cleaning.clean(listings)
     if is_engineered(listings):
-        return cleaned
-    statistics, levels = _fit(cleaned)
-    return levels.with_indicators(statistics.transform(cleaned, as_of))
+        return cleaned, None
+    statistics, levels = _fit(cleaned, as_of)
+    return levels.with_indicators(statistics.transform(cleaned)), statistics
 
 
 def preprocess(
@@ -77,8 +81,8 @@ def preprocess(
     with publish(spark, output_dir) as folder:
 
         def write_engineered() -> DataFrame:
-            statistics, levels = _fit_and_save(fitted_rows, folder)
-            engineered = levels.with_indicators(statistics.transform(cleaned, as_of))
+            statistics, levels = _fit_and_save(fitted_rows, as_of, folder)
+            engineered = levels.with_indicators(statistics.transform(cleaned))
             return write_table(engineered, f"{folder}/{LISTINGS_TABLE}", output_format)
 
         written, n_rejected, n_raw = run_concurrently(
@@ -104,7 +108,7 @@ def clean_file(spark: SparkSession, input_path: str, output_dir: str) -> DataFra
 def validate_prices(spark: SparkSession, input_path: str, output_dir: str, strict: bool = False) -> DataFrame:
     """Publish the listings that cleaning rejects, with the reason. With `strict`, then fail if any is unreadable."""
     with publish(spark, output_dir) as folder:
-        rejected = _quarantine(read_listings(spark, input_path), folder)
+        rejected = _quarantine(cleaning.with_id(read_listings(spark, input_path)), folder)
     if strict:
         cleaning.fail_on_unreadable(rejected)
     return rejected
@@ -166,24 +170,24 @@ def split_and_scale_file(
     return spark.read.schema(sets.schema).parquet(f"{folder}/sets")
 
 
-def fit_features(spark: SparkSession, input_path: str, output_dir: str) -> None:
+def fit_features(spark: SparkSession, input_path: str, output_dir: str, as_of: date = DEFAULT_AS_OF) -> None:
     """Publish only the `statistics.json` and `levels` of a listing file, for `transform_scrapes`."""
     with publish(spark, output_dir) as folder:
-        _fit_and_save(cleaning.clean(load_listings(spark, input_path)), folder)
+        _fit_and_save(cleaning.clean(load_listings(spark, input_path)), as_of, folder)
 
 
-def transform_scrapes(spark: SparkSession, fitted_dir: str, feed_path: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def transform_scrapes(spark: SparkSession, fitted_dir: str, feed_path: str) -> DataFrame:
     """Engineer the priced scrape records with the statistics that `preprocess` or `fit_features` published.
 
     Records get the same columns and indicators as the fitted listings, and the number of their borough.
     """
     folder = current_version(spark, fitted_dir)
-    if folder is None:
+    statistics = folder and FeatureStatistics.load(spark, folder)
+    if not statistics:
         raise InputError(f"no fitted feature statistics have been published in {fitted_dir}")
-    statistics = FeatureStatistics.load(spark, f"{folder}/{STATISTICS_FILE}")
     levels = Levels.load(spark, f"{folder}/{LEVELS_TABLE}")
     records = cleaning.clean(read_declared(spark, feed_path, schemas.SCRAPE_FEED)).distinct()
-    encoded = levels.with_indicators(statistics.transform(records, as_of))
+    encoded = levels.with_indicators(statistics.transform(records))
     return levels.with_level_number(encoded, cleaning.BOROUGH, "borough_no")
 
 
@@ -201,12 +205,12 @@ def _load(spark: SparkSession, path: str, file_format: str | None) -> tuple[Data
     """`load_listings`, and how many columns the file has."""
     path, file_format = locate_listings(spark, path, file_format)
     stored = read_listings(spark, path, file_format)
-    require(stored, ["id", "price"], f"reading the listings in {path}")
-    kept = stored.drop(*cleaning.DISCARDED_COLUMNS)
+    require(stored, ["price"], f"reading the listings in {path}")
+    kept = cleaning.with_id(stored).drop(*cleaning.DISCARDED_COLUMNS)
     return stage_table(kept, "parsed-csv") if file_format == "csv" else kept, len(stored.columns)
 
 
-def _fit(cleaned: DataFrame) -> tuple[FeatureStatistics, Levels]:
+def _fit(cleaned: DataFrame, as_of: date) -> tuple[FeatureStatistics, Levels]:
     """Fit the numbers and the categories side by side."""
 
     def fit_categories() -> tuple[list[str], Levels]:
@@ -216,12 +220,12 @@ def _fit(cleaned: DataFrame) -> tuple[FeatureStatistics, Levels]:
     numbers, (major_types, levels) = run_concurrently(
         cleaned.sparkSession, [lambda: FeatureStatistics.fit(cleaned.drop("property_type")), fit_categories]
     )
-    return replace(numbers, major_property_types=major_types), levels
+    return replace(numbers, major_property_types=major_types, as_of=as_of), levels
 
 
-def _fit_and_save(cleaned: DataFrame, folder: str) -> tuple[FeatureStatistics, Levels]:
-    statistics, levels = _fit(cleaned)
-    statistics.save(cleaned.sparkSession, f"{folder}/{STATISTICS_FILE}")
+def _fit_and_save(cleaned: DataFrame, as_of: date, folder: str) -> tuple[FeatureStatistics, Levels]:
+    statistics, levels = _fit(cleaned, as_of)
+    statistics.save(cleaned.sparkSession, folder)
     return statistics, levels.save(f"{folder}/{LEVELS_TABLE}")
 
 

@@ -7,6 +7,7 @@ from nightrate.functions.hashing import is_test_row
 from nightrate.models.base import PriceModel
 from nightrate.models.trees import PRICE_SCALE
 from nightrate.operators.density import density_curve
+from nightrate.operators.distribution import Distribution
 from nightrate.operators.metrics import regression_metrics, residual
 from nightrate.preparation.cleaning import BOROUGH
 from nightrate.preparation.features import with_clipped_price
@@ -43,6 +44,6 @@ def segment_errors(predictions: DataFrame) -> DataFrame:
 
 
 def residual_curve(predictions: DataFrame) -> DataFrame:
-    """The smooth density of the residuals. Reads the predictions twice."""
-    residuals = predictions.select(residual().alias("residual"))
+    """The smooth density of the residuals."""
+    residuals = Distribution.of_distinct(predictions, residual())
     return density_curve(residuals, "residual", margin=RESIDUAL_MARGIN_BANDWIDTHS).drop("bandwidth")

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.models.base import PriceModel
-from nightrate.models.inputs import with_inputs
 from nightrate.operators.correlation import pearson, slope
 from nightrate.operators.ranking import top_rows
 from nightrate.operators.sampling import sample_rows
@@ -26,12 +25,12 @@ def with_contributions(rows: DataFrame, model: PriceModel) -> DataFrame:
 
 def explain(listings: DataFrame, model: PriceModel) -> DataFrame:
     """The `id`, filled `inputs` and `contributions` of every listing."""
-    return with_contributions(spread(with_inputs(listings, model.inputs.names).select("id", "inputs"), "id"), model)
+    return with_contributions(spread(model.inputs.add_to(listings).select("id", "inputs"), "id"), model)
 
 
 def explain_sample(listings: DataFrame, model: PriceModel, n: int = SWARM_LISTINGS) -> DataFrame:
     """`explain` for a seeded sample of at most `n` listings. Only the sample is explained."""
-    sample = sample_rows(with_inputs(listings, model.inputs.names).select("id", "inputs"), "id", n)
+    sample = sample_rows(model.inputs.add_to(listings).select("id", "inputs"), "id", n)
     # Without the checkpoint, the optimizer would sort all listings and explain the first `n` of every partition.
     return with_contributions(checkpoint(sample), model)
 
@@ -80,7 +79,7 @@ def feature_directions(explained: DataFrame, model: PriceModel) -> DataFrame:
 
 def location_effects(listings: DataFrame, model: PriceModel) -> DataFrame:
     """Per borough, the mean part of the prediction that latitude and longitude account for, and the mean prediction."""
-    located = with_inputs(listings.dropna(subset=[BOROUGH, *LOCATION_FEATURES]), model.inputs.names)
+    located = model.inputs.add_to(listings.dropna(subset=[BOROUGH, *LOCATION_FEATURES]))
     rows = spread(located.select("id", BOROUGH, model.inputs.filled().alias("inputs")), "id")
     parts = model.contributions(F.col("inputs"), [name for name in LOCATION_FEATURES if name in model.inputs.names])
     return (

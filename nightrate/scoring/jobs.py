@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from nightrate.models.base import PriceModel
 from nightrate.models.importance import TOP_FEATURES, feature_importance
-from nightrate.models.inputs import with_inputs
 from nightrate.models.store import load_model
 from nightrate.models.trees import TreeEnsemble
 from nightrate.operators.metrics import parity_table
 from nightrate.operators.sampling import sample_rows
 from nightrate.plans.parallel import spread
 from nightrate.plans.staging import stage_table
+from nightrate.preparation.cleaning import with_id
 from nightrate.preparation.features import with_clipped_price
 from nightrate.preparation.jobs import load_listings
 from nightrate.scoring.diagnostics import held_out, overall_errors, residual_curve
 from nightrate.scoring.explanations import SWARM_LISTINGS, contribution_rows, feature_effects, with_contributions
-from nightrate.scoring.pricing import FORM_FIELDS, price_listings, with_answers
+from nightrate.scoring.pricing import price_listings, with_answers
 from nightrate.sources import schemas
 from nightrate.sources.publishing import publish
 from nightrate.sources.tables import read_declared, read_listings, write_table, write_tables
@@ -28,12 +28,11 @@ def evaluate(spark: SparkSession, model_path: str, data_path: str, output_dir: s
     """Test a saved model on a raw or an engineered listing table, and explain every test prediction.
 
     Publishes `metrics` (which is returned), `contributions`, their `contribution_sample` for the swarm plot,
-    `mean_abs_contributions`, `residual_density`, `parity` and `importance`. Fails before any listing is read
+    `mean_abs_contributions`, `residual_density`, `parity` and `importance`. Publishes nothing
     if the table lacks one of the model's inputs.
     """
     model, listings = load_model(spark, model_path), load_listings(spark, data_path)
-    with_inputs(listings, model.inputs.names)
-    test = with_inputs(held_out(with_clipped_price(listings)), model.inputs.names)
+    test = model.inputs.add_to(held_out(with_clipped_price(listings)))
     test = spread(test.select("id", F.col("price").alias("actual"), "inputs"), "id")
     explained = with_contributions(test, model).withColumn("predicted", model.price(F.col("inputs")))
     explained = stage_table(explained, "explained")
@@ -52,7 +51,7 @@ def evaluate(spark: SparkSession, model_path: str, data_path: str, output_dir: s
 
 def score_file(spark: SparkSession, model_path: str, data_path: str, output_dir: str) -> DataFrame:
     """Publish the prediction for every listing, priced or not, as `scores`."""
-    scores = price_listings(read_listings(spark, data_path), load_model(spark, model_path))
+    scores = price_listings(with_id(read_listings(spark, data_path)), load_model(spark, model_path))
     with publish(spark, output_dir) as folder:
         return write_table(scores, f"{folder}/scores")
 

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.models.base import PriceModel
-from nightrate.models.inputs import with_inputs
 from nightrate.operators.distribution import Distribution
 from nightrate.preparation.cleaning import BOROUGH, price_amount
 
@@ -55,13 +54,13 @@ def with_answers(requests: DataFrame, model: PriceModel, typical: bool = False)
     """Add `accepted`, whether the fields lie in the form's ranges, and for accepted requests `predicted_price`.
 
     Null fields take the form's defaults. All other inputs are 0, the position and the room type too. With `typical`,
-    the requested room type counts and the rest take the model's fill values, which gives a typical listing in the city.
+    the requested room type counts and the rest take the model's fill values, which gives a typical listing.
     """
     fields = {name: F.coalesce(name, F.lit(field.default)) for name, field in FORM_FIELDS.items()}
     accepted = F.lit(True)
     for name, field in FORM_FIELDS.items():
         accepted &= F.col(name).between(field.lowest, field.highest)
-    others = _fill_values(model) if typical else dict.fromkeys(model.inputs.names, 0.0)
+    others = model.inputs.typical if typical else dict.fromkeys(model.inputs.names, 0.0)
     requests = requests if typical else requests.drop("room_type")
     return (
         model.predict(requests.withColumns(fields), others | FORM_CONSTANTS)
@@ -85,7 +84,7 @@ def price_grid(listings: DataFrame, model: PriceModel) -> DataFrame:
         field = FORM_FIELDS[name]
         scenarios = scenarios.withColumn(name, F.explode(F.sequence(F.lit(field.lowest), F.lit(field.highest))))
     scenarios = scenarios.withColumn("room_type", F.explode(F.lit(list(FORM_ROOM_TYPES))))
-    defaults = _fill_values(model) | {name: field.default for name, field in FORM_FIELDS.items()} | FORM_CONSTANTS
+    defaults = model.inputs.typical | {name: field.default for name, field in FORM_FIELDS.items()} | FORM_CONSTANTS
     return model.predict(scenarios, defaults).select(
         F.col(BOROUGH).alias("borough"),
         "accommodates",
@@ -97,16 +96,12 @@ def price_grid(listings: DataFrame, model: PriceModel) -> DataFrame:
 
 def extra_guest_uplift(listings: DataFrame, model: PriceModel) -> DataFrame:
     """How each listing's prediction changes with room for one more guest, where both sizes fit the form's range."""
-    guests, names = FORM_FIELDS["accommodates"], model.inputs.names
-    now = with_inputs(listings.where(F.col("accommodates").between(guests.lowest, guests.highest - 1)), names)
-    now = now.withColumn("inputs_now", F.col("inputs"))
-    both = with_inputs(now.withColumn("accommodates", F.col("accommodates") + 1), names)
+    guests = FORM_FIELDS["accommodates"]
+    now = model.inputs.add_to(listings.where(F.col("accommodates").between(guests.lowest, guests.highest - 1)))
+    now = now.withColumnRenamed("inputs", "inputs_now")
+    both = model.inputs.add_to(now.withColumn("accommodates", F.col("accommodates") + 1))
     return both.select(
         "id",
         model.price(model.inputs.filled("inputs_now")).alias("predicted_now"),
         model.price(model.inputs.filled("inputs")).alias("predicted_more"),
     ).withColumn("uplift", F.col("predicted_more") - F.col("predicted_now"))
-
-
-def _fill_values(model: PriceModel) -> dict[str, float]:
-    return dict(zip(model.inputs.names, model.inputs.fill_values, strict=True))

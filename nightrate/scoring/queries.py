@@ -15,11 +15,6 @@ def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.predict_held_out(DataFolder(spark, data_dir).listings(), load_model(spark, data_dir))
 
 
-def _stored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test predictions for tables that read them twice."""
-    return checkpoint(_predictions(spark, data_dir).select("id", "actual", "predicted"))
-
-
 def _test_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.held_out(priced(DataFolder(spark, data_dir).listings()))
 
@@ -59,12 +54,12 @@ def what_if_extra_guest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parity_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual and predicted prices of the test listings, with residuals and common axis limits."""
-    return parity_table(_stored_predictions(spark, data_dir))
+    return parity_table(checkpoint(_predictions(spark, data_dir).select("id", "actual", "predicted")))
 
 
 def residual_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of the model's errors on the test listings."""
-    return diagnostics.residual_curve(_stored_predictions(spark, data_dir))
+    return diagnostics.residual_curve(_predictions(spark, data_dir))
 
 
 def errors_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:

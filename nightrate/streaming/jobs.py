@@ -1,8 +1,11 @@
 """Starting a streaming job by name."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from nightrate.errors import InputError
+from nightrate.functions.dates import DEFAULT_AS_OF
 from nightrate.models.base import PriceModel
 from nightrate.models.store import load_model
 from nightrate.preparation.cleaning import priced
@@ -30,6 +33,7 @@ def run_stream(
     model_path: str | None = None,
     listings_path: str | None = None,
     interval: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
 ) -> DataFrame:
     """Work through the Parquet files that have arrived in `source` since the last run, and return the job's table.
 
@@ -48,7 +52,9 @@ def run_stream(
         return read_listings(spark, listings_path)
 
     kind = STREAM_JOBS[name]
-    if kind is TopHosts:
+    if kind is CleanScrapes:
+        job = CleanScrapes(spark, work_dir, as_of)
+    elif kind is TopHosts:
         job = TopHosts(spark, work_dir, listings())
     elif kind is PriceRequests:
         job = PriceRequests(spark, work_dir, model())

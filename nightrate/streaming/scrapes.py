@@ -1,9 +1,12 @@
 """Jobs on the feed of later visits to listings. Repeated records count once, and no record is too late."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate.analytics.hosts import host_sizes, largest_hosts
+from nightrate.functions.dates import DEFAULT_AS_OF
 from nightrate.functions.parsing import parse_price
 from nightrate.models.base import PriceModel
 from nightrate.operators.distribution import Distribution
@@ -22,8 +25,9 @@ class CleanScrapes(StreamJob):
 
     source_columns = schemas.SCRAPE_FEED
 
-    def __init__(self, spark: SparkSession, work_dir: str) -> None:
+    def __init__(self, spark: SparkSession, work_dir: str, as_of: date = DEFAULT_AS_OF) -> None:
         super().__init__(spark, work_dir)
+        self.as_of = as_of
         self.records = self.table("records")
         self.quarantine = self.table(QUARANTINE_TABLE)
 
@@ -31,7 +35,7 @@ class CleanScrapes(StreamJob):
         return first_arrivals(arrivals, "record_id")
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
-        cleaned = cleaning.with_review_recency(cleaning.clean(batch))
+        cleaned = cleaning.with_review_recency(cleaning.clean(batch), self.as_of)
         self.records.add(cleaned.withColumn("scrape_day", F.to_date("scraped_at")), batch_no)
         self.quarantine.add(cleaning.rejected_prices(batch, keys=["record_id", "id"]), batch_no)
 
@@ -109,7 +113,10 @@ class MonthlyFigures(StreamJob):
 
 
 class ModelError(StreamJob):
-    """Score the priced records and keep the model's errors per month. Prices are clipped by `statistics`."""
+    """Score the priced records and keep the model's errors per month.
+
+    Prices are clipped by `statistics`. Inputs that a visit does not report take the model's fill values.
+    """
 
     source_columns = schemas.SCRAPE_FEED
 
@@ -124,7 +131,7 @@ class ModelError(StreamJob):
 
     def process(self, batch: DataFrame, batch_no: int) -> None:
         residual = self.statistics.clipped("price") - F.col("predicted")
-        errors = self.model.predict(batch).select(
+        errors = self.model.predict(batch, self.model.inputs.typical).select(
             _month_start(),
             F.lit(1).alias("n_records"),
             residual.alias("error"),

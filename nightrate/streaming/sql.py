@@ -38,7 +38,8 @@ SELECT rank_no::INT AS rank_no, host_id, n_listings, cum_share_pct FROM hosts WH
 STREAM_MODEL_ERROR_SQL = f"""
 WITH RECURSIVE {CLIPPED}, {RECORDS},
 observed AS (
-    SELECT records.* REPLACE ({clipped("price", "price_bounds")} AS price) FROM records, bounds WHERE records.price > 0),
+    SELECT records.* REPLACE ({clipped("price", "price_bounds")} AS price)
+    FROM records, bounds WHERE records.price > 0),
 {scored("observed", "record_id")}
 SELECT {_MONTH_START}, count(*) AS n_records, {ERRORS} FROM scored GROUP BY ALL
 """

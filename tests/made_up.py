@@ -67,7 +67,18 @@ SELECTIONS = [
 
 _JUNK_PRICES = [None, "", "nan", " nan ", "NaN", "$", "£85.00", "$60-$90", "1e3", "12.", ".5", "7\n", "\t7", "٧", "+5"]
 _DAYS = ["2024-12-01", "2024-12-31", "2024-02-29", "2023-03-05", "2025-08-15", "2019-06-30"]
-_JUNK_DAYS = [None, "", "n/a", "2023-02-29", "2024-1-5", "2024-12-01 ", "2024-12-01\n", "2024-12-01T10:00", "0000-00-00"]
+_JUNK_DAYS = [
+    None,
+    "",
+    "n/a",
+    "2023-02-29",
+    "2024-1-5",
+    "2024-12-01 ",
+    "2024-12-01\n",
+    "2024-12-01T10:00",
+    "0000-00-00",
+]
+_BATHROOMS = [None, "", "Half-bath", "1 bath", "1.5 shared baths", "1,5", "2. floor", "٣ or 4"]
 _TEXTS = [None, "", " padded ", 'say "hi", twice', "a\r\nb\nc\rd", 'back\\slash\\"', "nan", "id", "🙂" * 3000, '"']
 _AMENITIES = [
     None,
@@ -195,9 +206,11 @@ UPLOADED_FILES = [
     "id,price",
     '\ufeff"id",price,neighbourhood_cleansed\r\n1,"$1,200.50",Ash\r\n\r\n2,-3,ASH\r\n2,-3,ASH\r\n3,0,\r\n',
     'description,id,price\n"two\r\nlines, ""quoted""",9223372036854775807,10\n6" step\\,9223372036854775808,20.5\n',
-    'id,description,price\n1,"closed"tail",5\n2,"",6\n3,lone\rreturn,7\n4,short\n5,a,b,long\n \n6,"never closed,8\n7,x,9\n',
+    'id,description,price\n1,"closed"tail",5\n2,"",6\n3,lone\rreturn,7\n'
+    '4,short\n5,a,b,long\n \n6,"never closed,8\n7,x,9\n',
     "price,price,Weekly_PRICE,price_per_person,Price,host_id\n1,2,3,4,5,6\nnan,2,3,4,5,\n",
-    "accommodates,availability_365,last_scraped,room_type\n2.0,-7,2024-02-29,Tent\n2147483648, 7,2023-02-29,\n+1,007,,x",
+    "accommodates,availability_365,last_scraped,room_type\n"
+    "2.0,-7,2024-02-29,Tent\n2147483648, 7,2023-02-29,\n+1,007,,x",
     "id,room_type_Hotel room,room_type_Shared room\n1,False,False\n2,True,1\n3,true,1\n4,,\n5,True\n",
     "room_type,room_type_Hotel room\nTent,True\n",
     '\n\nprice\n""\n 12 \n,\n',
@@ -218,7 +231,7 @@ def _dirty_visit(rng: random.Random) -> dict:
         "property_type": rng.choice([None, "Other", "Flat", "flat", f"Type {rng.randrange(14)}"]),
         "room_type": rng.choice(["Entire home/apt"] * 5 + ["Private room"] * 4 + ["Other", "Tent", None]),
         "accommodates": rng.choice([None, 0, 1, 2, 2, 3, 6, 15, 16]),
-        "bathrooms_text": rng.choice([None, "", "Half-bath", "1 bath", "1.5 shared baths", "1,5", "2. floor", "٣ or 4"]),
+        "bathrooms_text": rng.choice(_BATHROOMS),
         "bedrooms": rng.choice([None, 0, 1, 2, 3]),
         "price": rng.choice(readable * 15 + ["$0.00", "-$20.00", "-0", "$9,999,999.00"] + _JUNK_PRICES),
         "minimum_nights": rng.choice([None, 1, 1000]),

@@ -39,5 +39,6 @@ def test_executors_do_not_need_the_package(small_dir, tmp_path):
     arguments = ["--master", "local[4]", "query", "model_save_and_reload", "--tables", small_dir, "--out", "scores"]
     script = f"import sys; sys.path.append({str(REPOSITORY)!r}); from nightrate.cli import main; main({arguments!r})"
     environment = {name: value for name, value in os.environ.items() if name != "PYTHONPATH"}
-    run = subprocess.run([sys.executable, "-c", script], cwd=tmp_path, env=environment, capture_output=True, timeout=600)
+    command = [sys.executable, "-c", script]
+    run = subprocess.run(command, cwd=tmp_path, env=environment, capture_output=True, timeout=600)
     assert b"predicted_after" in run.stdout, run.stderr.decode()

@@ -8,6 +8,7 @@ from nightrate.analytics import queries as analytics
 from nightrate.dashboard.queries import dashboard_price_density
 from nightrate.dashboard.sql import FILTERED_LISTINGS_SQL
 from nightrate.operators.density import density_curve, density_surface
+from nightrate.operators.distribution import Distribution
 from nightrate.preparation.sql import CLIPPED, PRICED
 from nightrate.scoring.queries import residual_density
 from nightrate.scoring.sql import PARITY_POINTS_SQL
@@ -62,7 +63,8 @@ def test_residual_density(spark, data_dir):
 
 def test_curve_whose_grid_is_far_coarser_than_its_kernel(spark):
     values = np.append(np.random.default_rng(1).normal(100, 5, 20_000), [-3e5, 1e7])
-    assert_curve(density_curve(spark.createDataFrame(pd.DataFrame({"v": values})), "v").toPandas(), "v", values)
+    counted = Distribution.of(spark.createDataFrame(pd.DataFrame({"v": values})), "v")
+    assert_curve(density_curve(counted, "v").toPandas(), "v", values)
 
 
 def test_listing_density_and_its_contours(spark, data_dir):

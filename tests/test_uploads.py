@@ -48,6 +48,10 @@ def month(record):
     return day and MONTH_NAMES[day.month - 1]
 
 
+def counted(choices):
+    return sorted(Counter(filter(None, choices)).items())
+
+
 def test_ingested_records(spark, data_dir, files):
     expected = [
         (
@@ -109,10 +113,11 @@ def test_headline_figures(spark, data_dir, files):
 def test_rebuilt_room_types(spark, data_dir, files):
     expected = []
     for upload_id, file in files.items():
-        if "room_type" in file.header or not any(name.startswith("room_type_") for name in file.header):
+        indicators = [name for name in dict.fromkeys(file.header) if name.startswith("room_type_")]
+        if "room_type" in file.header or not indicators:
             continue
         for record_no, record in file.records.items():
-            set_names = [name for name, text in record.items() if name.startswith("room_type_") and text in ("True", "1")]
+            set_names = [name for name in indicators if record[name] in ("True", "1")]
             room_type = set_names[0].removeprefix("room_type_") if set_names else "Entire home/apt"
             expected.append((upload_id, record_no, room_type, len(set_names)))
     assert_same_rows(queries.rebuild_room_type(spark, data_dir), expected)
@@ -128,7 +133,7 @@ def test_filter_options(spark, data_dir, files):
         (upload_id, facet, choice, order_no, MONTH_NAMES.index(choice) + 1 if facet == "month" else None, n)
         for upload_id, file in files.items()
         for facet, read in facets.items()
-        for order_no, (choice, n) in enumerate(sorted(Counter(filter(None, map(read, file.records.values()))).items()), 1)
+        for order_no, (choice, n) in enumerate(counted(map(read, file.records.values())), start=1)
     ]
     assert_same_rows(queries.upload_filter_options(spark, data_dir), expected)
 
