@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate.errors import MissingColumnsError, ModelNotFoundError
-from nightrate.functions.columns import quoted
-from nightrate.functions.numeric import indicator
+from nightrate.functions.columns import column, quoted
+from nightrate.functions.numeric import as_number, indicator
 from nightrate.plans.limits import collect_at_most, small_table
 from nightrate.preparation.cleaning import with_bathrooms, with_review_recency
 from nightrate.preparation.encoding import CATEGORICAL_COLUMNS, TWIN_MARK
@@ -40,12 +40,12 @@ def with_inputs(
         values = statistics.numbers(rows)
     elif "days_since_review" not in rows.columns:
         rows = with_review_recency(rows)
-    available = set(rows.columns)
-    values |= {name: _feature(name, available, defaults or {}) for name in names if name not in values}
+    types = dict(rows.dtypes)
+    values |= {name: _feature(name, types, defaults or {}) for name in names if name not in values}
     if missing := [name for name in names if values[name] is None]:
         raise MissingColumnsError(f"the model needs inputs that the table lacks: {', '.join(missing)}")
     inputs = F.array([values[name] for name in names]).cast("array<double>")
-    return rows.withColumn("inputs", inputs).drop(*available - own_columns)
+    return rows.withColumn("inputs", inputs).drop(*types.keys() - own_columns)
 
 
 @dataclass(frozen=True)
@@ -94,10 +94,10 @@ class ModelInputs:
         return cls(names, fill_values, FeatureStatistics.load(spark, model_dir))
 
 
-def _feature(name: str, available: set[str], defaults: Mapping[str, float]) -> Column | None:
-    if name in available:
-        return F.expr(f"nanvl(double({quoted(name)}), NULL)")
-    for variable in available.intersection(CATEGORICAL_COLUMNS):
+def _feature(name: str, types: Mapping[str, str], defaults: Mapping[str, float]) -> Column | str | None:
+    if name in types:
+        return quoted(name) if types[name] == "int" else as_number(column(name))
+    for variable in types.keys() & CATEGORICAL_COLUMNS:
         if match := re.fullmatch(rf"{variable}_(.*?)(?:{TWIN_MARK}\d+)?", name, re.DOTALL):
             return indicator(F.col(variable), match[1])
     return F.lit(float(defaults[name])) if name in defaults else None

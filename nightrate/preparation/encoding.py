@@ -5,11 +5,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate.functions.columns import column, present
-from nightrate.functions.numeric import indicator
 from nightrate.operators.ranking import with_row_number
 from nightrate.plans.joins import lookup
 from nightrate.preparation.cleaning import BOROUGH
@@ -67,12 +66,12 @@ class Levels:
             for variable in variables:
                 rows = self.with_level_number(rows, variable, f"{variable}_no")
             return rows
+        levels.sort(key=lambda row: (variables.index(row.variable), row.level_no))
+        numbers = {f"_{variable}_no": _position(variable, levels) for variable in variables}
+        indicators = [f"int(_{variable}_no = {level_no})" for variable, _, level_no in levels]
         taken = {name.lower() for name in rows.columns}
-        indicators = [
-            indicator(F.col(variable), level).alias(_claim_name(f"{variable}_{level}", taken))
-            for variable, level, _ in sorted(levels, key=lambda row: (variables.index(row.variable), row.level_no))
-        ]
-        return rows.select("*", *indicators)
+        names = [_claim_name(f"{variable}_{level}", taken) for variable, level, _ in levels]
+        return rows.withColumns(numbers).selectExpr("*", *indicators).drop(*numbers).toDF(*rows.columns, *names)
 
     def with_level_number(self, rows: DataFrame, variable: str, name: str) -> DataFrame:
         """Add the number of the row's level; null for a null or unseen value."""
@@ -113,6 +112,12 @@ def _level_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return unpivoted.where(F.col("level").isNotNull())
 
 
+def _position(variable: str, levels: Sequence[Row]) -> Column:
+    """The place, from 1, of a row's value among those of `levels` that are the variable's; else 0."""
+    own_levels = F.lit([row.level for row in levels if row.variable == variable]).cast("array<string>")
+    return F.coalesce(F.array_position(own_levels, F.col(variable).cast("string")), F.lit(0))
+
+
 def _claim_name(wanted: str, taken: set[str]) -> str:
     name, twin_no = wanted, 1
     while name.lower() in taken:

@@ -37,7 +37,7 @@ def upload_records(uploads: DataFrame, per_file: Mapping[str, Column] | None = N
     `per_file` names expressions over `header` that are worked out once per file instead of once per record.
     """
     kept = [name for name in uploads.columns if name != "content"]
-    content = F.col("content")
+    content, record = F.col("content"), F.col("record")
     text = F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
     header_line = F.get("lines", 0)
     header = F.when(header_line.isNotNull(), F.transform(_split_fields(header_line), _unquote))
@@ -47,11 +47,13 @@ def upload_records(uploads: DataFrame, per_file: Mapping[str, Column] | None = N
         .withColumn("header", F.coalesce(header, F.array().cast("array<string>")))
         .select("*", *[value.alias(name) for name, value in per_file.items()])
         .select(*kept, "header", *per_file, F.posexplode_outer("lines").alias("record_no", "record"))
-        .withColumns({"record_no": F.coalesce("record_no", F.lit(0)), "fields": _split_fields(F.col("record"))})
+        .withColumn("record_no", F.coalesce("record_no", F.lit(0)))
+        # As a generator, the split runs once per record. As a projection it would be copied into every later filter.
+        .withColumn("fields", F.explode_outer(F.array(_split_fields(record))))
         .withColumn(
             "problem",
             F.when(F.col("record_no") == 0, None)
-            .when(~F.col("record").rlike(_CLOSED_RECORD), "unclosed_quote")
+            .when(record.contains('"') & ~record.rlike(_CLOSED_RECORD), "unclosed_quote")
             .when(F.size("fields") != F.size("header"), "wrong_field_count"),
         )
     )
@@ -83,7 +85,8 @@ def field_at(position: Column) -> Column:
 
 
 def _split_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    around_quotes = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
 
 
 def _unquote(field: Column) -> Column:
