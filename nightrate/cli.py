@@ -17,6 +17,7 @@ from nightrate.errors import InputError
 from nightrate.preparation import jobs as preparation
 from nightrate.refresh import STAGES, refresh
 from nightrate.scoring import jobs as scoring
+from nightrate.scoring.pricing import FORM_ROOM_TYPES
 from nightrate.session import build_session
 from nightrate.sources.publishing import publish
 from nightrate.sources.tables import FORMATS, write_table
@@ -58,6 +59,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     as_of = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "the day up to which review ages count"}
     quick = {"dest": "learners", "action": "store_const", "const": QUICK_LEARNERS, "help": "train two small models"}
+    typical = {"action": "store_true", "help": "use the room type, and typical values for inputs that the form lacks"}
 
     option = command("preprocess", preparation.preprocess, data="input_path", out="output_dir")
     option("--as-of", **as_of)
@@ -92,7 +94,14 @@ def build_parser() -> argparse.ArgumentParser:
     command("score", scoring.score_file, model="model_path", data="data_path", out="output_dir")
 
     option = command("answer", scoring.answer_requests, model="model_path", requests="requests_path", out="output_dir")
-    option("--typical", action="store_true", help="use the room type, and typical values for inputs the form lacks")
+    option("--typical", **typical)
+
+    option = command("quote", scoring.quote, model="model_path")
+    for field in ("--accommodates", "--bedrooms", "--minimum-nights", "--availability-365"):
+        option(field, type=int)
+    option("--bathrooms", type=float)
+    option("--room-type", choices=FORM_ROOM_TYPES)
+    option("--typical", **typical)
 
     option = command("validate", preparation.validate_prices, data="input_path", out="output_dir")
     option("--strict", action="store_true")

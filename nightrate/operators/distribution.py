@@ -9,6 +9,7 @@ order statistics as they are, so the result is exact at any size.
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import reduce
 from operator import or_
 
@@ -134,7 +135,9 @@ def _with_ranks(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _position(probability: float) -> Column:
-    return float(probability) * (F.col("n_values") - 1)
+    """Dividing last keeps a whole position whole, which 0.07 * 100 in floating point is not."""
+    share = Fraction(probability).limit_denominator()
+    return share.numerator * (F.col("n_values") - 1) / share.denominator
 
 
 def _quantile(probability: float, interpolate: bool) -> Column:
@@ -165,12 +168,7 @@ def _thin(runs: DataFrame, keys: Sequence[str], probabilities: Collection[float]
 
 def _merge_slices(runs: DataFrame, keys: Sequence[str], probabilities: Collection[float], slice_bits: int) -> DataFrame:
     sliced = _with_slice(runs, keys, slice_bits)
-    slices = sliced.groupBy(*keys, "slice").agg(
-        F.min("value").alias("value"),
-        F.sum("weight").alias("weight"),
-        F.max("top").alias("top"),
-        F.sum("total").alias("total"),
-    )
+    slices = _merged(sliced, [*keys, "slice"])
     first_rank = F.col("end_rank") - F.col("weight")
     holds_a_rank = [
         (first_rank <= F.ceil(position)) & (F.col("end_rank") > F.floor(position))
@@ -178,7 +176,18 @@ def _merge_slices(runs: DataFrame, keys: Sequence[str], probabilities: Collectio
     ]
     slices = checkpoint(_with_ranks(slices, keys).withColumn("wanted", reduce(or_, holds_a_rank, F.lit(False))))
     kept_whole = lookup(sliced, slices.where("wanted").select(*keys, "slice"), [*keys, "slice"])
-    return kept_whole.select(runs.columns).union(slices.where(~F.col("wanted")).select(runs.columns))
+    # Equal values share a slice however many runs they come in, so only merging them lets that slice shrink.
+    by_value = _merged(kept_whole.withColumn("slice", F.col("value")), [*keys, "slice"])
+    return by_value.select(runs.columns).union(slices.where(~F.col("wanted")).select(runs.columns))
+
+
+def _merged(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return runs.groupBy(*keys).agg(
+        F.min("value").alias("value"),
+        F.sum("weight").alias("weight"),
+        F.max("top").alias("top"),
+        F.sum("total").alias("total"),
+    )
 
 
 def _with_slice(runs: DataFrame, keys: Sequence[str], slice_bits: int) -> DataFrame:

@@ -11,6 +11,7 @@ from nightrate.models.store import load_model
 from nightrate.models.trees import TreeEnsemble
 from nightrate.operators.metrics import parity_table
 from nightrate.operators.sampling import sample_rows
+from nightrate.plans.limits import small_table
 from nightrate.plans.parallel import spread
 from nightrate.plans.staging import stage_table
 from nightrate.preparation.cleaning import with_id
@@ -18,7 +19,7 @@ from nightrate.preparation.features import with_clipped_price
 from nightrate.preparation.jobs import load_listings
 from nightrate.scoring.diagnostics import held_out, overall_errors, residual_curve
 from nightrate.scoring.explanations import SWARM_LISTINGS, contribution_rows, feature_effects, with_contributions
-from nightrate.scoring.pricing import price_listings, with_answers
+from nightrate.scoring.pricing import FORM_FIELDS, price_listings, with_answers
 from nightrate.sources import schemas
 from nightrate.sources.publishing import publish
 from nightrate.sources.tables import read_declared, read_listings, write_table, write_tables
@@ -67,6 +68,13 @@ def answer_requests(
         return write_table(answers, f"{folder}/answers")
 
 
+def quote(spark: SparkSession, model_path: str, typical: bool = False, **fields: float | str) -> DataFrame:
+    """Answer a single request of the predictor's form. Fields that are left out take the form's defaults."""
+    columns = {name: schemas.PRICE_REQUESTS[name] for name in (*FORM_FIELDS, "room_type", *fields)}
+    request = small_table(spark, [[fields.get(name) for name in columns]], schemas.ddl(columns))
+    return with_answers(request, load_model(spark, model_path), typical)
+
+
 def _importance(explained: DataFrame, model: PriceModel) -> DataFrame:
     """The top features by gain or, for a model without splits, by mean absolute contribution."""
     if isinstance(model, TreeEnsemble):

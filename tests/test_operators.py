@@ -40,6 +40,17 @@ def test_quantiles_are_exact(values, groups, either_method):
     assert_same_rows(summary, [*expected, ("only nulls", 1, 0, *[None] * 7)])
 
 
+def test_quantiles_when_one_value_recurs_in_many_finer_groups(spark, tight_limits):
+    rows = spark.range(900).selectExpr("id", "if(id % 3 = 0, id, 450) AS amount")
+    summary = Distribution.of(rows, "amount", ["id"]).regroup([]).summary(median=0.5)
+    assert summary.select("n_values", "median", "max").collect() == [(900, 450, 897)]
+
+
+def test_a_quantile_at_a_whole_position_is_exactly_that_value(spark):
+    rows = spark.range(101).selectExpr("if(id <= 7, 1, 1e9) AS amount")
+    assert Distribution.of(rows, "amount").summary(low=0.07).first().low == 1
+
+
 def test_lower_median(values, groups):
     summary = Distribution.of(values, "amount", ["key"]).summary(interpolate=False, median=0.5)
     expected = [(key, float(np.quantile(v, 0.5, method="lower"))) for key, v in groups.items()]
