@@ -27,7 +27,7 @@ CITY_BOX = Box(west=-0.55, east=0.30, south=51.25, north=51.70)
 
 def is_projectable(longitude: Column, latitude: Column) -> Column:
     """Whether Web Mercator has a point for this position; the poles have none."""
-    return longitude.isNotNull() & (latitude > -90) & (latitude < 90)
+    return longitude.isNotNull() & ~F.isnan(longitude) & (latitude > -90) & (latitude < 90)
 
 
 def mercator_x(longitude: Column) -> Column:

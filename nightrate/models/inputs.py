@@ -71,7 +71,7 @@ class ModelInputs:
     def filled(self, inputs: str = "inputs", only: Sequence[int] | None = None) -> Column:
         """The named array of inputs with its nulls filled, or `only` the inputs at some positions."""
         positions = range(len(self.names)) if only is None else only
-        values = [f"coalesce({inputs}[{no}], {float(self.fill_values[no])!r}D)" for no in positions]
+        values = [f"coalesce(get({inputs}, {no}), {float(self.fill_values[no])!r}D)" for no in positions]
         return F.expr(f"array({', '.join(values)})")
 
     def table(self, spark: SparkSession) -> DataFrame:

@@ -42,7 +42,8 @@ def with_running_totals(
     measured = measure(rows)
     if measured.fits_one_task:
         return _accumulate(measured.gathered, totals, order, within)
-    n_blocks = 2 * measured.n_rows // rows_per_task(rows.sparkSession) + 1
+    spark = measured.frame.sparkSession
+    n_blocks = max(2 * measured.n_rows // rows_per_task(spark), spark.sparkContext.defaultParallelism)
     blocks = measured.frame.repartitionByRange(n_blocks, *within, *order).withColumn(_BLOCK, F.spark_partition_id())
     # Range bounds come from a sample. The checkpoint pins them, so that every later pass sees the same blocks.
     return with_running_totals_by_block(checkpoint(blocks), _BLOCK, totals, order, within).drop(_BLOCK)

@@ -24,6 +24,9 @@ CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 # A CSV file with quoted line breaks cannot be split, so its size sets the size of a reading task.
 CSV_ROWS_PER_FILE = 250_000
 
+# Filters on these columns reach the Parquet scan only if they are read as they are. Their users treat NaN as null.
+_FILTERED_COLUMNS = ("price", "latitude", "longitude")
+
 
 def write_table(frame: DataFrame, path: str, file_format: str = "parquet") -> DataFrame:
     """Write a new table and return it as read back from the files."""
@@ -66,7 +69,7 @@ def read_listings(spark: SparkSession, path: str, file_format: str | None = None
     """Read a raw or engineered listing table.
 
     Columns are found by name, so any may be absent and their order is free. Numbers that come as text get
-    their declared type, or null if they are unreadable, and NaN becomes null.
+    their declared type, or null if they are unreadable, and NaN counts as null.
     """
     path, file_format = locate_listings(spark, path, file_format)
     stored = spark.read.parquet(path) if file_format == "parquet" else read_csv(spark, path, _csv_schema(spark, path))
@@ -103,7 +106,7 @@ def _csv_schema(spark: SparkSession, path: str) -> StructType:
 
 def _typed(field: StructField, declared_type: str) -> Column | None:
     if isinstance(field.dataType, DoubleType | FloatType):
-        return as_number(column(field.name))
+        return None if field.name in _FILTERED_COLUMNS else as_number(column(field.name))
     if isinstance(field.dataType, StringType) and declared_type == "double":
         return as_number(column(field.name).try_cast("double"))
     if isinstance(field.dataType, StringType) and declared_type != "string":

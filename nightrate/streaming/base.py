@@ -86,11 +86,6 @@ class StreamJob(ABC):
         with _session_defaults(self.spark, STATE_DEFAULTS):
             return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
-    def catch_up(self, source: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
-        """Work through the files that have arrived so far and return the result."""
-        self.start(source, max_files=max_files).awaitTermination()
-        return self.result()
-
     def table(self, name: str, **options) -> BatchTable:
         return BatchTable(self.spark, f"{self.work_dir}/{name}", **options)
 

@@ -3,9 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from nightrate.catalog import all_queries
-from tests.helpers import physical_plan
+from nightrate.functions.geo import CITY_BOX
+from nightrate.preparation.cleaning import clean
+from nightrate.sources.data_folder import DataFolder
+from tests.helpers import physical_plan, session_settings
 
 
 @pytest.fixture
@@ -28,8 +32,12 @@ def test_scans_read_only_the_columns_in_use(plan_of, name, columns):
     assert set(re.findall(r"(\w+)#", ",".join(scans))) == columns
 
 
-def test_filters_reach_the_scan(plan_of):
-    assert re.search(r"PushedFilters: \[[^\]]*IsNotNull\(price\)", plan_of("review_heatmap"))
+def test_filters_reach_the_scan(spark, small_dir):
+    in_box = CITY_BOX.contains(F.col("longitude"), F.col("latitude"))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(clean(DataFolder(spark, small_dir).listings()).where(in_box))
+    [pushed] = re.findall(r"PushedFilters: \[(.*?)\]", plan)
+    assert {"IsNotNull(price)", "LessThanOrEqual(latitude,51.7)"} <= set(pushed.split(", "))
 
 
 @pytest.mark.parametrize("name", ["project_listings", "what_if_extra_guest", "rebuild_room_type"])

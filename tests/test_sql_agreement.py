@@ -1,5 +1,7 @@
 """Every query whose result is also stated in SQL gives what DuckDB gives."""
 
+import math
+
 import pytest
 
 from nightrate.analytics import sql as analytics
@@ -7,7 +9,9 @@ from nightrate.catalog import all_queries
 from nightrate.dashboard import sql as dashboard
 from nightrate.preparation import sql as preparation
 from nightrate.scoring import sql as scoring
+from nightrate.sources.schemas import LISTINGS
 from nightrate.streaming import sql as streaming
+from tests import made_up
 from tests.helpers import assert_matches_sql
 
 QUERIES = all_queries()
@@ -41,3 +45,13 @@ def test_query_agrees_with_its_sql(spark, request, folder, name):
 )
 def test_methods_for_large_inputs_give_the_same_result(spark, dirty_dir, tight_limits, name):
     assert_matches_sql(QUERIES[name](spark, dirty_dir), dirty_dir, STATEMENTS[name])
+
+
+@pytest.mark.parametrize("name", ["preprocess_listings", "hexbin_mean_price", "score_listings", "what_if_price_grid"])
+def test_nan_counts_as_null(spark, dirty_dir, tmp_path, name):
+    listings = [
+        {column: math.nan if value is None and LISTINGS[column] == "double" else value for column, value in row.items()}
+        for row in made_up.read_rows(dirty_dir, "raw_listings")
+    ]
+    result = QUERIES[name](spark, made_up.write_folder(tmp_path, raw_listings=listings))
+    assert_matches_sql(result, dirty_dir, STATEMENTS[name])
