@@ -29,8 +29,8 @@ def evaluate(spark: SparkSession, model_path: str, data_path: str, output_dir: s
     """Test a saved model on a raw or an engineered listing table, and explain every test prediction.
 
     Publishes `metrics` (which is returned), `contributions`, their `contribution_sample` for the swarm plot,
-    `mean_abs_contributions`, `residual_density`, `parity` and `importance`. Publishes nothing
-    if the table lacks one of the model's inputs.
+    `mean_abs_contributions`, `residual_density`, `parity` and `importance`.
+    Fails, and publishes nothing, if the table lacks one of the model's inputs.
     """
     model, listings = load_model(spark, model_path), load_listings(spark, data_path)
     test = model.inputs.add_to(held_out(with_clipped_price(listings)))

@@ -1 +1,7 @@
-"""Fitting price models with Spark ML, testing them and choosing the best."""
+"""Fitting price models, testing them and choosing the best.
+
+`examples` splits the listings, `learners` names the competitors and `leaderboard` ranks them. The linear model comes
+from Spark ML, through `regressors`. The tree models in `ensembles` are grown by the Spark jobs in `passes`, because
+Spark ML's boosting can neither limit a tree by its leaves nor sample features per tree, and runs a job per level of
+every tree. `tasks`, `tallies` and `growth` hold what those jobs do inside a task.
+"""
