@@ -30,20 +30,22 @@ def scored(rows: str, key: str, features: dict[str, str] = LISTING_FEATURES, fil
     values = ", ".join(f"'{name}': ({value})::DOUBLE" for name, value in features.items())
     return f"""
 inputs AS MATERIALIZED (
-    SELECT row_key, feature, given[feature] IS NULL AS was_null, coalesce(given[feature], {fill}) AS x
-    FROM (SELECT {key} AS row_key, MAP {{{values}}} AS given FROM {rows}), model_inputs),
+    SELECT row_key, list(coalesce(given[feature], {fill}) ORDER BY input_no) AS x,
+        count(*) FILTER (given[feature] IS NULL)::INT AS n_filled
+    FROM (SELECT {key} AS row_key, MAP {{{values}}} AS given FROM {rows}), model_inputs GROUP BY row_key),
 nodes AS MATERIALIZED (
-    SELECT tree_id, generate_subscripts(nodes, 1) - 1 AS node_no, unnest(nodes, recursive := true) FROM model_trees),
+    FROM (
+        SELECT tree_id, generate_subscripts(nodes, 1) - 1 AS node_no, unnest(nodes, recursive := true) FROM model_trees)
+    LEFT JOIN model_inputs USING (feature)),
 visits AS (
-    SELECT {key} AS row_key, tree_id, 0 AS node_no FROM {rows}, model_trees
+    SELECT row_key, tree_id, 0 AS node_no FROM inputs, model_trees
     UNION ALL
-    SELECT row_key, tree_id, if(x <= threshold, left_child, right_child)
-    FROM visits JOIN nodes USING (tree_id, node_no) JOIN inputs USING (row_key, feature)),
+    SELECT row_key, tree_id, if(x[input_no + 1] <= threshold, left_child, right_child)
+    FROM visits JOIN nodes USING (tree_id, node_no) JOIN inputs USING (row_key) WHERE feature IS NOT NULL),
 outputs AS (SELECT row_key, sum(leaf_value) AS output FROM visits JOIN nodes USING (tree_id, node_no) GROUP BY row_key),
-gaps AS (SELECT row_key, count(*) FILTER (was_null)::INT AS n_filled FROM inputs GROUP BY row_key),
 scored AS (
     SELECT r.*, 120 + 85 * output AS predicted, n_filled
-    FROM {rows} r JOIN (FROM outputs JOIN gaps USING (row_key)) ON row_key = {key})"""
+    FROM {rows} r JOIN (FROM outputs JOIN inputs USING (row_key)) ON row_key = {key})"""
 
 
 ERRORS = """avg(price - predicted) AS bias, avg(abs(price - predicted)) AS mae,
