@@ -1,5 +1,6 @@
 """What all streaming jobs share: reading arriving files, dropping repeats and resuming after a stop."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -25,6 +26,7 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
@@ -83,7 +85,7 @@ class StreamJob(ABC):
             .writeStream.option("checkpointLocation", f"{self.work_dir}/checkpoint")
             .foreachBatch(self._on_batch)
         )
-        with _session_defaults(self.spark, STATE_DEFAULTS):
+        with _starting, _session_defaults(self.spark, STATE_DEFAULTS):
             return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
 
     def table(self, name: str, **options) -> BatchTable:

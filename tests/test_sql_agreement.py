@@ -1,6 +1,7 @@
 """Every query whose result is also stated in SQL gives what DuckDB gives."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -23,11 +24,22 @@ STATEMENTS = {
 }
 
 
+@pytest.fixture(scope="module", params=["sample_dir", "dirty_dir", "uniform_dir", "empty_dir"])
+def data_dir(request):
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, request, data_dir):
+    """The selected queries, built side by side because on small tables each leaves most cores idle."""
+    names = {item.callspec.params["name"] for item in request.session.items if "results" in item.fixturenames}
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(QUERIES[name], spark, data_dir) for name in sorted(names)}
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("folder", ["sample_dir", "dirty_dir", "uniform_dir", "empty_dir"])
-def test_query_agrees_with_its_sql(spark, request, folder, name):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+def test_query_agrees_with_its_sql(results, data_dir, name):
+    assert_matches_sql(results[name].result(), data_dir, STATEMENTS[name])
 
 
 @pytest.mark.parametrize(
