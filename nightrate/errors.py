@@ -9,6 +9,10 @@ class MissingColumnsError(InputError):
     """A table lacks columns that the job cannot do without."""
 
 
+class MalformedFileError(InputError):
+    """A listing file, or a record in one, cannot be read without guessing."""
+
+
 class UnreadablePriceError(InputError):
     """Strict cleaning met a price that is not a number."""
 

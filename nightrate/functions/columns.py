@@ -18,6 +18,19 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def unique_names(wanted: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
+    """Spark and Parquet ignore case in column names, so a name that is in use gets `#2`, `#3` and so on appended."""
+    used, names = {name.lower() for name in taken}, []
+    for stem in wanted:
+        name, twin_no = stem, 1
+        while name.lower() in used:
+            twin_no += 1
+            name = f"{stem}#{twin_no}"
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
 def present(frame: DataFrame, names: Iterable[str]) -> list[str]:
     """Those of `names` that the frame has, in the order given."""
     available = set(frame.columns)

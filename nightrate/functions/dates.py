@@ -6,7 +6,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # English names of the months and weekdays, in calendar order.
-MONTH_NAMES = tuple("January February March April May June July August September October November December".split())
+MONTH_NAMES = (
+    "January",
+    "February",
+    "March",
+    "April",
+    "May",
+    "June",
+    "July",
+    "August",
+    "September",
+    "October",
+    "November",
+    "December",
+)
 WEEKDAY_NAMES = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday")
 
 # Ages are counted up to a fixed day, not to today, so that a rerun gives the same table.

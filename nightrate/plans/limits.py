@@ -11,6 +11,8 @@ from nightrate.errors import TooLargeError
 
 ROWS_PER_TASK_SETTING = "spark.nightrate.rowsPerTask"
 BROADCAST_BYTES_SETTING = "spark.nightrate.broadcastBytes"
+# Columns are part of the plan, so a table whose columns come from the data is refused beyond this width.
+MAX_COLUMNS = 10_000
 
 
 def rows_per_task(spark: SparkSession) -> int:

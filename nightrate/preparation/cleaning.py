@@ -98,11 +98,16 @@ def drop_leaks(listings: DataFrame) -> DataFrame:
     return listings.drop(*filter(is_leak, listings.columns))
 
 
+def price_rejection(text: Column, amount: Column) -> Column:
+    """Why a price cannot be used: `missing`, `unreadable` or `not_positive`; null if it can."""
+    is_missing = text.isNull() | (bare_price(text) == "nan")
+    return F.when(is_missing, "missing").when(amount.isNull(), "unreadable").when(amount <= 0, "not_positive")
+
+
 def rejected_prices(listings: DataFrame, keys: Sequence[str] = ("id",)) -> DataFrame:
     """The rows that `priced` leaves out: their keys, `price_text`, the `reason` and, if readable, the `amount`."""
     amount, text = price_amount(listings), F.col("price").cast("string")
-    is_missing = amount.isNull() if _has_numeric_price(listings) else text.isNull() | (bare_price(text) == "nan")
-    reason = F.when(is_missing, "missing").when(amount.isNull(), "unreadable").otherwise("not_positive")
+    reason = price_rejection(amount.cast("string") if _has_numeric_price(listings) else text, amount)
     return listings.where(~F.coalesce(amount > 0, F.lit(False))).select(
         *keys, text.alias("price_text"), reason.alias("reason"), amount.alias("amount")
     )

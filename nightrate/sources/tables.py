@@ -10,7 +10,10 @@ from pyspark.sql.types import DoubleType, FloatType, StringType, StructField, St
 from nightrate.functions.columns import column
 from nightrate.functions.numeric import as_number
 from nightrate.plans.parallel import run_concurrently
+from nightrate.plans.staging import stage_table
 from nightrate.sources import files, schemas
+from nightrate.sources.csv_files import file_records
+from nightrate.sources.listing_files import ListingFiles, fail_on_faults, with_inferred_types
 from nightrate.sources.publishing import current_version
 
 FORMATS = ("parquet", "csv")
@@ -50,9 +53,9 @@ def write_tables(
     return dict(zip(builders, run_concurrently(spark, [partial(write, name) for name in builders]), strict=True))
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None, infer: bool = False) -> DataFrame:
-    """Read CSV files with a header and quoted multi-line text. Without `schema` or `infer` every column is text."""
-    return spark.read.options(**CSV_DIALECT, multiLine=True, inferSchema=infer).csv(path, schema)
+def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back what `write_table` wrote. A file whose header or records do not fit the schema fails the read."""
+    return spark.read.options(**CSV_DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(path, schema)
 
 
 def locate_listings(spark: SparkSession, path: str, file_format: str | None = None) -> tuple[str, str]:
@@ -69,13 +72,34 @@ def read_listings(spark: SparkSession, path: str, file_format: str | None = None
     """Read a raw or engineered listing table.
 
     Columns are found by name, so any may be absent and their order is free. Numbers that come as text get
-    their declared type, or null if they are unreadable, and NaN counts as null.
+    their declared type, or null if they are unreadable, and NaN counts as null. A broken CSV file, or a record in one
+    with an unreadable id, is an error.
     """
+    listings, faults = read_sound_listings(spark, path, file_format)
+    if faults is not None:
+        fail_on_faults(faults)
+    return listings
+
+
+def read_sound_listings(
+    spark: SparkSession, path: str, file_format: str | None = None
+) -> tuple[DataFrame, DataFrame | None]:
+    """What `read_listings` can read, and for CSV from other tools the `file`, `record_no` and `reason` of the rest."""
     path, file_format = locate_listings(spark, path, file_format)
-    stored = spark.read.parquet(path) if file_format == "parquet" else read_csv(spark, path, _csv_schema(spark, path))
-    declared = _declared_types(stored)
-    typed = {field.name: _typed(field, declared.get(field.name, "string")) for field in stored.schema}
-    return stored.withColumns({name: value for name, value in typed.items() if value is not None})
+    if file_format == "parquet":
+        return _with_declared_types(spark.read.parquet(path)), None
+    if files.exists(spark, f"{path}/{SCHEMA_FILE}"):
+        schema = StructType.fromJson(files.read_json(spark, f"{path}/{SCHEMA_FILE}"))
+        return _with_declared_types(stage_table(read_csv(spark, path, schema), "parsed-csv")), None
+    parsed = ListingFiles.of(file_records(spark, path), "file")
+    is_sound = parsed.has_readable_id() if "id" in parsed.columns else F.lit(True)
+    unreadable = parsed.rows.where(~is_sound).select("origin.*", F.lit("unreadable_id").alias("reason"))
+    return typed_texts(parsed.rows.where(is_sound).select("listing.*")), parsed.refused().union(unreadable)
+
+
+def typed_texts(listings: DataFrame) -> DataFrame:
+    """Listings whose columns are all text, with declared types where there are any and inferred ones elsewhere."""
+    return _with_declared_types(with_inferred_types(listings, _declared_types(listings)))
 
 
 def is_engineered(listings: DataFrame) -> bool:
@@ -92,16 +116,10 @@ def _declared_types(listings: DataFrame) -> dict[str, str]:
     return schemas.LISTINGS | (schemas.ENGINEERED if is_engineered(listings) else {})
 
 
-def _csv_schema(spark: SparkSession, path: str) -> StructType:
-    """The stored schema if there is one. Else only columns that are not declared cost a pass to infer their type."""
-    if files.exists(spark, f"{path}/{SCHEMA_FILE}"):
-        return StructType.fromJson(files.read_json(spark, f"{path}/{SCHEMA_FILE}"))
-    as_text = read_csv(spark, path)
-    declared = _declared_types(as_text)
-    if all(name in declared for name in as_text.columns):
-        return as_text.schema
-    inferred = read_csv(spark, path, infer=True).schema
-    return StructType([field if field.name in declared else inferred[field.name] for field in as_text.schema])
+def _with_declared_types(stored: DataFrame) -> DataFrame:
+    declared = _declared_types(stored)
+    typed = {field.name: _typed(field, declared.get(field.name, "string")) for field in stored.schema}
+    return stored.withColumns({name: value for name, value in typed.items() if value is not None})
 
 
 def _typed(field: StructField, declared_type: str) -> Column | None:

@@ -37,28 +37,41 @@ def upload_records(uploads: DataFrame, per_file: Mapping[str, Column] | None = N
     `per_file` names expressions over `header` that are worked out once per file instead of once per record.
     """
     kept = [name for name in uploads.columns if name != "content"]
-    content, record = F.col("content"), F.col("record")
+    content = F.col("content")
     text = F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
-    header_line = F.get("lines", 0)
-    header = F.when(header_line.isNotNull(), F.transform(_split_fields(header_line), _unquote))
     per_file = per_file or {}
-    return (
+    return with_record_fields(
         uploads.select(*kept, F.regexp_extract_all(text, F.lit(_RECORD), 1).alias("lines"))
-        .withColumn("header", F.coalesce(header, F.array().cast("array<string>")))
+        .withColumn("header", header_names(F.get("lines", 0)))
         .select("*", *[value.alias(name) for name, value in per_file.items()])
         .select(*kept, "header", *per_file, F.posexplode_outer("lines").alias("record_no", "record"))
         .withColumn("record_no", F.coalesce("record_no", F.lit(0)))
-        # As a generator, the split runs once per record. As a projection it would be copied into every later filter.
-        .withColumn("fields", F.explode_outer(F.array(_split_fields(record))))
-        .withColumn(
-            "problem",
-            F.when(F.col("record_no") == 0, None)
-            .when(record.contains('"') & ~record.rlike(_CLOSED_RECORD), "unclosed_quote")
-            .when(F.size("fields") != F.size("header"), "wrong_field_count"),
-        )
     )
 
 
+def with_record_fields(records: DataFrame) -> DataFrame:
+    """Add `fields` and `problem` to rows of `header`, `record_no` and `record`."""
+    problem = (
+        F.when(F.col("record_no") == 0, None)
+        .when(is_unclosed(F.col("record")), "unclosed_quote")
+        .when(F.size("fields") != F.size("header"), "wrong_field_count")
+    )
+    # As a generator, the split runs once per record. As a projection it would be copied into every later filter.
+    fields = F.explode_outer(F.array(_split_fields(F.col("record"))))
+    return records.withColumn("fields", fields).withColumn("problem", problem)
+
+
+def header_names(record: Column) -> Column:
+    """The column names in a file's first record; none if that is null."""
+    names = F.when(record.isNotNull(), F.transform(_split_fields(record), _unquote))
+    return F.coalesce(names, F.array().cast("array<string>"))
+
+
+def is_unclosed(record: Column) -> Column:
+    """Whether the text of a record ends inside a quoted field."""
+    return record.contains('"') & ~record.rlike(_CLOSED_RECORD)
+
+
 def is_well_formed() -> Column:
     """Whether a row of `upload_records` is a data record that can be read."""
     return (F.col("record_no") > 0) & F.col("problem").isNull()

@@ -56,7 +56,7 @@ class Upload(NamedTuple):
 
 def read_upload(content: str | None) -> Upload:
     """The well-formed records of a file by their number, and the numbers of the others."""
-    (header, _), *lines = list(_lines((content or "").removeprefix("\N{BYTE ORDER MARK}"))) or [([], True)]
+    (header, _), *lines = records_of(content) or [([], True)]
     records = {
         record_no: {name: fields[header.index(name)] or None for name in header}
         for record_no, (fields, closed) in enumerate(lines, start=1)
@@ -65,6 +65,10 @@ def read_upload(content: str | None) -> Upload:
     return Upload(header, records, [no for no in range(1, len(lines) + 1) if no not in records])
 
 
+def records_of(content: str | None) -> list[tuple[list[str], bool]]:
+    return list(_lines((content or "").removeprefix("\N{BYTE ORDER MARK}")))
+
+
 def _lines(text: str) -> Iterator[tuple[list[str], bool]]:
     """Each record's fields and whether its quotes close, read one character at a time."""
     fields, state, is_empty = [""], "start", True

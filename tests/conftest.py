@@ -11,6 +11,12 @@ from tests import made_up
 from tests.helpers import session_settings
 
 
+def supplied_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], scale))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
@@ -30,13 +36,13 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The supplied tables with 700 listings."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return supplied_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """The supplied tables with 7,000 listings."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return supplied_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

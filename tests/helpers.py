@@ -1,6 +1,7 @@
 """Comparing results and looking at plans."""
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
@@ -9,6 +10,8 @@ import duckdb
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
+_METRIC = re.compile(r"(\d+) -> ([\d,]+)(?:;|$)")
+
 
 def database(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view for every table in the folder."""
@@ -44,6 +47,30 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def scans_of(spark: SparkSession, path: str) -> Iterator[list[int]]:
+    """Yield a list that afterwards holds, for each scan under `path` that the block ran, how many rows it read."""
+    store = spark._jsparkSession.sharedState().statusStore()
+    as_list = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava
+
+    def last_execution() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    rows_read: list[int] = []
+    first = last_execution() + 1
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield rows_read
+    for execution in range(first, last_execution() + 1):
+        if store.execution(execution).isEmpty():
+            continue
+        values = {int(key): value for key, value in _METRIC.findall(store.executionMetrics(execution).mkString(";"))}
+        for node in as_list(store.planGraph(execution).allNodes()):
+            if node.name().startswith("Scan") and path in node.desc():
+                ids = [metric.accumulatorId() for metric in as_list(node.metrics()) if "output rows" in metric.name()]
+                rows_read += [n for key in ids if (n := int(values.get(key, "0").replace(",", "")))]
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in settings}
