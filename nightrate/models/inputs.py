@@ -1,8 +1,7 @@
 """Lining a table's columns up with a model's inputs."""
 
-import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +9,15 @@ from pyspark.sql import functions as F
 from nightrate.errors import MissingColumnsError, ModelNotFoundError
 from nightrate.functions.columns import column, quoted
 from nightrate.functions.numeric import as_number, indicator
-from nightrate.plans.limits import collect_at_most, small_table
+from nightrate.plans.limits import MAX_COLUMNS, collect_at_most, small_table
 from nightrate.preparation.cleaning import with_bathrooms, with_review_recency
-from nightrate.preparation.encoding import CATEGORICAL_COLUMNS, TWIN_MARK
+from nightrate.preparation.encoding import CATEGORICAL_COLUMNS, Indicator, indicators_of
 from nightrate.preparation.features import FeatureStatistics
 from nightrate.sources import files, schemas
 from nightrate.sources.tables import is_engineered, read_declared
 
 INPUTS_TABLE = "model_inputs.parquet"
-MAX_INPUTS = 10_000
+INDICATORS_FILE = "indicators.json"
 
 
 def with_inputs(
@@ -26,11 +25,12 @@ def with_inputs(
     names: Sequence[str],
     defaults: Mapping[str, float] | None = None,
     statistics: FeatureStatistics | None = None,
+    indicators: Mapping[str, Indicator] | None = None,
 ) -> DataFrame:
     """Add `inputs`: the named features as an array of doubles, nulls included.
 
     A feature is the column of its name. Failing that it is derived from the raw columns (bathrooms, review recency,
-    indicators of a level) or taken from `defaults`. Any that is still missing is an error. With `statistics`, the
+    one of the `indicators`) or taken from `defaults`. Any that is still missing is an error. With `statistics`, the
     features of raw rows are also filled, clipped and bucketed; the rows' own columns stay as they are.
     """
     rows, values = with_bathrooms(rows), {}
@@ -40,7 +40,11 @@ def with_inputs(
         values = statistics.numbers(rows)
     elif "days_since_review" not in rows.columns:
         rows = with_review_recency(rows)
-    types = dict(rows.dtypes)
+    types, encoded = dict(rows.dtypes), indicators_of(rows)
+    for name, meaning in (indicators or {}).items():
+        # In a table that was encoded with other levels, the same name can stand for another one.
+        if meaning.variable in types and (name not in types or encoded.get(name, meaning) != meaning):
+            values[name] = indicator(F.col(meaning.variable).cast("string"), meaning.level)
     values |= {name: _feature(name, types, defaults or {}) for name in names if name not in values}
     if missing := [name for name in names if values[name] is None]:
         raise MissingColumnsError(f"the model needs inputs that the table lacks: {', '.join(missing)}")
@@ -52,12 +56,14 @@ def with_inputs(
 class ModelInputs:
     """A model's features in training order, and the value that stands in for a null in each.
 
-    A model of engineered listings keeps their `statistics`, so that it can be applied to raw ones too.
+    A model of engineered listings keeps their `statistics` and what its `indicators` stand for, so that it can be
+    applied to raw ones too.
     """
 
     names: tuple[str, ...]
     fill_values: tuple[float, ...]
     statistics: FeatureStatistics | None = None
+    indicators: Mapping[str, Indicator] = field(default_factory=dict)
 
     @property
     def typical(self) -> dict[str, float]:
@@ -66,7 +72,7 @@ class ModelInputs:
 
     def add_to(self, rows: DataFrame, defaults: Mapping[str, float] | None = None) -> DataFrame:
         """The rows with these `inputs`, before filling. `defaults` stand in for features that the rows lack."""
-        return with_inputs(rows, self.names, defaults, self.statistics)
+        return with_inputs(rows, self.names, defaults, self.statistics, self.indicators)
 
     def filled(self, inputs: str = "inputs", only: Sequence[int] | None = None) -> Column:
         """The named array of inputs with its nulls filled, or `only` the inputs at some positions."""
@@ -74,12 +80,18 @@ class ModelInputs:
         values = [f"coalesce(get({inputs}, {no}), {float(self.fill_values[no])!r}D)" for no in positions]
         return F.expr(f"array({', '.join(values)})")
 
+    def n_set(self, inputs: str = "inputs") -> Column:
+        """How many indicators are 1 in the named array of inputs."""
+        values = [f"get({inputs}, {no})" for no, name in enumerate(self.names) if name in self.indicators]
+        return F.size(F.array_remove(F.expr(f"array({', '.join(values)})").cast("array<double>"), 0.0))
+
     def table(self, spark: SparkSession) -> DataFrame:
         rows = zip(self.names, range(len(self.names)), self.fill_values, strict=True)
         return small_table(spark, rows, schemas.ddl(schemas.MODEL_INPUTS))
 
     def save(self, spark: SparkSession, model_dir: str) -> None:
         self.table(spark).coalesce(1).write.parquet(f"{model_dir}/{INPUTS_TABLE}")
+        files.write_json(spark, f"{model_dir}/{INDICATORS_FILE}", self.indicators)
         if self.statistics:
             self.statistics.save(spark, model_dir)
 
@@ -88,16 +100,26 @@ class ModelInputs:
         path = f"{model_dir}/{INPUTS_TABLE}"
         if not files.exists(spark, path):
             raise ModelNotFoundError(f"there is no saved model in {model_dir}; run the train job first")
-        rows = collect_at_most(read_declared(spark, path, schemas.MODEL_INPUTS), MAX_INPUTS, "model inputs")
+        rows = collect_at_most(read_declared(spark, path, schemas.MODEL_INPUTS), MAX_COLUMNS, "model inputs")
         rows.sort(key=lambda row: row.input_no)
         names, fill_values = tuple(row.feature for row in rows), tuple(row.fill_value for row in rows)
-        return cls(names, fill_values, FeatureStatistics.load(spark, model_dir))
+        return cls(names, fill_values, FeatureStatistics.load(spark, model_dir), _indicators(spark, model_dir, names))
+
+
+def _indicators(spark: SparkSession, model_dir: str, names: Sequence[str]) -> dict[str, Indicator]:
+    """Those saved with the model. Bare model tables from another tool name an indicator `<variable>_<level>`."""
+    path = f"{model_dir}/{INDICATORS_FILE}"
+    if files.exists(spark, path):
+        return {name: Indicator(*meaning) for name, meaning in files.read_json(spark, path).items()}
+    return {
+        name: Indicator(variable, name.removeprefix(f"{variable}_"))
+        for name in names
+        for variable in CATEGORICAL_COLUMNS
+        if name.startswith(f"{variable}_")
+    }
 
 
 def _feature(name: str, types: Mapping[str, str], defaults: Mapping[str, float]) -> Column | str | None:
     if name in types:
         return quoted(name) if types[name] == "int" else as_number(column(name))
-    for variable in types.keys() & CATEGORICAL_COLUMNS:
-        if match := re.fullmatch(rf"{variable}_(.*?)(?:{TWIN_MARK}\d+)?", name, re.DOTALL):
-            return indicator(F.col(variable), match[1])
     return F.lit(float(defaults[name])) if name in defaults else None

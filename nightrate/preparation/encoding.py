@@ -1,47 +1,71 @@
-"""One-hot encoding with the first level dropped, and its inverse for room types."""
+"""One-hot encoding with the first level dropped, and its inverse for room types.
+
+There are two layouts, and the caller chooses: a 0/1 column per indicator, or one sparse vector per row. Only the
+vector suits variables with very many levels, because its levels never leave the cluster.
+"""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightrate.functions.columns import column, present
+from nightrate.functions.columns import column, present, unique_names
 from nightrate.operators.ranking import with_row_number
 from nightrate.plans.joins import lookup
+from nightrate.plans.limits import MAX_COLUMNS, collect_at_most
 from nightrate.preparation.cleaning import BOROUGH
 from nightrate.sources.tables import read_declared, write_table
 
-logger = logging.getLogger(__name__)
-
 # The encoded columns, in the order in which their indicators are numbered.
 CATEGORICAL_COLUMNS = ("room_type", BOROUGH, "property_major", "host_is_superhost")
+LAYOUTS = ("columns", "vector")
 
 ROOM_TYPE_PREFIX = "room_type_"
 ENTIRE_HOME = "Entire home/apt"
 
-MAX_INDICATOR_COLUMNS = 2000
-TWIN_MARK = "#"
+_LEVEL_COLUMNS = {"variable": "string", "level": "string", "level_no": "int", "position": "int"}
+
+
+class Indicator(NamedTuple):
+    """What an indicator stands for. Its column carries this as metadata, so nothing has to be read from its name."""
 
-_LEVEL_COLUMNS = {"variable": "string", "level": "string", "level_no": "int"}
+    variable: str
+    level: str
+
+
+def indicators_of(rows: DataFrame) -> dict[str, Indicator]:
+    """The table's indicator columns, by name."""
+    marked = [field for field in rows.schema if field.metadata.keys() >= set(Indicator._fields)]
+    return {field.name: Indicator(field.metadata["variable"], field.metadata["level"]) for field in marked}
 
 
 @dataclass(frozen=True)
 class Levels:
-    """The non-null levels of the categorical columns: rows of `variable`, `level` and `level_no`.
+    """The non-null levels of some variables: rows of `variable`, `level`, `level_no` and `position`.
 
-    A variable's levels are numbered from 0 in code point order, and level 0 gets no indicator. They stay in a
-    DataFrame because dirty data can have any number of them.
+    A variable's levels are numbered from 0 in code point order. All but level 0 have an indicator, and positions
+    number those from 0, by variable and then by level. They stay in a DataFrame because there can be any number.
     """
 
     table: DataFrame
 
     @classmethod
-    def fit(cls, rows: DataFrame) -> "Levels":
-        numbered = with_row_number(_level_rows(rows, []).distinct(), "level_no", ["level"], within=["variable"])
-        return cls(numbered.withColumn("level_no", F.col("level_no") - 1))
+    def fit(cls, rows: DataFrame, variables: Sequence[str] = CATEGORICAL_COLUMNS) -> "Levels":
+        return cls.of_values(level_rows(rows, variables), variables)
+
+    @classmethod
+    def of_values(cls, values: DataFrame, variables: Sequence[str] = CATEGORICAL_COLUMNS) -> "Levels":
+        """From rows of `variable` and `level`, which may be null or repeated."""
+        levels = values.select("variable", "level").dropna().distinct()
+        numbered = with_row_number(levels, "level_no", ["level"], within=["variable"])
+        n_levels = dict(numbered.groupBy("variable").count().collect())
+        starts = accumulate((n_levels.get(variable, 1) - 1 for variable in variables), initial=0)
+        start = F.coalesce(*[F.when(F.col("variable") == name, no) for name, no in zip(variables, starts)])
+        level_no = F.col("level_no") - 1
+        return cls(numbered.withColumns({"level_no": level_no, "position": F.when(level_no > 0, start + level_no - 1)}))
 
     def save(self, path: str) -> "Levels":
         """Write the levels and return them as read from there."""
@@ -51,45 +75,59 @@ class Levels:
     def load(cls, spark: SparkSession, path: str) -> "Levels":
         return cls(read_declared(spark, path, _LEVEL_COLUMNS))
 
-    def with_indicators(self, rows: DataFrame, max_columns: int = MAX_INDICATOR_COLUMNS) -> DataFrame:
+    def encode(self, rows: DataFrame, layout: str) -> DataFrame:
+        """`with_indicators` for the layout `columns`, and `with_vectors` for `vector`."""
+        if layout not in LAYOUTS:
+            raise ValueError(f"layout must be one of {LAYOUTS}, not {layout!r}")
+        return self.with_indicators(rows) if layout == "columns" else self.with_vectors(rows)
+
+    def with_indicators(self, rows: DataFrame) -> DataFrame:
         """Add a 0/1 column `<variable>_<level>` per indicator. Null and unseen values set none.
 
-        Spark and Parquet ignore case in column names, so of levels that differ only in case the later ones end in
-        `#2`, `#3` and so on. If there would be more than `max_columns`, each variable gets one column
-        `<variable>_no` with its level number instead.
+        Of levels that differ only in case, the later ones end in `#2`, `#3` and so on. More indicators than a table
+        can have columns are an error.
         """
         variables = present(rows, CATEGORICAL_COLUMNS)
-        encoded = self.table.where((F.col("level_no") > 0) & F.col("variable").isin(variables))
-        levels = encoded.take(max_columns + 1)
-        if len(levels) > max_columns:
-            logger.warning("more than %d indicators: writing level numbers instead", max_columns)
-            for variable in variables:
-                rows = self.with_level_number(rows, variable, f"{variable}_no")
-            return rows
-        levels.sort(key=lambda row: (variables.index(row.variable), row.level_no))
-        numbers = {f"_{variable}_no": _position(variable, levels) for variable in variables}
-        indicators = [f"int(_{variable}_no = {level_no})" for variable, _, level_no in levels]
-        taken = {name.lower() for name in rows.columns}
-        names = [_claim_name(f"{variable}_{level}", taken) for variable, level, _ in levels]
-        return rows.withColumns(numbers).selectExpr("*", *indicators).drop(*numbers).toDF(*rows.columns, *names)
+        encoded = self._encoded().where(F.col("variable").isin(variables))
+        levels = collect_at_most(encoded, MAX_COLUMNS, "indicators, too many for columns; use the vector layout")
+        levels.sort(key=lambda row: row.position)
+        numbers = {f"_{variable}_no": _level_number(variable, levels) for variable in variables}
+        names = unique_names([f"{row.variable}_{row.level}" for row in levels], taken=rows.columns)
+        indicators = [
+            F.expr(f"int(_{variable}_no = {level_no})").alias(name, metadata=Indicator(variable, level)._asdict())
+            for name, (variable, level, level_no, _) in zip(names, levels, strict=True)
+        ]
+        return rows.withColumns(numbers).select(*map(column, rows.columns), *indicators)
+
+    def with_vectors(self, rows: DataFrame) -> DataFrame:
+        """Add a sparse vector: `n_positions`, and the rising `positions` of the row's indicators that are 1."""
+        sizes = self._encoded().groupBy("variable").agg(F.count("*").alias("n"), F.min("position").alias("first"))
+        variables = {row.variable: row.n for row in sorted(sizes.collect(), key=lambda row: row.first)}
+        found = {f"_{variable}_position": variable for variable in present(rows, variables)}
+        for name, variable in found.items():
+            rows = self._with_level_value(rows, variable, "position", name)
+        positions = F.array_compact(F.array(*map(column, found)).cast("array<int>"))
+        return rows.withColumns({"n_positions": F.lit(sum(variables.values())), "positions": positions}).drop(*found)
 
     def with_level_number(self, rows: DataFrame, variable: str, name: str) -> DataFrame:
         """Add the number of the row's level; null for a null or unseen value."""
-        levels = self.table.where(F.col("variable") == variable)
-        numbers = levels.select(F.col("level").alias(variable), F.col("level_no").alias(name))
-        return lookup(rows, numbers, [variable], "left")
+        return self._with_level_value(rows, variable, "level_no", name)
 
     def set_indicators(self, rows: DataFrame, key: str) -> DataFrame:
-        """The encoding in sparse form: the key, `indicator_no` and `indicator` of every indicator that is 1."""
-        n_indicators = dict(self.table.groupBy("variable").agg(F.max("level_no")).collect())
-        starts = accumulate((n_indicators.get(variable, 0) for variable in CATEGORICAL_COLUMNS), initial=0)
-        start = F.coalesce(*[F.when(F.col("variable") == name, no) for name, no in zip(CATEGORICAL_COLUMNS, starts)])
-        return lookup(_level_rows(rows, [key]), self.table.where(F.col("level_no") > 0), ["variable", "level"]).select(
-            key,
-            (start + F.col("level_no") - 1).alias("indicator_no"),
-            F.concat_ws("_", "variable", "level").alias("indicator"),
+        """The encoding in long form: the key, `indicator_no` and `indicator` of every indicator that is 1."""
+        return lookup(level_rows(rows, CATEGORICAL_COLUMNS, key), self._encoded(), ["variable", "level"]).select(
+            key, F.col("position").alias("indicator_no"), F.concat_ws("_", "variable", "level").alias("indicator")
         )
 
+    def _encoded(self) -> DataFrame:
+        return self.table.where(F.col("level_no") > 0)
+
+    def _with_level_value(self, rows: DataFrame, variable: str, value: str, name: str) -> DataFrame:
+        levels = self.table.where(F.col("variable") == variable)
+        values = levels.select(F.col("level").alias("_level"), F.col(value).alias(name))
+        keyed = rows.withColumn("_level", column(variable).cast("string"))
+        return lookup(keyed, values, ["_level"], "left").drop("_level")
+
 
 def with_room_type(listings: DataFrame, dropped_level: str = ENTIRE_HOME) -> DataFrame:
     """Rebuild `room_type` from its indicators if it is absent or has no values.
@@ -99,29 +137,19 @@ def with_room_type(listings: DataFrame, dropped_level: str = ENTIRE_HOME) -> Dat
     names = [name for name in listings.columns if name.startswith(ROOM_TYPE_PREFIX)]
     if not names or ("room_type" in listings.columns and not listings.dropna(subset="room_type").isEmpty()):
         return listings
-    set_levels = [F.when(column(name).try_cast("boolean"), name.removeprefix(ROOM_TYPE_PREFIX)) for name in names]
+    known = indicators_of(listings)
+    levels = {name: known[name].level if name in known else name.removeprefix(ROOM_TYPE_PREFIX) for name in names}
+    set_levels = [F.when(column(name).try_cast("boolean"), level) for name, level in levels.items()]
     return listings.withColumn("room_type", F.coalesce(*set_levels, F.lit(dropped_level)))
 
 
-def _level_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    values = [
-        (F.col(name) if name in rows.columns else F.lit(None)).cast("string").alias(name)
-        for name in CATEGORICAL_COLUMNS
-    ]
-    unpivoted = rows.select(*keys, *values).unpivot(list(keys), list(CATEGORICAL_COLUMNS), "variable", "level")
-    return unpivoted.where(F.col("level").isNotNull())
+def level_rows(rows: DataFrame, variables: Sequence[str], *keys: str) -> DataFrame:
+    """The keys, `variable` and `level` for every row and variable. The level is null if the rows lack the variable."""
+    values = [(column(name) if name in rows.columns else F.lit(None)).cast("string").alias(name) for name in variables]
+    return rows.select(*keys, *values).unpivot(list(keys), list(map(column, variables)), "variable", "level")
 
 
-def _position(variable: str, levels: Sequence[Row]) -> Column:
+def _level_number(variable: str, levels: Sequence) -> Column:
     """The place, from 1, of a row's value among those of `levels` that are the variable's; else 0."""
     own_levels = F.lit([row.level for row in levels if row.variable == variable]).cast("array<string>")
     return F.coalesce(F.array_position(own_levels, F.col(variable).cast("string")), F.lit(0))
-
-
-def _claim_name(wanted: str, taken: set[str]) -> str:
-    name, twin_no = wanted, 1
-    while name.lower() in taken:
-        twin_no += 1
-        name = f"{wanted}{TWIN_MARK}{twin_no}"
-    taken.add(name.lower())
-    return name

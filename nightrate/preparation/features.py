@@ -59,12 +59,10 @@ class FeatureStatistics:
         return self.with_property_major(rows)
 
     def with_property_major(self, rows: DataFrame) -> DataFrame:
-        """Add the bucket of the property type: the type itself if it is a major one, else `Other`."""
+        """Add the `property_bucket` of the property type."""
         if "property_type" not in rows.columns:
             return rows
-        property_type = F.col("property_type")
-        is_major = property_type.isin(self.major_property_types)
-        return rows.withColumn("property_major", F.when(is_major, property_type).otherwise(OTHER))
+        return rows.withColumn("property_major", property_bucket(F.col("property_type"), self.major_property_types))
 
     def numbers(self, rows: DataFrame) -> dict[str, Column]:
         """The engineered value of each of the rows' columns that is filled or clipped."""
@@ -115,6 +113,17 @@ def clipped_prices(listings: DataFrame, *keys: str) -> Distribution:
     return prices.map_values(lambda price: clip(price, bounds.lo, bounds.hi))
 
 
+def most_frequent_types(counts: DataFrame) -> list[str]:
+    """The major property types, from a `count` per `property_type`."""
+    ranked = counts.where(F.col("property_type").isNotNull()).orderBy(F.desc("count"), "property_type")
+    return [row.property_type for row in ranked.take(MAJOR_PROPERTY_TYPES)]
+
+
+def property_bucket(property_type: Column, major_types: list[str]) -> Column:
+    """The type itself if it is a major one, else `Other`, also for null."""
+    return F.when(property_type.isin(major_types), property_type).otherwise(OTHER)
+
+
 def review_score_columns(rows: DataFrame) -> list[str]:
     numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
     return [name for name in numeric if "review_scores" in name]
@@ -154,7 +163,4 @@ def _fit_numbers(cleaned: DataFrame) -> tuple[dict[str, float], dict[str, list[f
 
 
 def _fit_property_types(cleaned: DataFrame) -> list[str]:
-    if "property_type" not in cleaned.columns:
-        return []
-    counts = cleaned.where(F.col("property_type").isNotNull()).groupBy("property_type").count()
-    return [row.property_type for row in counts.orderBy(F.desc("count"), "property_type").take(MAJOR_PROPERTY_TYPES)]
+    return most_frequent_types(cleaned.groupBy("property_type").count()) if "property_type" in cleaned.columns else []

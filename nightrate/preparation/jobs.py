@@ -1,6 +1,7 @@
 """Jobs that read a listing file and publish prepared tables. A rerun replaces a job's earlier output as a whole."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -12,35 +13,37 @@ from nightrate.functions.columns import column, present, require
 from nightrate.functions.dates import DEFAULT_AS_OF
 from nightrate.functions.hashing import SEED, TEST_SHARE, is_test_row, split_name
 from nightrate.plans.parallel import run_concurrently
-from nightrate.plans.staging import stage_table
+from nightrate.plans.staging import checkpoint
 from nightrate.preparation import cleaning
-from nightrate.preparation.encoding import Levels
-from nightrate.preparation.features import FeatureStatistics
+from nightrate.preparation.encoding import CATEGORICAL_COLUMNS, Levels, level_rows
+from nightrate.preparation.features import FeatureStatistics, most_frequent_types, property_bucket
 from nightrate.preparation.merging import merge_visits
 from nightrate.preparation.selection import feature_columns, profile_columns
 from nightrate.preparation.splitting import Scaler
 from nightrate.sources import files, schemas
+from nightrate.sources.listing_files import fail_on_faults
 from nightrate.sources.publishing import current_version, publish
 from nightrate.sources.tables import (
     LISTINGS_TABLE,
     QUARANTINE_TABLE,
     is_engineered,
-    locate_listings,
     read_declared,
     read_listings,
+    read_sound_listings,
     write_table,
 )
 
 logger = logging.getLogger(__name__)
 
 LEVELS_TABLE = "levels"
+MALFORMED_TABLE = "malformed"
 STAGES_FILE = "stages.json"
 SCALER_FILE = "scaler.json"
 
 
 def load_listings(spark: SparkSession, path: str, file_format: str | None = None) -> DataFrame:
     """A listing file without its discarded columns, ready for several passes: CSV is parsed once, into Parquet."""
-    return _load(spark, path, file_format)[0]
+    return _usable_columns(read_listings(spark, path, file_format), path)
 
 
 def model_table(listings: DataFrame, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -57,6 +60,14 @@ def fit_model_table(listings: DataFrame, as_of: date = DEFAULT_AS_OF) -> tuple[D
     return levels.with_indicators(statistics.transform(cleaned)), statistics
 
 
+def load_model_table(
+    spark: SparkSession, path: str, as_of: date = DEFAULT_AS_OF
+) -> tuple[DataFrame, FeatureStatistics | None]:
+    """`fit_model_table` of a listing file. An engineered one comes with the statistics published beside it, if any."""
+    table, statistics = fit_model_table(load_listings(spark, path), as_of)
+    return table, statistics or FeatureStatistics.load(spark, current_version(spark, path) or path)
+
+
 def preprocess(
     spark: SparkSession,
     input_path: str,
@@ -66,32 +77,41 @@ def preprocess(
     fit_on_training_rows: bool = False,
     input_format: str | None = None,
     output_format: str = "parquet",
+    layout: str = "columns",
 ) -> DataFrame:
     """Turn the raw listing file into the engineered table that training, evaluation and charts read.
 
     Publishes `listings` (which is returned), the rejected rows as `quarantine`, the fitted `statistics.json` and
-    `levels`, and the row and column counts of each stage as `stages.json`. With `strict`, an unreadable price fails
-    the job before anything is published. With `fit_on_training_rows`, no test row has a say in any statistic.
+    `levels`, and the row and column counts of each stage as `stages.json`. Broken CSV files and records with an
+    unreadable id are left out and listed as `malformed`. With `strict`, one of those or an unreadable price fails the
+    job before anything is published.
+
+    With `fit_on_training_rows`, no test row has a say in any statistic. Indicators are columns, which training needs,
+    or with the `layout` `vector` one sparse vector of any length.
     """
-    raw, n_stored_columns = _load(spark, input_path, input_format)
+    stored, faults = read_sound_listings(spark, input_path, input_format)
+    raw = _usable_columns(stored, input_path)
+    if faults is not None and (strict or raw.isEmpty()):
+        fail_on_faults(faults)
     if strict:
         cleaning.fail_on_unreadable(cleaning.rejected_prices(raw))
     cleaned = cleaning.clean(raw)
     fitted_rows = cleaned.where(~is_test_row(F.col("id"))) if fit_on_training_rows else cleaned
     with publish(spark, output_dir) as folder:
+        if faults is not None and (n_faults := write_table(faults, f"{folder}/{MALFORMED_TABLE}").count()):
+            logger.warning("left out %d malformed files or records; see %s/%s", n_faults, folder, MALFORMED_TABLE)
 
         def write_engineered() -> DataFrame:
             statistics, levels = _fit_and_save(fitted_rows, as_of, folder)
-            engineered = levels.with_indicators(statistics.transform(cleaned))
+            engineered = levels.encode(statistics.transform(cleaned), layout)
             return write_table(engineered, f"{folder}/{LISTINGS_TABLE}", output_format)
 
-        written, n_rejected, n_raw = run_concurrently(
-            spark, [write_engineered, lambda: _quarantine(raw, folder).count(), raw.count]
-        )
+        written, n_rejected = run_concurrently(spark, [write_engineered, lambda: _quarantine(raw, folder).count()])
+        n_priced = written.count()
         stages = [
-            {"stage": "loaded", "n_rows": n_raw, "n_columns": n_stored_columns},
-            {"stage": "cleaned", "n_rows": n_raw - n_rejected, "n_columns": len(cleaned.columns)},
-            {"stage": "engineered", "n_rows": written.count(), "n_columns": len(written.columns)},
+            {"stage": "loaded", "n_rows": n_priced + n_rejected, "n_columns": len(stored.columns)},
+            {"stage": "cleaned", "n_rows": n_priced, "n_columns": len(cleaned.columns)},
+            {"stage": "engineered", "n_rows": n_priced, "n_columns": len(written.columns)},
         ]
         for stage in stages:
             logger.info("%(stage)s: %(n_rows)d rows, %(n_columns)d columns", stage)
@@ -129,13 +149,39 @@ def encode_categories(spark: SparkSession, input_path: str, output_dir: str) ->
     """Publish the cleaned listings with their indicators, and the `levels`. Returns the indicators that are set."""
     cleaned = cleaning.clean(load_listings(spark, input_path))
     require(cleaned, ["property_type"], "encoding")
-    bucketed = FeatureStatistics.fit(cleaned.select("property_type")).with_property_major(cleaned)
+    buckets, levels = _fit_categories(cleaned)
     with publish(spark, output_dir) as folder:
-        levels = Levels.fit(bucketed).save(f"{folder}/{LEVELS_TABLE}")
+        levels, bucketed = levels.save(f"{folder}/{LEVELS_TABLE}"), buckets.with_property_major(cleaned)
         encoded = write_table(levels.with_indicators(bucketed), f"{folder}/{LISTINGS_TABLE}")
     return levels.set_indicators(encoded, "id")
 
 
+def encode_vectors(
+    spark: SparkSession,
+    input_path: str,
+    feed_path: str,
+    output_dir: str,
+    variables: Sequence[str] = (*CATEGORICAL_COLUMNS, "host_id"),
+) -> DataFrame:
+    """Encode variables with any number of levels as one sparse vector per priced listing and per scrape record.
+
+    Publishes the listings' `levels` with their positions, and the `vectors` (which are returned) made from that copy.
+    """
+    cleaned = cleaning.clean(load_listings(spark, input_path))
+    buckets, levels = _fit_categories(cleaned, variables)
+
+    def keyed(rows: DataFrame, source: str, key: str) -> DataFrame:
+        rows = buckets.with_property_major(rows)
+        return rows.select(F.lit(source).alias("source"), F.col(key).alias("row_id"), *present(rows, variables))
+
+    records = keyed(read_declared(spark, feed_path, schemas.SCRAPE_FEED), "scrape", "record_id").distinct()
+    rows = keyed(cleaned, "listing", "id").unionByName(records, allowMissingColumns=True)
+    with publish(spark, output_dir) as folder:
+        buckets.save(spark, folder)
+        vectors = levels.save(f"{folder}/{LEVELS_TABLE}").with_vectors(rows)
+        return write_table(vectors.select("source", "row_id", "n_positions", "positions"), f"{folder}/vectors")
+
+
 def select_features(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
     """Publish the features and label of the priced listings, and the `profile` of all columns, which is returned."""
     rows = cleaning.priced(read_listings(spark, input_path))
@@ -156,9 +202,10 @@ def split_and_scale_file(
 ) -> DataFrame:
     """Split the listings and standardise features with statistics of the training rows only.
 
-    Publishes the label and all features under `sets/split=train` and `sets/split=test`, and `scaler.json`.
+    Publishes the label and all features under `sets/split=train` and `sets/split=test`, and for `scale_scrapes` the
+    `scaler.json` and the `statistics.json` that the features were engineered with.
     """
-    table = model_table(load_listings(spark, input_path), as_of)
+    table, statistics = load_model_table(spark, input_path, as_of)
     split = split_name(F.col("id"), test_share, seed)
     features, scaler = run_concurrently(
         spark, [lambda: feature_columns(table, exclude=["id"]), lambda: Scaler.fit(table.where(split == "train"))]
@@ -167,9 +214,28 @@ def split_and_scale_file(
     with publish(spark, output_dir) as folder:
         sets.write.partitionBy("split").parquet(f"{folder}/sets")
         scaler.save(spark, f"{folder}/{SCALER_FILE}")
+        if statistics:
+            statistics.save(spark, folder)
     return spark.read.schema(sets.schema).parquet(f"{folder}/sets")
 
 
+def load_scaler(spark: SparkSession, sets_dir: str) -> Scaler:
+    """The scaler that `split_and_scale_file` published."""
+    path = f"{current_version(spark, sets_dir) or sets_dir}/{SCALER_FILE}"
+    if not files.exists(spark, path):
+        raise InputError(f"no scaler has been published in {sets_dir}")
+    return Scaler.load(spark, path)
+
+
+def scale_scrapes(spark: SparkSession, sets_dir: str, feed_path: str, output_dir: str) -> DataFrame:
+    """Publish all scrape `records`, priced or not, engineered and standardised as the training set was."""
+    _, statistics = _published_statistics(spark, sets_dir)
+    feed = read_declared(spark, feed_path, schemas.SCRAPE_FEED).distinct()
+    engineered = statistics.transform(cleaning.with_bathrooms(cleaning.with_numeric_price(feed)))
+    with publish(spark, output_dir) as folder:
+        return write_table(load_scaler(spark, sets_dir).transform(engineered), f"{folder}/records")
+
+
 def fit_features(spark: SparkSession, input_path: str, output_dir: str, as_of: date = DEFAULT_AS_OF) -> None:
     """Publish only the `statistics.json` and `levels` of a listing file, for `transform_scrapes`."""
     with publish(spark, output_dir) as folder:
@@ -181,10 +247,7 @@ def transform_scrapes(spark: SparkSession, fitted_dir: str, feed_path: str) -> D
 
     Records get the same columns and indicators as the fitted listings, and the number of their borough.
     """
-    folder = current_version(spark, fitted_dir)
-    statistics = folder and FeatureStatistics.load(spark, folder)
-    if not statistics:
-        raise InputError(f"no fitted feature statistics have been published in {fitted_dir}")
+    folder, statistics = _published_statistics(spark, fitted_dir)
     levels = Levels.load(spark, f"{folder}/{LEVELS_TABLE}")
     records = cleaning.clean(read_declared(spark, feed_path, schemas.SCRAPE_FEED)).distinct()
     encoded = levels.with_indicators(statistics.transform(records))
@@ -201,26 +264,38 @@ def merge_feed(spark: SparkSession, listings_path: str, feed_path: str, output_d
         return write_table(merged, f"{folder}/{LISTINGS_TABLE}")
 
 
-def _load(spark: SparkSession, path: str, file_format: str | None) -> tuple[DataFrame, int]:
-    """`load_listings`, and how many columns the file has."""
-    path, file_format = locate_listings(spark, path, file_format)
-    stored = read_listings(spark, path, file_format)
+def _usable_columns(stored: DataFrame, path: str) -> DataFrame:
     require(stored, ["price"], f"reading the listings in {path}")
-    kept = cleaning.with_id(stored).drop(*cleaning.DISCARDED_COLUMNS)
-    return stage_table(kept, "parsed-csv") if file_format == "csv" else kept, len(stored.columns)
+    return cleaning.with_id(stored).drop(*cleaning.DISCARDED_COLUMNS)
 
 
 def _fit(cleaned: DataFrame, as_of: date) -> tuple[FeatureStatistics, Levels]:
-    """Fit the numbers and the categories side by side."""
-
-    def fit_categories() -> tuple[list[str], Levels]:
-        buckets = FeatureStatistics.fit(cleaned.select(present(cleaned, ["property_type"])))
-        return buckets.major_property_types, Levels.fit(buckets.with_property_major(cleaned))
-
-    numbers, (major_types, levels) = run_concurrently(
-        cleaned.sparkSession, [lambda: FeatureStatistics.fit(cleaned.drop("property_type")), fit_categories]
-    )
-    return replace(numbers, major_property_types=major_types, as_of=as_of), levels
+    """Fit the numbers and the categories side by side, each in one pass."""
+    fits = [lambda: FeatureStatistics.fit(cleaned.drop("property_type")), lambda: _fit_categories(cleaned)]
+    numbers, (buckets, levels) = run_concurrently(cleaned.sparkSession, fits)
+    return replace(numbers, major_property_types=buckets.major_property_types, as_of=as_of), levels
+
+
+def _fit_categories(
+    cleaned: DataFrame, variables: Sequence[str] = CATEGORICAL_COLUMNS
+) -> tuple[FeatureStatistics, Levels]:
+    """The property buckets and the levels. Types are counted along with the other variables and bucketed afterwards."""
+    has_types = "property_type" in cleaned.columns
+    rows = cleaned.withColumn("property_major", F.col("property_type")) if has_types else cleaned
+    counts = checkpoint(level_rows(rows, variables).groupBy("variable", "level").count())
+    is_type, level = (F.col("variable") == "property_major") & F.lit(has_types), F.col("level")
+    major_types = most_frequent_types(counts.where(is_type).withColumnRenamed("level", "property_type"))
+    bucketed = counts.withColumn("level", F.when(is_type, property_bucket(level, major_types)).otherwise(level))
+    return FeatureStatistics({}, {}, major_types, DEFAULT_AS_OF), Levels.of_values(bucketed, variables)
+
+
+def _published_statistics(spark: SparkSession, fitted_dir: str) -> tuple[str, FeatureStatistics]:
+    """The current version of a job's output, and the feature statistics in it."""
+    folder = current_version(spark, fitted_dir)
+    statistics = folder and FeatureStatistics.load(spark, folder)
+    if not statistics:
+        raise InputError(f"no fitted feature statistics have been published in {fitted_dir}")
+    return folder, statistics
 
 
 def _fit_and_save(cleaned: DataFrame, as_of: date, folder: str) -> tuple[FeatureStatistics, Levels]:

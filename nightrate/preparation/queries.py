@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from nightrate.functions.hashing import split_name
 from nightrate.plans.staging import scratch_folder
-from nightrate.preparation import audits, jobs
+from nightrate.preparation import audits, jobs, loading
 from nightrate.preparation.cleaning import BOROUGH, clean, priced
 from nightrate.preparation.splitting import SCALED_COLUMNS, with_exact_holdout
 from nightrate.sources.data_folder import DataFolder
@@ -33,6 +33,11 @@ def price_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.validate_prices(spark, DataFolder(spark, data_dir).listings_path, scratch_folder(spark, "rejected"))
 
 
+def load_listing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each uploaded listing file, whether it was loaded or why not, and how many listings it gave."""
+    return loading.load_uploads(spark, DataFolder(spark, data_dir).uploads_path, scratch_folder(spark, "loaded"))
+
+
 def csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The listings as they come back from being exported as CSV."""
     exported = jobs.export_csv(spark, DataFolder(spark, data_dir).listings_path, scratch_folder(spark, "exported"))
@@ -66,6 +71,13 @@ def one_hot_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.encode_categories(spark, DataFolder(spark, data_dir).listings_path, scratch_folder(spark, "encoded"))
 
 
+def indicator_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sparse indicator vector, hosts included, of each priced listing and each later scrape record."""
+    data = DataFolder(spark, data_dir)
+    vectors = jobs.encode_vectors(spark, data.listings_path, data.feed_path, scratch_folder(spark, "vectors"))
+    return vectors.withColumn("positions", F.array_join(F.col("positions").cast("array<string>"), ","))
+
+
 def select_model_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every column's role for modelling, with its number of values and its range."""
     return jobs.select_features(spark, DataFolder(spark, data_dir).listings_path, scratch_folder(spark, "selected"))
@@ -81,6 +93,16 @@ def split_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     return sets.select("id", "split", "price", *scores)
 
 
+def apply_saved_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scrape record's features as standardised by the saved scaler, and as turned back into their units."""
+    data, sets_dir = DataFolder(spark, data_dir), scratch_folder(spark, "sets")
+    jobs.split_and_scale_file(spark, data.listings_path, sets_dir)
+    scaled = jobs.scale_scrapes(spark, sets_dir, data.feed_path, scratch_folder(spark, "scaled"))
+    scores = {f"{name}_z": F.col(name) for name in SCALED_COLUMNS}
+    both = jobs.load_scaler(spark, sets_dir).inverse(scaled.withColumns(scores))
+    return both.select("record_id", "id", *scores, *[F.col(name).alias(f"{name}_back") for name in SCALED_COLUMNS])
+
+
 def exact_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A seeded test set of exactly a fifth of the priced listings, and five equal folds of the rest."""
     return with_exact_holdout(priced(DataFolder(spark, data_dir).listings()).select("id", "price"), "id")

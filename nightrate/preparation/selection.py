@@ -8,6 +8,7 @@ from pyspark.sql.types import BooleanType, NumericType, StructField
 
 from nightrate.functions.columns import column
 from nightrate.preparation.cleaning import DISCARDED_COLUMNS, is_leak
+from nightrate.preparation.encoding import indicators_of
 
 IDENTIFIERS = ("id", "host_id")
 
@@ -15,8 +16,11 @@ IDENTIFIERS = ("id", "host_id")
 def feature_columns(rows: DataFrame, exclude: Collection[str] = ()) -> list[str]:
     """The numeric and boolean columns that have a value and are neither the price nor derived from it."""
     candidates = [field.name for field in rows.schema if _role(field) == "feature" and field.name not in exclude]
-    [(counts,)] = rows.agg(F.array([F.count(column(name)) for name in candidates])).collect()
-    return [name for name, n_values in zip(candidates, counts, strict=True) if n_values]
+    # An indicator is never null, so only the other columns have to be counted.
+    unsure = sorted(set(candidates) - indicators_of(rows).keys())
+    [(n_rows, counts)] = rows.agg(F.count("*"), F.array([F.count(column(name)) for name in unsure])).collect()
+    n_values = dict(zip(unsure, counts, strict=True))
+    return [name for name in candidates if n_values.get(name, n_rows)]
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:

@@ -67,6 +67,12 @@ class Scaler:
             }
         )
 
+    def inverse(self, rows: DataFrame) -> DataFrame:
+        """Turn the z-scores in any table back into their units."""
+        return rows.withColumns(
+            {name: F.col(name) * self.deviations[name] + F.lit(self.means[name]) for name in present(rows, self.means)}
+        )
+
     def save(self, spark: SparkSession, path: str) -> None:
         files.write_json(spark, path, asdict(self))
 

@@ -6,6 +6,7 @@ The statements are written for plainness, not speed. The tests compare the Spark
 from collections.abc import Iterable
 
 from nightrate.preparation.cleaning import DISCARDED_COLUMNS
+from nightrate.preparation.splitting import SCALED_COLUMNS
 from nightrate.sources.schemas import LISTINGS
 
 
@@ -164,6 +165,26 @@ SELECT id, (dense_rank() OVER (ORDER BY variable_no, level) - 1)::INT AS indicat
 FROM encoded
 """
 
+INDICATOR_VECTORS_SQL = f"""
+WITH {ENGINEERED}, {RECORDS},
+keyed AS (
+    SELECT 'listing' AS origin, id AS row_id, * FROM priced
+    UNION ALL BY NAME SELECT 'scrape' AS origin, record_id AS row_id, * FROM records),
+cells AS (
+    SELECT origin, row_id, unnest([1, 2, 3, 4, 5]) AS variable_no,
+        unnest([room_type, borough, CASE WHEN property_type IN (FROM major) THEN property_type ELSE 'Other' END,
+            host_is_superhost, host_id::VARCHAR]) AS level
+    FROM keyed),
+levels AS (SELECT DISTINCT variable_no, level FROM cells WHERE origin = 'listing'),
+numbered AS (
+    SELECT *, row_number() OVER (ORDER BY variable_no, level) - 1 AS position
+    FROM (FROM levels QUALIFY level > min(level) OVER (PARTITION BY variable_no)))
+SELECT origin AS source, row_id, (SELECT count(*) FROM numbered)::INT AS n_positions,
+    coalesce(string_agg(position, ',' ORDER BY position), '') AS positions
+FROM cells LEFT JOIN numbered USING (variable_no, level)
+GROUP BY origin, row_id
+"""
+
 
 def _column_profile(name: str) -> str:
     role, ranged = f"CASE WHEN count({name}) = 0 THEN 'empty' ELSE 'feature' END", name
@@ -194,6 +215,17 @@ SELECT id, {SPLIT} AS split, price, {_z_score("accommodates")}, {_z_score("bathr
 FROM engineered
 """
 
+APPLY_SAVED_SCALER_SQL = f"""
+WITH {ENGINEERED}, {RECORDS}, training AS (FROM engineered WHERE NOT {IS_TEST}),
+visits AS (
+    SELECT record_id, id, days_since_review, {clipped("accommodates", "accommodates_bounds")} AS accommodates,
+        {clipped("bathrooms", "bathrooms_bounds")} AS bathrooms
+    FROM records, bounds)
+SELECT record_id, id, {", ".join(map(_z_score, SCALED_COLUMNS))},
+    {", ".join(f"CASE WHEN {name}_z IS NOT NULL THEN {name}::DOUBLE END AS {name}_back" for name in SCALED_COLUMNS)}
+FROM visits
+"""
+
 TRAIN_FITTED_FEATURES_SQL = f"""
 WITH {PRICED}, training AS (FROM priced WHERE NOT {IS_TEST}), {engineered(fitted="training")}
 SELECT id, {SPLIT} AS split, price, accommodates, bathrooms, review_scores_rating, property_major FROM engineered
