@@ -16,7 +16,7 @@ class FormField(NamedTuple):
     default: float
 
 
-# The predictor's form: the range and default of each field, the room types on offer,
+# The predictor's form: the range and default of each field, the room types on offer with the default first,
 # and what it assumes about the reviews, which it does not ask for.
 FORM_FIELDS = {
     "accommodates": FormField(1, 16, 2),
@@ -36,7 +36,7 @@ FORM_CONSTANTS = {
 
 
 def price_listings(listings: DataFrame, model: PriceModel) -> DataFrame:
-    """Every listing's prediction, how many of its inputs had to be filled, and how far its asking price lies above."""
+    """Every listing's prediction, its filled inputs and set indicators, and how far its asking price lies above."""
     amount = price_amount(listings) if "price" in listings.columns else F.lit(None).cast("double")
     return (
         model.predict(listings)
@@ -44,6 +44,7 @@ def price_listings(listings: DataFrame, model: PriceModel) -> DataFrame:
             "id",
             "predicted",
             (F.size("inputs") - F.size(F.array_compact("inputs"))).alias("n_filled"),
+            model.inputs.n_set().alias("n_set"),
             F.when(amount > 0, amount).alias("asking_price"),
         )
         .withColumn("gap", F.col("asking_price") - F.col("predicted"))
@@ -54,12 +55,16 @@ def with_answers(requests: DataFrame, model: PriceModel, typical: bool = False)
     """Add `accepted`, whether the fields lie in the form's ranges, and for accepted requests `predicted_price`.
 
     Null fields take the form's defaults. All other inputs are 0, the position and the room type too. With `typical`,
-    the requested room type counts and the rest take the model's fill values, which gives a typical listing.
+    the requested room type counts and the rest take the model's fill values, which gives a typical listing. A room
+    type that the form does not offer is then not accepted.
     """
     fields = {name: F.coalesce(name, F.lit(field.default)) for name, field in FORM_FIELDS.items()}
     accepted = F.lit(True)
     for name, field in FORM_FIELDS.items():
         accepted &= F.col(name).between(field.lowest, field.highest)
+    if typical:
+        fields["room_type"] = F.coalesce("room_type", F.lit(FORM_ROOM_TYPES[0]))
+        accepted &= F.col("room_type").isin(*FORM_ROOM_TYPES)
     others = model.inputs.typical if typical else dict.fromkeys(model.inputs.names, 0.0)
     requests = requests if typical else requests.drop("room_type")
     return (

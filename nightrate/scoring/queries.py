@@ -27,7 +27,8 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted price of every listing, beside its asking price if it has one."""
-    return jobs.score_file(spark, data_dir, DataFolder(spark, data_dir).listings_path, scratch_folder(spark, "scores"))
+    listings_path = DataFolder(spark, data_dir).listings_path
+    return jobs.score_file(spark, data_dir, listings_path, scratch_folder(spark, "scores")).drop("n_set")
 
 
 def predict_price_requests(spark: SparkSession, data_dir: str) -> DataFrame:

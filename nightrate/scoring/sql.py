@@ -54,11 +54,12 @@ _R2 = "CASE WHEN count(DISTINCT price) > 1 THEN 1 - sum((price - predicted) ** 2
 _TESTED = f"{CLIPPED}, test AS (FROM clipped WHERE {IS_TEST}), {scored('test', 'id')}"
 
 
-def _answers(more_features: dict[str, str], fill: str) -> str:
+def _answers(more_features: dict[str, str], fill: str, is_offered: str = "true") -> str:
     features = {name: name for name in _FORM_FIELDS} | _FORM_CONSTANTS | more_features
     return f"""
 requests AS (
-    SELECT DISTINCT request_id, requested_at, room_type, coalesce(accommodates, 2) AS accommodates,
+    SELECT DISTINCT request_id, requested_at, coalesce(room_type, 'Entire home/apt') AS room_type,
+        coalesce(accommodates, 2) AS accommodates,
         coalesce(bedrooms, 1) AS bedrooms, coalesce(bathrooms, 1) AS bathrooms,
         coalesce(minimum_nights, 1) AS minimum_nights, coalesce(availability_365, 180) AS availability_365
     FROM price_requests),
@@ -66,7 +67,7 @@ requests AS (
 answers AS (
     SELECT request_id, requested_at,
         accommodates BETWEEN 1 AND 16 AND bedrooms BETWEEN 0 AND 10 AND bathrooms BETWEEN 0.5 AND 5
-            AND minimum_nights BETWEEN 1 AND 30 AND availability_365 BETWEEN 0 AND 365 AS accepted,
+            AND minimum_nights BETWEEN 1 AND 30 AND availability_365 BETWEEN 0 AND 365 AND {is_offered} AS accepted,
         CASE WHEN accepted THEN predicted END AS predicted_price
     FROM scored)"""
 
@@ -87,8 +88,9 @@ FROM scored
 
 PREDICT_PRICE_REQUESTS_SQL = f"WITH RECURSIVE {ANSWERS} SELECT request_id, accepted, predicted_price FROM answers"
 
+_IS_OFFERED = "room_type IN ('Entire home/apt', 'Private room', 'Shared room', 'Hotel room')"
 TYPICAL_PRICE_REQUESTS_SQL = f"""
-WITH RECURSIVE {_answers(_ROOM_TYPES, fill="fill_value")}
+WITH RECURSIVE {_answers(_ROOM_TYPES, "fill_value", _IS_OFFERED)}
 SELECT request_id, accepted, predicted_price FROM answers
 """
 
