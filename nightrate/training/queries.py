@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate.errors import InputError
-from nightrate.functions.hashing import TEST_SHARE
+from nightrate.functions.hashing import TEST_SHARE, split_name
 from nightrate.models.inputs import ModelInputs
 from nightrate.models.store import load_model, save_model
 from nightrate.plans.staging import scratch_folder
 from nightrate.preparation.features import with_clipped_price
-from nightrate.preparation.jobs import model_table
+from nightrate.preparation.jobs import fit_model_table, model_table
+from nightrate.scoring.jobs import score_file
 from nightrate.sources.data_folder import DataFolder
 from nightrate.training import experiments, jobs
 from nightrate.training.examples import Examples
@@ -22,8 +23,8 @@ def _with_all_features(spark: SparkSession, data_dir: str) -> Examples:
 
 def _with_saved_features(spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE) -> Examples:
     """Examples with the features of the folder's saved model."""
-    listings = with_clipped_price(DataFolder(spark, data_dir).listings())
-    return Examples.of(listings, ModelInputs.load(spark, data_dir).names, test_share=test_share)
+    listings, saved = with_clipped_price(DataFolder(spark, data_dir).listings()), ModelInputs.load(spark, data_dir)
+    return Examples.of(listings, saved.names, test_share=test_share, indicators=saved.indicators)
 
 
 def train_and_select_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +88,20 @@ def model_save_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = load_model(spark, model_dir).predict(DataFolder(spark, data_dir).feed().distinct())
     before = model.price(model.inputs.filled()).alias("predicted_before")
     return scored.select("record_id", "id", before, F.col("predicted").alias("predicted_after"))
+
+
+def train_and_price_raw_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw listing as priced from a model's saved files alone, beside the model's price for its engineered row."""
+    data, model_dir = DataFolder(spark, data_dir), scratch_folder(spark, "model")
+    table, statistics = fit_model_table(data.listings())
+    examples = Examples.of(table, statistics=statistics)
+    training = examples.training_set()
+    if training is None:
+        raise InputError("there are no priced training listings to fit a model to")
+    model = BOOSTED_LEAVES.fit(training)
+    save_model(spark, model, model_dir)
+    scores = score_file(spark, model_dir, data.listings_path, scratch_folder(spark, "scores"))
+    engineered = examples.rows.select("id", "actual", model.price(model.inputs.filled()).alias("predicted_engineered"))
+    split = F.when(F.col("actual").isNull(), "unpriced").otherwise(split_name(F.col("id"))).alias("split")
+    both = scores.join(engineered, "id", "left")
+    return both.select("id", split, "actual", "n_set", "predicted", "predicted_engineered")
