@@ -53,29 +53,33 @@ def scatter_points(view: DataFrame, selections: DataFrame, n: int = SCATTER_POIN
 
 def selection_reports(view: DataFrame, selections: DataFrame) -> DataFrame:
     """The `report_charts` of each selection. Availability is left out if the file lacks its columns."""
-    counted = partial(count_selected, view, selections)
-    return report_charts(selections.select("filter_id"), counted, not absent(view, CHART_COLUMNS["availability"]))
+    priced = partial(count_selected, view, selections, "price")
+    dated = partial(count_selected, view, selections, "month_name", "availability_365")
+    has_calendar = not absent(view, CHART_COLUMNS["availability"])
+    return report_charts(selections.select("filter_id"), priced, dated if has_calendar else None)
 
 
-def report_charts(groups: DataFrame, counted: Callable[..., DataFrame], with_availability: bool = True) -> DataFrame:
+def report_charts(
+    groups: DataFrame, priced: Callable[[], DataFrame], dated: Callable[[], DataFrame] | None
+) -> DataFrame:
     """The charts of each group's report, as rows of `chart`, `slot` and `amount`.
 
-    Chart `price` counts listings per bin from `lo` to `hi`, and chart `availability` gives the median for each month.
-    `counted` takes column names and gives them with the groups' keys and `n_listings`.
+    Chart `price` counts listings per bin from `lo` to `hi`, and chart `availability` gives each of `groups` the
+    median of each month. `priced` and `dated` give the two charts' rows, with the groups' keys and `n_listings`.
     """
     keys = groups.columns
 
     def price_chart() -> DataFrame:
-        bins = histogram(Distribution.of(counted("price"), "price", keys, "n_listings"), PRICE_BINS)
+        bins = histogram(Distribution.of(priced(), "price", keys, "n_listings"), PRICE_BINS)
         slot, amount = F.col("bin_no").alias("slot"), F.col("n").cast("double").alias("amount")
         return bins.select(*keys, F.lit("price").alias("chart"), slot, "lo", "hi", amount)
 
     def availability_chart() -> DataFrame:
-        rows = counted("month_name", "availability_365").withColumn("month_no", month_number(F.col("month_name")))
+        rows = dated().withColumn("month_no", month_number(F.col("month_name")))
         slot, amount = F.col("month_no").alias("slot"), F.col("median_availability").alias("amount")
         return availability_calendar(rows, groups).select(*keys, F.lit("availability").alias("chart"), slot, amount)
 
-    if not with_availability:
+    if dated is None:
         return price_chart()
     prices, availability = run_concurrently(groups.sparkSession, [price_chart, availability_chart])
     return prices.unionByName(availability, allowMissingColumns=True)

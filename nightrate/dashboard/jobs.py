@@ -11,6 +11,7 @@ from nightrate.analytics.seasons import monthly_availability
 from nightrate.dashboard.charts import CHART_COLUMNS, PRICE_BINS, SCATTER_COLUMNS, SCATTER_POINTS, selection_reports
 from nightrate.dashboard.headlines import headline_figures
 from nightrate.dashboard.selections import dashboard_view, filter_choices, select_listings
+from nightrate.dashboard.upload_pages import UploadPages
 from nightrate.dashboard.uploads import malformed_records, parse_uploads, uploaded_listings
 from nightrate.functions.columns import absent, present
 from nightrate.operators.distribution import Distribution
@@ -20,7 +21,7 @@ from nightrate.plans.staging import checkpoint
 from nightrate.preparation.jobs import load_listings
 from nightrate.sources import schemas
 from nightrate.sources.publishing import publish
-from nightrate.sources.tables import LISTINGS_TABLE, QUARANTINE_TABLE, read_declared, write_tables
+from nightrate.sources.tables import LISTINGS_TABLE, QUARANTINE_TABLE, read_declared, write_table, write_tables
 
 logger = logging.getLogger(__name__)
 
@@ -61,17 +62,30 @@ def export_page(
 def export_reports(
     spark: SparkSession, listings_path: str, filters_path: str, output_dir: str, run_time: datetime | None = None
 ) -> DataFrame:
-    """Write the report charts of every saved selection to `report_<run time>/filter_id=<id>`, and return them.
+    """Publish the report charts of every saved selection as `report_<run time>/filter_id=<id>`, and return them.
 
-    Reports of earlier runs stay.
+    Reports of earlier runs stay, in their own versions.
     """
     view = dashboard_view(load_listings(spark, listings_path))
     charts = selection_reports(view, read_declared(spark, filters_path, schemas.SAVED_FILTERS))
     charts = checkpoint(charts.repartition(spark.sparkContext.defaultParallelism, "filter_id"))
-    charts.write.partitionBy("filter_id").parquet(f"{output_dir}/report_{run_time or datetime.now(UTC):%Y%m%d_%H%M%S}")
+    with publish(spark, output_dir) as folder:
+        charts.write.partitionBy("filter_id").parquet(f"{folder}/report_{run_time or datetime.now(UTC):%Y%m%d_%H%M%S}")
     return charts
 
 
+def export_upload_pages(spark: SparkSession, uploads_path: str, filters_path: str, output_dir: str) -> DataFrame:
+    """Publish all that the dashboard shows for every uploaded file, raw or cleaned, under every saved selection.
+
+    That is a table per chart and the `headlines`, which are returned. A selection ignores its lists on columns that
+    a file lacks, a chart leaves out such files, and a file that cannot be read just shows nothing.
+    """
+    uploads = read_declared(spark, uploads_path, schemas.CSV_UPLOADS)
+    pages = UploadPages(uploads, read_declared(spark, filters_path, schemas.SAVED_FILTERS))
+    with publish(spark, output_dir) as folder:
+        return write_table(pages.headlines(write_tables(spark, folder, pages.charts())), f"{folder}/headlines")
+
+
 def ingest(spark: SparkSession, uploads_path: str, output_dir: str) -> DataFrame:
     """Publish the records of all uploads as one `listings` table, and the malformed ones as `quarantine`."""
     parsed = checkpoint(parse_uploads(spread(read_declared(spark, uploads_path, schemas.CSV_UPLOADS), "upload_id")))

@@ -85,6 +85,12 @@ def upload_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return uploads.upload_reports(DataFolder(spark, data_dir).uploads())
 
 
+def upload_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures and a summary of the charts of every uploaded file under every saved selection."""
+    data = DataFolder(spark, data_dir)
+    return jobs.export_upload_pages(spark, data.uploads_path, data.filters_path, scratch_folder(spark, "pages"))
+
+
 def rebuild_room_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The room types of the cleaned uploads that hold only their indicators."""
     return uploads.recovered_room_types(DataFolder(spark, data_dir).uploads())

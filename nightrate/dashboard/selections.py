@@ -15,19 +15,23 @@ from nightrate.preparation.cleaning import BOROUGH, drop_leaks, with_numeric_pri
 
 
 class Facet(NamedTuple):
-    """Something to filter on: its name, its column in `dashboard_view` and its list in a saved selection."""
+    """Something to filter on: its name, its column in a file and in `dashboard_view`, and its list in a selection."""
 
     name: str
+    source: str
     column: str
     choices: str
 
 
 FACETS = (
-    Facet("borough", "borough", "boroughs"),
-    Facet("month", "month_name", "months"),
-    Facet("room_type", "room_type", "room_types"),
+    Facet("borough", BOROUGH, "borough", "boroughs"),
+    Facet("month", "last_scraped", "month_name", "months"),
+    Facet("room_type", "room_type", "room_type", "room_types"),
 )
 
+# In a view of several files, this column has a bit for each facet that the row's own file offers.
+OFFERED = "offered_facets"
+
 
 def dashboard_view(listings: DataFrame) -> DataFrame:
     """All listings of a raw or cleaned file, priced or not, with a numeric price, `borough` and `month_name`."""
@@ -76,23 +80,38 @@ def match_selections(view: DataFrame, selections: DataFrame, *columns: str) -> D
 
     No listing is tested against every selection. A selection is spelt out as keys, each saying which facets it
     restricts and to which values; a listing has one key for each subset of the facets; and an equi-join pairs them.
+    If the view has `OFFERED`, a selection is spelt out for each set of facets, and ignores its lists on the others.
     """
-    facets = offered_facets(view)
+    facets, per_file = offered_facets(view), present(view, [OFFERED])
     key_names = [f"_{facet.name}" for facet in facets]
     listing_keys = view.withColumn("_subset", every_subset(facets)).select(
-        *map(column, present(view, columns)),
+        *map(column, dict.fromkeys([*present(view, columns), *per_file])),
         "_subset",
         *[F.when(in_subset(no), F.col(facet.column)).alias(key_names[no]) for no, facet in enumerate(facets)],
     )
     restricted = [F.when(F.array_size(facet.choices) > 0, 1 << no).otherwise(0) for no, facet in enumerate(facets)]
     selection_keys = selections.withColumn("_subset", sum(restricted, F.lit(0)))
+    if per_file:
+        applying = F.col("_subset").bitwiseAND(F.col(OFFERED))
+        selection_keys = selection_keys.withColumn(OFFERED, every_subset(facets)).withColumn("_subset", applying)
     for no, facet in enumerate(facets):
-        selection_keys = selection_keys.withColumn(key_names[no], F.explode_outer(F.array_distinct(facet.choices)))
+        choices = F.when(in_subset(no), F.array_distinct(facet.choices))
+        selection_keys = selection_keys.withColumn(key_names[no], F.explode_outer(choices))
         selection_keys = selection_keys.where(F.col(key_names[no]).isNotNull() | ~in_subset(no))
-    keys = ["_subset", *key_names]
+    keys = ["_subset", *key_names, *per_file]
     return lookup(listing_keys, selection_keys.select("filter_id", *keys), keys).drop(*keys)
 
 
+def every_selection(files: DataFrame, selections: DataFrame) -> DataFrame:
+    """Each row of `files`, which have `OFFERED`, once with the `filter_id` of every saved selection."""
+    return lookup(files, selections.select("filter_id", every_subset(FACETS).alias(OFFERED)), [OFFERED])
+
+
+def offers(facet_name: str) -> Column:
+    """Whether `OFFERED` holds the named facet."""
+    return F.getbit(OFFERED, F.lit([facet.name for facet in FACETS].index(facet_name))) == 1
+
+
 def count_selected(view: DataFrame, selections: DataFrame, *columns: str) -> DataFrame:
     """Like `match_selections`, but listings that agree in the facets and `columns` are one row with `n_listings`."""
     alike = dict.fromkeys([*(facet.column for facet in offered_facets(view)), *present(view, columns)])

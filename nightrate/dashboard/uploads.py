@@ -1,6 +1,7 @@
 """Listing files that users upload, raw or cleaned and each with its own columns."""
 
-from functools import partial
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from nightrate.analytics.prices import room_type_boxes
 from nightrate.dashboard.charts import CHART_COLUMNS, report_charts
 from nightrate.dashboard.headlines import headline_figures
-from nightrate.dashboard.selections import filter_choices
+from nightrate.dashboard.selections import FACETS, OFFERED, filter_choices
 from nightrate.functions.dates import month_name
 from nightrate.functions.parsing import PLAIN_DECIMAL, parse_day, parse_price, parse_whole_number
 from nightrate.operators.distribution import Distribution
@@ -53,14 +54,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
         "record_no",
         "problem",
         F.when(is_malformed(), F.col("record")).alias("record"),
-        parse_whole_number(_field("id"), "bigint").alias("listing_id"),
-        parse_price(_field("price")).alias("price"),
-        month_name(F.month(parse_day(_field("last_scraped")))).alias("month_name"),
-        _field(BOROUGH).alias("borough"),
-        _field("room_type").alias("room_type"),
-        parse_whole_number(_field("accommodates"), "int").alias("accommodates"),
-        parse_whole_number(_field("availability_365"), "int").alias("availability_365"),
-        _field("description").alias("description"),
+        *[value.alias(name) for name, value in _typed_fields().items()],
         F.map_from_arrays("other_names", F.transform("other_positions", field_at)).alias("other_fields"),
     )
 
@@ -118,22 +112,52 @@ def upload_headlines(uploads: DataFrame) -> DataFrame:
     return figures.withColumn("n_boroughs", F.when(F.col("has_boroughs"), F.col("n_boroughs"))).drop("has_boroughs")
 
 
+def upload_view(uploads: DataFrame) -> DataFrame:
+    """What the dashboard reads from every line of every upload, with room types rebuilt where only indicators are.
+
+    `n_listings` is 1 for a well-formed record and 0 for any other line. `OFFERED` and the `can_<chart>` flags tell what
+    the line's file has the columns for.
+    """
+    has = {name: has_columns(name) for name in TYPED_FIELDS}
+    has["room_type"] |= F.size(_stand_ins()) > 0
+    about_file = {
+        OFFERED: sum(has[facet.source].cast("int") * (1 << no) for no, facet in enumerate(FACETS)),
+        **{f"can_{chart}": reduce(and_, map(has.get, needed)) for chart, needed in CHART_COLUMNS.items()},
+    }
+    values = _typed_fields()
+    rebuilt = F.when(F.size("indicators") > 0, _first_level(_set_indicators(), ENTIRE_HOME))
+    values["room_type"] = F.coalesce(rebuilt, values["room_type"])
+    shown = ("price", "borough", "month_name", "room_type", "accommodates", "availability_365")
+    return upload_records(uploads, {**about_file, **_positions(*TYPED_FIELDS), "indicators": _stand_ins()}).select(
+        "upload_id",
+        "record_no",
+        *about_file,
+        is_well_formed().cast("int").alias("n_listings"),
+        *[F.when(is_well_formed(), values[name]).alias(name) for name in shown],
+    )
+
+
 def upload_choices(uploads: DataFrame) -> DataFrame:
     """The filter choices that the dashboard offers for each file."""
-    return filter_choices(uploaded_listings(parse_uploads(uploads)), "upload_id")
+    return filter_choices(upload_view(uploads), "upload_id")
+
+
+def boxed_prices(view: DataFrame, *keys: str) -> Distribution:
+    """The prices by room type in those rows of an `upload_view` that a box plot shows."""
+    return Distribution.of(view.where("can_box").dropna(subset="room_type"), "price", [*keys, "room_type"])
 
 
 def upload_boxes(uploads: DataFrame) -> DataFrame:
-    """Each file's box plots of price by room type."""
-    typed = uploaded_listings(parse_uploads(uploads)).where(F.col("room_type").isNotNull())
-    return room_type_boxes(Distribution.of(typed, "price", ["upload_id", "room_type"]))
+    """The box plots of price by room type of each file that has both."""
+    return room_type_boxes(boxed_prices(upload_view(uploads), "upload_id"))
 
 
 def upload_reports(uploads: DataFrame) -> DataFrame:
-    """Each file's price histogram and median availability by month."""
-    records = uploaded_listings(parse_uploads(uploads)).withColumn("n_listings", F.lit(1))
-    records = checkpoint(records.select("upload_id", "n_listings", "price", "month_name", "availability_365"))
-    return report_charts(uploads.select("upload_id"), partial(records.select, "upload_id", "n_listings"))
+    """Each file's price histogram and, if it has the columns, its median availability by month."""
+    keys = ("upload_id", "n_listings")
+    view = checkpoint(upload_view(uploads).select(*keys, "can_availability", "price", "month_name", "availability_365"))
+    dated = view.where("can_availability")
+    return report_charts(dated.select("upload_id").distinct(), lambda: view, lambda: dated)
 
 
 def recovered_room_types(uploads: DataFrame, dropped_level: str = ENTIRE_HOME) -> DataFrame:
@@ -141,23 +165,42 @@ def recovered_room_types(uploads: DataFrame, dropped_level: str = ENTIRE_HOME) -
 
     A record takes its first set indicator in header order, or the level that the encoding dropped if none is set.
     """
-    indicators = F.filter(F.array_distinct("header"), lambda name: name.startswith(ROOM_TYPE_PREFIX))
-    per_file = {"indicators": F.when(~has_columns("room_type"), indicators)}
-    set_indicators = F.filter("indicators", lambda name: field_at(position_of(name)).isin(*SET_INDICATOR))
-    first_set = F.substr(F.get("set_indicators", 0), F.lit(len(ROOM_TYPE_PREFIX) + 1))
+    room_type = _first_level(F.col("set_indicators"), dropped_level).alias("room_type")
     return (
-        upload_records(uploads, per_file)
-        .where((F.array_size("indicators") > 0) & is_well_formed())
-        .withColumn("set_indicators", set_indicators)
-        .select(
-            "upload_id",
-            "record_no",
-            F.coalesce(first_set, F.lit(dropped_level)).alias("room_type"),
-            F.size("set_indicators").alias("n_set"),
-        )
+        upload_records(uploads, {"indicators": _stand_ins()})
+        .where((F.size("indicators") > 0) & is_well_formed())
+        .withColumn("set_indicators", _set_indicators())
+        .select("upload_id", "record_no", room_type, F.size("set_indicators").alias("n_set"))
     )
 
 
+def _stand_ins() -> Column:
+    """The room type indicators in the header of a file that lacks the room type itself."""
+    is_needed = ~F.array_contains("header", "room_type")
+    return F.filter(F.array_distinct("header"), lambda name: name.startswith(ROOM_TYPE_PREFIX) & is_needed)
+
+
+def _set_indicators() -> Column:
+    return F.filter("indicators", lambda name: field_at(position_of(name)).isin(*SET_INDICATOR))
+
+
+def _first_level(set_indicators: Column, dropped_level: str) -> Column:
+    return F.coalesce(F.substr(F.get(set_indicators, 0), F.lit(len(ROOM_TYPE_PREFIX) + 1)), F.lit(dropped_level))
+
+
+def _typed_fields() -> dict[str, Column]:
+    return {
+        "listing_id": parse_whole_number(_field("id"), "bigint"),
+        "price": parse_price(_field("price")),
+        "month_name": month_name(F.month(parse_day(_field("last_scraped")))),
+        "borough": _field(BOROUGH),
+        "room_type": _field("room_type"),
+        "accommodates": parse_whole_number(_field("accommodates"), "int"),
+        "availability_365": parse_whole_number(_field("availability_365"), "int"),
+        "description": _field("description"),
+    }
+
+
 def _is_leak(name: Column) -> Column:
     return (name != "price") & name.rlike("(?i)price")
 

@@ -4,6 +4,8 @@ import random
 import statistics
 from collections import Counter, defaultdict
 from datetime import datetime
+from itertools import product
+from operator import itemgetter
 
 import numpy as np
 import pytest
@@ -52,6 +54,25 @@ def counted(choices):
     return sorted(Counter(filter(None, choices)).items())
 
 
+def with_room_types(file):
+    """The file as the dashboard sees it: one with only indicators gains their room type."""
+    indicators = [name for name in file.header if name.startswith("room_type_")]
+    if "room_type" in file.header or not indicators:
+        return file
+
+    def room_type(record):
+        levels = [name.removeprefix("room_type_") for name in indicators if record[name] in ("True", "1")]
+        return [*levels, "Entire home/apt"][0]
+
+    records = {no: record | {"room_type": room_type(record)} for no, record in file.records.items()}
+    return file._replace(header=[*file.header, "room_type"], records=records)
+
+
+@pytest.fixture
+def viewed(files):
+    return {upload_id: with_room_types(file) for upload_id, file in files.items()}
+
+
 def test_ingested_records(spark, data_dir, files):
     expected = [
         (
@@ -123,7 +144,7 @@ def test_rebuilt_room_types(spark, data_dir, files):
     assert_same_rows(queries.rebuild_room_type(spark, data_dir), expected)
 
 
-def test_filter_options(spark, data_dir, files):
+def test_filter_options(spark, data_dir, viewed):
     facets = {
         "borough": lambda record: record.get("neighbourhood_cleansed"),
         "month": month,
@@ -131,14 +152,14 @@ def test_filter_options(spark, data_dir, files):
     }
     expected = [
         (upload_id, facet, choice, order_no, MONTH_NAMES.index(choice) + 1 if facet == "month" else None, n)
-        for upload_id, file in files.items()
+        for upload_id, file in viewed.items()
         for facet, read in facets.items()
         for order_no, (choice, n) in enumerate(counted(map(read, file.records.values())), start=1)
     ]
     assert_same_rows(queries.upload_filter_options(spark, data_dir), expected)
 
 
-def test_boxes(spark, data_dir, files):
+def test_boxes(spark, data_dir, viewed):
     def box(amounts):
         if not amounts:
             return [None] * 5
@@ -147,7 +168,9 @@ def test_boxes(spark, data_dir, files):
         return q1, median, q3, min(q1, *near), max(q3, *near)
 
     expected = []
-    for upload_id, file in files.items():
+    for upload_id, file in viewed.items():
+        if "price" not in file.header:
+            continue
         sizes = Counter(record["room_type"] for record in file.records.values() if record.get("room_type"))
         for order_no, room_type in enumerate(sorted(sizes, key=lambda name: (-sizes[name], name)), start=1):
             amounts = prices(record for record in file.records.values() if record["room_type"] == room_type)
@@ -158,7 +181,8 @@ def test_boxes(spark, data_dir, files):
 def test_reports(spark, data_dir, files):
     expected = []
     for upload_id, file in files.items():
-        for slot, name in enumerate(MONTH_NAMES, start=1):
+        has_calendar = {"last_scraped", "availability_365"} <= set(file.header)
+        for slot, name in enumerate(MONTH_NAMES if has_calendar else (), start=1):
             texts = [record.get("availability_365") for record in file.records.values() if month(record) == name]
             days = [number for text in texts if (number := brute_force.whole_number(text, 32)) is not None]
             expected.append((upload_id, "availability", slot, None, None, float(np.median(days)) if days else None))
@@ -171,6 +195,48 @@ def test_reports(spark, data_dir, files):
     assert_same_rows(queries.upload_report(spark, data_dir), expected)
 
 
+def test_the_whole_dashboard_of_every_file_under_every_selection(spark, data_dir, viewed, tmp_path):
+    facets = {
+        "boroughs": ("neighbourhood_cleansed", itemgetter("neighbourhood_cleansed")),
+        "months": ("last_scraped", month),
+        "room_types": ("room_type", itemgetter("room_type")),
+    }
+
+    def page(file, selection):
+        shown, has = list(file.records.values()), set(file.header).issuperset
+        for choices, (column, read) in facets.items():
+            if selection[choices] and has([column]):
+                shown = [record for record in shown if read(record) in set(selection[choices]) - {None}]
+        amounts = np.array(prices(shown))
+        averages = (float(np.median(amounts)), float(amounts.mean())) if len(amounts) else (None, None)
+        boroughs = counted(record.get("neighbourhood_cleansed") for record in shown)
+        boxes = counted(record["room_type"] for record in shown if has(["price", "room_type"]))
+        has_curve = len(set(amounts)) > 1
+        return (
+            len(file.records),
+            len(shown),
+            *averages,
+            len(boroughs) if has(["neighbourhood_cleansed"]) else None,
+            len(boxes),
+            max(boxes, key=itemgetter(1), default=[None])[0],
+            len(shown) if has(["price", "accommodates"]) else 0,
+            brute_force.density(amounts, np.linspace(min(amounts), max(amounts), 200)).max() if has_curve else None,
+        )
+
+    selections = {row["filter_id"]: row for row in made_up.read_rows(data_dir, "saved_filters")}
+    paths = f"{data_dir}/csv_uploads.parquet", f"{data_dir}/saved_filters.parquet", str(tmp_path)
+    rows = sorted(jobs.export_upload_pages(spark, *paths).collect())
+    assert [row[:2] for row in rows] == sorted(product(viewed, selections))
+    for row in rows:
+        *figures, peak = page(viewed[row.upload_id], selections[row.filter_id])
+        assert list(row[2:-1]) == pytest.approx(figures)
+        assert row.peak_density == (peak and pytest.approx(peak, rel=0.01))
+    n_dated = sum({"last_scraped", "availability_365"} <= set(file.header) for file in viewed.values())
+    n_priced = sum(row.mean_price is not None for row in rows)
+    for chart, n_rows in {"availability": 12 * n_dated * len(selections), "histogram": 50 * n_priced}.items():
+        assert spark.read.parquet(f"{current_version(spark, str(tmp_path))}/{chart}").count() == n_rows
+
+
 def test_daily_totals_of_the_stream(spark, data_dir, files):
     by_day = defaultdict(list)
     for row in made_up.read_rows(data_dir, "csv_uploads"):
