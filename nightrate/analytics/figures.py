@@ -12,17 +12,29 @@ from nightrate.functions.parsing import parse_day
 from nightrate.operators.distribution import Distribution
 
 
+@dataclass(frozen=True)
+class FigureSource:
+    """What all figures share: the listings, and their prices by room type if they have one."""
+
+    listings: DataFrame
+    prices: Distribution
+
+
 @dataclass(frozen=True)
 class Figure:
     number: int
-    tables: Mapping[str, Callable[[DataFrame], DataFrame]]
+    tables: Mapping[str, Callable[[FigureSource], DataFrame]]
     columns: tuple[str, ...] = ()
     usable: Callable[[], Column] = lambda: F.lit(True)
     min_listings: int = 1
 
 
-def _of_prices(table: Callable[[Distribution], DataFrame], *keys: str) -> Callable[[DataFrame], DataFrame]:
-    return lambda listings: table(Distribution.of(listings, "price", keys))
+def _of_prices(table: Callable[[Distribution], DataFrame], *keys: str) -> Callable[[FigureSource], DataFrame]:
+    return lambda source: table(source.prices.regroup(keys))
+
+
+def _of_listings(table: Callable[[DataFrame], DataFrame]) -> Callable[[FigureSource], DataFrame]:
+    return lambda source: table(source.listings)
 
 
 FIGURES = (
@@ -30,40 +42,40 @@ FIGURES = (
     Figure(2, {"price_box_by_room_type": _of_prices(prices.pooled_room_type_boxes, "room_type")}, ("room_type",)),
     Figure(
         3,
-        {"availability_by_month": seasons.monthly_availability},
+        {"availability_by_month": _of_listings(seasons.monthly_availability)},
         ("last_scraped", "availability_365"),
         lambda: parse_day(F.col("last_scraped")).isNotNull() & F.col("availability_365").isNotNull(),
     ),
     Figure(
         4,
-        {"hexbin_mean_price": maps.hexagon_prices},
+        {"hexbin_mean_price": _of_listings(maps.hexagon_prices)},
         ("longitude", "latitude"),
         lambda: is_projectable(F.col("longitude"), F.col("latitude")),
     ),
     Figure(
         5,
-        {"listing_density_surface": maps.listing_density},
+        {"listing_density_surface": _of_listings(maps.listing_density)},
         ("longitude", "latitude"),
         lambda: CITY_BOX.contains(F.col("longitude"), F.col("latitude")),
     ),
     Figure(
         6,
-        {"capacity_price_counts": prices.capacity_price_grid},
+        {"capacity_price_counts": _of_listings(prices.capacity_price_grid)},
         ("room_type", "accommodates"),
         lambda: F.col("accommodates").isNotNull(),
     ),
-    Figure(7, {"top_host_share": hosts.top_hosts}, ("host_id",), lambda: F.col("host_id").isNotNull()),
-    Figure(8, {"correlation_matrix": prices.price_correlations}),
+    Figure(7, {"top_host_share": _of_listings(hosts.top_hosts)}, ("host_id",), lambda: F.col("host_id").isNotNull()),
+    Figure(8, {"correlation_matrix": _of_listings(prices.price_correlations)}),
     Figure(
         9,
-        {"review_heatmap": seasons.review_calendar},
+        {"review_heatmap": _of_listings(seasons.review_calendar)},
         ("last_review",),
         lambda: parse_day(F.col("last_review")).isNotNull(),
         seasons.MIN_REVIEW_DATES,
     ),
     Figure(
         10,
-        {"amenity_word_weights": amenities.word_weights},
+        {"amenity_word_weights": _of_listings(amenities.word_weights)},
         ("amenities",),
         lambda: F.col("amenities").rlike('[^{}"]'),
     ),

@@ -15,15 +15,15 @@ def host_sizes(listings: DataFrame) -> DataFrame:
     return listings.where(F.col("host_id").isNotNull()).groupBy("host_id").agg(F.count("*").alias("n_listings"))
 
 
-def largest_hosts(sizes: DataFrame, n: int = TOP_HOSTS) -> DataFrame:
-    """The first `n` of `host_sizes` with their cumulative share of the listings of all hosts."""
-    n_total = sizes.agg(F.sum("n_listings")).scalar()
+def largest_hosts(sizes: DataFrame, n: int = TOP_HOSTS, n_total: int | None = None) -> DataFrame:
+    """The first `n` of `host_sizes` with their cumulative share of `n_total`, by default the listings of all these."""
+    whole = sizes.agg(F.sum("n_listings")).scalar() if n_total is None else n_total
     return top_rows(sizes, n, _by_size(), {"cum_listings": F.col("n_listings")}).select(
         "rank_no",
         "host_id",
         F.concat(F.lit("H"), F.col("host_id").cast("string")).alias("label"),
         "n_listings",
-        percent(F.col("cum_listings"), n_total).alias("cum_share_pct"),
+        percent(F.col("cum_listings"), whole).alias("cum_share_pct"),
     )
 
 

@@ -7,18 +7,20 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightrate.analytics.figures import FIGURES
+from nightrate.analytics.figures import FIGURES, FigureSource
 from nightrate.analytics.prices import CORRELATED_COLUMNS
 from nightrate.analytics.replication import COPIES, replicate, summarise_corpus
-from nightrate.functions.columns import absent, present
+from nightrate.functions.columns import absent, column, present
+from nightrate.operators.distribution import Distribution
 from nightrate.plans.limits import small_table
+from nightrate.plans.staging import stage_table
 from nightrate.preparation.cleaning import clean, drop_leaks
-from nightrate.preparation.encoding import with_room_type
-from nightrate.preparation.features import engineer
+from nightrate.preparation.encoding import ROOM_TYPE_PREFIX, with_room_type
+from nightrate.preparation.features import FeatureStatistics
 from nightrate.preparation.jobs import load_listings
 from nightrate.sources import files
 from nightrate.sources.publishing import publish
-from nightrate.sources.tables import read_listings, write_table, write_tables
+from nightrate.sources.tables import is_engineered, read_listings, write_table, write_tables
 
 logger = logging.getLogger(__name__)
 
@@ -31,10 +33,8 @@ def export_figures(spark: SparkSession, data_path: str, output_dir: str) -> Data
     A figure whose columns are absent, or that has too few usable listings, is skipped and the others are still written.
     Returns the published `index`: each figure's usable listings, whether it was skipped and which columns it lacked.
     """
-    listings = with_room_type(drop_leaks(load_listings(spark, data_path)))
-    needed = dict.fromkeys([*CORRELATED_COLUMNS, *(name for figure in FIGURES for name in figure.columns)])
-    listings = engineer(listings, *present(clean(listings), needed))
-
+    listings = _figure_listings(load_listings(spark, data_path))
+    source = FigureSource(listings, Distribution.of(listings, "price", present(listings, ["room_type"])))
     lacking = {figure.number: absent(listings, figure.columns) for figure in FIGURES}
     [counts] = listings.agg(
         *[F.count_if(F.lit(False) if lacking[figure.number] else figure.usable()) for figure in FIGURES]
@@ -52,7 +52,7 @@ def export_figures(spark: SparkSession, data_path: str, output_dir: str) -> Data
             )
         else:
             for name, build in figure.tables.items():
-                tables[f"fig{figure.number:02d}_{name}"] = partial(build, listings)
+                tables[f"fig{figure.number:02d}_{name}"] = partial(build, source)
 
     with publish(spark, output_dir) as folder:
         write_tables(spark, folder, tables)
@@ -70,3 +70,12 @@ def benchmark_aggregation(spark: SparkSession, input_path: str, output_dir: str,
         logger.info("summarised %(n_rows)d rows in %(seconds).2f s", timing)
         files.write_json(spark, f"{folder}/timing.json", timing)
     return summary
+
+
+def _figure_listings(stored: DataFrame) -> DataFrame:
+    """The engineered columns that the figures need. They are staged, so the file is read and parsed only once."""
+    needed = {*CORRELATED_COLUMNS, *(name for figure in FIGURES for name in figure.columns)}
+    cleaned = clean(drop_leaks(stored))
+    kept = [column(name) for name in cleaned.columns if name in needed or name.startswith(ROOM_TYPE_PREFIX)]
+    staged = with_room_type(stage_table(cleaned.select(kept), "figure-listings"))
+    return staged if is_engineered(stored) else FeatureStatistics.fit(staged).transform(staged)

@@ -6,15 +6,13 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.plans.limits import small_table
 
-
-def varies(name: str) -> Column:
+def varies(name: Column | str) -> Column:
     """An aggregate: whether a column takes more than one value. A variance could be off by floating-point noise."""
     return F.min(name) < F.max(name)
 
 
-def pearson(x: str, y: str) -> Column:
+def pearson(x: Column | str, y: Column | str) -> Column:
     """An aggregate: the correlation of two columns that are null in the same rows."""
     r = F.when(varies(x) & varies(y), F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y))))
     return F.when(F.abs(r) > 1, F.signum(r)).otherwise(r)
@@ -30,15 +28,10 @@ def correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
     Each pair uses all rows where both are non-null, whatever the other columns hold.
     """
-    pairs = list(enumerate(combinations_with_replacement(names, 2)))
-    values = [F.struct(F.lit(no), a, b) for no, (a, b) in pairs]
-    figures = (
-        rows.select([F.col(name).cast("double") for name in names])
-        .select(F.inline(F.array([value.cast("struct<pair_no:int,x:double,y:double>") for value in values])))
-        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
-        .groupBy("pair_no")
-        .agg(F.count("*").alias("n_pairs"), pearson("x", "y").alias("r"))
-    )
-    both_orders = [(no, *order) for no, (a, b) in pairs for order in sorted({(a, b), (b, a)})]
-    matrix = small_table(rows.sparkSession, both_orders, "pair_no int, variable_a string, variable_b string")
-    return matrix.join(figures, "pair_no", "left").drop("pair_no").fillna(0, "n_pairs")
+    cells = []
+    for a, b in combinations_with_replacement(names, 2):
+        x, y = (F.when(F.col(other).isNotNull(), F.col(own).cast("double")) for own, other in ((a, b), (b, a)))
+        for first, second in sorted({(a, b), (b, a)}):
+            labels = F.lit(first).alias("variable_a"), F.lit(second).alias("variable_b")
+            cells.append(F.struct(*labels, F.count(x).alias("n_pairs"), pearson(x, y).alias("r")))
+    return rows.agg(F.array(cells).alias("cells")).select(F.inline("cells"))

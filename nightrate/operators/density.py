@@ -2,7 +2,7 @@
 
 No row is compared with every grid point. Rows are pooled in cells much narrower than the kernel, each cell stands at
 the mean of its rows, and it adds only to the grid points that its kernel reaches. The result stays within a fraction
-of a percent of the exact sum, and everything after the first aggregation is bounded by the grid, not by the rows.
+of a percent of the exact sum, and the work after the first aggregation follows the cells, not the rows.
 """
 
 import math
@@ -158,21 +158,17 @@ def _surface_kernels(on_grid: DataFrame, u_width: float, v_width: float, correla
     u, v = F.col("u"), F.col("v")
     slope = correlation * v_width / u_width
     v_width *= math.sqrt(1 - correlation**2)
-    if u_width * v_width < 0.25:
-        # Each kernel reaches only a few grid points, so pooling would cost a shuffle and save little.
-        cells = on_grid.withColumn("weight", F.lit(1))
-    else:
-        cell = {
-            "cell_u": F.floor(u / u_width * SURFACE_CELLS_PER_BANDWIDTH),
-            "cell_v": F.floor((v - slope * u) / v_width * SURFACE_CELLS_PER_BANDWIDTH),
-        }
-        cells = (
-            on_grid.withColumns(cell)
-            .groupBy(*cell)
-            .agg(F.count("*").alias("weight"), F.avg("u").alias("u"), F.avg("v").alias("v"))
-            # Cells are few bytes but much work each, which adaptive execution would leave to a single task.
-            .repartition(on_grid.sparkSession.sparkContext.defaultParallelism, "u", "v")
-        )
+    cell = {
+        "cell_u": F.floor(u / u_width * SURFACE_CELLS_PER_BANDWIDTH),
+        "cell_v": F.floor((v - slope * u) / v_width * SURFACE_CELLS_PER_BANDWIDTH),
+    }
+    cells = (
+        on_grid.withColumns(cell)
+        .groupBy(*cell)
+        .agg(F.count("*").alias("weight"), F.avg("u").alias("u"), F.avg("v").alias("v"))
+        # Cells are few bytes but much work each, which adaptive execution would leave to a single task.
+        .repartition(on_grid.sparkSession.sparkContext.defaultParallelism, "u", "v")
+    )
     du = F.col("gx") - u
     return (
         cells.withColumn("gx", _points_near(u, SURFACE_REACH * u_width, points))
