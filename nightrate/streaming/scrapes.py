@@ -1,24 +1,33 @@
 """Jobs on the feed of later visits to listings. Repeated records count once, and no record is too late."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nightrate.analytics.hosts import host_sizes, largest_hosts
+from nightrate.analytics.hosts import TOP_HOSTS, host_sizes, largest_hosts
 from nightrate.functions.dates import DEFAULT_AS_OF
 from nightrate.functions.parsing import parse_price
 from nightrate.models.base import PriceModel
 from nightrate.operators.distribution import Distribution
-from nightrate.plans.joins import join_null_safe, lookup
+from nightrate.plans.joins import join_null_safe
+from nightrate.plans.limits import small_table
+from nightrate.plans.staging import checkpoint
 from nightrate.preparation import cleaning
 from nightrate.preparation.features import FeatureStatistics
 from nightrate.preparation.merging import VISIT_ORDER, newest_visits
-from nightrate.sources import schemas
+from nightrate.sources import files, schemas
+from nightrate.sources.publishing import publish, published_versions
 from nightrate.sources.tables import LISTINGS_TABLE, QUARANTINE_TABLE
-from nightrate.streaming.base import StreamJob, first_arrivals
+from nightrate.streaming.base import RESULT_FOLDER, StreamJob, first_arrivals
 from nightrate.streaming.tables import sum_by
 
+CONTENDERS = 500
+
+_HOST_SIZES = "host_id bigint, n_listings bigint"
+_STANDINGS_FILE = "_standings.json"
+
 
 class CleanScrapes(StreamJob):
     """Append each priced record, cleaned, to `records`, and each other one with the reason to `quarantine`."""
@@ -153,16 +162,19 @@ class ModelError(StreamJob):
 class TopHosts(StreamJob):
     """Keep the ranking of the largest hosts, starting from `listings`, while listings appear and change hands.
 
-    A batch looks up the owners of only the listings that it names, and books the changes to the hosts' counts.
+    A batch looks up the owners of only the listings that it names, and the sizes of only the hosts that it changes.
+    The ranking comes from a short list of contenders, which all other hosts are known to rank behind. All hosts are
+    read again only when so many contenders have fallen behind that the list cannot fill the ranking.
     """
 
     source_columns = schemas.SCRAPE_FEED
 
-    def __init__(self, spark: SparkSession, work_dir: str, listings: DataFrame) -> None:
+    def __init__(self, spark: SparkSession, work_dir: str, listings: DataFrame, n_contenders: int = CONTENDERS) -> None:
         super().__init__(spark, work_dir)
         self.listings = listings
-        self.owners = self.table("owners", merge=newest_visits)
-        self.sizes = self.table("host_sizes", merge=sum_by("host_id"))
+        self.n_contenders = max(n_contenders, TOP_HOSTS)
+        self.owners = self.table("owners", merge=newest_visits, key="id")
+        self.sizes = self.table("host_sizes", merge=sum_by("host_id"), key="host_id")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         return arrivals.select("id", "host_id", *VISIT_ORDER)
@@ -172,14 +184,46 @@ class TopHosts(StreamJob):
             # The listing file is part 0. Its rows have no time of visit, so any record is newer.
             self.owners.add(batch.limit(0).unionByName(self.listings.select("id", "host_id"), True), 0)
             self.sizes.add(host_sizes(self.listings), 0)
-        visits = newest_visits(batch)
-        before = newest_visits(lookup(self.owners.unmerged(up_to=batch_no - 1), visits.select("id"), ["id"]))
-        after = newest_visits(before.unionByName(visits))
+        visits = checkpoint(newest_visits(batch))
+        before = checkpoint(self.owners.rows_for(visits, up_to=batch_no - 1))
         losses = host_sizes(before).withColumn("n_listings", -F.col("n_listings"))
-        changes = self.sizes.merge(host_sizes(after).union(losses))
-        self.sizes.add(changes.where(F.col("n_listings") != 0), batch_no)
+        changes = self.sizes.merge(host_sizes(newest_visits(before.unionByName(visits))).union(losses))
+        changes = checkpoint(changes.where(F.col("n_listings") != 0))
+        self.sizes.add(changes, batch_no)
         self.owners.add(visits, batch_no)
-        self.publish_result(largest_hosts(self.sizes.read().where(F.col("n_listings") > 0)).drop("label"), batch_no)
+
+        standings = self._updated_standings(changes, batch_no) or self._counted_standings(batch_no)
+        contenders = small_table(self.spark, standings["contenders"], _HOST_SIZES)
+        with publish(self.spark, f"{self.work_dir}/{RESULT_FOLDER}", batch_no) as folder:
+            largest_hosts(contenders, n_total=standings["n_total"]).drop("label").write.parquet(folder)
+            files.write_json(self.spark, f"{folder}/{_STANDINGS_FILE}", standings)
+
+    def _updated_standings(self, changes: DataFrame, batch_no: int) -> dict | None:
+        """The standings of the batch before with the changes booked, if they can still fill the ranking."""
+        earlier = published_versions(self.spark, f"{self.work_dir}/{RESULT_FOLDER}").get(batch_no - 1)
+        if earlier is None:
+            return None
+        old = files.read_json(self.spark, f"{earlier}/{_STANDINGS_FILE}")
+        unchanged = small_table(self.spark, old["contenders"], _HOST_SIZES).join(changes, "host_id", "anti")
+        known = unchanged.union(self.sizes.rows_for(changes, up_to=batch_no))
+        n_total = old["n_total"] + (changes.agg(F.sum("n_listings")).first()[0] or 0)
+        standings = self._standings(known, n_total, old["cutoff"])
+        return standings if len(standings["contenders"]) >= TOP_HOSTS or not standings["cutoff"] else None
+
+    def _counted_standings(self, batch_no: int) -> dict:
+        sizes = self.sizes.read(up_to=batch_no)
+        return self._standings(sizes, sizes.agg(F.sum("n_listings")).first()[0] or 0)
+
+    def _standings(self, known: DataFrame, n_total: int, cutoff: Sequence[int] | None = None) -> dict:
+        """The largest of the `known` hosts, down to a `cutoff` host and size that all other hosts rank behind."""
+        ranked = known.where(F.col("n_listings") > 0).orderBy(F.desc("n_listings"), "host_id")
+        contenders = [
+            (host_id, size)
+            for host_id, size in ranked.take(self.n_contenders)
+            if not cutoff or (-size, host_id) <= (-cutoff[1], cutoff[0])
+        ]
+        cutoff = contenders[-1] if len(contenders) == self.n_contenders else cutoff
+        return {"n_total": n_total, "cutoff": cutoff, "contenders": contenders}
 
 
 def _month_start() -> Column:

@@ -3,14 +3,22 @@
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate.errors import InputError
+from nightrate.plans.joins import lookup
+from nightrate.plans.staging import measure
+from nightrate.sources import files
 from nightrate.sources.publishing import publish, published_versions
 
 COMPACT_EVERY = 16
+# Up to this many wanted keys are handed to the Parquet reader. More would touch most pages anyway.
+MAX_PUSHED_KEYS = 2000
+
+_ROWS_PER_PAGE = 1000
 
 
 def sum_by(key: str) -> Callable[[DataFrame], DataFrame]:
@@ -22,20 +30,27 @@ def sum_by(key: str) -> Callable[[DataFrame], DataFrame]:
 class BatchTable:
     """A table with one published part per batch. A batch that is replayed after a stop finds its part and adds nothing.
 
+    Batches are numbered from 1 without gaps; part 0 may hold rows to start from. Every `compact_every` parts of one
+    level are rewritten as one part of the next. So a row is rewritten, and a reader lists and opens, only a
+    logarithmic number of parts.
+
     With `merge`, which must give the same result however its input is grouped (sums, newest row per key), the table is
-    the merge of its parts. A batch then writes only its own changes, and every `compact_every` batches the merged table
-    is written once, so that a reader never has many parts to merge.
+    the merge of its parts. With an integer `key`, parts are sorted by it, so that `rows_for` can skip pages.
     """
 
     spark: SparkSession
     path: str
     merge: Callable[[DataFrame], DataFrame] | None = None
+    key: str | None = None
     compact_every: int = COMPACT_EVERY
 
     def add(self, rows: DataFrame, batch_no: int) -> None:
-        self._write_once("parts", batch_no, lambda: rows)
-        if self.merge and batch_no and batch_no % self.compact_every == 0:
-            self._write_once("merged", batch_no, lambda: self.read(up_to=batch_no))
+        self._write_once(0, batch_no, rows)
+        level = 1
+        while batch_no and batch_no % self.compact_every**level == 0:
+            parts = self.spark.read.parquet(*published_versions(self.spark, self._group(level - 1, batch_no)).values())
+            self._write_once(level, batch_no, self.merge(parts) if self.merge else parts.hint("rebalance"))
+            level += 1
 
     def read(self, up_to: float = math.inf) -> DataFrame:
         """The table as it is now, or as it was after batch `up_to`."""
@@ -44,16 +59,36 @@ class BatchTable:
 
     def unmerged(self, up_to: float = math.inf) -> DataFrame:
         """The rows that `read` merges, for callers that can narrow them down first."""
-        merged = published_versions(self.spark, f"{self.path}/merged")
-        parts = published_versions(self.spark, f"{self.path}/parts")
-        merged_up_to = max((no for no in merged if no <= up_to), default=-1)
-        folders = [folder for no, folder in merged.items() if no == merged_up_to]
-        folders += [folder for no, folder in parts.items() if merged_up_to < no <= up_to]
+        listed = cache(lambda group: published_versions(self.spark, group))
+        folders, n_covered = list(listed(self._group(0, 0)).values()), 0
+        for level in reversed(range(len(files.list_names(self.spark, self.path)))):
+            span = self.compact_every**level
+            while (last := n_covered + span) <= up_to and (folder := listed(self._group(level, last)).get(last)):
+                folders.append(folder)
+                n_covered = last
         if not folders:
             raise InputError(f"no batch has been written to {self.path} yet")
         return self.spark.read.parquet(*folders)
 
-    def _write_once(self, kind: str, batch_no: int, build: Callable[[], DataFrame]) -> None:
-        if batch_no not in published_versions(self.spark, f"{self.path}/{kind}"):
-            with publish(self.spark, f"{self.path}/{kind}", batch_no) as folder:
-                build().write.parquet(folder)
+    def rows_for(self, wanted: DataFrame, up_to: float = math.inf) -> DataFrame:
+        """Those rows of `read` whose key is among those of `wanted`."""
+        keys, rows = measure(wanted.select(self.key).dropna().distinct()), self.unmerged(up_to)
+        if keys.n_rows <= MAX_PUSHED_KEYS:
+            rows = rows.where(F.col(self.key).isin([key for (key,) in keys.frame.collect()]))
+        else:
+            rows = lookup(rows, keys, [self.key])
+        return self.merge(rows) if self.merge else rows
+
+    def _group(self, level: int, last_batch_no: int) -> str:
+        """The folder of those parts of a level that will be compacted together with the given one."""
+        return f"{self.path}/level{level}/group{-(-last_batch_no // self.compact_every ** (level + 1))}"
+
+    def _write_once(self, level: int, last_batch_no: int, rows: DataFrame) -> None:
+        group = self._group(level, last_batch_no)
+        if last_batch_no in published_versions(self.spark, group):
+            return
+        with publish(self.spark, group, last_batch_no) as folder:
+            if self.key:
+                rows.orderBy(self.key).write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE).parquet(folder)
+            else:
+                rows.write.parquet(folder)

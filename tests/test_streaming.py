@@ -1,5 +1,9 @@
 """Streams give the batch result however files arrive, and after a stop at any point of a batch."""
 
+from collections import Counter
+from datetime import datetime
+from itertools import accumulate, count
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -7,14 +11,14 @@ from nightrate.errors import InputError
 from nightrate.models.store import load_model
 from nightrate.scoring.sql import PREDICT_PRICE_REQUESTS_SQL
 from nightrate.sources import files
-from nightrate.streaming import sql
+from nightrate.streaming import sql, tables
 from nightrate.streaming.dashboard import PriceRequests, Uploads
 from nightrate.streaming.jobs import run_stream
 from nightrate.streaming.queries import stream_upload_totals
-from nightrate.streaming.scrapes import CleanScrapes
+from nightrate.streaming.scrapes import CleanScrapes, TopHosts
 from nightrate.streaming.tables import BatchTable, sum_by
 from tests import brute_force, made_up
-from tests.helpers import assert_matches_sql, assert_same_rows, sql_frame
+from tests.helpers import assert_matches_sql, assert_same_rows, scans_of, sql_frame
 
 
 @pytest.fixture
@@ -92,6 +96,54 @@ def test_compaction_and_replays_leave_a_table_unchanged(spark, tmp_path):
     assert table.unmerged().count() == 2
 
 
+def test_an_append_table_is_compacted_level_by_level(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path), compact_every=2)
+    for batch_no in range(1, 12):
+        table.add(spark.range(batch_no, batch_no + 1, numPartitions=1), batch_no)
+    for up_to, n_files in {7: 3, 8: 1, 11: 3}.items():
+        assert sorted(row.id for row in table.read(up_to).collect()) == list(range(1, up_to + 1))
+        assert len(table.read(up_to).inputFiles()) == n_files
+
+
+@pytest.fixture
+def hand_over(tmp_path):
+    """Let a job catch up with a batch that gives listings to other hosts, and return its ranking."""
+    record_ids = count()
+
+    def run(job, new_hosts):
+        records = [
+            {"record_id": next(record_ids), "id": listing, "host_id": host, "scraped_at": datetime(2025, 1, 1)}
+            for listing, host in new_hosts.items()
+        ]
+        made_up.write_rows(tmp_path / "arrivals" / f"{next(record_ids)}.parquet", "scrape_feed", records)
+        job.start(str(tmp_path / "arrivals")).awaitTermination()
+        return sorted(job.result().collect())
+
+    return run
+
+
+def test_a_small_batch_reads_few_owners_and_few_hosts(spark, tmp_path, hand_over):
+    job = TopHosts(spark, str(tmp_path / "work"), spark.range(200_000).selectExpr("id", "id div 2 AS host_id"))
+    hand_over(job, {0: 50_000})
+    with scans_of(spark, f"{tmp_path}/work") as scans:
+        ranking = hand_over(job, {123_456: 70_000})
+    assert [row[:3] for row in ranking[:3]] == [(1, 50_000, 3), (2, 70_000, 3), (3, 1, 2)]
+    assert 0 < sum(scans) < 5000
+
+
+def test_the_ranking_stays_right_when_its_contenders_fall_behind(spark, tmp_path, hand_over, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_PUSHED_KEYS", 20)
+    owners = {listing: listing // 3 for listing in range(180)}
+    job = TopHosts(spark, str(tmp_path / "work"), spark.createDataFrame(owners.items(), ["id", "host_id"]), 22)
+    batches = [{500: 59}, {0: 40, 3: None}, dict.fromkeys(range(6, 90, 3)), {501: 1, 502: 77, 177: 58}]
+    for new_hosts in batches:
+        owners |= new_hosts
+        sizes = Counter(host for host in owners.values() if host is not None)
+        leaders = sorted(sizes, key=lambda host: (-sizes[host], host))[:20]
+        shares = [100 * total / sizes.total() for total in accumulate(map(sizes.get, leaders))]
+        assert_same_rows(hand_over(job, new_hosts), zip(count(1), leaders, map(sizes.get, leaders), shares))
+
+
 def test_a_job_says_what_it_lacks(spark, tmp_path):
     with pytest.raises(InputError, match="needs a model"):
         run_stream(spark, "price-requests", str(tmp_path), str(tmp_path / "work"))
