@@ -15,6 +15,8 @@ from nightrate.catalog import all_queries
 from nightrate.dashboard import jobs as dashboard
 from nightrate.errors import InputError
 from nightrate.preparation import jobs as preparation
+from nightrate.preparation.encoding import LAYOUTS
+from nightrate.preparation.loading import load_folder
 from nightrate.refresh import STAGES, refresh
 from nightrate.scoring import jobs as scoring
 from nightrate.scoring.pricing import FORM_ROOM_TYPES
@@ -58,20 +60,29 @@ def build_parser() -> argparse.ArgumentParser:
         return options.add_argument
 
     as_of = {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "the day up to which review ages count"}
-    quick = {"dest": "learners", "action": "store_const", "const": QUICK_LEARNERS, "help": "train two small models"}
+    quick = {"dest": "learners", "action": "store_const", "const": QUICK_LEARNERS, "help": "train small tree models"}
     typical = {"action": "store_true", "help": "use the room type, and typical values for inputs that the form lacks"}
 
+    option = command("load", load_folder, data="input_path", out="output_dir")
+    option("--strict", action="store_true")
+
     option = command("preprocess", preparation.preprocess, data="input_path", out="output_dir")
     option("--as-of", **as_of)
     option("--strict", action="store_true")
     option("--fit-on-training-rows", action="store_true")
     option("--input-format", choices=FORMATS, help="by default, told from the name")
     option("--output-format", choices=FORMATS)
+    option("--layout", choices=LAYOUTS, help="a column per indicator, or one sparse vector")
+
+    option = command("vectors", preparation.encode_vectors, data="input_path", feed="feed_path", out="output_dir")
+    option("--variables", nargs="+", metavar="COLUMN")
 
     option = command("split", preparation.split_and_scale_file, data="input_path", out="output_dir")
     option("--test-share", type=float)
     option("--seed", type=int)
 
+    command("scale", preparation.scale_scrapes, sets="sets_dir", feed="feed_path", out="output_dir")
+
     option = command("train", train, data="data_path", out="output_dir")
     option("--folds", type=int)
     option("--quick", **quick)
@@ -90,6 +101,7 @@ def build_parser() -> argparse.ArgumentParser:
         option(facet, nargs="+", metavar="NAME")
 
     command("reports", dashboard.export_reports, data="listings_path", filters="filters_path", out="output_dir")
+    command("pages", dashboard.export_upload_pages, uploads="uploads_path", filters="filters_path", out="output_dir")
     command("ingest", dashboard.ingest, uploads="uploads_path", out="output_dir")
     command("score", scoring.score_file, model="model_path", data="data_path", out="output_dir")
 
