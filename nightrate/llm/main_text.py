@@ -11,23 +11,13 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
+from nightrate.llm.block_classifier import PRIOR_WEIGHTS
 from nightrate.llm.block_features import Features, Layout
 from nightrate.llm.html_blocks import read_page
 from nightrate.llm.min_cut import cheapest_labelling
 from nightrate.llm.rows import for_each_text, text_of
 
-# What each feature adds to the log-odds of content. They are set by hand, so that extraction needs no labelled pages.
-WEIGHTS = Features(
-    constant=-2.0,
-    length=1.5,
-    link_share=-5.0,
-    named_content=0.5,
-    named_furniture=-12.0,
-    in_body=4.5,
-    beside_article=-1.5,
-    headline=6.5,
-    notice=-4.8,
-)
+# What it costs, in log-odds, to part a block from the one before it and from its last sibling.
 NEIGHBOUR_COST = 0.45
 SIBLING_COST = 0.8
 
@@ -36,9 +26,11 @@ _UNITS = 100
 _SIBLING_STEPS = 2
 
 
-def extract_main_text(pages: DataFrame, html: str = "html", weights: Features = WEIGHTS) -> DataFrame:
+def extract_main_text(pages: DataFrame, html: str = "html", weights: Features = PRIOR_WEIGHTS) -> DataFrame:
     """Add or replace `text`: the content blocks of the whole page, in order, one per line.
 
+    `weights` come from `fit_block_weights`; the default is its prior.
+
     Character references are decoded and white space within a block becomes one space. A single `<br>` is white space,
     and two in a row end the block. Null or empty HTML, and a page with nothing but boilerplate, give an empty text.
     Broken markup is read as far as it makes sense. Every row stands for itself, and nothing is shuffled.
@@ -47,7 +39,7 @@ def extract_main_text(pages: DataFrame, html: str = "html", weights: Features =
     return pages.withColumn("text", extract(text_of(html)))
 
 
-def main_text(html: str, weights: Features = WEIGHTS) -> str:
+def main_text(html: str, weights: Features = PRIOR_WEIGHTS) -> str:
     """The article of one page."""
     layout = Layout(read_page(html))
     features = layout.features()

@@ -5,6 +5,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nightrate.llm.block_classifier import fit_block_weights
 from nightrate.llm.decontamination import find_contamination
 from nightrate.llm.license_templates import BASE_TEMPLATES
 from nightrate.llm.licenses import scan_licenses
@@ -120,6 +121,7 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main text of each page, and its length in code points."""
-    extracted = extract_main_text(read_table(spark, data_dir, "pages"))
+    """The main text of each page and its length in code points, by a classifier fitted to these pages."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, weights=fit_block_weights(pages))
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))

@@ -9,6 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from nightrate.llm import queries
+from nightrate.llm.block_classifier import PRIOR_WEIGHTS, fit_block_weights
+from nightrate.llm.block_features import Features
 from nightrate.llm.main_text import extract_main_text, main_text
 from nightrate.llm.min_cut import cheapest_labelling
 from tests.helpers import assert_same_rows
@@ -56,10 +58,23 @@ LAYOUTS = {
 }
 
 
+@pytest.fixture(scope="module")
+def fitted_weights(spark, small_dir):
+    return fit_block_weights(queries.read_table(spark, small_dir, "pages"))
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
-def test_the_article_is_found_in_any_layout(layout):
+def test_the_article_is_found_in_any_layout(layout, fitted_weights):
     page = f"<!DOCTYPE html><html><head><title>Site</title></head><body>{LAYOUTS[layout].format(**PARTS)}"
-    assert main_text(page).split("\n") == [HEADLINE, *PARAGRAPHS]
+    assert main_text(page) == main_text(page, fitted_weights) == "\n".join([HEADLINE, *PARAGRAPHS])
+
+
+def test_marked_pages_teach_a_blank_classifier_to_read_unmarked_ones(spark):
+    blank, unmarked = Features(*[0.0] * len(PRIOR_WEIGHTS)), LAYOUTS["nameless divs"].format(**PARTS)
+    marked = texts_table(spark, [LAYOUTS["semantic"].format(**PARTS), unmarked, None])
+    weights = fit_block_weights(marked, prior=blank, prior_strength=0.001, key="doc_id", html="text")
+    assert (main_text(unmarked, blank), main_text(unmarked, weights)) == ("", "\n".join([HEADLINE, *PARAGRAPHS]))
+    assert fit_block_weights(odd_documents(spark), key="doc_id", html="text") == PRIOR_WEIGHTS
 
 
 def test_neighbours_hold_a_lone_link_but_not_a_list_of_links():
