@@ -9,6 +9,7 @@ Shingles are 64-bit hashes. They cross the shuffle packed in arrays, at about ni
 
 import math
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,9 @@ from nightrate.llm.arrays import as_lists, distinct, runs, scramble
 from nightrate.llm.rows import shuffle_partitions
 from nightrate.plans.staging import stage_table
 
-SHINGLES_PER_TASK = 2_000_000
+# A task works through its buckets one at a time, so a bucket's size bounds its memory.
+SHINGLES_PER_BUCKET = 2_000_000
+MAX_BUCKETS_PER_TASK = 32
 # A shingle seen in this many documents is counted ahead and spread over all tasks, instead of meeting in one.
 HOT_FREQUENCY = 500
 MAX_HOT_SHINGLES = 500_000
@@ -42,14 +45,18 @@ def shared_bundles(texts: DataFrame, width: int, hot_frequency: int = HOT_FREQUE
     census = stage_table(texts.mapInArrow(lambda batches: _take_census(batches, width), _CENSUS), "shingle-census")
     sizes = census.select(F.inline("sets"))
     [(total,)] = sizes.agg(F.sum("size")).collect()
-    n_buckets = max(math.ceil((total or 0) / SHINGLES_PER_TASK), shuffle_partitions(spark))
+    n_needed = max(math.ceil((total or 0) / SHINGLES_PER_BUCKET), shuffle_partitions(spark))
+    per_task = min(n_needed // shuffle_partitions(spark), MAX_BUCKETS_PER_TASK)
+    n_tasks = math.ceil(n_needed / per_task)
     hot = spark.sparkContext.broadcast(_hot_shingles(census, hot_frequency))
     postings = texts.mapInArrow(
-        lambda batches: _deal_postings(batches, width, n_buckets, hot.value[0]),
+        lambda batches: _deal_postings(batches, width, n_tasks * per_task, hot.value[0]),
         "bucket int, shingles binary, doc_ids binary",
     )
-    bundles = postings.repartitionById(n_buckets, "bucket").mapInArrow(
-        lambda batches: _bundle_postings(batches, *hot.value), "doc_id bigint, bundle bigint, weight bigint"
+    dealt = postings.repartitionById(n_tasks, "bucket")
+    bundles = (dealt.sortWithinPartitions("bucket") if per_task > 1 else dealt).mapInArrow(
+        lambda batches: (_bundle_postings(*bucket, *hot.value) for bucket in _buckets(batches)),
+        "doc_id bigint, bundle bigint, weight bigint",
     )
     return sizes, bundles
 
@@ -119,19 +126,31 @@ def _deal_postings(
         order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
         starts, _ = runs(buckets[order])
         if len(starts):
-            packed = [[part.tobytes() for part in np.split(values[order], starts[1:])] for values in (shingles, owners)]
+            packed = [_packed(values[order], starts) for values in (shingles, owners)]
             yield pa.record_batch([buckets[order[starts]].astype(np.int32), *packed], ["bucket", "shingles", "doc_ids"])
 
 
+def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    """The stretches of `values` that begin at `starts`, each as one byte string."""
+    offsets = (np.append(starts, len(values)) * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
+
+
+def _buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """The shingles and documents of one bucket after the other, from rows that come in order of their bucket."""
+    parts = (batch.slice(*run) for batch in batches for run in zip(*runs(batch["bucket"].to_numpy()), strict=True))
+    for _, of_bucket in groupby(parts, lambda part: part["bucket"][0].as_py()):
+        packed = {"shingles": bytearray(), "doc_ids": bytearray()}
+        for part in of_bucket:
+            for name, gathered in packed.items():
+                gathered += b"".join(part[name].to_numpy(zero_copy_only=False))
+        yield [np.frombuffer(gathered, np.int64) for gathered in packed.values()]
+
+
 def _bundle_postings(
-    batches: Iterator[pa.RecordBatch], hot: np.ndarray, hot_counts: np.ndarray
-) -> Iterator[pa.RecordBatch]:
+    shingles: np.ndarray, owners: np.ndarray, hot: np.ndarray, hot_counts: np.ndarray
+) -> pa.RecordBatch:
     """Count the documents of every shingle in one bucket, and tell each document what it shares."""
-    packed = {"shingles": bytearray(), "doc_ids": bytearray()}
-    for batch in batches:
-        for name, gathered in packed.items():
-            gathered += b"".join(batch[name].to_pylist())
-    shingles, owners = (np.frombuffer(gathered, np.int64) for gathered in packed.values())
     order = np.argsort(shingles)
     shingles[:], owners[:] = shingles[order], owners[order]
     shared = _find(shingles, hot) >= 0
@@ -139,8 +158,6 @@ def _bundle_postings(
     shared[1:] |= repeated
     shared[:-1] |= repeated
     shingles, owners = shingles[shared], owners[shared]
-    if not len(shingles):
-        return
     starts, lengths = runs(shingles)
     signatures, frequencies = np.add.reduceat(scramble(owners), starts), lengths.copy()
     places = _find(shingles[starts], hot)
@@ -150,4 +167,4 @@ def _bundle_postings(
     bundles = np.repeat(rarity << _SIGNATURE_BITS | signatures >> (64 - _SIGNATURE_BITS), lengths).view(np.int64)
     order = np.lexsort((bundles, owners))
     starts, weights = runs(owners[order], bundles[order])
-    yield pa.record_batch({"doc_id": owners[order[starts]], "bundle": bundles[order[starts]], "weight": weights})
+    return pa.record_batch({"doc_id": owners[order[starts]], "bundle": bundles[order[starts]], "weight": weights})

@@ -7,7 +7,7 @@ import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from nightrate.llm import queries
+from nightrate.llm import queries, shingles
 from nightrate.llm.components import connected_components, smallest_connected
 from nightrate.llm.near_duplicates import drop_near_duplicates, jaccard_classes
 from nightrate.llm.shingles import shingle_sets
@@ -68,7 +68,8 @@ def test_the_join_agrees_with_comparing_all_pairs(spark):
     assert_same_rows(jaccard_classes(texts_table(spark, texts)), expected)
 
 
-def test_small_tiles_and_hot_shingles_change_nothing(spark):
+def test_small_buckets_small_tiles_and_hot_shingles_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(shingles, "SHINGLES_PER_BUCKET", 100)
     texts = families()
     result = jaccard_classes(texts_table(spark, texts), 3, 0.6, block_entries=5, hot_frequency=12)
     assert_same_rows(result, by_comparing_all_pairs(dict(enumerate(texts)), 3, 0.6))
@@ -104,7 +105,7 @@ def test_an_empty_table(spark):
 def test_hashes_stand_for_shingles(texts, width):
     hashes, sizes = shingle_sets(pa.array(texts), width)
     expected = [shingles_of(text, width) for text in texts]
-    assert sizes.tolist() == [len(shingles) for shingles in expected]
+    assert sizes.tolist() == list(map(len, expected))
     assert len(set(hashes)) == len(set().union(*expected))
 
 
