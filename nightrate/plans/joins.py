@@ -52,6 +52,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: st
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
     [(hot_hashes,)] = rows.select(key_hash.alias("key_hash")).freqItems(["key_hash"], HOT_KEY_SHARE).collect()
     n_salts = F.when(key_hash.isin(hot_hashes), SALTS).otherwise(1).cast("bigint")
-    salted_rows = rows.withColumn(_SALT, F.pmod(F.xxhash64(*map(column, rows.columns)), n_salts))
+    hashable = [column(name).cast("string") if "map<" in kind else column(name) for name, kind in rows.dtypes]
+    salted_rows = rows.withColumn(_SALT, F.pmod(F.xxhash64(*hashable), n_salts))
     salted_table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return join_null_safe(salted_rows, salted_table.hint("merge"), [*keys, _SALT], how).drop(_SALT)
