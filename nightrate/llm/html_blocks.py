@@ -28,6 +28,7 @@ IMPLIED_ENDS = {
 }
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
@@ -78,8 +79,8 @@ class _OpenTag:
 def read_page(html: str) -> Page:
     """The blocks of any HTML, however broken: stray end tags are ignored and open elements end with their parent."""
     reader = _PageReader()
-    # Browsers take a marked section for a comment, where the standard parser refuses those that it does not know.
-    reader.feed(html.replace("<![", "<! ["))
+    # The standard parser fails on these two. Browsers read the first as U+FFFD and the second as a comment.
+    reader.feed(_OVERLONG_REFERENCE.sub("\ufffd", html).replace("<![", "<! ["))
     reader.close()
     return reader.page
 

@@ -90,6 +90,7 @@ def test_neighbours_hold_a_lone_link_but_not_a_list_of_links():
         ("<p>un<b>bro<i>ken</b> wo</i>rd<br>line</p>", "unbroken word line"),
         ("<b><p>one</b> two</p></div></span><p title='a > b'>1 < 2", "one two\n1 < 2"),
         ("<p>text<![odd]><![CDATA[x]]><?pi?> more<a href='never closed", "text more"),
+        pytest.param(f"a&#{'9' * 5000};b", "a\ufffdb", id="overlong reference"),
         ("plain R&D", "plain R&D"),
         ("<nav><a href=/>Home</a></nav><div class=ad>Buy</div><article><h1></h1></article><footer>©</footer>", ""),
         ("", ""),
