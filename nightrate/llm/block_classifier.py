@@ -83,4 +83,4 @@ def _without_marks(page: Page) -> Page:
         replace(element, tag=element.tag if element.tag in HEADINGS else "div", names=frozenset())
         for element in page.elements
     ]
-    return Page(elements, [replace(block, names=frozenset()) for block in page.blocks])
+    return Page(elements, [replace(block, names=frozenset()) for block in page.blocks], page.title)

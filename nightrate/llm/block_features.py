@@ -24,7 +24,7 @@ _NOTICE = re.compile(
     r"©|uses? cookies|privacy policy|terms of (use|service)|our newsletter|^advertisement\W*$", re.IGNORECASE
 )
 _NOTICE_CHARS = 200
-_LONG_CHARS = 400
+_SENTENCE_CHARS, _LONG_CHARS = 60, 400
 _WRAPPED_BLOCKS = 3
 _NAMED_BONUS, _HEADLINE_BONUS = 2.0, 4.0
 
@@ -47,16 +47,19 @@ class Layout:
     """What the tree of a page says about its blocks. Working it out takes time linear in the size of the page."""
 
     def __init__(self, page: Page) -> None:
-        self.elements, self.blocks = page.elements, page.blocks
+        self.elements, self.blocks, self.title = page.elements, page.blocks, page.title
         self.content, self.furniture = self._named_parts()
         self.holders = self._holders()
+        self.usable = [block for block in self.blocks if not self.furniture[block.element]]
+        self.held_prose = [0.0] * len(self.elements)
+        for block in self.usable:
+            self.held_prose[self.holders[block.element]] += _prose(block)
 
     def features(self) -> list[Features]:
         """The features of every block."""
-        usable = [block.element for block in self.blocks if not self.furniture[block.element]]
-        headlines = [number for number in usable if self.elements[number].tag == "h1"]
+        headlines = self._headlines()
         body = self._find_body(headlines)
-        in_body = self._with_sections(body)
+        in_body = self._with_sections(body, headlines)
         latest_before = max((number for number in headlines if number < body), default=None)
         headline = next((number for number in headlines if in_body[number]), latest_before)
         return [
@@ -117,40 +120,65 @@ class Layout:
         marks = zip(self.elements, furniture, header, strict=True)
         return content, [named or (in_header and element.tag not in HEADINGS) for element, named, in_header in marks]
 
+    def _headlines(self) -> list[int]:
+        """The first-level headings, and any other that makes up most of the page's title."""
+        headings = [block for block in self.usable if self.elements[block.element].tag in HEADINGS]
+        titular = [block for block in headings if 2 * len(block.text) >= len(self.title) and block.text in self.title]
+        first_level = [block for block in headings if self.elements[block.element].tag == "h1"]
+        return sorted({block.element for block in (*first_level, *titular)})
+
     def _find_body(self, headlines: list[int]) -> int:
-        """The element whose blocks hold the most prose, or the article around it. Names and a headline weigh in."""
-        scores = [0.0] * len(self.elements)
-        for block in self.blocks:
-            if not self.furniture[block.element]:
-                holder = self.holders[block.element]
-                scores[holder] += _prose(block)
-                scores[self._around(holder)] += _prose(block) / 2 if holder else 0
-        led = {self._led_by(headline) for headline in headlines}
-        for number, is_named in enumerate(self.content):
-            scores[number] *= (_NAMED_BONUS if is_named else 1) * (_HEADLINE_BONUS if number in led else 1)
-        titled_articles = [number for number in led if self.elements[number].tag == "article"]
-        body = outer = max(titled_articles or reversed(range(len(scores))), key=scores.__getitem__)
-        while outer and self.elements[outer].tag != "article":
-            outer = self.elements[outer].parent
-        return outer or body
+        """The element that holds the most prose, widened to the whole article. Names and a headline weigh in."""
+        led = self._led_by(set(headlines))
+        scores = [prose * (_HEADLINE_BONUS if number in led else 1) for number, prose in enumerate(self.held_prose)]
+        for number, prose in enumerate(self.held_prose[1:], 1):
+            scores[self._around(number)] += prose / 2
+        scores = [score * (_NAMED_BONUS if named else 1) for score, named in zip(scores, self.content, strict=True)]
+        titled_articles = list(filter(None, map(self._article_around, headlines)))
+        body = max(titled_articles or reversed(range(len(scores))), key=scores.__getitem__)
+        # Paragraphs whose end tags are missing lie inside one another.
+        with_text = {block.element for block in self.usable}
+        while body and (parent := self.elements[body].parent) in with_text and self._are_alike(parent, body):
+            body = parent
+        return self._article_around(body) or body
+
+    def _led_by(self, headlines: set[int]) -> set[int]:
+        """The holders of the headlines, and of the first sentence after each."""
+        led, is_waiting = set(), False
+        for block in self.usable:
+            is_headline = block.element in headlines
+            if is_headline or (is_waiting and _prose(block) >= _SENTENCE_CHARS):
+                led.add(self.holders[block.element])
+                is_waiting = is_headline
+        return led
+
+    def _with_sections(self, body: int, headlines: list[int]) -> list[bool]:
+        """Which elements lie in the body or in another section of the same text.
+
+        That is a sibling of the same kind, if the kind is distinctive, or if both hold prose under one headline.
+        """
+        model = self.elements[body]
+        is_distinctive = bool(model.css_class) or model.tag == "section"
+        shares_headline = any(self.holders[number] == model.parent for number in headlines)
+        inside = [body == 0]
+        for number, element in enumerate(self.elements[1:], 1):
+            is_sibling = element.parent == model.parent and self._are_alike(number, body)
+            belongs = is_distinctive or (shares_headline and self.held_prose[number] >= _SENTENCE_CHARS)
+            inside.append(inside[element.parent] or number == body or (is_sibling and belongs))
+        return inside
 
     def _around(self, holder: int) -> int:
         return self.holders[self.elements[holder].parent]
 
-    def _led_by(self, headline: int) -> int:
-        """The element that a headline opens, leaving aside a header that it stands in."""
-        holder = self.holders[headline]
-        return self._around(holder) if _is_header(self.elements[holder]) else holder
+    def _article_around(self, number: int) -> int:
+        """The innermost article at or around an element; 0 if there is none."""
+        while number and self.elements[number].tag != "article":
+            number = self.elements[number].parent
+        return number
 
-    def _with_sections(self, body: int) -> list[bool]:
-        """Which elements lie in the body or in a sibling of the same kind, as the sections of one text do."""
-        model = self.elements[body]
-        kind = (model.parent, model.tag, model.css_class) if model.css_class or model.tag == "section" else None
-        inside = [body == 0]
-        for number, element in enumerate(self.elements[1:], 1):
-            is_section = number == body or (element.parent, element.tag, element.css_class) == kind
-            inside.append(inside[element.parent] or is_section)
-        return inside
+    def _are_alike(self, one: int, other: int) -> bool:
+        first, second = self.elements[one], self.elements[other]
+        return first.tag == second.tag and first.css_class == second.css_class
 
 
 def _prose(block: Block) -> float:

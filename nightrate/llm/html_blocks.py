@@ -64,6 +64,7 @@ class Page:
 
     elements: list[Element] = field(default_factory=lambda: [Element("", None, frozenset(), 0, 0)])
     blocks: list[Block] = field(default_factory=list)
+    title: str = ""
 
 
 @dataclass(slots=True)
@@ -128,6 +129,8 @@ class _PageReader(HTMLParser):
         if not self._open[-1].unseen:
             self._parts.append((data, self._open[-1]))
             self._after_break = self._after_break and data.isspace()
+        elif self._open[-1].tag == "title" and not self.page.title:
+            self.page.title = " ".join(data.split())
 
     def close(self) -> None:
         # What is left unread is text, unless it is a tag or a comment that the page never finished.

@@ -29,6 +29,7 @@ PARTS = {
     "start": "".join(f"<p>{paragraph}" for paragraph in PARAGRAPHS[:2]),
     "rest": "".join(f"<p>{paragraph}" for paragraph in PARAGRAPHS[2:]),
     "divs": "".join(f"<div>{paragraph}</div>" for paragraph in PARAGRAPHS),
+    "unclosed": "".join(f"<div>{paragraph}" for paragraph in PARAGRAPHS),
     "wrapped": "".join(f"<div><div><p>{paragraph}</p></div></div>" for paragraph in PARAGRAPHS),
     "breaks": "<br><br>".join(PARAGRAPHS),
     "menu": "<ul>" + "".join(f'<li><a href="/{n}">{sentence(n, 3)}</a>' for n in range(8)) + "</ul>",
@@ -54,6 +55,11 @@ LAYOUTS = {
     "articles as comments": "<article>{h1}{text}<div class=comments><article><p>{blurb}</article></div></article>",
     "hidden parts": "<div hidden><p>{blurb}</div><main>{h1}{text}<p style='display: none'>{blurb}</p>"
     "<script>let s = '<p>no</p>'</script><style>p {{}}</style><!-- <p>no</p> --><noscript>no</noscript></main>",
+    "headline apart": "<div>{menu}</div><div>{h1}<div>{text}</div><div><h3>Readers</h3>{comments}</div></div>",
+    "nameless sections": "<div>{h1}<div>{start}</div><div>{rest}</div><div>{comments}</div></div><div>{blurb}</div>",
+    "headline by title": "<div><h1><a href=/>Site</a></h1>{menu}</div><div><h2>A headline</h2>{text}</div>"
+    "<div>{comments}</div>",
+    "unclosed divs": "<nav>{menu}</nav><div>{h1}{unclosed}",
     "flat": "{menu}{h1}{text}<p>© Somebody. All rights reserved.</p>{menu}",
 }
 
@@ -65,7 +71,7 @@ def fitted_weights(spark, small_dir):
 
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_article_is_found_in_any_layout(layout, fitted_weights):
-    page = f"<!DOCTYPE html><html><head><title>Site</title></head><body>{LAYOUTS[layout].format(**PARTS)}"
+    page = f"<html><head><title>{HEADLINE} | Site</title></head><body>{LAYOUTS[layout].format(**PARTS)}"
     assert main_text(page) == main_text(page, fitted_weights) == "\n".join([HEADLINE, *PARAGRAPHS])
 
 
