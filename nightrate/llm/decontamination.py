@@ -11,19 +11,23 @@ from collections.abc import Iterable, Sequence
 from itertools import repeat
 
 import ahocorasick
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.errors import TooLargeError
 from nightrate.functions.columns import column
-from nightrate.llm.rows import for_each_text, text_of, whole_row, with_fields
+from nightrate.llm.rows import for_each_text, text_of, unused_name, whole_row
 from nightrate.llm.words import BARE_WORD
+from nightrate.operators.ranking import with_running_totals
+from nightrate.plans.staging import stage_table
 
 WINDOW_WORDS = 10
 # Bounds the automaton, which takes about 600 bytes per word in every Python worker.
-MAX_BENCHMARK_WORDS = 1_000_000
-FINDINGS = "n_words bigint, n_hit bigint, item_ids array<string>, spans array<struct<start: bigint, end: bigint>>"
+AUTOMATON_WORDS = 500_000
 
+_FINDINGS = (
+    "n_words bigint, item_ids array<string>, "
+    "stretches array<struct<first: bigint, last: bigint, start: bigint, end: bigint>>"
+)
 _WORD = re.compile(BARE_WORD)
 _NORMAL_BYTES = bytes(code if _WORD.match(chr(code)) else ord(" ") for code in range(256)).lower()
 _OTHER_WORD = "\x01"
@@ -45,11 +49,25 @@ def find_contamination(
     hit words, as code point offsets from 0 with the end excluded.
 
     A null text has no words. Texts of any length are scanned whole, repeated documents get equal results, repeated
-    items count once, and an empty benchmark hits nothing. One of over `MAX_BENCHMARK_WORDS` words is refused.
+    items count once, and an empty benchmark hits nothing. One of over `AUTOMATON_WORDS` words takes a scan for each
+    part of that size, with the same result.
     """
-    matcher = documents.sparkSession.sparkContext.broadcast(_compile(_items(benchmark, item_id, item_texts), window))
-    scan = for_each_text(lambda document: _scan(document, *matcher.value), FINDINGS)
-    return with_fields(documents, scan(text_of(text)))
+    scans = []
+    for items in _benchmark_parts(benchmark, item_id, item_texts):
+        if scans:
+            # Written out, so that no task needs two automata.
+            documents = stage_table(documents, "scanned")
+        scans.append(unused_name())
+        documents = documents.withColumn(scans[-1], _findings(items, window, text_of(text)))
+    found = F.array(*scans)
+    stretches = _merged(F.flatten(found["stretches"])) if len(scans) > 1 else found[0]["stretches"]
+    results = {
+        "n_words": found[0]["n_words"],
+        "n_hit": F.aggregate(stretches, F.lit(0).cast("bigint"), lambda n, hit: n + hit["last"] - hit["first"] + 1),
+        "item_ids": F.sort_array(F.array_distinct(F.flatten(found["item_ids"]))),
+        "spans": F.transform(stretches, lambda hit: hit.dropFields("first", "last")),
+    }
+    return documents.withColumns(results).drop(*scans)
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, text: str = "text", **options: object) -> DataFrame:
@@ -58,15 +76,35 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, text: str = "t
     return find_contamination(packed, benchmark, **options).where(F.col("n_hit") == 0).select("row.*")
 
 
-def _items(benchmark: DataFrame, item_id: str, item_texts: Sequence[str]) -> list[tuple[str | None, str]]:
-    """The distinct item texts that have words, fetched only once their size is known."""
+def _benchmark_parts(benchmark: DataFrame, item_id: str, item_texts: Sequence[str]) -> list[DataFrame]:
+    """The distinct item texts that have words, in parts that exceed `AUTOMATON_WORDS` by less than one item."""
     n_words = F.regexp_count("text", F.lit(BARE_WORD))
     texts = F.explode(F.array(*map(text_of, item_texts))).alias("text")
     items = benchmark.select(column(item_id).cast("string").alias("id"), texts).where(n_words > 0).distinct()
-    [(total,)] = items.agg(F.sum(n_words)).collect()
-    if (total or 0) > MAX_BENCHMARK_WORDS:
-        raise TooLargeError(f"the benchmark has {total:,} words; scan for at most {MAX_BENCHMARK_WORDS:,} at a time")
-    return items.collect()
+    counted = with_running_totals(items, {"n_so_far": n_words}, ["id", "text"])
+    part = F.floor((F.col("n_so_far") - 1) / AUTOMATON_WORDS)
+    [(last_part,)] = counted.agg(F.max(part)).collect()
+    return [counted.where(part == number).select("id", "text") for number in range((last_part or 0) + 1)]
+
+
+def _findings(items: DataFrame, window: int, text: Column) -> Column:
+    matcher = items.sparkSession.sparkContext.broadcast(_compile(items.collect(), window))
+    return for_each_text(lambda document: _scan(document, *matcher.value), _FINDINGS)(text)
+
+
+def _merged(stretches: Column) -> Column:
+    """Stretches of words from several scans in order, with those that touch or overlap made one."""
+
+    def extend(merged: Column, hit: Column) -> Column:
+        latest = F.try_element_at(merged, F.lit(-1))
+        both = latest.withField("last", hit["last"]).withField("end", hit["end"])
+        return (
+            F.when(latest["last"] >= hit["last"], merged)
+            .when(latest["last"] + 1 >= hit["first"], F.array_append(F.slice(merged, 1, F.size(merged) - 1), both))
+            .otherwise(F.array_append(merged, hit))
+        )
+
+    return F.aggregate(F.sort_array(stretches), F.slice(stretches, 1, 0), extend)
 
 
 def _words(text: str) -> list[bytes]:
@@ -100,5 +138,5 @@ def _scan(text: str, symbols: dict[bytes, str], automaton: ahocorasick.Automaton
         stretches.append((first, last))
         items.update(found_in)
     offsets = [word.span() for word in _WORD.finditer(text)] if stretches else []
-    spans = [(offsets[first][0], offsets[last][1]) for first, last in stretches]
-    return len(spelt), sum(last - first + 1 for first, last in stretches), sorted(items), spans
+    located = [(first, last, offsets[first][0], offsets[last][1]) for first, last in stretches]
+    return len(spelt), list(items), located

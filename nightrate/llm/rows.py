@@ -32,9 +32,14 @@ def unpack_row(packed: DataFrame, *results: str) -> DataFrame:
     return packed.select(*[F.col("row")[name].alias(name) for name in kept], *results)
 
 
+def unused_name() -> str:
+    """A name for a working column that no table has."""
+    return f"working_{uuid.uuid4().hex}"
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Compute a struct once per row and append its fields. They replace columns of the same names."""
-    unused = f"result_{uuid.uuid4().hex}"
+    unused = unused_name()
     extended = rows.withColumn(unused, result)
     return extended.drop(*extended.schema[unused].dataType.names).select("*", f"{unused}.*").drop(unused)
 

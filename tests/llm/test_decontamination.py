@@ -2,7 +2,6 @@ import random
 
 import pytest
 
-from nightrate.errors import TooLargeError
 from nightrate.llm import decontamination, queries, sql
 from nightrate.llm.decontamination import drop_contaminated, find_contamination
 from nightrate.plans.limits import small_table
@@ -19,7 +18,9 @@ def found(spark, texts, items, **options):
     return result.orderBy("doc_id").collect()
 
 
-def test_the_automaton_agrees_with_comparing_every_window(spark):
+@pytest.mark.parametrize("automaton_words", [1000, 25], ids=["one automaton", "benchmark in parts"])
+def test_the_automaton_agrees_with_comparing_every_window(spark, monkeypatch, automaton_words):
+    monkeypatch.setattr(decontamination, "AUTOMATON_WORDS", automaton_words)
     draw = random.Random(4)
     items = {number: draw.choices("abcde", k=draw.randint(2, 9)) for number in range(12)}
     documents = [draw.choices("abcdef", k=draw.randrange(120)) for _ in range(150)]
@@ -74,12 +75,6 @@ def test_empty_tables(spark):
     assert [(row.n_words, row.n_hit) for row in found(spark, ["a b"], [])] == [(2, 0)]
 
 
-def test_an_oversized_benchmark_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(decontamination, "MAX_BENCHMARK_WORDS", 2)
-    with pytest.raises(TooLargeError):
-        found(spark, ["a"], [(1, "a b c")])
-
-
 def test_supplied_documents_in_one_scan(spark, small_dir):
     result = queries.contamination_report(spark, small_dir)
     assert_matches_sql(result, small_dir, sql.CONTAMINATION_REPORT_SQL)
