@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nightrate.llm.arrays import as_lists, scramble
+from nightrate.llm.arrays import as_lists, runs, scramble
 from nightrate.llm.rows import text_of, with_fields
 
 LANES = 3
@@ -138,14 +138,18 @@ def _add(sketches: np.ndarray, digests: _Digests, signs: np.ndarray) -> None:
 
 
 def _peel(sketches: np.ndarray) -> tuple[_Digests, np.ndarray]:
-    """Take every digest that can be told out of the sketches, and return it with its sign."""
-    found = []
+    """Take every digest that can be told out of the sketches, and return it with its sign.
+
+    A checksum can fit by chance. So that this cannot go on for ever, no sketch gives more digests than it has cells.
+    """
+    found, allowance = [], np.full(len(sketches), LANES * sketches.shape[2])
     while len(found) < LANES or any(len(owners) for owners, _, _ in found[-LANES:]):
         lane = sketches[:, len(found) % LANES]
         owners, places = np.nonzero(np.abs(lane[..., 0].view(np.int32)) == 1)
         signs, high, low, checksums = lane[owners, places].T
         values = (signs * high).astype(np.uint64) << 32 | signs * low
-        alone = scramble(values).astype(_SUM_TYPE) == signs * checksums
+        alone = (scramble(values).astype(_SUM_TYPE) == signs * checksums) & (allowance[owners] > 0)
+        np.subtract.at(allowance, owners[alone], 1)
         _add(sketches, _Digests(owners[alone], values[alone]), -signs[alone])
         found.append((owners[alone], values[alone], signs[alone]))
     owners, values, signs = map(np.concatenate, zip(*found, strict=True))
@@ -153,7 +157,7 @@ def _peel(sketches: np.ndarray) -> tuple[_Digests, np.ndarray]:
 
 
 def _difference(old: np.ndarray, new: np.ndarray) -> pa.StructArray:
-    """What peeling tells about each pair of sketches; null where cells are left over."""
+    """What peeling tells about each pair of sketches; null where cells are left over or a digest came twice."""
     n_texts, _, width, _ = old.shape
     rest = old - new
     digests, signs = _peel(rest)
@@ -169,7 +173,10 @@ def _difference(old: np.ndarray, new: np.ndarray) -> pa.StructArray:
         "likeness": np.divide(n_old - n_removed, n_either, out=np.ones(n_texts), where=n_either > 0),
         "n_cells": np.full(n_texts, LANES * width, np.int32),
     }
-    return pa.StructArray.from_arrays(fields.values(), list(fields), mask=pa.array(rest.any(axis=(1, 2, 3))))
+    failed = rest.any(axis=(1, 2, 3))
+    starts, times = runs(digests.owners[order], values[order])
+    failed[digests.owners[order[starts[times > 1]]]] = True
+    return pa.StructArray.from_arrays(fields.values(), list(fields), mask=pa.array(failed))
 
 
 def _reconcile(old: _Digests, new: _Digests, n_texts: int, width: int) -> pa.StructArray:

@@ -4,7 +4,8 @@ A shingle that only one document has adds to that document's size and to nothing
 occur in the very same documents cannot be told apart by any comparison, so they become one *bundle*, whose weight is
 their number. A bundle's key starts with the logarithm of its frequency: ordered by key, the rarest come first.
 
-Shingles are 64-bit hashes. They cross the shuffle packed in arrays, at about nine bytes each.
+Shingles are 64-bit hashes and bundles 56-bit ones, so results are exact unless two of those collide. Shingles cross
+the shuffle packed in arrays, at about nine bytes each.
 """
 
 import math

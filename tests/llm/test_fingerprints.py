@@ -1,3 +1,5 @@
+import base64
+
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -48,6 +50,13 @@ def test_stored_fingerprints_tell_small_differences_and_admit_large_ones(spark):
     assert (set(from_nothing.added), nulls.likeness) == (digests("a"), 1)
 
 
+def test_a_cell_that_only_looks_single_fails_the_peeling(spark):
+    cells = base64.b64decode(with_fingerprint(texts_table(spark, ["a"])).first().fingerprint)
+    # Deliberately corrupted: every cell is moved on by one, so taking its digest out never empties it.
+    moved = base64.b64encode(cells[16:] + cells[:16]).decode()
+    assert compare_fingerprints(versions(spark, [(moved, None)]), "old", "new").first().removed is None
+
+
 def test_digests_lead_back_to_paragraphs(spark):
     compared = compare_versions(versions(spark, [(lines(0, 50), lines(3, 51))]), "old", "new")
     texts = (paragraphs_with(F.col("old"), F.col("removed")), paragraphs_with(F.col("new"), F.col("added")))
