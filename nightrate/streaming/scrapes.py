@@ -20,13 +20,13 @@ from nightrate.preparation.merging import VISIT_ORDER, newest_visits
 from nightrate.sources import files, schemas
 from nightrate.sources.publishing import publish, published_versions
 from nightrate.sources.tables import LISTINGS_TABLE, QUARANTINE_TABLE
-from nightrate.streaming.base import RESULT_FOLDER, StreamJob, first_arrivals
-from nightrate.streaming.tables import sum_by
+from nightrate.streaming.base import StreamJob, first_arrivals
+from nightrate.streaming.tables import COMPACT_EVERY, sum_by
 
 CONTENDERS = 500
 
 _HOST_SIZES = "host_id bigint, n_listings bigint"
-_STANDINGS_FILE = "_standings.json"
+_STANDINGS_FILE = "standings.json"
 
 
 class CleanScrapes(StreamJob):
@@ -193,14 +193,18 @@ class TopHosts(StreamJob):
         self.owners.add(visits, batch_no)
 
         standings = self._updated_standings(changes, batch_no) or self._counted_standings(batch_no)
-        contenders = small_table(self.spark, standings["contenders"], _HOST_SIZES)
-        with publish(self.spark, f"{self.work_dir}/{RESULT_FOLDER}", batch_no) as folder:
-            largest_hosts(contenders, n_total=standings["n_total"]).drop("label").write.parquet(folder)
+        with publish(self.spark, self._standings_dir(batch_no), batch_no) as folder:
             files.write_json(self.spark, f"{folder}/{_STANDINGS_FILE}", standings)
+        contenders = small_table(self.spark, standings["contenders"], _HOST_SIZES)
+        self.publish_result(largest_hosts(contenders, n_total=standings["n_total"]).drop("label"), batch_no)
+
+    def _standings_dir(self, batch_no: int) -> str:
+        """Few batches share a folder, so that finding one's standings never lists them all."""
+        return f"{self.work_dir}/standings/group{batch_no // COMPACT_EVERY}"
 
     def _updated_standings(self, changes: DataFrame, batch_no: int) -> dict | None:
         """The standings of the batch before with the changes booked, if they can still fill the ranking."""
-        earlier = published_versions(self.spark, f"{self.work_dir}/{RESULT_FOLDER}").get(batch_no - 1)
+        earlier = published_versions(self.spark, self._standings_dir(batch_no - 1)).get(batch_no - 1)
         if earlier is None:
             return None
         old = files.read_json(self.spark, f"{earlier}/{_STANDINGS_FILE}")
