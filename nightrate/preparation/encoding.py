@@ -53,12 +53,8 @@ class Levels:
     table: DataFrame
 
     @classmethod
-    def fit(cls, rows: DataFrame, variables: Sequence[str] = CATEGORICAL_COLUMNS) -> "Levels":
-        return cls.of_values(level_rows(rows, variables), variables)
-
-    @classmethod
-    def of_values(cls, values: DataFrame, variables: Sequence[str] = CATEGORICAL_COLUMNS) -> "Levels":
-        """From rows of `variable` and `level`, which may be null or repeated."""
+    def fit(cls, values: DataFrame, variables: Sequence[str] = CATEGORICAL_COLUMNS) -> "Levels":
+        """From `level_rows`, or any rows of `variable` and `level`; those may be null or repeated."""
         levels = values.select("variable", "level").dropna().distinct()
         numbered = with_row_number(levels, "level_no", ["level"], within=["variable"])
         n_levels = dict(numbered.groupBy("variable").count().collect())

@@ -286,7 +286,7 @@ def _fit_categories(
     is_type, level = (F.col("variable") == "property_major") & F.lit(has_types), F.col("level")
     major_types = most_frequent_types(counts.where(is_type).withColumnRenamed("level", "property_type"))
     bucketed = counts.withColumn("level", F.when(is_type, property_bucket(level, major_types)).otherwise(level))
-    return FeatureStatistics({}, {}, major_types, DEFAULT_AS_OF), Levels.of_values(bucketed, variables)
+    return FeatureStatistics({}, {}, major_types, DEFAULT_AS_OF), Levels.fit(bucketed, variables)
 
 
 def _published_statistics(spark: SparkSession, fitted_dir: str) -> tuple[str, FeatureStatistics]:

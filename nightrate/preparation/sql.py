@@ -220,10 +220,11 @@ WITH {ENGINEERED}, {RECORDS}, training AS (FROM engineered WHERE NOT {IS_TEST}),
 visits AS (
     SELECT record_id, id, days_since_review, {clipped("accommodates", "accommodates_bounds")} AS accommodates,
         {clipped("bathrooms", "bathrooms_bounds")} AS bathrooms
-    FROM records, bounds)
-SELECT record_id, id, {", ".join(map(_z_score, SCALED_COLUMNS))},
+    FROM records, bounds),
+scaled AS (SELECT *, {", ".join(map(_z_score, SCALED_COLUMNS))} FROM visits)
+SELECT record_id, id, COLUMNS('_z$'),
     {", ".join(f"CASE WHEN {name}_z IS NOT NULL THEN {name}::DOUBLE END AS {name}_back" for name in SCALED_COLUMNS)}
-FROM visits
+FROM scaled
 """
 
 TRAIN_FITTED_FEATURES_SQL = f"""
