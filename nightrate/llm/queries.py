@@ -18,6 +18,7 @@ from nightrate.llm.sharding import shard_documents
 from nightrate.llm.token_counts import count_tokens
 from nightrate.llm.url_filter import judge_urls
 from nightrate.plans.limits import small_table
+from nightrate.plans.parallel import spread
 
 URL_RULES = (
     ("org", "/", "allow"),
@@ -104,7 +105,7 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality, by a model that has not seen the labels of the held-out ones."""
     documents = read_table(spark, data_dir, "documents")
-    scored = score_quality(documents, fit_quality_model(documents, training_labels(spark, data_dir)))
+    scored = score_quality(spread(documents, "doc_id"), fit_quality_model(documents, training_labels(spark, data_dir)))
     predicted = (F.col("score") >= MIN_SCORE).cast("int").alias("predicted")
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", predicted)
 
@@ -112,7 +113,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows the context. The folder defaults to TOKENIZER_DIR."""
     model_path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    return count_tokens(read_table(spark, data_dir, "documents"), model_path).select(
+    return count_tokens(spread(read_table(spark, data_dir, "documents"), "doc_id"), model_path).select(
         "doc_id",
         F.octet_length(text_of("text")).cast("bigint").alias("n_bytes"),
         "n_tokens",
@@ -123,5 +124,5 @@ def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page and its length in code points, by a classifier fitted to these pages."""
     pages = read_table(spark, data_dir, "pages")
-    extracted = extract_main_text(pages, weights=fit_block_weights(pages))
+    extracted = extract_main_text(spread(pages, "page_id"), weights=fit_block_weights(pages))
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
