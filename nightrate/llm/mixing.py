@@ -187,8 +187,10 @@ def _join_slots(packed: DataFrame, schedule: Schedule) -> DataFrame:
     block_start = F.col("block") * schedule.block_tokens
     begin, finish = F.greatest("start", block_start), F.least("end", block_start + F.col("length"))
     stretch = {"place": begin - block_start, "first": begin - F.col("start"), "n_tokens": finish - begin}
+    # Spark takes the slots for as small as the shard numbers that they come from, and would broadcast them.
     return (
-        slots.join(packed, ["source_no", "block"])
+        slots.hint("merge")
+        .join(packed, ["source_no", "block"])
         .where(finish > begin)
         .withColumns(stretch)
         .select("shard", "slot", "source", "epoch", "doc_id", "size", *stretch)

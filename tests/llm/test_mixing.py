@@ -10,7 +10,7 @@ from nightrate.llm import queries
 from nightrate.llm.mixing import mix_sources, share_out
 from nightrate.llm.slots import Schedule, permute
 from nightrate.plans.limits import small_table
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, physical_plan
 from tests.llm.corpus import CLASHING_NAMES, odd_documents, supplied
 
 COLUMNS = "doc_id bigint, text string, source string"
@@ -82,6 +82,11 @@ def test_blocks_documents_and_usage_tell_the_same_words(spark):
     assert repeats == {"big": {0, 1}, "small": {2}, None: {1, 2}, "unwanted": {0}}
 
 
+def test_slots_are_never_broadcast(spark):
+    plan = physical_plan(small_mix(small_table(spark, numbered_words(), COLUMNS)).pieces)
+    assert "SortMergeJoin [source_no" in plan
+
+
 def test_the_plan_does_not_depend_on_partitioning(spark, request):
     documents = small_table(spark, numbered_words(), COLUMNS)
     expected = small_mix(documents).pieces.collect()
