@@ -4,13 +4,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from nightrate.functions.columns import column
-from nightrate.plans.limits import broadcast_bytes, collect_at_most
+from nightrate.plans.limits import broadcast_bytes, collect_at_most, shuffle_partitions
 from nightrate.plans.staging import Measured, measure
 
 HOT_KEY_SHARE = 0.001
-SALTS = 256
+MIN_SALTS = 256
 
 _SALT = "_salt"
 
@@ -48,11 +49,16 @@ def _with_constants(rows: DataFrame, table: DataFrame, how: str) -> DataFrame:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Spread each hot key over `SALTS` tasks. The sketch names at most 1 / HOT_KEY_SHARE keys."""
+    """Spread each hot key over all tasks. The sketch names at most 1 / HOT_KEY_SHARE keys.
+
+    A row's salt comes from its integers and its partition, which also parts rows that are equal in every column.
+    Unlike sums of doubles or collected lists, both stay the same when a lost task is run again.
+    """
     key_hash = F.xxhash64(*[F.col(key).cast(rows.schema[key].dataType) for key in keys])
     [(hot_hashes,)] = rows.select(key_hash.alias("key_hash")).freqItems(["key_hash"], HOT_KEY_SHARE).collect()
-    n_salts = F.when(key_hash.isin(hot_hashes), SALTS).otherwise(1).cast("bigint")
-    hashable = [column(name).cast("string") if "map<" in kind else column(name) for name, kind in rows.dtypes]
-    salted_rows = rows.withColumn(_SALT, F.pmod(F.xxhash64(*hashable), n_salts))
+    hot_salts = max(shuffle_partitions(rows.sparkSession), MIN_SALTS)
+    n_salts = F.when(key_hash.isin(hot_hashes), hot_salts).otherwise(1).cast("bigint")
+    integers = [column(field.name) for field in rows.schema if isinstance(field.dataType, IntegralType)]
+    salted_rows = rows.withColumn(_SALT, F.pmod(F.xxhash64(F.spark_partition_id(), *integers), n_salts))
     salted_table = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return join_null_safe(salted_rows, salted_table.hint("merge"), [*keys, _SALT], how).drop(_SALT)

@@ -10,6 +10,7 @@ from nightrate.functions.columns import present
 from nightrate.functions.hashing import DRAW_BITS, FOLDS, SEED, random_draw
 from nightrate.operators.correlation import varies
 from nightrate.operators.ranking import with_running_totals_by_block
+from nightrate.plans.limits import shuffle_partitions
 from nightrate.sources import files
 
 # The features that are standardised.
@@ -26,8 +27,7 @@ def with_exact_holdout(
     The rows are shuffled by a seeded draw of their unique key and dealt out in turn. Draws are uniform, so their
     leading bits cut that order into even blocks without sampling, and the number of blocks does not affect the result.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block_bits = (partitions * _BLOCKS_PER_PARTITION).bit_length()
+    block_bits = (shuffle_partitions(rows.sparkSession) * _BLOCKS_PER_PARTITION).bit_length()
     drawn = rows.withColumn("_draw", random_draw(F.col(key), seed))
     drawn = drawn.withColumn("_block", F.shiftright("_draw", DRAW_BITS - block_bits))
     placed = with_running_totals_by_block(drawn, "_block", {"_place": F.lit(1)}, ["_draw", key])

@@ -101,6 +101,15 @@ def test_lookup_spreads_a_hot_key_when_the_table_is_large(spark, tight_limits):
     assert max(task_sizes) < 6000
 
 
+def test_lookup_spreads_rows_that_are_all_equal(spark, tight_limits):
+    rows = spark.range(0, 32_000, 1, 64).selectExpr("'hot' AS key", "map('a', 1) AS facts")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = lookup(rows, spark.sql("SELECT 'hot' AS key"), ["key"])
+        task_sizes = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(task_sizes) == 32_000
+    assert max(task_sizes) < 32_000 / 3
+
+
 def test_measured_size_counts_long_text(spark):
     measured = measure(spark.range(10).selectExpr("repeat('é', 1000) AS text"))
     assert measured.n_rows == 10
