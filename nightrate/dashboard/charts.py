@@ -14,7 +14,7 @@ from nightrate.functions.dates import month_number
 from nightrate.operators.density import density_curve
 from nightrate.operators.distribution import Distribution
 from nightrate.operators.histogram import histogram
-from nightrate.operators.sampling import sample_per_group
+from nightrate.operators.sampling import MAGNITUDE, sample_per_group, with_magnitude
 from nightrate.plans.parallel import run_concurrently
 
 PRICE_BINS = 50
@@ -47,7 +47,8 @@ def scatter_points(view: DataFrame, selections: DataFrame, n: int = SCATTER_POIN
     """A seeded sample of at most `n` listings of each selection, for the scatter of capacity against price."""
     require(view, CHART_COLUMNS["scatter"], "the scatter plot")
     columns = present(view, SCATTER_COLUMNS)
-    sample = sample_per_group(match_selections(view, selections, *columns), ["filter_id"], "id", n)
+    counts = count_selected(with_magnitude(view, "id"), selections, MAGNITUDE).withColumnRenamed("n_listings", "count")
+    sample = sample_per_group(match_selections(view, selections, *columns), ["filter_id"], "id", n, counts=counts)
     return sample.select("filter_id", *columns)
 
 

@@ -8,33 +8,44 @@ from pyspark.sql import functions as F
 from nightrate.functions.hashing import SEED, random_draw
 from nightrate.plans.joins import lookup
 
+MAGNITUDE = "_magnitude"
+
 
 def sample_rows(rows: DataFrame, key: str, n: int, seed: int = SEED) -> DataFrame:
     """The `n` rows with the smallest draws of a unique key, or all rows if there are fewer."""
     return rows.orderBy(random_draw(F.col(key), seed), key).limit(n)
 
 
-def sample_per_group(rows: DataFrame, groups: Sequence[str], key: str, n: int, seed: int = SEED) -> DataFrame:
+def with_magnitude(rows: DataFrame, key: str, seed: int = SEED) -> DataFrame:
+    """Add `MAGNITUDE`: the power of two of the key's draw."""
+    return rows.withColumn(MAGNITUDE, F.floor(F.log2(random_draw(F.col(key), seed) + 1.0)))
+
+
+def sample_per_group(
+    rows: DataFrame, groups: Sequence[str], key: str, n: int, seed: int = SEED, counts: DataFrame | None = None
+) -> DataFrame:
     """What `sample_rows` gives for each group on its own.
 
     A first pass counts each group's draws by their power of two, which tells exactly how large a draw can be and
     still be among the smallest `n`. Only the rows up to there, fewer than about 2n per group, are shuffled.
+    Where the rows are costly to make, `counts` spares that pass: the groups, `MAGNITUDE` and a part of their `count`.
     """
-    drawn = rows.withColumn("_draw", random_draw(F.col(key), seed))
-    drawn = drawn.withColumn("_magnitude", F.floor(F.log2(F.col("_draw") + 1.0)))
-    so_far = F.sum("count").over(Window.partitionBy(*groups).orderBy("_magnitude"))
+    drawn = with_magnitude(rows, key, seed)
+    so_far = F.sum("count").over(Window.partitionBy(*groups).orderBy(MAGNITUDE))
     cutoffs = (
-        drawn.groupBy(*groups, "_magnitude")
-        .count()
+        (drawn.withColumn("count", F.lit(1)) if counts is None else counts)
+        .groupBy(*groups, MAGNITUDE)
+        .agg(F.sum("count").alias("count"))
         .withColumn("n_smaller", so_far - F.col("count"))
         .where(F.col("n_smaller") < n)
         .groupBy(*groups)
-        .agg(F.max("_magnitude").alias("_cutoff"))
+        .agg(F.max(MAGNITUDE).alias("_cutoff"))
     )
+    by_draw = Window.partitionBy(*groups).orderBy(random_draw(F.col(key), seed), key)
     return (
         lookup(drawn, cutoffs, groups)
-        .where(F.col("_magnitude") <= F.col("_cutoff"))
-        .withColumn("_place", F.row_number().over(Window.partitionBy(*groups).orderBy("_draw", key)))
+        .where(F.col(MAGNITUDE) <= F.col("_cutoff"))
+        .withColumn("_place", F.row_number().over(by_draw))
         .where(F.col("_place") <= n)
-        .drop("_draw", "_magnitude", "_cutoff", "_place")
+        .drop(MAGNITUDE, "_cutoff", "_place")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from nightrate.dashboard.queries import dashboard_scatter_sample
 from nightrate.dashboard.sql import FILTERED_LISTINGS_SQL
-from nightrate.operators.sampling import sample_per_group, sample_rows
+from nightrate.operators.sampling import MAGNITUDE, sample_per_group, sample_rows, with_magnitude
 from nightrate.preparation.queries import exact_holdout_split
 from nightrate.preparation.splitting import with_exact_holdout
 from nightrate.preparation.sql import PRICED
@@ -61,3 +61,5 @@ def test_each_group_gets_the_sample_that_it_would_get_alone(spark, either_method
     alone = [sample_rows(rows.where(F.col("kind").eqNullSafe(kind)), "id", 50) for kind in ("few", "hot", None)]
     expected = [row for sample in alone for row in sample.collect()]
     assert_same_rows(sample_per_group(rows.repartition(3), ["kind"], "id", 50), expected)
+    in_parts = with_magnitude(rows, "id").groupBy("kind", MAGNITUDE, F.col("id") % 7).count()
+    assert_same_rows(sample_per_group(rows, ["kind"], "id", 50, counts=in_parts), expected)
