@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 
 from nightrate.functions.columns import column
 from nightrate.functions.hashing import DRAW_BITS, SEED, random_draw
-from nightrate.llm.rows import once, one_row_per_id, shuffle_partitions, text_of, whole_row
+from nightrate.llm.rows import once, one_row_per_id, text_of, whole_row
 from nightrate.llm.slots import SLOTS, Schedule
 from nightrate.llm.words import SPACED_WORD, WHITE_SPACE
 from nightrate.operators.ranking import with_running_totals_by_block
 from nightrate.plans.joins import lookup
-from nightrate.plans.limits import collect_at_most, rows_per_task, small_table
+from nightrate.plans.limits import collect_at_most, rows_per_task, shuffle_partitions, small_table
 from nightrate.plans.staging import measure, stage_table
 
 BLOCK_TOKENS = 1024

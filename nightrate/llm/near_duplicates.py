@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from nightrate.functions.columns import column
 from nightrate.llm.components import connected_components
-from nightrate.llm.rows import one_row_per_id, shuffle_partitions, text_of, whole_row
+from nightrate.llm.rows import one_row_per_id, text_of, whole_row
 from nightrate.llm.shingles import HOT_FREQUENCY, shared_bundles
 from nightrate.llm.tiles import each_tile, filter_groups, verify_members
 from nightrate.plans.joins import lookup
+from nightrate.plans.limits import shuffle_partitions
 from nightrate.plans.staging import stage_table
 
 SHINGLE_WORDS = 5

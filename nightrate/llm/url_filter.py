@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from nightrate.errors import InputError
 from nightrate.llm.key_ranges import range_borders, range_number
-from nightrate.llm.rows import constant, shuffle_partitions, text_of, unpack_row, whole_row
+from nightrate.llm.rows import constant, text_of, unpack_row, whole_row
 from nightrate.llm.words import ascii_lower
 from nightrate.plans.joins import lookup
+from nightrate.plans.limits import shuffle_partitions
 from nightrate.plans.staging import stage_table
 
 VERDICTS = ("allow", "block")
