@@ -2,15 +2,17 @@
 
 A document belongs to the bucket named by the first bits of its hash. A bucket that is over the limit is split on the
 next bit, and no other is. So when a corpus grows, only the shards that overflow change their names. A directory,
-indexed by a fixed number of leading bits, tells each document its bucket.
+indexed by a fixed number of leading bits, tells each document how many bits name its bucket. It takes a byte per entry,
+under 20 MB for 100 TB in shards of 16 MiB, so it can still be broadcast there and the texts are shuffled only once.
 
 Buckets are numbered as in a binary heap: a leading 1 followed by their bits. The sizes of many levels come from one
 aggregation, so splitting seldom needs a second pass, and no pass shuffles any text.
 """
 
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightrate.functions.columns import column
@@ -23,8 +25,19 @@ from nightrate.sources.publishing import publish
 SHARD_BYTES = 16 * 2**20
 HASH_BITS = 62
 
-_SPARE_LEVELS = 2
+_SPARE_LEVELS = 1
 _LEVELS_PER_LATER_PASS = 8
+# A row of the directory is a string with an entry for each value of this many bits.
+_SECTION_BITS = 8
+# An entry is the character whose code is this plus its bucket's depth.
+_DEPTH_ZERO = 64
+
+
+class _Pass(NamedTuple):
+    """The buckets that one pass of splitting made final, and the depth that it went down to."""
+
+    buckets: DataFrame
+    depth: int
 
 
 def assign_shards(
@@ -45,14 +58,14 @@ def assign_shards(
         bits.bitwiseOR(2**HASH_BITS).alias("code"),
         (F.octet_length(text_of(text)).cast("bigint") + 1).alias("n_bytes"),
     )
-    buckets, depths = _split(stage_table(hashed.drop("row"), "shard-sizes"), max_bytes)
-    entries = F.explode(F.array(*[F.shiftright("code", HASH_BITS - depth) for depth in depths]))
-    placed = lookup(hashed.withColumn("entry", entries), _directory(buckets), ["entry"])
-    paged = placed.withColumn("page", F.lit(0)) if buckets.where("overflows").isEmpty() else _paged(placed, max_bytes)
+    passes = _split(stage_table(hashed.drop("row"), "shard-sizes"), max_bytes)
+    placed = reduce(_look_up_depth, passes, hashed.withColumn("shard_depth", F.lit(0)))
+    placed = placed.withColumn("bucket", F.expr(f"shiftright(code, {HASH_BITS} - shard_depth)"))
+    overflowing = reduce(DataFrame.union, [buckets for buckets, _ in passes]).where("overflows")
+    paged = placed.withColumn("page", F.lit(0)) if overflowing.isEmpty() else _paged(placed, overflowing, max_bytes)
     prefix = F.substr(F.bin("bucket"), F.lit(2))
     name = F.concat_ws("-", F.concat(F.lit("s"), prefix), F.nullif("page", F.lit(0)))
-    named = paged.withColumns({"shard": name, "shard_depth": F.length(prefix)})
-    return unpack_row(named, "shard", "shard_depth", "n_bytes")
+    return unpack_row(paged.withColumn("shard", name), "shard", "shard_depth", "n_bytes")
 
 
 def shard_documents(
@@ -74,18 +87,17 @@ def write_shards(sharded: DataFrame, output_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/manifest")
 
 
-def _split(sizes: DataFrame, max_bytes: int) -> tuple[DataFrame, list[int]]:
-    """The final buckets, and the depth that each pass went down to. A pass reads what the one before left oversized."""
+def _split(sizes: DataFrame, max_bytes: int) -> list[_Pass]:
+    """Split until all buckets are final. A pass reads only what the one before it left oversized."""
     [(total,)] = sizes.agg(F.sum("n_bytes")).collect()
     top, depth = 0, min(((total or 0) // max_bytes).bit_length() + _SPARE_LEVELS, HASH_BITS)
-    final, depths = [], []
+    passes = []
     while True:
         tree = checkpoint(_bucket_tree(sizes, top, depth, max_bytes))
-        final.append(tree.where(F.col("parent_splits") & ~F.col("splits")))
-        depths.append(depth)
+        passes.append(_Pass(tree.where(F.col("parent_splits") & ~F.col("splits")), depth))
         oversized = tree.where(F.col("splits") & (F.col("height") == 0)).select("bucket")
         if oversized.isEmpty():
-            return reduce(DataFrame.union, final), depths
+            return passes
         located = sizes.withColumn("bucket", F.shiftright("code", HASH_BITS - depth))
         sizes = checkpoint(lookup(located, oversized, ["bucket"]))
         top, depth = depth + 1, min(depth + _LEVELS_PER_LATER_PASS, HASH_BITS)
@@ -120,18 +132,35 @@ def _bucket_tree(sizes: DataFrame, top: int, depth: int, max_bytes: int) -> Data
     )
 
 
-def _directory(buckets: DataFrame) -> DataFrame:
-    """One entry for every hash prefix of the full depth; a bucket with fewer bits is named by several."""
-    entries = F.expr("sequence(shiftleft(bucket, height), shiftleft(bucket, height) + (shiftleft(1L, height) - 1))")
-    return buckets.select(F.explode(entries).alias("entry"), "bucket", "overflows")
+def _directory(buckets: DataFrame, depth: int) -> DataFrame:
+    """The `entries` of each `section` of the hash prefixes of `depth` bits. A bucket with fewer bits fills several."""
+    prefixes = F.expr("sequence(shiftleft(bucket, height), shiftleft(bucket, height) + (shiftleft(1L, height) - 1))")
+    section, place = _directory_place(F.col("prefix"))
+    filled = F.collect_list(F.struct(place.alias("place"), F.char(_DEPTH_ZERO + depth - F.col("height")).alias("mark")))
+    blank = F.lit(chr(_DEPTH_ZERO) * 2**_SECTION_BITS)
+    written = F.aggregate(filled, blank, lambda so_far, entry: F.overlay(so_far, entry["mark"], entry["place"]))
+    return buckets.withColumn("prefix", F.explode(prefixes)).groupBy(section).agg(written.alias("entries"))
+
+
+def _directory_place(prefix: Column) -> tuple[Column, Column]:
+    return F.shiftright(prefix, _SECTION_BITS).alias("section"), (prefix % 2**_SECTION_BITS + 1).cast("int")
+
+
+def _look_up_depth(rows: DataFrame, split: _Pass) -> DataFrame:
+    """Set `shard_depth` for the rows whose bucket this pass made final. The others find no entry, or a depth of 0."""
+    section, place = _directory_place(F.shiftright("code", HASH_BITS - split.depth))
+    found = lookup(rows.select("*", section), _directory(*split), ["section"], "left")
+    depth = F.ascii(F.substr("entries", place, F.lit(1))) - _DEPTH_ZERO
+    return found.withColumn("shard_depth", F.greatest("shard_depth", depth)).drop("section", "entries")
 
 
-def _paged(placed: DataFrame, max_bytes: int) -> DataFrame:
+def _paged(placed: DataFrame, overflowing: DataFrame, max_bytes: int) -> DataFrame:
     """Number the copies in each overflowing bucket, partition by partition, and fill pages with them."""
+    placed = lookup(placed, overflowing.select("bucket", "overflows"), ["bucket"], "left")
     # Copies cannot be told apart by their values. The checkpoint pins the places that tell them apart instead.
     places = {"part": F.spark_partition_id(), "place": F.monotonically_increasing_id()}
     copies = checkpoint(placed.where("overflows").withColumns(places))
     numbered = with_running_totals_by_block(copies, "part", {"copy_no": F.lit(1)}, ["place"], ["bucket"])
     per_page = F.greatest(F.floor(max_bytes / F.col("n_bytes")), F.lit(1))
     in_pages = numbered.select(*placed.columns, F.floor((F.col("copy_no") - 1) / per_page).alias("page"))
-    return placed.where(~F.col("overflows")).withColumn("page", F.lit(0)).union(in_pages)
+    return placed.where(F.col("overflows").isNull()).withColumn("page", F.lit(0)).union(in_pages)

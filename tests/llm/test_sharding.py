@@ -4,8 +4,8 @@ from pyspark.sql import functions as F
 
 from nightrate.llm import queries
 from nightrate.llm.sharding import assign_shards, shard_documents, write_shards
-from nightrate.plans.limits import small_table
-from tests.helpers import physical_plan
+from nightrate.plans.limits import BROADCAST_BYTES_SETTING, small_table
+from tests.helpers import physical_plan, session_settings
 from tests.llm.corpus import assert_keeps_odd_rows, odd_documents, supplied, texts_table
 
 
@@ -35,6 +35,16 @@ def test_a_growing_corpus_only_refines_its_shards(spark):
     assert 0 < sum(after[doc_id] == shard for doc_id, shard in before.items()) < len(before)
 
 
+def test_a_directory_of_a_few_bytes_per_shard_places_texts_without_shuffling_them(spark):
+    documents = spark.range(200_000).select(F.col("id").alias("doc_id"), F.lit("nine byte").alias("text"))
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: "10000"}):
+        assigned = assign_shards(documents, 1000)
+    assert "Exchange hashpartitioning" not in physical_plan(assigned)
+    shards = dict(assigned.select("doc_id", "shard").collect())
+    assert len(set(shards.values())) > 2500
+    assert shards == by_splitting_one_bucket_at_a_time(documents, 1000)
+
+
 def test_copies_of_one_row_overflow_into_pages(spark):
     rows = [(number, "some text") for number in range(200)] + [(7, "the same row")] * 100 + [(None, None)] * 250
     shards = defaultdict(list)
