@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.functions.columns import column
-from nightrate.llm.block_features import CONTENT_TAGS, Features, Layout
+from nightrate.llm.block_features import Features, Layout
 from nightrate.llm.boosting import sigmoid
 from nightrate.llm.html_blocks import HEADINGS, Page, read_page
+from nightrate.llm.page_parts import CONTENT_TAGS
 from nightrate.llm.rows import for_each_text, text_of
 from nightrate.operators.sampling import sample_rows
 from nightrate.plans.joins import lookup

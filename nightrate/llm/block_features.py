@@ -6,20 +6,9 @@ from collections.abc import Iterable
 from typing import NamedTuple
 
 from nightrate.llm.html_blocks import HEADINGS, Block, Element, Page
+from nightrate.llm.page_parts import CAPTION, CONTENT_TAGS, CONTENT_WORDS, FURNITURE_TAGS, FURNITURE_WORDS, HEADER_WORDS
 
-# Elements, and words in classes, ids and roles, by which pages name the parts around an article.
-HEADER_WORDS = frozenset("head header masthead".split())
-FURNITURE_TAGS = frozenset("aside dialog footer form menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads adsense advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus foot footer gdpr "
-    "login menu menubar modal nav navbar navigation newsletter notice pager pagination popup promo promotion rail "
-    "recommended related replies reply respond responses share sharing side sidebar signup social sponsor sponsored "
-    "subscribe teaser toolbar topbar trending widget".split()
-)
-CONTENT_TAGS = frozenset(("article", "main"))
-CONTENT_WORDS = frozenset("article content entry main post story".split())
-
+_PAGE_TAGS = ("", "html", "body")
 _NOTICE = re.compile(
     r"©|uses? cookies|privacy policy|terms of (use|service)|our newsletter|^advertisement\W*$", re.IGNORECASE
 )
@@ -48,12 +37,12 @@ class Layout:
 
     def __init__(self, page: Page) -> None:
         self.elements, self.blocks, self.title = page.elements, page.blocks, page.title
-        self.content, self.furniture = self._named_parts()
+        self.n_blocks = self._totals((block.element, 1) for block in self.blocks)
+        self.n_unlinked = self._totals((block.element, block.link_share < 0.5) for block in self.blocks)
         self.holders = self._holders()
+        self.content, self.furniture = self._named_parts()
         self.usable = [block for block in self.blocks if not self.furniture[block.element]]
-        self.held_prose = [0.0] * len(self.elements)
-        for block in self.usable:
-            self.held_prose[self.holders[block.element]] += _prose(block)
+        self.held_prose = self._held(self.usable)
 
     def features(self) -> list[Features]:
         """The features of every block."""
@@ -72,7 +61,7 @@ class Layout:
                 in_body=in_body[block.element],
                 beside_article=self.content[body] and not in_body[block.element],
                 headline=block.element == headline,
-                notice=not self.content[block.element] and _is_notice(block.text),
+                notice=(block.link_share > 0 or not self.content[block.element]) and _is_notice(block.text),
             )
             for block in self.blocks
         ]
@@ -88,37 +77,61 @@ class Layout:
 
     def _holders(self) -> list[int]:
         """For each element, the innermost one around or equal to it that has several blocks or is an article."""
-        n_blocks, holders = self._totals((block.element, 1) for block in self.blocks), [0]
+        n_blocks, holders = self.n_blocks, [0]
         for number, element in enumerate(self.elements[1:], 1):
             holders.append(number if n_blocks[number] > 1 or element.tag in CONTENT_TAGS else holders[element.parent])
         return holders
 
-    def _wrappers(self) -> set[int]:
-        """Elements around most of the prose and its headline. A name like `with-sidebar` says nothing about those."""
-        prose = self._totals((block.element, _prose(block)) for block in self.blocks)
-        n_blocks = self._totals((block.element, block.link_share < 0.5) for block in self.blocks)
-        leads = self._totals((number, element.tag in ("h1", "main")) for number, element in enumerate(self.elements))
-        enough = min(_WRAPPED_BLOCKS, n_blocks[0])
-        return {n for n, has_lead in enumerate(leads) if has_lead and prose[n] > prose[0] / 2 and n_blocks[n] >= enough}
+    def _inherited(self, marks: list[bool]) -> list[bool]:
+        """For each element, whether it or one around it is marked."""
+        inside = [False]
+        for element, marked in zip(self.elements[1:], marks[1:], strict=True):
+            inside.append(marked or inside[element.parent])
+        return inside
+
+    def _held(self, blocks: Iterable[Block]) -> list[float]:
+        """For each element, the prose of those of the blocks that it is the holder of."""
+        held = [0.0] * len(self.elements)
+        for block in blocks:
+            held[self.holders[block.element]] += _prose(block)
+        return held
+
+    def _captioned(self) -> set[int]:
+        """The elements that open with a caption like `5 comments`. Only a heading can speak for a large one."""
+        captioned, latest = set(), 0
+        for block in self.blocks:
+            holder = self.holders[block.element]
+            can_speak = self.elements[block.element].tag in HEADINGS or self.n_blocks[holder] <= _WRAPPED_BLOCKS
+            if holder > latest and can_speak and CAPTION.fullmatch(block.text):
+                captioned.add(holder)
+            latest = max(latest, block.element)
+        return {holder for holder in captioned if not _is_content(self.elements[holder])}
 
     def _named_parts(self) -> tuple[list[bool], list[bool]]:
         """For each element, whether it lies in one that is named as content, and in one that is named as furniture.
 
-        A header is furniture, except for the headings in an article's own.
+        A name like `content-sidebar` says nothing about a *wrapper*: an element around a headline and most of the
+        prose that is not plainly furniture. A header is furniture, except for the headings in an article's own.
         """
-        wrappers = self._wrappers()
-        content, furniture, header = [False], [False], [False]
-        for number, element in enumerate(self.elements[1:], 1):
-            is_page = element.tag in ("html", "body")
-            is_part = not is_page and number not in wrappers
-            is_header = is_part and _is_header(element)
-            is_content = not is_page and (element.tag in CONTENT_TAGS or not CONTENT_WORDS.isdisjoint(element.names))
-            is_furniture = is_part and (element.tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(element.names))
-            content.append(content[element.parent] or is_content)
-            header.append(header[element.parent] or is_header)
-            furniture.append(furniture[element.parent] or is_furniture or (is_header and not content[-1]))
-        marks = zip(self.elements, furniture, header, strict=True)
-        return content, [named or (in_header and element.tag not in HEADINGS) for element, named, in_header in marks]
+        elements, captioned = self.elements, self._captioned()
+        leads = self._totals((number, element.tag in ("h1", "main")) for number, element in enumerate(elements))
+        named = [_is_furniture(element) or (n in captioned and not leads[n]) for n, element in enumerate(elements)]
+        is_part = [element.tag not in _PAGE_TAGS for element in elements]
+        plainly = self._inherited([is_part[n] and named[n] and not leads[n] for n in range(len(elements))])
+        candidates = [block for block in self.blocks if not plainly[block.element]]
+        prose, held = self._totals((block.element, _prose(block)) for block in candidates), self._held(candidates)
+        enough = min(_WRAPPED_BLOCKS, self.n_unlinked[0])
+        content = self._inherited(list(map(_is_content, elements)))
+        headers, furniture = [], []
+        for number, element in enumerate(elements):
+            is_wrapper = leads[number] and prose[number] > prose[0] / 2 and self.n_unlinked[number] >= enough
+            counts = is_part[number] and not is_wrapper
+            beside_prose = is_part[element.parent] and held[element.parent] > prose[0] / 2
+            heads_article = content[number] or (beside_prose and leads[number] == leads[element.parent])
+            headers.append(counts and _is_header(element))
+            furniture.append((counts and named[number]) or (headers[-1] and not heads_article))
+        marks = zip(elements, self._inherited(furniture), self._inherited(headers), strict=True)
+        return content, [marked or (in_header and element.tag not in HEADINGS) for element, marked, in_header in marks]
 
     def _headlines(self) -> list[int]:
         """The first-level headings, and any other that makes up most of the page's title."""
@@ -156,6 +169,7 @@ class Layout:
         """Which elements lie in the body or in another section of the same text.
 
         That is a sibling of the same kind, if the kind is distinctive, or if both hold prose under one headline.
+        One that consists mostly of links is a column beside the text instead.
         """
         model = self.elements[body]
         is_distinctive = bool(model.css_class) or model.tag == "section"
@@ -164,7 +178,8 @@ class Layout:
         for number, element in enumerate(self.elements[1:], 1):
             is_sibling = element.parent == model.parent and self._are_alike(number, body)
             belongs = is_distinctive or (shares_headline and self.held_prose[number] >= _SENTENCE_CHARS)
-            inside.append(inside[element.parent] or number == body or (is_sibling and belongs))
+            is_text = 2 * self.n_unlinked[number] >= self.n_blocks[number]
+            inside.append(inside[element.parent] or number == body or (is_sibling and belongs and is_text))
         return inside
 
     def _around(self, holder: int) -> int:
@@ -185,6 +200,15 @@ def _prose(block: Block) -> float:
     return len(block.text) * (1 - block.link_share)
 
 
+def _is_content(element: Element) -> bool:
+    is_named = element.tag not in _PAGE_TAGS and not CONTENT_WORDS.isdisjoint(element.names)
+    return is_named or element.tag in CONTENT_TAGS
+
+
+def _is_furniture(element: Element) -> bool:
+    return element.tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(element.names)
+
+
 def _is_header(element: Element) -> bool:
     return element.tag == "header" or not HEADER_WORDS.isdisjoint(element.names)
 

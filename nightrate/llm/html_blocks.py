@@ -5,6 +5,8 @@ from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+from nightrate.llm.page_parts import part_names
+
 # HTML elements by what they mean for the text.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN_TAGS = frozenset(
@@ -29,8 +31,6 @@ IMPLIED_ENDS = {
 
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,};?")
-_NAMING_ATTRIBUTES = ("class", "id", "role", "itemprop")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 
 
 @dataclass(slots=True)
@@ -113,9 +113,10 @@ class _PageReader(HTMLParser):
         if is_block and not unseen:
             elements, depth = self.page.elements, self.page.elements[outer.element].depth + 1
             self._open.append(_OpenTag(tag, len(elements), level, in_link=outer.in_link))
-            elements.append(Element(tag, attributes.get("class"), _names(attributes), outer.element, depth))
+            elements.append(Element(tag, attributes.get("class"), part_names(attributes), outer.element, depth))
         else:
-            in_link, names = outer.in_link or (tag == "a" and "href" in attributes), outer.names | _names(attributes)
+            in_link = outer.in_link or (tag == "a" and "href" in attributes)
+            names = outer.names | part_names(attributes)
             block_level = level if is_block else outer.block_level
             self._open.append(_OpenTag(tag, outer.element, block_level, unseen, in_link, names))
         self._levels[tag].append(level)
@@ -179,11 +180,3 @@ def _is_hidden(attributes: dict[str, str | None]) -> bool:
     if "hidden" in attributes or attributes.get("aria-hidden") == "true":
         return True
     return bool((style := attributes.get("style")) and _HIDING_STYLE.search(style))
-
-
-def _names(attributes: dict[str, str | None]) -> frozenset[str]:
-    """The lower-cased words of an element's class, id and role: `sideBar left-col` gives side, bar, left and col."""
-    if not attributes:
-        return frozenset()
-    naming = " ".join(attributes.get(attribute) or "" for attribute in _NAMING_ATTRIBUTES)
-    return frozenset(map(str.lower, _NAME_WORD.findall(naming)))

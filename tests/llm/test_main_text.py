@@ -61,6 +61,26 @@ LAYOUTS = {
     "<div>{comments}</div>",
     "unclosed divs": "<nav>{menu}</nav><div>{h1}{unclosed}",
     "flat": "{menu}{h1}{text}<p>© Somebody. All rights reserved.</p>{menu}",
+    "topic classes": "<article class='post category-social tag-ads'>{h1}{text}</article><div>{comments}</div>",
+    "state classes": "<div class='post has-comments no-sidebar'>{h1}{text}</div><div id=comments>{comments}</div>",
+    "wrapper of a sidebar": "<div class=content-sidebar><div>{h1}{text}</div></div><div id=comments>{comments}</div>",
+    "named headline": "<div>{menu}</div><div><h1 class=page-header>A headline</h1>{text}</div>",
+    "own header": "<header><a href=/>Site</a>{menu}</header><div><header>{h1}</header>{text}</div>",
+    "site header beside the text": "<div><div id=header><h1>Site</h1></div>{menu}{h1}{text}</div>",
+    "long site header": "<header><h1>Site</h1><p>{blurb}<p>{blurb}<p>{blurb}</header><article>{h1}{text}</article>"
+    "<div class=comments>{comments}</div>",
+    "captioned comments": "<article>{h1}{text}<section><h3>5 Comments</h3>{comments}</section></article>",
+    "captioned advert": "<article>{h1}{start}<div><small>Advertisement</small><p>{blurb}</p></div>{rest}</article>",
+    "caption without a part": "<div>{h1}<div><p>Advertisement</p>{text}</div></div>",
+    "labelled adverts": "<article>{h1}{start}</p><div aria-label=Advertisement>{blurb}</div>{rest}</p>"
+    "<ins class=adsbygoogle>{blurb}</ins></article>",
+    "equal boxes": "<div class=box>{menu}<p>{blurb}</div><div class=box>{h1}{text}</div>"
+    "<div class=box><h2>Kommentare (5)</h2>{comments}</div>",
+    "furniture in main": "<main><div role=search>Search this site</div>{h1}{text}"
+    "<div>We use cookies to improve this site. <a href=/p>Privacy policy</a></div></main>",
+    "teasers": "<main><article>{h1}{text}<div><h3>Share this:</h3>{menu}</div></article>"
+    "<article><h3><a href=/a>Other</a></h3><p>{blurb}</article></main>",
+    "unclosed advert": "<div class=ad>{blurb}<article>{h1}{text}</article><div id=comments>{comments}</div>",
 }
 
 
@@ -108,6 +128,8 @@ def test_text_is_decoded_and_broken_markup_is_read(markup, text):
 
 def test_deep_and_long_pages_are_read_whole():
     assert main_text("<div>" * 20_000 + "deep") == "deep"
+    classes = map("".join, product("klmpqvwxyz", repeat=4))
+    assert main_text("".join(f"<span class={name}>x" for name in classes)) == "x" * 10_000
     assert main_text("<article>" + "<p>line" * 20_000) == "\n".join(["line"] * 20_000)
 
 
