@@ -4,6 +4,7 @@ import re
 from collections import defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import accumulate
 
 from nightrate.llm.page_parts import part_names
 
@@ -93,6 +94,9 @@ class _PageReader(HTMLParser):
         self._open = [_OpenTag("", 0, 0)]
         self._levels: dict[str, list[int]] = defaultdict(list)
         self._parts: list[tuple[str, _OpenTag]] = []
+        # The first element that each open anchor could hold, and for closed links the first one after them.
+        self._link_starts: list[int | None] = []
+        self._link_ends: dict[int, int] = {}
         self._after_break = False
         self._last_depth = self._least_depth = 0
 
@@ -112,7 +116,7 @@ class _PageReader(HTMLParser):
         unseen = outer.unseen or tag in UNSEEN_TAGS or (tag not in ("html", "body") and _is_hidden(attributes))
         if is_block and not unseen:
             elements, depth = self.page.elements, self.page.elements[outer.element].depth + 1
-            self._open.append(_OpenTag(tag, len(elements), level, in_link=outer.in_link))
+            self._open.append(_OpenTag(tag, len(elements), level))
             elements.append(Element(tag, attributes.get("class"), part_names(attributes), outer.element, depth))
         else:
             in_link = outer.in_link or (tag == "a" and "href" in attributes)
@@ -120,8 +124,12 @@ class _PageReader(HTMLParser):
             block_level = level if is_block else outer.block_level
             self._open.append(_OpenTag(tag, outer.element, block_level, unseen, in_link, names))
         self._levels[tag].append(level)
+        if tag == "a":
+            self._link_starts.append(len(self.page.elements) if "href" in attributes else None)
 
     def handle_endtag(self, tag: str) -> None:
+        if tag == "a" and self._link_starts and (start := self._link_starts.pop()) and start < len(self.page.elements):
+            self._link_ends[start] = len(self.page.elements)
         levels = self._levels[tag]
         if levels and (tag not in INLINE_TAGS or levels[-1] > self._open[-1].block_level):
             self._close_from(levels[-1])
@@ -139,6 +147,15 @@ class _PageReader(HTMLParser):
             super().close()
         self._close_from(1)
         self._end_block()
+        if self._link_ends:
+            self._mark_linked_blocks()
+
+    def _mark_linked_blocks(self) -> None:
+        """A link makes link text of the elements in it only if it is closed, or it could swallow the article."""
+        ends = list(accumulate((self._link_ends.get(number, 0) for number in range(len(self.page.elements))), max))
+        for block in self.page.blocks:
+            if block.element < ends[block.element]:
+                block.link_share = 1.0
 
     def _break_line(self, ends_block: bool) -> None:
         if self._open[-1].unseen:

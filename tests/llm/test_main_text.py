@@ -51,6 +51,8 @@ LAYOUTS = {
     "sections": "{menu}<div>{h1}<section>{start}</section><section>{rest}</section></div><div>{menu}</div>",
     "parts": "{menu}<div>{h1}<div class=part>{start}</div><div>{menu}</div><div class=part>{rest}</div></div>",
     "wrapped paragraphs": "<div>{menu}</div><div>{h1}{wrapped}</div><div><p>{blurb}</p>{menu}</div>",
+    "unclosed link": "<div><a href=/>Home<div>{menu}</div><div>{h1}{text}</div></div>",
+    "teaser in a link": "<article>{h1}{text}<a href=/next><div><h3>Next</h3><p>{blurb}</p></div></a></article>",
     "page in a form": "<form><div class=nav>{menu}</div><div>{h1}{text}</div></form>",
     "articles as comments": "<article>{h1}{text}<div class=comments><article><p>{blurb}</article></div></article>",
     "hidden parts": "<div hidden><p>{blurb}</div><main>{h1}{text}<p style='display: none'>{blurb}</p>"
