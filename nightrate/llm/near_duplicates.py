@@ -9,10 +9,11 @@ With all shingles ordered from rare to common, two similar sets must share one o
 4. The groups that remain are expanded, and their members verified on their whole sets.
 
 Both steps on pairs run in tiles of bounded size (see `tiles`), so a bundle that many documents share is spread over
-many tasks, and no pair ever becomes a row.
+many tasks, and no pair ever becomes a row. Where only the classes are wanted, crowded lists are first searched for
+*families* in linear time, and the members of a list's largest family are then not compared with one another.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,12 +21,12 @@ from pyspark.sql import functions as F
 
 from nightrate.functions.columns import column
 from nightrate.llm.components import connected_components
+from nightrate.llm.posting_lists import LAYOUT, long_lists, open_tiles, spanning_tiles, with_layout
 from nightrate.llm.rows import one_row_per_id, text_of, whole_row
 from nightrate.llm.shingles import HOT_FREQUENCY, shared_bundles
-from nightrate.llm.tiles import each_tile, filter_groups, verify_members
+from nightrate.llm.tiles import connect_members, each_tile, filter_groups, verify_members
 from nightrate.plans.joins import lookup
-from nightrate.plans.limits import shuffle_partitions
-from nightrate.plans.staging import stage_table
+from nightrate.plans.staging import measure, stage_table
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -33,6 +34,10 @@ BLOCK_ENTRIES = 1024
 
 _BUNDLES_PER_ENTRY = 256
 _RECENT_BUNDLES = 8
+# Up to this many blocks, pairing them all is no more work than looking for families first.
+_CROWDED_BLOCKS = 4
+# The second list ties the members that lack the first one's bundle to the others.
+_LISTS_PER_GROUP = 2
 
 
 def jaccard_classes(
@@ -42,6 +47,7 @@ def jaccard_classes(
     *,
     key: str = "doc_id",
     text: str = "text",
+    count_links: bool = True,
     block_entries: int = BLOCK_ENTRIES,
     hot_frequency: int = HOT_FREQUENCY,
 ) -> DataFrame:
@@ -53,6 +59,9 @@ def jaccard_classes(
 
     `key` is an integer. Rows without one are left out, rows that share one count once, and other columns play no
     part. An empty table gives no rows. `block_entries` and `hot_frequency` shape the tasks, never the result.
+
+    Without `count_links` there is no `n_links`. The classes are the same, but a large family of near copies then
+    costs in proportion to its documents instead of its pairs.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1")
@@ -61,21 +70,24 @@ def jaccard_classes(
     sizes, bundles = shared_bundles(one_row_per_id(texts, "doc_id"), shingle_words, hot_frequency)
     profiles = stage_table(_profiles(sizes, bundles, ratio), "profiles")
     nodes = stage_table(_nodes(profiles), "nodes")
+    if not count_links:
+        nodes = _with_families(nodes, ratio, block_entries)
     promising = stage_table(_filter_groups(nodes, ratio, block_entries), "promising-groups")
     links = stage_table(_verify_members(nodes, promising, ratio, block_entries), "links")
     linked = lookup(profiles.select("doc_id", "profile"), _node_classes(nodes, links, ratio), ["profile"])
-    return sizes.join(linked, "doc_id", "left").select(
+    classes = sizes.join(linked, "doc_id", "left").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
         F.coalesce("component", "doc_id").alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, key: str = "doc_id", **options: object) -> DataFrame:
     """Of each class that `jaccard_classes` finds with these options, the row with the smallest id, unchanged."""
     corpus = one_row_per_id(documents, key)
-    classes = jaccard_classes(corpus, key=key, **options)
+    classes = jaccard_classes(corpus, key=key, count_links=False, **options)
     redundant = classes.where(F.col("component_id") != F.col("doc_id")).select("doc_id", "component_id")
     packed = corpus.select(column(key).cast("bigint").alias("doc_id"), whole_row(corpus))
     return lookup(packed, redundant, ["doc_id"], "left").where(F.col("component_id").isNull()).select("row.*")
@@ -126,62 +138,68 @@ def _nodes(profiles: DataFrame) -> DataFrame:
         .withColumn("prefix", F.slice("bundles", 1, F.size("reaches")))
         .withColumn("group", _digest("size", "n_shared", "prefix"))
         .withColumn("load", F.ceil(F.size("bundles") / _BUNDLES_PER_ENTRY))
+        .withColumn("family", F.lit(None).cast("bigint"))
     )
 
 
-def _filter_groups(nodes: DataFrame, ratio: Fraction, block_entries: int) -> DataFrame:
-    """Each group under those of its prefix bundles at which it has a possible partner."""
+def _postings(nodes: DataFrame) -> DataFrame:
+    """Each group under each `bundle` of its prefix, with that bundle's `reach` and the `recent` ones before it."""
     position = F.col("position")
     n_recent = F.least(position, F.lit(_RECENT_BUNDLES))
-    postings = (
-        nodes.groupBy("group", "size", "prefix", "reaches")
+    return (
+        nodes.groupBy("group", "family", "size", "prefix", "reaches")
         .agg(F.count("*").alias("n_members"), F.sum("load").alias("load"))
         .select("*", F.posexplode("prefix").alias("position", "bundle"))
         .withColumn("reach", F.col("reaches")[position])
         .withColumn("recent", F.slice("prefix", position - n_recent + 1, n_recent))
         .drop("prefix", "reaches")
     )
-    blocked = _with_block_count(postings, F.lit(1), block_entries)
-    entry = ("group", "size", "reach", "recent", "n_members", "load")
-    result = "bundle bigint, group binary, reach bigint, recent array<bigint>, load bigint"
-    return _in_tiles(blocked, entry, filter_groups, ratio, result).distinct()
+
+
+def _with_families(nodes: DataFrame, ratio: Fraction, block_entries: int) -> DataFrame:
+    """Set the `family` of the nodes that a few tiles of their longest lists connect, and part the groups by it.
+
+    Families rest on verified links. A link that this search misses is found by the join that follows.
+    """
+    postings = _postings(nodes)
+    lengths = long_lists(postings, F.col("load"), block_entries).select("bundle", F.col("n_blocks").alias("length"))
+    crowded = measure(lengths.where(F.col("length") > _CROWDED_BLOCKS))
+    if not crowded.n_rows:
+        return nodes
+    rank = F.row_number().over(Window.partitionBy("group").orderBy(F.desc("length"), "bundle"))
+    longest = lookup(postings, crowded, ["bundle"]).withColumn("rank", rank).where(F.col("rank") <= _LISTS_PER_GROUP)
+    members = _members(nodes, stage_table(longest, "crowded-postings"), block_entries)
+    tiles = spanning_tiles(members, ("node", "size", "bundles", "weights"))
+    links = stage_table(_work_on(tiles, connect_members, ratio, "a bigint, b bigint"), "family-links")
+    named = nodes.drop("family").join(connected_components(links).toDF("node", "family"), "node", "left")
+    return stage_table(named.withColumn("group", _digest("group", "family")), "families")
+
+
+def _filter_groups(nodes: DataFrame, ratio: Fraction, block_entries: int) -> DataFrame:
+    """Each group under those of its prefix bundles at which it has a possible partner."""
+    entries = with_layout(_postings(nodes), F.lit(1), block_entries)
+    tiles = open_tiles(entries, ("group", "family", "size", "reach", "recent", "n_members", "load"))
+    result = "bundle bigint, group binary, family bigint, reach bigint, recent array<bigint>, load bigint"
+    return _work_on(tiles, filter_groups, ratio, result).distinct()
 
 
 def _verify_members(nodes: DataFrame, promising: DataFrame, ratio: Fraction, block_entries: int) -> DataFrame:
     """Rows of `node`, a `root` that it is connected to, and a part of its count of linked documents."""
-    postings = F.collect_list(F.struct("bundle", "n_blocks", "reach", "recent")).alias("postings")
-    per_group = _with_block_count(promising, F.col("load"), block_entries).groupBy("group").agg(postings)
-    members = lookup(nodes, per_group, ["group"]).select("*", F.inline("postings"))
     entry = ("node", "n_docs", "size", "reach", "recent", "bundles", "weights")
-    return _in_tiles(members, entry, verify_members, ratio, "node bigint, root bigint, n_linked bigint")
+    tiles = open_tiles(_members(nodes, promising, block_entries), entry)
+    in_families = nodes.where(F.col("family").isNotNull()).select("node", "family", F.lit(0))
+    return _work_on(tiles, verify_members, ratio, "node bigint, root bigint, n_linked bigint").union(in_families)
 
 
-def _with_block_count(postings: DataFrame, load: Column, block_entries: int) -> DataFrame:
-    """Add `n_blocks`, the number of pieces that the list of a posting's bundle has to be cut into."""
-    long_lists = postings.groupBy("bundle").agg(F.ceil(F.sum(load) / block_entries).alias("n_blocks"))
-    return lookup(postings, long_lists.where(F.col("n_blocks") > 1), ["bundle"], "left").fillna({"n_blocks": 1})
+def _members(nodes: DataFrame, postings: DataFrame, block_entries: int) -> DataFrame:
+    """Each node under every posting of its group, with the layout of that posting's list."""
+    listed = F.collect_list(F.struct("bundle", *LAYOUT, "reach", "recent")).alias("postings")
+    per_group = with_layout(postings, F.col("load"), block_entries).groupBy("group").agg(listed)
+    return lookup(nodes, per_group, ["group"]).select("*", F.inline("postings"))
 
 
-def _in_tiles(entries: DataFrame, fields: Sequence[str], work: Callable, ratio: Fraction, result: str) -> DataFrame:
-    """Deal each bundle's entries into blocks by their first field, and do `work` on every two blocks of a bundle."""
-    block, other = F.col("block"), F.col("other")
-    tile = {"low": F.least(block, other), "high": F.greatest(block, other)}
-    both_blocks_filled = F.col("left").isNotNull() & (F.col("right").isNotNull() | (F.col("low") == F.col("high")))
-    return (
-        entries.withColumn("block", F.pmod(F.xxhash64(fields[0]), "n_blocks"))
-        .groupBy("bundle", "n_blocks", "block")
-        .agg(F.collect_list(F.struct(*fields)).alias("entries"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .withColumns(tile)
-        .repartition(shuffle_partitions(entries.sparkSession), "bundle", *tile)
-        .groupBy("bundle", *tile)
-        .agg(
-            F.first(F.when(block <= other, F.col("entries")), ignorenulls=True).alias("left"),
-            F.first(F.when(block > other, F.col("entries")), ignorenulls=True).alias("right"),
-        )
-        .where(both_blocks_filled)
-        .mapInArrow(lambda batches: each_tile(batches, work, ratio), result)
-    )
+def _work_on(tiles: DataFrame, work: Callable, ratio: Fraction, result: str) -> DataFrame:
+    return tiles.mapInArrow(lambda batches: each_tile(batches, work, ratio), result)
 
 
 def _node_classes(nodes: DataFrame, links: DataFrame, ratio: Fraction) -> DataFrame:
@@ -195,6 +213,6 @@ def _node_classes(nodes: DataFrame, links: DataFrame, ratio: Fraction) -> DataFr
     outward = links.groupBy("node").agg(F.sum("n_linked").alias("n_linked")).join(components, "node")
     return (
         nodes.join(outward, "node", "left")
+        .where(F.col("component").isNotNull() | (n_links > 0))
         .select("profile", F.coalesce("component", "node").alias("component"), n_links.alias("n_links"))
-        .where(F.col("n_links") > 0)
     )

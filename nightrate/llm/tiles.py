@@ -29,13 +29,19 @@ def each_tile(
 
 
 def filter_groups(bundle: int, left: pa.StructArray, right: pa.StructArray, threshold: Fraction) -> Columns:
-    """The groups that have a possible partner here, which for a group of several members may be the group itself."""
+    """The groups that have a possible partner here, which for a group of several members may be the group itself.
+
+    Groups of one family are connected already, and are no partners of each other.
+    """
     possible = _possible_pairs(left, right, threshold)
+    own, other = left.field("family"), right.field("family")
+    in_families = np.ix_(*(family.is_valid().to_numpy(zero_copy_only=False) for family in (own, other)))
+    possible[in_families] &= np.not_equal.outer(own.drop_null().to_numpy(), other.drop_null().to_numpy())
     if left is right:
         possible[np.diag_indices(len(left))] &= _numbers(left, "n_members") > 1
     sides = (left.filter(possible.any(axis=1)), right.filter(possible.any(axis=0)))
     kept = sides[0] if left is right else pa.concat_arrays(sides)
-    fields = {name: kept.field(name) for name in ("group", "reach", "recent", "load")}
+    fields = {name: kept.field(name) for name in ("group", "family", "reach", "recent", "load")}
     return {"bundle": np.full(len(kept), bundle), **fields}
 
 
@@ -51,7 +57,7 @@ def verify_members(bundle: int, left: pa.StructArray, right: pa.StructArray, thr
     # One earlier bundle in common outweighs all the others.
     weights = np.where(is_earlier, -sizes.max(initial=0), left.field("weights").flatten().to_numpy())
     overlaps = _common_weight(left.field("bundles"), right.field("bundles"), weights)[rows, columns].astype(np.int64)
-    linked = overlaps * threshold.denominator >= (sizes - overlaps) * threshold.numerator
+    linked = _are_similar(overlaps, sizes, threshold)
     rows, columns = rows[linked], columns[linked]
     ends = _numbers(left, "node")[rows], _numbers(right, "node")[columns]
     nodes, roots = smallest_connected(*ends)
@@ -61,6 +67,21 @@ def verify_members(bundle: int, left: pa.StructArray, right: pa.StructArray, thr
     return {"node": nodes, "root": roots, "n_linked": n_linked}
 
 
+def connect_members(_bundle: int, left: pa.StructArray, right: pa.StructArray, threshold: Fraction) -> Columns:
+    """Each member `a` with links here and the smallest member `b` that they lead to, whatever else the pairs share."""
+    weights = left.field("weights").flatten().to_numpy()
+    overlaps = _common_weight(left.field("bundles"), right.field("bundles"), weights).astype(np.int64)
+    sizes = np.add.outer(_numbers(left, "size"), _numbers(right, "size"))
+    own, other = _numbers(left, "node"), _numbers(right, "node")
+    rows, columns = np.nonzero(_are_similar(overlaps, sizes, threshold) & np.not_equal.outer(own, other))
+    nodes, roots = smallest_connected(own[rows], other[columns])
+    return {"a": nodes, "b": roots}
+
+
+def _are_similar(overlaps: np.ndarray, summed_sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    return overlaps * threshold.denominator >= (summed_sizes - overlaps) * threshold.numerator
+
+
 def _numbers(entries: pa.StructArray, name: str) -> np.ndarray:
     return entries.field(name).to_numpy()
 

@@ -1,15 +1,18 @@
 import random
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from nightrate.llm import queries, shingles
+from nightrate.llm import near_duplicates, queries, shingles
 from nightrate.llm.components import connected_components, smallest_connected
 from nightrate.llm.near_duplicates import drop_near_duplicates, jaccard_classes
+from nightrate.llm.posting_lists import open_tiles, with_layout
 from nightrate.llm.shingles import shingle_sets
 from nightrate.plans.limits import ROWS_PER_TASK_SETTING, small_table
 from tests.helpers import assert_same_rows, session_settings
@@ -82,6 +85,41 @@ def test_a_tiny_vocabulary_without_broadcasts(spark, tight_limits):
     assert_same_rows(jaccard_classes(texts_table(spark, texts), 1, 0.75, block_entries=16), expected)
 
 
+@pytest.mark.parametrize(("width", "threshold"), [(5, 0.8), (3, 0.6)])
+def test_the_classes_are_the_same_when_links_are_not_counted(spark, width, threshold):
+    texts = families()
+    options = {"count_links": False, "block_entries": 2, "hot_frequency": 12}
+    expected = [row[:3] for row in by_comparing_all_pairs(dict(enumerate(texts)), width, threshold)]
+    assert_same_rows(jaccard_classes(texts_table(spark, texts), width, threshold, **options), expected)
+
+
+def test_all_entries_of_a_list_meet_once_except_within_its_largest_family(spark):
+    family_of = dict(enumerate([7] * 20 + [8] * 6 + [None] * 5))
+    postings = small_table(spark, family_of.items(), "node bigint, family bigint").withColumn("bundle", F.lit(1))
+    tiles = open_tiles(with_layout(postings, F.lit(1), 4), ["node"]).select("left.node", "right.node").collect()
+    met = [pair for left, right in tiles for pair in (product(left, right) if right else combinations(left, 2))]
+    expected = [[a, b] for a, b in combinations(family_of, 2) if not family_of[a] == family_of[b] == 7]
+    assert sorted(map(sorted, met)) == expected
+
+
+def test_a_large_family_is_not_compared_pair_by_pair(spark, monkeypatch):
+    n_tiles = []
+
+    def counted_tiles(entries, fields):
+        tiles = open_tiles(entries, fields)
+        n_tiles.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "open_tiles", counted_tiles)
+    base = prose(60, 300).split()
+    # Every edit is shared by several copies, so no two of the 435 collapse into one node.
+    edits = combinations(range(5, 300, 10), 2)
+    texts = [" ".join("edit" if place in edited else word for place, word in enumerate(base)) for edited in edits]
+    kept = drop_near_duplicates(texts_table(spark, [*texts, prose(61, 300)]), block_entries=32)
+    assert sorted(row.doc_id for row in kept.collect()) == [0, len(texts)]
+    assert max(n_tiles) <= 30
+
+
 def test_supplied_documents(spark, sample_dir):
     texts = {row["doc_id"]: row["text"] for row in supplied(sample_dir, "documents")}
     assert_same_rows(queries.near_duplicate_classes(spark, sample_dir), by_comparing_all_pairs(texts, 4, 0.85))
