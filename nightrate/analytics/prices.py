@@ -11,6 +11,7 @@ from nightrate.operators.distribution import Distribution
 from nightrate.operators.histogram import histogram
 from nightrate.operators.ranking import with_row_number
 from nightrate.plans.joins import lookup
+from nightrate.plans.staging import SmallGroups
 from nightrate.preparation.features import OTHER
 
 PRICE_BINS = 60
@@ -57,6 +58,7 @@ def room_type_boxes(prices: Distribution) -> DataFrame:
     """Box plot statistics per `room_type`, numbered by falling count within each group of the other keys."""
     within = [key for key in prices.keys if key != "room_type"]
     boxes = box_statistics(prices).withColumnRenamed("n_rows", "n_listings")
+    boxes = SmallGroups(boxes) if prices.has_small_groups else boxes
     ordered = with_row_number(boxes, "order_no", [F.desc("n_listings"), "room_type"], within)
     return ordered.select(*within, "room_type", "order_no", "n_listings", *BOX_COLUMNS)
 

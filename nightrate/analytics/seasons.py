@@ -16,13 +16,13 @@ def monthly_availability(listings: DataFrame) -> DataFrame:
     return availability_calendar(counted, listings.sparkSession.range(1, numPartitions=1).select())
 
 
-def availability_calendar(counted: DataFrame, groups: DataFrame) -> DataFrame:
+def availability_calendar(counted: DataFrame, groups: DataFrame, small_groups: bool = False) -> DataFrame:
     """Twelve medians for each row of `groups`, from its columns, `month_no`, `availability_365` and `n_listings`."""
     keys = [*groups.columns, "month_no"]
     calendar = groups.select("*", every_month().alias("month_no"))
     rows = counted.select(*keys, "availability_365", "n_listings").unionByName(calendar, allowMissingColumns=True)
     return (
-        Distribution.of(rows, "availability_365", keys, "n_listings")
+        Distribution.of(rows, "availability_365", keys, "n_listings", small_groups)
         .summary(median_availability=0.5)
         .where(F.col("month_no").isNotNull())
         .select(*keys, month_name(F.col("month_no")).alias("month_name"), "n_values", "median_availability")

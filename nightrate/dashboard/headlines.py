@@ -8,22 +8,23 @@ from pyspark.sql import functions as F
 from nightrate.dashboard.selections import count_selected, every_subset, in_subset, offered_facets
 from nightrate.operators.distribution import Distribution
 from nightrate.plans.joins import join_null_safe
-from nightrate.plans.staging import measure
+from nightrate.plans.staging import SmallGroups, measure
 
 HEADLINE_COLUMNS = ("n_listings", "median_price", "mean_price", "n_boroughs")
 
 
-def headline_figures(view: DataFrame, keys: Sequence[str] = (), weight: str | None = None) -> DataFrame:
+def headline_figures(
+    view: DataFrame, keys: Sequence[str] = (), weight: str | None = None, small_groups: bool = False
+) -> DataFrame:
     """The headline figures per group, from one pass. `n_boroughs` is null if the view has no boroughs.
 
-    With `weight`, each row stands for that many listings.
+    With `weight`, each row stands for that many listings. With `small_groups`, each group is known to fit one task.
     """
     has_boroughs = "borough" in view.columns
-    counts = measure(
-        view.groupBy(
-            *keys, (F.col("borough") if has_boroughs else F.lit("")).alias("_borough"), F.col("price").alias("value")
-        ).agg((F.sum(weight) if weight else F.count("*")).alias("weight"))
-    )
+    counted = view.groupBy(
+        *keys, (F.col("borough") if has_boroughs else F.lit("")).alias("_borough"), F.col("price").alias("value")
+    ).agg((F.sum(weight) if weight else F.count("*")).alias("weight"))
+    counts = SmallGroups(counted) if small_groups else measure(counted)
     figures = Distribution(counts, tuple(keys)).summary(median_price=0.5)
     boroughs = counts.frame.groupBy(*keys).agg(F.count_distinct("_borough").alias("n_boroughs"))
     if not has_boroughs:

@@ -16,38 +16,47 @@ from nightrate.operators.density import density_curve
 from nightrate.operators.distribution import Distribution
 from nightrate.operators.histogram import histogram
 from nightrate.operators.sampling import sample_per_group
+from nightrate.plans.limits import rows_per_task
 from nightrate.plans.parallel import spread
-from nightrate.plans.staging import checkpoint
+from nightrate.plans.staging import measure
 
 PAGE = ["upload_id", "filter_id"]
 
 
 class UploadPages:
-    """Parses and matches the uploads once, for all charts to share."""
+    """Parses the uploads once, for all charts to share.
+
+    Pages hold many times more rows than the files, so only the files' records are stored and shuffled. A file arrives
+    as one value, so it fits one task, and that task makes all of its pages.
+    """
 
     def __init__(self, uploads: DataFrame, selections: DataFrame) -> None:
-        view = checkpoint(upload_view(spread(uploads, "upload_id")))
+        spark, records = uploads.sparkSession, measure(upload_view(spread(uploads, "upload_id")))
+        needed = min(records.n_rows * selections.count() // rows_per_task(spark), uploads.count())
+        view = records.frame.repartition(max(needed, spark.sparkContext.defaultParallelism), "upload_id")
         files = view.groupBy("upload_id", OFFERED, "can_availability").agg(F.sum("n_listings").alias("n_total"))
-        self.pages = checkpoint(every_selection(files, selections))
-        self.shown = checkpoint(match_selections(view.where(F.col("n_listings") > 0), selections, *view.columns))
+        self.pages = every_selection(files, selections)
+        self.shown = match_selections(view.where(F.col("n_listings") > 0), selections, *view.columns)
 
     def charts(self, scatter_points: int = SCATTER_POINTS) -> dict[str, Callable[[], DataFrame]]:
         """A builder for each chart's table. A page has no rows in a chart whose columns its file lacks."""
-        prices = Distribution.of(self.shown, "price", PAGE)
+        prices = Distribution.of(self.shown, "price", PAGE, small_groups=True)
         dated = self.shown.where("can_availability").withColumn("month_no", month_number(F.col("month_name")))
+        with_calendar = self.pages.where("can_availability").select(PAGE)
         points = self.shown.where("can_scatter").select(*PAGE, "record_no", "accommodates", "price", "room_type")
         return {
             "histogram": lambda: histogram(prices, PRICE_BINS),
             "density": lambda: density_curve(prices, "price").drop("bandwidth"),
-            "box": lambda: room_type_boxes(boxed_prices(self.shown, *PAGE)),
-            "availability": lambda: availability_calendar(dated, self.pages.where("can_availability").select(PAGE)),
-            "scatter": lambda: sample_per_group(points, PAGE, "record_no", scatter_points),
+            "box": lambda: room_type_boxes(boxed_prices(self.shown, *PAGE, small_groups=True)),
+            "availability": lambda: availability_calendar(dated, with_calendar, small_groups=True),
+            "scatter": lambda: sample_per_group(points, PAGE, "record_no", scatter_points, small_groups=True),
         }
 
     def headlines(self, charts: Mapping[str, DataFrame]) -> DataFrame:
         """One row per page, also if it shows nothing: the headline figures, and a summary of its `charts`."""
         blank = self.pages.select(*PAGE, F.lit(0).alias("n_listings"))
-        figures = headline_figures(self.shown.unionByName(blank, allowMissingColumns=True), PAGE, "n_listings")
+        listings = self.shown.unionByName(blank, allowMissingColumns=True)
+        figures = headline_figures(listings, PAGE, "n_listings", small_groups=True)
         size = F.count("*").cast("int")
         summaries = {
             "box": [size.alias("n_boxes"), F.min_by("room_type", "order_no").alias("top_room_type")],

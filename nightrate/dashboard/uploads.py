@@ -142,9 +142,10 @@ def upload_choices(uploads: DataFrame) -> DataFrame:
     return filter_choices(upload_view(uploads), "upload_id")
 
 
-def boxed_prices(view: DataFrame, *keys: str) -> Distribution:
+def boxed_prices(view: DataFrame, *keys: str, small_groups: bool = False) -> Distribution:
     """The prices by room type in those rows of an `upload_view` that a box plot shows."""
-    return Distribution.of(view.where("can_box").dropna(subset="room_type"), "price", [*keys, "room_type"])
+    typed = view.where("can_box").dropna(subset="room_type")
+    return Distribution.of(typed, "price", [*keys, "room_type"], small_groups=small_groups)
 
 
 def upload_boxes(uploads: DataFrame) -> DataFrame:

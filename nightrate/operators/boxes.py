@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.operators.distribution import Distribution
-from nightrate.plans.joins import lookup
 
 WHISKER_REACH = 1.5
 BOX_COLUMNS = ("q1", "median", "q3", "whisker_lo", "whisker_hi")
@@ -16,11 +15,10 @@ def box_statistics(values: Distribution) -> DataFrame:
     A whisker ends at the furthest value within 1.5 interquartile ranges of the box, and never inside the box.
     """
     keys, box = values.keys, ["n_rows", "q1", "median", "q3"]
-    quartiles = values.summary(q1=0.25, median=0.5, q3=0.75).select(*keys, *box)
     q1, q3, observed = F.col("q1"), F.col("q3"), F.col("value")
     reach = WHISKER_REACH * (q3 - q1)
     return (
-        lookup(values.counts.gathered, quartiles, keys)
+        values.with_quantiles(q1=0.25, median=0.5, q3=0.75)
         .groupBy(*keys, *box)
         .agg(
             F.least(F.min(F.when(observed >= q1 - reach, observed)), q1).alias("whisker_lo"),

@@ -8,13 +8,13 @@ of a percent of the exact sum, and the work after the first aggregation follows
 import math
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nightrate.operators.distribution import Distribution
-from nightrate.plans.joins import lookup
 from nightrate.plans.limits import small_table
-from nightrate.plans.staging import measure
 
 GRID_POINTS = 200
 
@@ -24,6 +24,8 @@ CURVE_REACH = 9
 CURVE_CELLS_PER_BANDWIDTH = 64
 SURFACE_REACH = 4.5
 SURFACE_CELLS_PER_BANDWIDTH = 5
+# A curve's cells are added to its grid this many at a time.
+CELLS_AT_ONCE = 256
 
 # Points whose squared correlation is this close to 1 lie on a line, up to floating-point noise.
 SINGULAR_TOLERANCE = 1e-12
@@ -33,41 +35,46 @@ def density_curve(values: Distribution, name: str, margin: float = 0, points: in
     """The density of each group's values: the keys, `point_no`, the position as `name`, `bandwidth` and `density`.
 
     The grid spans the group's range plus `margin` bandwidths at each end. Groups with fewer than two distinct values
-    have no rows.
+    have no rows. A group's grid points are made after the last shuffle, since they can far outnumber its values.
     """
     keys, counts = values.keys, values.counts.gathered.withColumnRenamed("value", "x").dropna(subset="x")
     x, weight, n, bandwidth, start, step = map(F.col, ("x", "weight", "n", "bandwidth", "start", "step"))
-    mean = F.sum(weight * x) / F.sum(weight)
-    extents = (
-        counts.groupBy(*keys)
-        .agg(F.sum(weight).alias("n"), mean.alias("mean"), F.min(x).alias("lo"), F.max(x).alias("hi"))
-        .where(F.col("lo") < F.col("hi"))
-    )
-    deviation = F.sqrt(F.sum(weight * F.pow(x - F.col("mean"), 2)) / (F.sum(weight) - 1))
     lo, hi = F.col("lo") - margin * bandwidth, F.col("hi") + margin * bandwidth
-    grids = measure(
-        lookup(counts, extents, keys)
-        .groupBy(*extents.columns)
-        .agg((deviation * F.pow(n, -1 / 5)).alias("bandwidth"))
-        .select(*keys, "n", "bandwidth", lo.alias("start"), ((hi - lo) / (points - 1)).alias("step"))
-    )
-    grid = grids.frame.columns
-    cell = F.floor((x - start) / bandwidth * CURVE_CELLS_PER_BANDWIDTH)
-    position = start + F.col("point_no") * step
-    kernels = (
-        lookup(counts, grids, keys)
-        .groupBy(*grid, cell)
-        .agg(F.sum(weight).alias("weight"), mean.alias("x"))
-        .withColumn("point_no", _points_near((x - start) / step, CURVE_REACH * bandwidth / step, points))
-        .select(*grid, "point_no", (weight * _bell((position - x) / bandwidth)).alias("mass"))
-    )
-    every_point = grids.frame.select(*grid, _every_point(points).alias("point_no"), F.lit(0.0).alias("mass"))
-    return (
-        kernels.union(every_point)
-        .groupBy(*grid, "point_no")
-        .agg((F.sum("mass") / (n * bandwidth * math.sqrt(math.tau))).alias("density"))
-        .select(*keys, "point_no", position.alias(name), "bandwidth", "density")
+    extents = values.with_aggregates(counts, n=F.sum(weight), total=F.sum(weight * x), lo=F.min(x), hi=F.max(x))
+    squares = F.sum(weight * F.pow(x - F.col("total") / n, 2))
+    grid = [*keys, "n", "bandwidth", "start", "step"]
+    cells = (
+        values.with_aggregates(extents.where(F.col("lo") < F.col("hi")), squares=squares)
+        .withColumn("bandwidth", F.sqrt(F.try_divide("squares", n - 1)) * F.pow(n, -1 / 5))
+        .withColumns({"start": lo, "step": (hi - lo) / (points - 1)})
+        .groupBy(*grid, F.floor((x - start) / bandwidth * CURVE_CELLS_PER_BANDWIDTH))
+        .agg(F.sum(weight).alias("weight"), (F.sum(weight * x) / F.sum(weight)).alias("x"))
+        .groupBy(*grid)
+        .agg(F.sort_array(F.collect_list(F.struct(((x - start) / step).alias("centre"), weight))).alias("cells"))
     )
+    masses = F.posexplode(_curve_masses(F.col("cells"), bandwidth / step, points)).alias("point_no", "mass")
+    position, density = start + F.col("point_no") * step, F.col("mass") / (n * bandwidth * math.sqrt(math.tau))
+    curves = cells.select(*grid, masses)
+    return curves.select(*keys, "point_no", position.alias(name), "bandwidth", density.alias("density"))
+
+
+def _curve_masses(cells: Column, width: Column, points: int) -> Column:
+    """What an array of cells, each a `centre` and a `weight`, adds to every grid point. Lengths are in grid steps."""
+    grid = np.arange(points)
+
+    @F.arrow_udf("array<double>")
+    def masses(curves: pa.Array, widths: pa.Array) -> pa.Array:
+        centres, weights = (field.to_numpy() for field in curves.flatten().flatten())
+        sizes, totals = curves.value_lengths().to_numpy(), np.zeros((len(curves), points))
+        for total, size, end, width in zip(totals, sizes, np.cumsum(sizes), widths.to_numpy(), strict=True):
+            for first in range(end - size, end, CELLS_AT_ONCE):
+                some = slice(first, min(first + CELLS_AT_ONCE, end))
+                steps = np.abs(grid - centres[some, None])
+                is_near = steps < CURVE_REACH * width + 1
+                total += weights[some] @ np.exp(-0.5 * (steps / width) ** 2, np.zeros_like(steps), where=is_near)
+        return pa.ListArray.from_arrays(np.arange(len(curves) + 1, dtype=np.int32) * points, totals.ravel())
+
+    return masses(cells, width)
 
 
 @dataclass(frozen=True)

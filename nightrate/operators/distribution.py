@@ -5,6 +5,9 @@ first reduced to a count per distinct value, which combines before the shuffle a
 has too many values, it is cut into slices at sketched points, and every slice that holds none of the wanted ranks is
 merged into a single weighted row. That shrinks the group a few hundredfold per pass and leaves the wanted
 order statistics as they are, so the result is exact at any size.
+
+A caller who knows that every group fits one task says so with `small_groups`. Nothing is then stored, measured or
+joined, so rows that are already partitioned by some of the keys go through all steps without a shuffle.
 """
 
 from collections.abc import Callable, Collection, Sequence
@@ -13,12 +16,12 @@ from fractions import Fraction
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nightrate.plans.joins import lookup
 from nightrate.plans.limits import rows_per_task
-from nightrate.plans.staging import Measured, checkpoint, measure
+from nightrate.plans.staging import Measured, SmallGroups, checkpoint, measure
 
 MAX_SLICES = 1024
 
@@ -27,15 +30,22 @@ MAX_SLICES = 1024
 class Distribution:
     """How often each value occurs in each group: rows of the keys, `value` and `weight`. Null is counted too."""
 
-    counts: Measured
+    counts: Measured | SmallGroups
     keys: tuple[str, ...]
 
     @classmethod
-    def of(cls, rows: DataFrame, value: str, keys: Sequence[str] = (), weight: str | None = None) -> "Distribution":
+    def of(
+        cls,
+        rows: DataFrame,
+        value: str,
+        keys: Sequence[str] = (),
+        weight: str | None = None,
+        small_groups: bool = False,
+    ) -> "Distribution":
         """Count the values of one column, in a single pass. With `weight`, each row counts that many times."""
         total = F.sum(weight) if weight else F.count("*")
         counts = rows.groupBy(*keys, F.col(value).cast("double").alias("value")).agg(total.alias("weight"))
-        return cls(measure(counts), tuple(keys))
+        return cls(SmallGroups(counts) if small_groups else measure(counts), tuple(keys))
 
     @classmethod
     def of_distinct(cls, rows: DataFrame, value: Column) -> "Distribution":
@@ -47,9 +57,13 @@ class Distribution:
         """Count the values of several columns in a single pass, with `column_name` as the key."""
         return cls.of(long_form(rows, names), "value", ["column_name"])
 
+    @property
+    def has_small_groups(self) -> bool:
+        return isinstance(self.counts, SmallGroups)
+
     def regroup(self, keys: Sequence[str]) -> "Distribution":
-        """The distribution by some of the keys only, without another pass over the rows."""
-        return Distribution(self.counts, tuple(keys))
+        """The distribution by some of the keys only. Stored counts need no further pass over the rows."""
+        return Distribution(measure(self.counts.frame) if self.has_small_groups else self.counts, tuple(keys))
 
     def within(self, key: str, value: object) -> "Distribution":
         """The distribution, by the other keys, of the rows with one value of a key."""
@@ -84,6 +98,28 @@ class Distribution:
             )
         )
 
+    def with_aggregates(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+        """Add plain aggregates over their group to rows that are derived from the counts."""
+        if self.has_small_groups:
+            group = Window.partitionBy(*self.keys)
+            return rows.withColumns({name: aggregate.over(group) for name, aggregate in aggregates.items()})
+        by_group = rows.groupBy(*self.keys).agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+        return lookup(rows, by_group, self.keys)
+
+    def with_quantiles(self, **quantiles: float) -> DataFrame:
+        """The counts, each beside the `n_rows` and the named quantiles that `summary` gives its group."""
+        if not self.has_small_groups:
+            by_group = self.summary(**quantiles).select(*self.keys, "n_rows", *quantiles)
+            return lookup(self.counts.gathered, by_group, self.keys)
+        group = Window.partitionBy(*self.keys)
+        return self._ranked_runs(quantiles.values()).select(
+            *self.keys,
+            "value",
+            "weight",
+            F.coalesce(F.sum("weight").over(group), F.lit(0)).alias("n_rows"),
+            *[_quantile(probability, True, group).alias(name) for name, probability in quantiles.items()],
+        )
+
     def cut_points(self, bins: int) -> DataFrame:
         """One row per group with two or more distinct values: the rising `cuts` that divide it into at most `bins`.
 
@@ -140,13 +176,16 @@ def _position(probability: float) -> Column:
     return share.numerator * (F.col("n_values") - 1) / share.denominator
 
 
-def _quantile(probability: float, interpolate: bool) -> Column:
+def _quantile(probability: float, interpolate: bool, window: WindowSpec | None = None) -> Column:
+    def of_group(aggregate: Column) -> Column:
+        return aggregate if window is None else aggregate.over(window)
+
     position = _position(probability)
-    lower = F.min(F.when(F.col("end_rank") > F.floor(position), F.col("value")))
+    lower = of_group(F.min(F.when(F.col("end_rank") > F.floor(position), F.col("value"))))
     if not interpolate:
         return lower
-    upper = F.min(F.when(F.col("end_rank") > F.ceil(position), F.col("value")))
-    return lower + (upper - lower) * F.max(position - F.floor(position))
+    upper = of_group(F.min(F.when(F.col("end_rank") > F.ceil(position), F.col("value"))))
+    return lower + (upper - lower) * of_group(F.max(position - F.floor(position)))
 
 
 def _thin(runs: DataFrame, keys: Sequence[str], probabilities: Collection[float]) -> DataFrame:

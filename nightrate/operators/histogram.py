@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nightrate.operators.distribution import Distribution
-from nightrate.plans.joins import lookup
 
 
 def histogram(values: Distribution, bins: int) -> DataFrame:
@@ -14,16 +13,13 @@ def histogram(values: Distribution, bins: int) -> DataFrame:
     includes its upper edge. A range of one value is widened by 0.5 each way. A group without values has no rows.
     """
     counts, keys = values.counts.gathered.where(F.col("value").isNotNull()), values.keys
-    margin = F.when(F.min("value") == F.max("value"), 0.5).otherwise(0.0)
-    ranges = (
-        counts.groupBy(*keys)
-        .agg((F.min("value") - margin).alias("start"), (F.max("value") + margin).alias("stop"))
-        .where(F.col("start").isNotNull())
-    )
+    lowest, highest = F.col("lowest"), F.col("highest")
+    margin = F.when(lowest == highest, 0.5).otherwise(0.0)
     start, width = F.col("start"), F.col("stop") - F.col("start")
     bin_no = F.least(F.floor(bins * (F.col("value") - start) / width) + 1, F.lit(bins)).cast("int")
     filled = (
-        lookup(counts, ranges, keys)
+        values.with_aggregates(counts, lowest=F.min("value"), highest=F.max("value"))
+        .withColumns({"start": lowest - margin, "stop": highest + margin})
         .groupBy(*keys, "start", "stop", bin_no.alias("bin_no"))
         .agg(F.sum("weight").alias("n"))
         .groupBy(*keys, "start", "stop")

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from nightrate.plans.joins import lookup
 from nightrate.plans.limits import rows_per_task
-from nightrate.plans.staging import Measured, checkpoint, measure
+from nightrate.plans.staging import Measured, SmallGroups, checkpoint, measure
 
 Order = Sequence[Column | str]
 
 _BLOCK = "_block"
 
 
-def with_row_number(rows: DataFrame, name: str, order: Order, within: Sequence[str] = ()) -> DataFrame:
+def with_row_number(rows: DataFrame | SmallGroups, name: str, order: Order, within: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each group from 1. `order` must have no ties within a group."""
     return with_running_totals(rows, {name: F.lit(1)}, order, within).withColumn(name, F.col(name).cast("int"))
 
@@ -32,14 +32,14 @@ def with_rank(rows: DataFrame, name: str, score: Column) -> DataFrame:
 
 
 def with_running_totals(
-    rows: DataFrame | Measured, totals: Mapping[str, Column], order: Order, within: Sequence[str] = ()
+    rows: DataFrame | Measured | SmallGroups, totals: Mapping[str, Column], order: Order, within: Sequence[str] = ()
 ) -> DataFrame:
     """Add the running sum of each amount in `totals`, up to and including the row. `order` must have no ties.
 
-    A plain window sorts a whole group in one task, so it is used only if the table is measured to be small.
+    A plain window sorts a whole group in one task, so it is used only if the groups or the table are small.
     A longer table is cut into ranges of the order, which are summed side by side.
     """
-    measured = measure(rows)
+    measured = rows if isinstance(rows, SmallGroups) else measure(rows)
     if measured.fits_one_task:
         return _accumulate(measured.gathered, totals, order, within)
     spark = measured.frame.sparkSession

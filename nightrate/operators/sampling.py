@@ -22,14 +22,29 @@ def with_magnitude(rows: DataFrame, key: str, seed: int = SEED) -> DataFrame:
 
 
 def sample_per_group(
-    rows: DataFrame, groups: Sequence[str], key: str, n: int, seed: int = SEED, counts: DataFrame | None = None
+    rows: DataFrame,
+    groups: Sequence[str],
+    key: str,
+    n: int,
+    seed: int = SEED,
+    counts: DataFrame | None = None,
+    small_groups: bool = False,
 ) -> DataFrame:
     """What `sample_rows` gives for each group on its own.
 
     A first pass counts each group's draws by their power of two, which tells exactly how large a draw can be and
     still be among the smallest `n`. Only the rows up to there, fewer than about 2n per group, are shuffled.
     Where the rows are costly to make, `counts` spares that pass: the groups, `MAGNITUDE` and a part of their `count`.
+    With `small_groups`, each is known to fit one task and is sorted whole.
     """
+    candidates = rows if small_groups else _candidates(rows, groups, key, n, seed, counts)
+    by_draw = Window.partitionBy(*groups).orderBy(random_draw(F.col(key), seed), key)
+    return candidates.withColumn("_place", F.row_number().over(by_draw)).where(F.col("_place") <= n).drop("_place")
+
+
+def _candidates(
+    rows: DataFrame, groups: Sequence[str], key: str, n: int, seed: int, counts: DataFrame | None
+) -> DataFrame:
     drawn = with_magnitude(rows, key, seed)
     so_far = F.sum("count").over(Window.partitionBy(*groups).orderBy(MAGNITUDE))
     cutoffs = (
@@ -41,11 +56,4 @@ def sample_per_group(
         .groupBy(*groups)
         .agg(F.max(MAGNITUDE).alias("_cutoff"))
     )
-    by_draw = Window.partitionBy(*groups).orderBy(random_draw(F.col(key), seed), key)
-    return (
-        lookup(drawn, cutoffs, groups)
-        .where(F.col(MAGNITUDE) <= F.col("_cutoff"))
-        .withColumn("_place", F.row_number().over(by_draw))
-        .where(F.col("_place") <= n)
-        .drop(MAGNITUDE, "_cutoff", "_place")
-    )
+    return lookup(drawn, cutoffs, groups).where(F.col(MAGNITUDE) <= F.col("_cutoff")).drop(MAGNITUDE, "_cutoff")

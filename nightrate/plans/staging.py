@@ -69,6 +69,20 @@ class Measured(NamedTuple):
         return self.frame.coalesce(1) if self.n_rows <= _SHORT_TABLE_ROWS else self.frame
 
 
+class SmallGroups(NamedTuple):
+    """A frame of any length whose groups are known to fit one task each, so it need not be stored and measured."""
+
+    frame: DataFrame
+
+    @property
+    def fits_one_task(self) -> bool:
+        return True
+
+    @property
+    def gathered(self) -> DataFrame:
+        return self.frame
+
+
 def measure(frame: DataFrame | Measured) -> Measured:
     """Checkpoint a frame and take its size, unless that is done, so that the next step can choose its method."""
     if isinstance(frame, Measured):

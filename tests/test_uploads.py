@@ -1,6 +1,7 @@
 """Uploaded CSV files, against a reader that goes character by character. The broken files are made up."""
 
 import random
+import re
 import statistics
 from collections import Counter, defaultdict
 from datetime import datetime
@@ -11,11 +12,13 @@ import numpy as np
 import pytest
 
 from nightrate.dashboard import jobs, queries
+from nightrate.dashboard.upload_pages import UploadPages
 from nightrate.functions.dates import MONTH_NAMES
+from nightrate.sources.data_folder import DataFolder
 from nightrate.sources.publishing import current_version
 from nightrate.streaming.queries import stream_upload_totals
 from tests import brute_force, made_up
-from tests.helpers import assert_same_rows
+from tests.helpers import assert_same_rows, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -237,6 +240,14 @@ def test_the_whole_dashboard_of_every_file_under_every_selection(spark, data_dir
         assert spark.read.parquet(f"{current_version(spark, str(tmp_path))}/{chart}").count() == n_rows
 
 
+@pytest.mark.parametrize("chart", ["histogram", "density", "box", "availability", "scatter"])
+def test_charts_shuffle_the_records_of_files_and_never_the_rows_of_pages(spark, dirty_dir, chart):
+    data = DataFolder(spark, dirty_dir)
+    plan = physical_plan(UploadPages(data.uploads(), data.filters()).charts()[chart]())
+    shuffles = re.findall(r"\bExchange (.*)", plan)
+    assert {key for shuffle in shuffles for key in re.findall(r"(\w+)#", shuffle)} == {"upload_id"}
+
+
 def test_daily_totals_of_the_stream(spark, data_dir, files):
     by_day = defaultdict(list)
     for row in made_up.read_rows(data_dir, "csv_uploads"):
