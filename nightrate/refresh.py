@@ -14,6 +14,7 @@ from nightrate.plans.limits import small_table
 from nightrate.plans.staging import scratch_folder
 from nightrate.preparation.jobs import preprocess
 from nightrate.scoring.jobs import evaluate
+from nightrate.session import wide_projections
 from nightrate.sources import files
 from nightrate.sources.data_folder import DataFolder
 from nightrate.sources.publishing import current_version, publish
@@ -74,7 +75,8 @@ def refresh(
             logger.info("keeping stage %s", stage)
             continue
         logger.info("running stage %s", stage)
-        n_rows, r2 = run(stage)
+        with wide_projections(spark):
+            n_rows, r2 = run(stage)
         progress["stages"][stage] = {"finished_in_run": progress["n_runs"], "n_rows": n_rows, "r2": r2}
         _save_progress(spark, work_dir, progress)
     rows = [(stage, *outcome.values()) for stage, outcome in progress["stages"].items()]

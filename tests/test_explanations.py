@@ -7,6 +7,8 @@ import pandas as pd
 import pytest
 
 from nightrate.models.store import load_model
+from nightrate.models.tree_math import path_table, shapley_values
+from nightrate.models.trees import PRICE_SCALE
 from nightrate.scoring import explanations, queries
 from nightrate.scoring.sql import PARITY_POINTS_SQL
 from nightrate.sources.data_folder import DataFolder
@@ -119,3 +121,21 @@ def test_a_large_tree_with_many_inputs_on_one_path(spark, tmp_path):
 )
 def test_no_rows_without_listings(spark, empty_dir, query):
     assert query(spark, empty_dir).collect() == []
+
+
+def test_listings_that_take_the_same_way_share_their_lookups(spark, tmp_path):
+    thresholds = {f"x{no}": [0.2, 0.5, 0.8] for no in range(4)}
+    nodes = made_up.random_tree(random.Random(5), thresholds, 40)
+    inputs = [{"feature": name, "input_no": no, "fill_value": 0.0} for no, name in enumerate(thresholds)]
+    model_dir = made_up.write_folder(tmp_path, model_inputs=inputs, model_trees=[{"tree_id": 0, "nodes": nodes}])
+    listings, lookups = pd.DataFrame(np.random.default_rng(5).random((2000, 4)), columns=list(thresholds)), []
+
+    class CountingTable(np.ndarray):
+        def take(self, patterns, **options):
+            lookups.append(len(patterns))
+            return np.asarray(self).take(patterns, **options)
+
+    trees, batch = load_model(spark, model_dir).trees, listings.to_numpy().T.copy()
+    values = shapley_values(trees, batch, range(4), lambda shares: path_table(shares).view(CountingTable))
+    np.testing.assert_allclose(PRICE_SCALE * values.T[::20], brute_force.shapley([nodes], listings[::20])[0], atol=1e-8)
+    assert max(lookups) <= 4**4

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from nightrate.catalog import all_queries
 from nightrate.functions.geo import CITY_BOX
 from nightrate.preparation.cleaning import clean
+from nightrate.session import METHOD_LIMIT_SETTING, wide_projections
 from nightrate.sources.data_folder import DataFolder
 from tests.helpers import physical_plan, session_settings
 
@@ -55,3 +56,13 @@ def test_top_lists_do_not_sort_everything(plan_of, name):
 )
 def test_no_rows_are_paired_blindly_or_sent_through_python_one_by_one(plan_of, name):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(name))
+
+
+def test_wide_projections_get_a_method_limit_and_leave_the_session_as_it_was(spark):
+    with session_settings(spark, {METHOD_LIMIT_SETTING: "20000"}):
+        with wide_projections(spark):
+            assert spark.conf.get(METHOD_LIMIT_SETTING) == "20000"
+        spark.conf.unset(METHOD_LIMIT_SETTING)
+        with wide_projections(spark):
+            assert spark.conf.get(METHOD_LIMIT_SETTING) == "8000"
+        assert spark.conf.get(METHOD_LIMIT_SETTING, None) is None
