@@ -20,6 +20,7 @@ from nightrate.plans.limits import small_table
 from nightrate.plans.parallel import run_concurrently
 from nightrate.plans.staging import checkpoint
 from nightrate.scoring.explanations import CONTRIBUTION_COLUMNS, contribution_rows, with_contributions
+from nightrate.session import wide_projections
 from nightrate.training.ensembles import BoostedTrees, Forest
 from nightrate.training.examples import TEST_FOLD, Examples
 from nightrate.training.learners import LINEAR, Learner
@@ -46,7 +47,8 @@ def out_of_fold_predictions(examples: Examples, learner: Learner) -> DataFrame:
 
 def with_fold_r2(predictions: DataFrame) -> DataFrame:
     """Add to out-of-fold predictions the R-squared of their fold."""
-    predictions = checkpoint(predictions)
+    with wide_projections(predictions.sparkSession):
+        predictions = checkpoint(predictions)
     scores = regression_metrics(predictions, ["fold"]).select("fold", F.col("r2").alias("fold_r2"))
     return lookup(predictions, scores, ["fold"])
 
