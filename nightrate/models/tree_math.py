@@ -6,6 +6,7 @@ A batch is a matrix with a row per input and a column per listing.
 
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -134,6 +135,20 @@ def leaf_numbers(
     return numbers
 
 
+def squared_errors(trees: Sequence[Tree], batch: np.ndarray, residual: np.ndarray) -> np.ndarray:
+    """The sum of the squared residuals that are left after each tree. A split that trees share is tested only once."""
+
+    @cache
+    def rows_above(input_no: int, threshold: float) -> np.ndarray:
+        return np.packbits(batch[input_no] > threshold)
+
+    errors, residual = np.zeros(len(trees)), residual.copy()
+    for tree_no, tree in enumerate(trees):
+        residual -= tree["leaf_value"][tree["input_no"] < 0].take(leaf_numbers(tree, rows_above, len(residual)))
+        errors[tree_no] = residual @ residual
+    return errors
+
+
 def shapley_values(
     trees: Sequence[Tree], batch: np.ndarray, wanted: Sequence[int], tabulate: Callable[[tuple], np.ndarray]
 ) -> np.ndarray:

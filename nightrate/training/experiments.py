@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from nightrate.models.importance import feature_importance
 from nightrate.models.linear import TERM_COLUMNS
-from nightrate.models.tree_math import sum_of_leaves, to_matrix
+from nightrate.models.tree_math import long_batches, squared_errors, to_matrix
 from nightrate.operators.metrics import regression_metrics
 from nightrate.plans.joins import lookup
 from nightrate.plans.limits import small_table
@@ -25,6 +25,9 @@ from nightrate.training.ensembles import BoostedTrees, Forest
 from nightrate.training.examples import TEST_FOLD, Examples
 from nightrate.training.learners import LINEAR, Learner
 
+# The training curve takes rows in batches of this size, so that many share the work that is done per node.
+CURVE_BATCH_BYTES = 48 * 2**20
+
 _PREDICTION_COLUMNS = "id bigint, fold int, actual double, predicted double"
 _CURVE_COLUMNS = "round_no int, n_train bigint, n_test bigint, train_rmse double, test_rmse double"
 _IMPORTANCE_COLUMNS = "rank_no int, feature string, gain_share double, n_splits bigint"
@@ -73,14 +76,12 @@ def training_curve(examples: Examples, boosted: BoostedTrees) -> DataFrame:
     model = boosted.fit(training)
     trees, n_inputs = model.broadcast, len(model.inputs.names)
 
-    def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def errors_by_tree(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros((2, len(trees.value)))
-        for batch in batches:
-            inputs = to_matrix(batch["inputs"], n_inputs)
-            residual, is_test = batch["residual"].to_numpy(), batch["is_test"].to_numpy()
-            for tree_no, tree in enumerate(trees.value):
-                residual = residual - sum_of_leaves([tree], inputs)
-                totals[:, tree_no] += np.bincount(is_test, residual**2, 2)
+        for batch in long_batches((batch.to_struct_array() for batch in batches), CURVE_BATCH_BYTES):
+            for is_test, errors in enumerate(totals):
+                inputs, residual, _ = batch.filter(batch.field("is_test").to_numpy() == is_test).flatten()
+                errors += squared_errors(trees.value, to_matrix(inputs, n_inputs), residual.to_numpy())
         yield pa.record_batch({"n_trees": np.arange(len(trees.value)) + 1, "train": totals[0], "test": totals[1]})
 
     rows = examples.rows.select(
@@ -90,7 +91,7 @@ def training_curve(examples: Examples, boosted: BoostedTrees) -> DataFrame:
     )
     sizes = {"train": F.lit(examples.n_train).cast("bigint"), "test": F.lit(examples.n_test).cast("bigint")}
     return (
-        rows.mapInArrow(squared_errors, "n_trees bigint, train double, test double")
+        rows.mapInArrow(errors_by_tree, "n_trees bigint, train double, test double")
         .groupBy(F.col("n_trees").cast("int").alias("round_no"))
         .agg(
             *[size.alias(f"n_{split}") for split, size in sizes.items()],

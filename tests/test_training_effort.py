@@ -92,3 +92,13 @@ def test_blocks_come_back_whole_from_their_records(n_bins, monkeypatch):
         [cells] = block.to_tally(block.totals(np.zeros(len(block.draw), np.uint8), 1, block.amount, None))
         for bins, first, n in zip(block.bins, layout.first_bin, n_bins, strict=True):
             np.testing.assert_array_equal(cells.real[first + 2 : first + 1 + n], np.bincount(bins, minlength=n)[1:])
+
+
+def test_the_errors_after_each_tree_take_one_comparison_per_distinct_split():
+    block, trees = new_block(), [*cohort_of_age(3, LEAF_LIMITED).trees, growth.new_leaves(1)]
+    with patch.object(np, "packbits", Mock(wraps=np.packbits)) as compared:
+        found = tree_math.squared_errors(trees, block.bins, block.residual)
+    left = block.residual - np.cumsum([tree_math.sum_of_leaves([tree], block.bins) for tree in trees], axis=0)
+    np.testing.assert_allclose(found, (left**2).sum(axis=1), rtol=1e-12)
+    splits = [split for tree in trees for split in tree[tree["input_no"] >= 0][["input_no", "threshold"]].tolist()]
+    assert compared.call_count == len(set(splits)) < len(splits)
