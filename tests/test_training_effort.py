@@ -102,3 +102,15 @@ def test_the_errors_after_each_tree_take_one_comparison_per_distinct_split():
     np.testing.assert_allclose(found, (left**2).sum(axis=1), rtol=1e-12)
     splits = [split for tree in trees for split in tree[tree["input_no"] >= 0][["input_no", "threshold"]].tolist()]
     assert compared.call_count == len(set(splits)) < len(splits)
+
+
+@pytest.mark.parametrize(("age", "at_most"), [(0, 3), (1, 1)], ids=["root", "smaller side"])
+def test_a_forest_adds_a_drawn_row_once_for_many_inputs(age, at_most):
+    rules, block = Rules(10, 1024, 2, seed=1), new_block()
+    cohort = cohort_of_age(age, rules, n_trees=1)
+    with additions_per_row(at_most):
+        [cells] = tallied(cohort, rules)
+    poisson = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)]))
+    times = poisson.searchsorted(uniform_draws(block, cohort.first_tree_no, rules))
+    line = lines_of(*cohort.trees, block)
+    assert_row_by_row(cells, block, line, times * (line == np.bincount(line, times).argmin()))
