@@ -114,3 +114,27 @@ def test_a_forest_adds_a_drawn_row_once_for_many_inputs(age, at_most):
     times = poisson.searchsorted(uniform_draws(block, cohort.first_tree_no, rules))
     line = lines_of(*cohort.trees, block)
     assert_row_by_row(cells, block, line, times * (line == np.bincount(line, times).argmin()))
+
+
+def test_deep_trees_with_samples_of_their_own_share_their_additions():
+    rules = Rules(6, 64, 1, seed=1, learning_rate=0.05, row_share=0.8, feature_share=0.8)
+    cohort = cohort_of_age(4, rules)
+    with additions_per_row(at_most=3 * len(cohort.trees)):
+        found = tallied(cohort, rules)
+    assert_boosted_row_by_row(found, cohort, rules)
+
+
+def test_sampled_rows_that_leaves_share_are_counted_for_two_trees_at_once():
+    rules = Rules(3, 8, 1, seed=1, learning_rate=0.05, row_share=0.8, feature_share=0.8)
+    cohort, block = cohort_of_age(3, rules, n_trees=7), new_block()
+    found, lines = cohort.empty_tallies(LAYOUT), [lines_of(tree, block) for tree in cohort.trees]
+    with patch.object(np, "bincount", Mock(wraps=np.bincount)) as counted:
+        tallies.tally(block, cohort, found, rules)
+    assert counted.call_count == 12
+    for no, cells in enumerate(found):
+        is_sampled = uniform_draws(block, cohort.first_tree_no + no, rules) <= rules.row_share
+        expected, column = np.zeros(cells.shape), 1
+        for tree, earlier in zip(cohort.trees[:no], lines):
+            np.add.at(expected, (lines[no], column + earlier), is_sampled)
+            column += tallies.n_leaves(tree)
+        np.testing.assert_array_equal(cells.real[:, 1:], expected[:, 1:])
