@@ -138,3 +138,42 @@ def test_sampled_rows_that_leaves_share_are_counted_for_two_trees_at_once():
             np.add.at(expected, (lines[no], column + earlier), is_sampled)
             column += tallies.n_leaves(tree)
         np.testing.assert_array_equal(cells.real[:, 1:], expected[:, 1:])
+
+
+def test_forest_trees_that_differ_elsewhere_add_up_a_common_leaf_together(monkeypatch):
+    monkeypatch.setattr(tallies, "MAX_JOINT_DRAWS", 2**18, raising=False)
+    rules, block, cohorts = Rules(10, 1024, 2, seed=1), new_block(), []
+    for tree_no in range(24):
+        tree = growth.new_leaves(7)
+        tree["input_no"][:3], tree["threshold"][:3] = [0, 1, 3 + tree_no], [7, 4, 0]
+        tree["left_child"][:3], tree["right_child"][:3], tree["cover"][3:] = [1, 3, 5], [2, 4, 6], [5, 7, 29, 1]
+        cohorts.append(Cohort(tree_no, [tree], age=2))
+    found = [(cohort, cohort.empty_tallies(LAYOUT)) for cohort in cohorts]
+    with additions_per_row(at_most=2):
+        tallies.tally_cohorts(block, found, rules)
+    poisson = np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)]))
+    for cohort, [cells] in found:
+        times = poisson.searchsorted(uniform_draws(block, cohort.first_tree_no, rules))
+        line = lines_of(*cohort.trees, block)
+        assert_row_by_row(cells, block, line, times * np.isin(line, [0, 3]))
+
+
+@pytest.mark.parametrize("n_splits", [[], [0], [3, 0, 63], [255], [256], [1023, 40]], ids=str)
+def test_scoring_on_ranks_reaches_the_same_leaves(n_splits):
+    rng, trees = np.random.default_rng(5), []
+    for n in n_splits:
+        trees.append(tree := np.zeros(2 * n + 1, tree_math.NODE))
+        tree["input_no"], tree["leaf_value"] = [1] * n + [-1] * (n + 1), rng.normal(size=len(tree))
+        tree["left_child"][:n], tree["right_child"][:n] = np.arange(1, len(tree)).reshape(-1, 2).T
+        tree["threshold"][:n] = rng.normal(size=n)
+    values = np.concatenate([[np.nan, np.inf, -np.inf], rng.normal(size=200), *(tree["threshold"] for tree in trees)])
+
+    def leaf_value(tree, value):
+        node = tree[0]
+        while node["input_no"] >= 0:
+            node = tree[node["right_child" if value > node["threshold"] else "left_child"]]
+        return node["leaf_value"]
+
+    batches = np.split(np.stack([-values, values]), [0, 100], axis=1)
+    expected = [sum(leaf_value(tree, value) for tree in trees) for value in values]
+    np.testing.assert_array_equal(np.concatenate(list(tree_math.leaf_sums(trees, batches))), expected)
