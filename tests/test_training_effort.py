@@ -177,3 +177,22 @@ def test_scoring_on_ranks_reaches_the_same_leaves(n_splits):
     batches = np.split(np.stack([-values, values]), [0, 100], axis=1)
     expected = [sum(leaf_value(tree, value) for tree in trees) for value in values]
     np.testing.assert_array_equal(np.concatenate(list(tree_math.leaf_sums(trees, batches))), expected)
+
+
+def test_leaves_that_a_block_does_not_reach_cost_a_sampled_tree_no_additions():
+    rules, tree = Rules(None, 128, 1, seed=1, learning_rate=0.05, row_share=0.8), growth.new_leaves(201)
+    # No row lies above the last bin, so only the last of the hundred splits parts the rows.
+    splits = [0, *range(1, 199, 2)]
+    tree["input_no"][splits], tree["threshold"][splits] = 0, [15] * 99 + [7]
+    tree["left_child"][splits], tree["right_child"][splits] = np.arange(1, 201).reshape(-1, 2).T
+    tree["leaf_value"] = np.arange(201) / 100
+    stump = tree[[197, 199, 200]]
+    stump["left_child"][0], stump["right_child"][0] = 1, 2
+
+    def n_additions(cohort):
+        with patch.object(np, "add", Mock(wraps=np.add)) as add:
+            found = tallied(cohort, rules)
+        assert_boosted_row_by_row(found, cohort, rules)
+        return sum(len(call.args[1]) for call in add.at.call_args_list)
+
+    assert n_additions(Cohort(5, [tree] * 3, age=100)) == n_additions(Cohort(5, [stump] * 3, age=1))
