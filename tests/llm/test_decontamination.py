@@ -1,4 +1,6 @@
 import random
+from itertools import product
+from unittest.mock import Mock
 
 import pytest
 
@@ -38,6 +40,31 @@ def test_the_automaton_agrees_with_comparing_every_window(spark, monkeypatch, au
         assert {offset // 2 for span in row.spans for offset in range(span.start, span.end)} == hit
 
 
+def test_the_automaton_reads_only_runs_that_are_long_enough_to_match():
+    symbols, automaton, *rest = decontamination._compile([("1", "a b c d")], window=3)
+    watched = Mock(wraps=automaton)
+    findings = decontamination._scan("a b x x c d x d a b c x d", symbols, watched, *rest)
+    assert findings == (13, ["1"], [(8, 10, 16, 21)])
+    assert [len(call.args[0]) for call in watched.iter.call_args_list] == [4]
+
+
+@pytest.mark.parametrize("items", [["aab"], ["aab", "ba"], ["aaa", "b"]], ids=" ".join)
+def test_matches_are_found_wherever_other_words_cut_the_text(spark, items):
+    texts = ["".join(letters) for n_words in range(8) for letters in product("abx", repeat=n_words)]
+    rows = found(spark, map(" ".join, texts), enumerate(map(" ".join, items)))
+    for text, row in zip(texts, rows, strict=True):
+        matches = [range(at, at + len(item)) for item in items for at in range(len(text)) if text.startswith(item, at)]
+        hit = set().union(*matches)
+        named = [str(number) for number, item in enumerate(items) if item in text]
+        assert (row.n_words, row.n_hit, row.item_ids) == (len(text), len(hit), named)
+        assert {offset // 2 for span in row.spans for offset in range(span.start, span.end)} == hit
+
+
+def test_null_blank_and_repeated_texts(spark):
+    rows = found(spark, [None, "", " ?! ", "a", "a b", "a b", "a\x00\x01b"], [(1, "a b")])
+    assert [(row.n_words, row.n_hit) for row in rows] == [(0, 0)] * 3 + [(1, 0)] + [(2, 2)] * 3
+
+
 def test_spans_point_into_the_original_text(spark):
     # A made-up quiz item.
     items = [("q1", "What colour is the café's door?", "Bright green")]
