@@ -12,6 +12,9 @@ from nightrate.sources.schemas import REVISITED_COLUMNS
 # A correction repeats the time of the visit under a higher record number.
 VISIT_ORDER = ("scraped_at", "record_id")
 
+_PROVENANCE = ("action", *VISIT_ORDER)
+_FREE_TEXT = ("name", "description", "neighborhood_overview", "amenities")
+
 
 def newest_visits(feed: DataFrame) -> DataFrame:
     """Each listing's newest record."""
@@ -30,7 +33,7 @@ def merge_visits(listings: DataFrame, feed: DataFrame) -> DataFrame:
     visits = with_numeric_price(newest_visits(feed.select("id", *VISIT_ORDER, *revisited)))
     visits = visits.withColumn("last_scraped", F.to_date("scraped_at"))
     replaced = [name for name in visits.columns if name != "id"]
-    joined = stored.join(visits.select("id", F.struct(*replaced).alias("visit")), "id", "full")
+    joined = _with_visit(stored, visits.select("id", F.struct(*replaced).alias("visit")))
 
     visit = F.col("visit")
     takes_visit = visit.isNotNull() & F.when(
@@ -50,6 +53,17 @@ def merge_visits(listings: DataFrame, feed: DataFrame) -> DataFrame:
     )
 
 
+def _with_visit(stored: DataFrame, visits: DataFrame) -> DataFrame:
+    """A full join on `id`, for which the stored columns are shuffled in an order that compresses well.
+
+    A shuffled row holds the offset of each of its texts, so one text of varying length makes all later offsets vary.
+    """
+    first, last = present(stored, _PROVENANCE), present(stored, _FREE_TEXT)
+    between = [name for name in stored.columns if name not in first + last]
+    joined = stored.select(*map(column, first + between + last)).join(visits, "id", "full")
+    return joined.select(joined.columns[0], *map(column, stored.drop("id").columns), "visit")
+
+
 def _with_provenance(listings: DataFrame) -> DataFrame:
     if "action" in listings.columns:
         return listings
