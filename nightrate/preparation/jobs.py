@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from nightrate.errors import InputError
@@ -137,9 +137,12 @@ def validate_prices(spark: SparkSession, input_path: str, output_dir: str, stric
 def export_csv(spark: SparkSession, input_path: str, output_dir: str) -> DataFrame:
     """Publish a listing table as CSV files, once reading them back has given the same number of rows."""
     listings = read_listings(spark, input_path)
+    written = Observation()
+    counted = listings.observe(written, F.count("*").alias("rows"))
     with publish(spark, output_dir) as folder:
-        exported = write_table(listings, f"{folder}/{LISTINGS_TABLE}", "csv")
-        n_written, n_read = run_concurrently(spark, [listings.count, exported.count])
+        exported = write_table(counted, f"{folder}/{LISTINGS_TABLE}", "csv")
+        # Spark reports the observed count some time after the write, so the files are read back meanwhile.
+        n_written, n_read = run_concurrently(spark, [lambda: written.get["rows"], exported.count])
         if n_written != n_read:
             raise InputError(f"wrote {n_written:,} listings as CSV but read {n_read:,} back")
     return exported
